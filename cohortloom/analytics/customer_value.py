@@ -75,6 +75,7 @@ def value_deciles(lines: DataFrame) -> DataFrame:
     deciles = (
         spends.withColumn("tile", F.explode(reached))
         .withColumn("members", members)
+        .where(F.col("members") > 0)
         .groupBy("brand_id", (tile + 1).cast("int").alias("decile"))
         .agg(
             F.sum("members").alias("customers"),

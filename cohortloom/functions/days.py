@@ -35,7 +35,7 @@ def parse_day(text: Column, day_format: str = ISO) -> Column:
     require_known("day format", [day_format], DAY_FORMATS)
     if day_format == ISO:
         pattern = _ISO_DAY
-        without_offset = F.substring_index(F.substring_index(text, "-", 3), "+", 1)
+        without_offset = F.substring_index(F.substring_index(F.substring_index(text, "-", 3), "+", 1), "Z", 1)
         standard = F.when(F.octet_length(text) == len("yyyy-MM-dd"), text).otherwise(without_offset)
     else:
         pattern, reordered = _SPREADSHEET_DAYS[day_format]

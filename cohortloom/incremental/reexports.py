@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.days import date_of, month_number
-from cohortloom.operators.lookup import lookup, rows_per_key
+from cohortloom.operators.lookup import MIN_HOT_KEY_ROWS, lookup, rows_per_key
 from cohortloom.schema import POSITION, REQUIRED_COLUMNS
 from cohortloom.storage.tables import StoredTable
 
 # The date is part of the key, so that a later refund does not replace its sale.
 _MERGE_KEY = ("order_id", "brand_id", "sale_date")
-_LARGE_ORDER_LINES = 1_000
 
 
 def latest_copies(lines: DataFrame) -> DataFrame:
@@ -22,7 +21,7 @@ def latest_copies(lines: DataFrame) -> DataFrame:
         .groupBy(*_MERGE_KEY)
         .agg(F.max(copy).alias("latest"), F.min(copy).alias("earliest"), F.count("*").alias("n_lines"))
         # Most orders come once and need no lookup. Large ones are kept anyway, so that their lines get spread.
-        .where((F.col("latest") != F.col("earliest")) | (F.col("n_lines") > _LARGE_ORDER_LINES))
+        .where((F.col("latest") != F.col("earliest")) | (F.col("n_lines") >= MIN_HOT_KEY_ROWS))
         .select(*_MERGE_KEY, "latest", rows_per_key(F.col("n_lines")))
     )
     judged = lookup(dated, latest, _MERGE_KEY, spread_by=POSITION)

@@ -1,5 +1,7 @@
 """From raw export lines to typed, clean ones."""
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,15 +14,20 @@ from cohortloom.schema import EXPORT, OPTIONAL_COLUMNS, POSITION, REQUIRED_COLUM
 _TEXT_COLUMNS = ("order_id", "customer_email", "product_title", *OPTIONAL_COLUMNS)
 
 
+@functools.cache
+def _readers(day_format: str) -> dict[str, Column]:
+    """How each column is read. Cached, because building an expression costs one JVM call per literal."""
+    texts = {name: null_if_missing(F.col(name)) for name in _TEXT_COLUMNS}
+    return texts | {"day": parse_day(F.col("day"), day_format), "total_sales": parse_amount(F.col("total_sales"))}
+
+
 def typed(raw: DataFrame, day_format: str = ISO) -> DataFrame:
     """Every raw line with its day and amount parsed. Missing and invalid values become null.
 
     Text is neither trimmed nor folded: "Ann@shop" and "ann@shop" are two customers.
     """
     require_columns(raw, REQUIRED_COLUMNS)
-    texts = {name: null_if_missing(F.col(name)) for name in _TEXT_COLUMNS if name in raw.columns}
-    parsed = {"day": parse_day(F.col("day"), day_format), "total_sales": parse_amount(F.col("total_sales"))}
-    return raw.withColumns(texts | parsed)
+    return raw.withColumns({name: value for name, value in _readers(day_format).items() if name in raw.columns})
 
 
 def is_empty() -> Column:

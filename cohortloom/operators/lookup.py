@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from cohortloom.storage.folders import materialize
 
-# A key is hot if it holds more than one in this many rows. So there are fewer hot keys than this number.
-HOT_KEY_BOUND = 10_000
+# The hot keys are the heaviest of those with many rows. Any other key has few rows, or less than one in
+# ``MOST_HOT_KEYS`` of all.
+MOST_HOT_KEYS = 10_000
+MIN_HOT_KEY_ROWS = 1_000
 _WEIGHT = "_rows_per_key"
 
 
@@ -26,8 +28,8 @@ def lookup(rows: DataFrame, details: DataFrame, key: Sequence[str], spread_by: S
     payload = [name for name in details.columns if name not in (*key, _WEIGHT)]
     # The salt is stored with the details: as a literal it would be folded out of the shuffle key.
     stored = materialize(details.withColumn("_salt", F.lit(0)))
-    threshold = stored.agg(F.sum(_WEIGHT) / HOT_KEY_BOUND).scalar()
-    hot = stored.where(F.col(_WEIGHT) > threshold).select(*key, F.struct(*payload).alias("_hot"))
+    heaviest = stored.where(F.col(_WEIGHT) >= MIN_HOT_KEY_ROWS).orderBy(F.desc(_WEIGHT)).limit(MOST_HOT_KEYS)
+    hot = heaviest.select(*key, F.struct(*payload).alias("_hot"))
     needs_no_partner = F.greatest(F.col("_hot").isNotNull(), *[F.col(name).isNull() for name in key])
     return (
         rows.join(F.broadcast(hot), list(key), "left")

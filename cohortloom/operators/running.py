@@ -1,52 +1,95 @@
 """Running aggregates and ranks over groups that may be too large for one task.
 
-A window function sends a whole group to one task. Here the rows are cut into sorted slices by a range shuffle, the
-window runs within each slice, and the few groups that span slices get a carry from their other slices.
+A window function sends a whole group to one task. Here a large group is cut into slices of its sort order, at cut
+points taken from a sample. The window runs within each slice, and each slice gets a carry from the others. The
+sample decides only how even the slices are, never the result.
 """
 
+import enum
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.functions.values import ratio
+from cohortloom.session import shuffle_partitions
 from cohortloom.storage.folders import materialize
 
+# The session setting for the fewest rows that are worth a slice of their own.
+MIN_SLICE_ROWS = "spark.cohortloom.minSliceRows"
+_DEFAULT_MIN_SLICE_ROWS = 10_000
+# Slices are hashed to tasks, which evens out only if each task gets several.
+_SLICES_PER_TASK = 4
+_SAMPLES_PER_SLICE = 20
 _SLICE = "_slice"
-# How the results of an aggregate over two parts of a group are put together. Either may be null.
-_MERGERS = {
-    F.sum: lambda left, right: F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0)),
-    F.min: F.least,
-    F.max: F.greatest,
-}
+
+
+class Span(enum.Enum):
+    BEFORE = enum.auto()
+    AFTER = enum.auto()
+    OVERALL = enum.auto()
 
 
 class Running(NamedTuple):
-    """``F.sum``, ``F.min`` or ``F.max`` of some values, over a frame of each row's group."""
+    """``F.sum``, ``F.min`` or ``F.max`` of some values, over a span of each row's group."""
 
     aggregate: Callable[[Column | str], Column]
     values: Column | str
-    frame: Callable[[WindowSpec, Sequence[str]], WindowSpec]
+    span: Span
+
+    def over(self, values: Column | str, group: Sequence[str], order: Sequence[str]) -> Column:
+        """The aggregate of ``values`` as a plain window function."""
+        window = Window.partitionBy(*group)
+        if self.span is not Span.OVERALL:
+            # Spark computes a frame that ends at the current row in linear time, but not one that starts there.
+            direction = F.asc if self.span is Span.BEFORE else F.desc
+            window = window.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
+        return self.aggregate(values).over(window)
+
+    def merge(self, in_slice: Column, carried: Column) -> Column:
+        """The result, from the aggregate within the row's slice and the same aggregate over whole slices."""
+        if self.span is Span.OVERALL:
+            in_slice = F.when(carried.isNull(), in_slice)
+        if self.aggregate is F.sum:
+            return F.zeroifnull(in_slice) + F.zeroifnull(carried)
+        return (F.least if self.aggregate is F.min else F.greatest)(in_slice, carried)
 
 
 def before(aggregate: Callable[[Column | str], Column], values: Column | str) -> Running:
     """The aggregate over the rows of the group that sort before the current one."""
-    return Running(aggregate, values, lambda group, order: _preceding(group.orderBy(*order)))
+    return Running(aggregate, values, Span.BEFORE)
 
 
 def after(aggregate: Callable[[Column | str], Column], values: Column | str) -> Running:
     """The aggregate over the rows of the group that sort after the current one."""
-    return Running(aggregate, values, lambda group, order: _preceding(group.orderBy(*map(F.desc, order))))
+    return Running(aggregate, values, Span.AFTER)
 
 
 def overall(aggregate: Callable[[Column | str], Column], values: Column | str) -> Running:
     """The aggregate over all rows of the group."""
-    return Running(aggregate, values, lambda group, order: group)
-
-
-def _preceding(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+    return Running(aggregate, values, Span.OVERALL)
+
+
+def in_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str], slice_rows: int, most_slices: int) -> DataFrame:
+    """Number slices of about ``slice_rows`` rows within each group, in sort order. Smaller groups get a null slice."""
+    key = F.struct(*order)
+    one_in = max(1, slice_rows // _SAMPLES_PER_SLICE)
+    every = slice_rows // one_in
+    # All groups together have about one cut point per slice, however many rows there are.
+    cut_points = (
+        rows.where(F.xxhash64(*group, *order) % one_in == 0)
+        .groupBy(*group)
+        .agg(F.filter(F.sort_array(F.collect_set(key)), lambda _, index: (index + 1) % every == 0).alias("_cuts"))
+        .where(F.array_size("_cuts") > 0)
+    )
+    sliced = rows.join(F.broadcast(cut_points), list(group), "left").withColumn(_SLICE, F.when(F.isnotnull("_cuts"), 0))
+    # A binary search for the number of cut points below the row, one bit at a time.
+    found = F.col(_SLICE)
+    for bit in reversed(range(most_slices.bit_length())):
+        further = found + (1 << bit)
+        sliced = sliced.withColumn(_SLICE, F.when(F.try_element_at("_cuts", further) < key, further).otherwise(found))
+    return sliced.drop("_cuts")
 
 
 def with_running(rows: DataFrame, group: Sequence[str], order: Sequence[str], **measures: Running) -> DataFrame:
@@ -55,23 +98,28 @@ def with_running(rows: DataFrame, group: Sequence[str], order: Sequence[str], **
     ``group`` columns must not be null. Rows that are equal in ``group`` and ``order`` stay in one slice, so there
     should be few of them.
     """
-    sliced = materialize(rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id()))
-    across, within = Window.partitionBy(*group), Window.partitionBy(*group, _SLICE)
-    totals, carries, inside, merged = [], [], {}, {}
-    for name, (aggregate, values, frame) in measures.items():
-        totals.append(aggregate(values).alias(name))
-        carries.append(aggregate(name).over(frame(across, [_SLICE])).alias(f"_carried_{name}"))
-        inside[name] = aggregate(values).over(frame(within, order))
-        merged[name] = _MERGERS[aggregate](F.col(name), F.col(f"_carried_{name}"))
-    # Only the first and the last group of a slice can go on in another, so this has at most two rows per slice.
-    carried = (
-        sliced.groupBy(*group, _SLICE)
-        .agg(*totals)
-        .select(*group, _SLICE, *carries, F.count("*").over(across).alias("_slices"))
-        .where(F.col("_slices") > 1)
+    spark, stored = rows.sparkSession, materialize(rows)
+    size = stored.count()
+    fewest_rows = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
+    slices = min(size // fewest_rows, _SLICES_PER_TASK * shuffle_partitions(spark))
+    if slices < 2:
+        return stored.withColumns(
+            {name: each.merge(each.over(each.values, group, order), F.lit(None)) for name, each in measures.items()}
+        )
+    sliced, part = in_slices(stored, group, order, size // slices, slices), [*group, _SLICE]
+    # One row per slice of a group that was cut.
+    carries = (
+        sliced.where(F.isnotnull(_SLICE))
+        .groupBy(*part)
+        .agg(*[each.aggregate(each.values).alias(name) for name, each in measures.items()])
+        .coalesce(1)
+        .select(*part, *[each.over(name, group, [_SLICE]).alias(f"_{name}") for name, each in measures.items()])
+    )
+    return (
+        sliced.withColumns({name: each.over(each.values, part, order) for name, each in measures.items()})
+        .join(F.broadcast(carries), part, "left")
+        .select(*rows.columns, *[each.merge(F.col(name), F.col(f"_{name}")).alias(name) for name, each in measures.items()])
     )
-    joined = sliced.withColumns(inside).join(F.broadcast(carried), [*group, _SLICE], "left")
-    return joined.withColumns(merged).select(*rows.columns, *measures)
 
 
 def ranked_values(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:

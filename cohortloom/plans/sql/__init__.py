@@ -11,6 +11,10 @@ from pathlib import Path
 _FOLDER = Path(__file__).parent
 
 
+def has_statement(name: str) -> bool:
+    return (_FOLDER / f"{name}.sql").exists()
+
+
 def statement(name: str) -> str:
     """The named file as one self-contained statement."""
     parts: dict[str, str] = {}

@@ -1,7 +1,6 @@
 """The input tables: one Parquet file or folder per table, side by side in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortloom.operators.cleaning import clean
 from cohortloom.schema import POSITION, REQUIRED_COLUMNS, require_columns
@@ -9,7 +8,6 @@ from cohortloom.storage.folders import Location
 
 # Spark gives a scan task at least this many bytes, however long they take to parse.
 _SMALLEST_SPLIT = 4 << 20
-_WORTH_SPREADING = 1 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,18 +18,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def _leaves_cores_idle(spark: SparkSession, path: str) -> bool:
-    """Whether the table takes a while to parse, yet is too small to give even half of the cores a split."""
-    return _WORTH_SPREADING < Location(spark, path).size() < spark.sparkContext.defaultParallelism * _SMALLEST_SPLIT / 2
-
-
 def read_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed export lines, with every field still text."""
     lines = read_table(spark, data_dir, "export_lines")
     require_columns(lines, ["brand_id", *POSITION, *REQUIRED_COLUMNS])
-    if _leaves_cores_idle(spark, table_path(data_dir, "export_lines")):
-        # Neighbouring lines stay together, because they often belong to one order and aggregate into one row.
-        return lines.repartition(spark.sparkContext.defaultParallelism, "upload_seq", F.shiftright("row_seq", 8))
     return lines
 
 
@@ -41,8 +31,9 @@ def read_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored attachments: ``url`` and ``content``."""
+    """The stored attachments: ``url`` and ``content``. A table too small to give each core a split is spread out."""
     files = read_table(spark, data_dir, "export_files").select("url", "content")
-    if _leaves_cores_idle(spark, table_path(data_dir, "export_files")):
-        return files.repartition(spark.sparkContext.defaultParallelism, "url")
+    cores = spark.sparkContext.defaultParallelism
+    if Location(spark, table_path(data_dir, "export_files")).size() < cores * _SMALLEST_SPLIT:
+        return files.repartition(cores, "url")
     return files
