@@ -27,7 +27,8 @@ def identifier_fields(text: Column, keys: Sequence[str]) -> dict[str, Column]:
     typed = F.from_json(text, ", ".join(f"{key} variant" for key in keys), _STRICT)
 
     def identifier(key: str) -> Column:
-        is_string = F.schema_of_variant(typed[key]) == "STRING"
+        # A value that no variant can hold leaves the key's previous value in ``typed``, hence the comparison.
+        is_string = (F.schema_of_variant(typed[key]) == "STRING") & (typed[key].cast("string") == spelled[key])
         usable = F.when(is_string, spelled[key] != "").otherwise(spelled[key].rlike(r"\A-?[1-9]\d*\z"))
         return F.when(usable, spelled[key])
 

@@ -1,8 +1,9 @@
 """Recommending products that a customer has not bought yet.
 
-A customer is represented by their *favourite*, the product that they bought most often. A title scores by the share
-of customers with that favourite who bought it, smoothed towards its popularity in the brand. That takes one row per
-customer and title, where item-to-item counts would pair all titles of each customer.
+A customer is represented by their *favourite*, the product that they bought most often. Each title that they bought
+ties it to that favourite, in both directions. A title scores by its share of the favourite's ties, smoothed towards its
+popularity in the brand. That takes one row per customer and title, where item-to-item counts would pair all titles of
+each customer.
 
 A customer who owns n titles finds their best k new ones among the first n + k of any ranking. Rankings are read
 just that far, so the top lists are exact although no customer is paired with the whole catalogue.
@@ -15,18 +16,18 @@ from pyspark.sql import functions as F
 
 from cohortloom.operators.cleaning import is_identified
 from cohortloom.operators.lookup import lookup, rows_per_key
-from cohortloom.operators.running import before, overall, with_running
+from cohortloom.operators.running import Running, before, overall, with_running
 from cohortloom.schema import CUSTOMER
 from cohortloom.session import shuffle_partitions
 from cohortloom.storage.folders import materialize
 
-# Popularity counts as much as this many purchases by customers with the same favourite.
-_PRIOR_PURCHASES = 20
+# Popularity counts as much as this many ties.
+_PRIOR_TIES = 20
 _PLACES_PER_ROW = 10_000
 _FAVOURITE = ["brand_id", "favourite"]
 
 
-def _with_place(rows: DataFrame, group: Sequence[str], merit: str, **measures) -> DataFrame:
+def _with_place(rows: DataFrame, group: Sequence[str], merit: str, **measures: Running) -> DataFrame:
     """Number a group's titles from 0 by falling merit."""
     ordered = rows.withColumn("_demerit", -F.col(merit))
     placed = with_running(ordered, group, ["_demerit", "product_title"], place=before(F.sum, F.lit(1)), **measures)
@@ -58,21 +59,26 @@ def recommend(history: DataFrame, count: int = 5) -> DataFrame:
     popular = _with_place(buyers, ["brand_id"], "buyers", purchases=overall(F.sum, "buyers"))
 
     favourites = customers.select(*CUSTOMER, "favourite", rows_per_key(F.col("titles")))
-    bought = lookup(owned, favourites, CUSTOMER, spread_by=["product_title"]).select(*_FAVOURITE, "product_title", F.lit(1).alias("fans"))
+    title, favourite = F.col("product_title"), F.col("favourite")
+    both_ways = F.array(F.struct(favourite, title), F.struct(title.alias("favourite"), favourite.alias("product_title")))
+    tied = lookup(owned, favourites, CUSTOMER, spread_by=["product_title"]).select(
+        "brand_id", F.inline(both_ways), F.lit(1).alias("ties")
+    )
+    # Titles without a tie rank by popularity alone, so only the most popular ones can be reached.
     deepest = customers.groupBy(*_FAVOURITE).agg(F.max("titles").alias("titles"))
-    fallback = _each_place(deepest, depth).join(popular, ["brand_id", "place"]).select(*_FAVOURITE, "product_title", F.lit(0))
-    evidence = F.col("fans") + _PRIOR_PURCHASES * F.col("buyers") / F.col("purchases")
+    untied = _each_place(deepest, depth).join(popular, ["brand_id", "place"]).select(*_FAVOURITE, title, F.lit(0))
+    evidence = F.col("ties") + _PRIOR_TIES * F.col("buyers") / F.col("purchases")
     scored = (
-        bought.union(fallback)
+        tied.union(untied)
         .groupBy(*_FAVOURITE, "product_title")
-        .agg(F.sum("fans").alias("fans"))
+        .agg(F.sum("ties").alias("ties"))
         .join(popular, ["brand_id", "product_title"])
-        .select(*_FAVOURITE, "product_title", "fans", evidence.alias("evidence"))
+        .select(*_FAVOURITE, "product_title", "ties", evidence.alias("evidence"))
     )
-    rankings = _with_place(scored, _FAVOURITE, "evidence", purchases=overall(F.sum, "fans"))
+    rankings = _with_place(scored, _FAVOURITE, "evidence", all_ties=overall(F.sum, "ties"))
 
     position = F.row_number().over(Window.partitionBy(*CUSTOMER).orderBy("place"))
-    score = F.col("evidence") / (F.col("purchases") + _PRIOR_PURCHASES)
+    score = F.col("evidence") / (F.col("all_ties") + _PRIOR_TIES)
     return (
         _each_place(customers, depth)
         .join(rankings, [*_FAVOURITE, "place"])

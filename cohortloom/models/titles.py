@@ -33,7 +33,7 @@ def canonical_titles(lines: DataFrame) -> DataFrame:
         lines.where(F.col("product_title").isNotNull())
         .groupBy("brand_id", "product_title")
         .agg(F.count("*").alias("n_lines"))
-        .withColumn("tidy", F.trim(F.regexp_replace("product_title", r"(?U)\s+", " ")))
+        .withColumn("tidy", _without(F.regexp_replace("product_title", r"(?U)\s+", " "), r"\A | \z"))
         .withColumn("plain", _without(F.col("tidy"), _PERSONALISATION))
         .withColumn("base", _without(_without(F.col("plain"), _TRAILING_SIZES), _LEADING_SIZES))
         .withColumn("product", F.collate("base", "UNICODE_CI"))

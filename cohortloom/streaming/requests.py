@@ -57,7 +57,7 @@ def track_bursts(log: DataFrame, folder: str, interval: str | None = None) -> tu
     """
     table = StoredTable(log.sparkSession, f"{folder}/bursts")
     requests = first_sightings(only_valid(parse_requests(log)))
-    return start(requests, lambda rows, batch: table.merge(rows, _merge_bursts, batch), folder, interval), table
+    return start(requests, lambda rows, batch: table.merge(rows, _merge_bursts, batch), table, folder, interval), table
 
 
 def _delivery_statuses(events: DataFrame) -> DataFrame:
@@ -101,9 +101,11 @@ def track_deadlines(
     requests = only_valid(parse_requests(request_log)).select("request_id", "brand_id", "received_at")
     posts = delivery_log.where(is_known_report() & is_delivery()).select(*REQUESTED_REPORT, "posted_at")
 
-    def judge(arrived: DataFrame, batch: int) -> None:
+    def judge(rows: DataFrame, batch: int) -> None:
+        arrived = materialize(rows)
         events.append(arrived, batch)
-        affected = events.read().join(arrived.select("request_id").distinct(), "request_id", "left_semi")
+        affected = events.read().join(arrived.select("request_id"), "request_id", "left_semi")
         table.upsert(_delivery_statuses(affected), ["request_id"], batch)
 
-    return start(first_sightings(requests.unionByName(posts, allowMissingColumns=True)), judge, folder, interval), table
+    new_events = first_sightings(requests.unionByName(posts, allowMissingColumns=True))
+    return start(new_events, judge, table, folder, interval), table

@@ -61,13 +61,25 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 
 def start(
-    stream: DataFrame, on_batch: Callable[[DataFrame, int], None], folder: str, interval: str | None = None
+    stream: DataFrame,
+    on_batch: Callable[[DataFrame, int], None],
+    last_table: StoredTable,
+    folder: str,
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Hand each batch's new or changed rows to ``on_batch``, which must ignore a batch number that it has seen.
+    """Hand each batch's new or changed rows to ``on_batch``, which must end by committing to ``last_table``.
 
     Without an ``interval``, such as "1 minute", the query ends when it has caught up with its source.
     """
+
+    def once(rows: DataFrame, batch: int) -> None:
+        if last_table.has_batch(batch):
+            # Spark repeats a batch that ended just before a stop. Its state advances only if the rows are read.
+            rows.write.format("noop").mode("append").save()
+        else:
+            on_batch(rows, batch)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(once).trigger(**trigger)
     with _state_on_disk(stream.sparkSession):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").start()

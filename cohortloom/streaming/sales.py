@@ -31,7 +31,7 @@ def ingest_files(files: DataFrame, folder: str, interval: str | None = None) ->
         quarantine.append(scan.files.where(~is_readable()).select("url", "status"), batch)
         lines.append(clean(scan.records), batch)
 
-    return start(files.select("url", "content"), land, folder, interval), lines
+    return start(files.select("url", "content"), land, lines, folder, interval), lines
 
 
 def track_customers(lines: DataFrame, folder: str, interval: str | None = None) -> tuple[StreamingQuery, StoredTable]:
@@ -44,19 +44,20 @@ def track_customers(lines: DataFrame, folder: str, interval: str | None = None)
         "n_lines",
         F.col("total_sales").cast("double").alias("total_spent"),
     )
-    return start(changed, lambda rows, batch: table.upsert(rows, CUSTOMER, batch), folder, interval), table
+    return start(changed, lambda rows, batch: table.upsert(rows, CUSTOMER, batch), table, folder, interval), table
 
 
 def track_month_cells(lines: DataFrame, folder: str, interval: str | None = None) -> tuple[StreamingQuery, LiveMonthCells]:
     """Keep the month-cohort metrics in ``cells``, moving customers whose earlier purchases arrive late."""
     cells = LiveMonthCells(lines.sparkSession, folder)
-    return start(lines, cells.apply, folder, interval), cells
+    return start(lines, cells.apply, cells.months, folder, interval), cells
 
 
 def drop_copies(lines: DataFrame, folder: str, interval: str | None = None) -> tuple[StreamingQuery, StoredTable]:
     """Append each clean line to ``lines`` the first time that its typed values are seen."""
     table = StoredTable(lines.sparkSession, f"{folder}/lines")
-    return start(first_sightings(lines.select("brand_id", *REQUIRED_COLUMNS)), table.append, folder, interval), table
+    new_lines = first_sightings(lines.select("brand_id", *REQUIRED_COLUMNS))
+    return start(new_lines, table.append, table, folder, interval), table
 
 
 def track_daily_revenue(lines: DataFrame, folder: str, interval: str | None = None) -> tuple[StreamingQuery, StoredTable]:
@@ -75,4 +76,4 @@ def track_daily_revenue(lines: DataFrame, folder: str, interval: str | None = No
             F.max("landed_at").alias("last_landed_at"),
         )
     )
-    return start(changed, lambda rows, batch: table.upsert(rows, key, batch), folder, interval), table
+    return start(changed, lambda rows, batch: table.upsert(rows, key, batch), table, folder, interval), table
