@@ -1,9 +1,10 @@
 """Recommending products that a customer has not bought yet.
 
-A customer is represented by their *favourite*, the product that they bought most often. Each title that they bought
-ties it to that favourite, in both directions. A title scores by its share of the favourite's ties, smoothed towards its
-popularity in the brand. That takes one row per customer and title, where item-to-item counts would pair all titles of
-each customer.
+A customer's *favourites* are the products that they bought most often. Each title that they bought is tied to their
+first favourite, in both directions. That takes one row per customer and title, where item-to-item counts would pair
+all titles of each customer. A title's *affinity* to a favourite is its share of that favourite's ties, smoothed
+towards its popularity in the brand. Its score for a customer is its better affinity to their two favourites, each
+weighted by how often they bought it.
 
 A customer who owns n titles finds their best k new ones among the first n + k of any ranking. Rankings are read
 just that far, so the top lists are exact although no customer is paired with the whole catalogue.
@@ -25,6 +26,7 @@ from cohortloom.storage.folders import materialize
 _PRIOR_TIES = 20
 _PLACES_PER_ROW = 10_000
 _FAVOURITE = ["brand_id", "favourite"]
+_OWNED = [*CUSTOMER, "product_title"]
 
 
 def _with_place(rows: DataFrame, group: Sequence[str], merit: str, **measures: Running) -> DataFrame:
@@ -37,52 +39,63 @@ def _with_place(rows: DataFrame, group: Sequence[str], merit: str, **measures: R
 def _each_place(rows: DataFrame, depth: Column) -> DataFrame:
     """Each row once per ``place`` from 0 up to its depth. Deep rows are split over tasks first."""
     pieces = rows.withColumn("_start", F.explode(F.sequence(F.lit(0), depth - 1, F.lit(_PLACES_PER_ROW))))
+    spread = pieces.repartition(shuffle_partitions(rows.sparkSession))
     places = F.sequence("_start", F.least(F.col("_start") + _PLACES_PER_ROW, depth) - 1)
-    return pieces.repartition(shuffle_partitions(rows.sparkSession)).withColumn("place", F.explode(places)).drop("_start")
+    return spread.withColumn("place", F.explode(places)).drop("_start")
 
 
-def recommend(history: DataFrame, count: int = 5) -> DataFrame:
-    """For each customer with a title in the clean lines of ``history``, their ``count`` best titles that they lack."""
-    owned = materialize(
-        history.where(is_identified() & F.col("product_title").isNotNull())
-        .groupBy(*CUSTOMER, "product_title")
-        .agg(F.count("*").alias("lines"), F.max("day").alias("last_day"))
-    )
-    customers = materialize(
-        owned.groupBy("customer_email", "brand_id").agg(
-            F.max(F.struct("lines", "last_day", "product_title"))["product_title"].alias("favourite"),
-            F.count("*").alias("titles"),
-        )
+def _two_favourites(owned: DataFrame) -> DataFrame:
+    """Each customer's first and second ``favourite``, with its ``lines`` and the number of ``titles`` they own."""
+    liking = Window.partitionBy(*CUSTOMER).orderBy(F.desc("lines"), F.desc("last_day"), F.desc("product_title"))
+    return (
+        owned.withColumn("choice", F.row_number().over(liking))
+        .where(F.col("choice") <= 2)
+        .join(owned.groupBy(*CUSTOMER).agg(F.count("*").alias("titles")), list(CUSTOMER))
+        .select(*CUSTOMER, F.col("product_title").alias("favourite"), "choice", "lines", "titles")
     )
-    depth = F.col("titles") + count
+
+
+def _rankings(owned: DataFrame, favourites: DataFrame, depth: Column) -> DataFrame:
+    """For each favourite, the titles with their ``affinity`` and ``place``, at least as deep as any customer reads."""
     buyers = owned.groupBy("brand_id", "product_title").agg(F.count("*").alias("buyers"))
     popular = _with_place(buyers, ["brand_id"], "buyers", purchases=overall(F.sum, "buyers"))
 
-    favourites = customers.select(*CUSTOMER, "favourite", rows_per_key(F.col("titles")))
     title, favourite = F.col("product_title"), F.col("favourite")
+    firsts = favourites.where(F.col("choice") == 1).select(*CUSTOMER, favourite, rows_per_key(F.col("titles")))
     both_ways = F.array(F.struct(favourite, title), F.struct(title.alias("favourite"), favourite.alias("product_title")))
-    tied = lookup(owned, favourites, CUSTOMER, spread_by=["product_title"]).select(
-        "brand_id", F.inline(both_ways), F.lit(1).alias("ties")
-    )
+    bought = lookup(owned, firsts, CUSTOMER, spread_by=["product_title"])
+    tied = bought.select("brand_id", F.inline(both_ways), F.lit(1).alias("ties"))
     # Titles without a tie rank by popularity alone, so only the most popular ones can be reached.
-    deepest = customers.groupBy(*_FAVOURITE).agg(F.max("titles").alias("titles"))
-    untied = _each_place(deepest, depth).join(popular, ["brand_id", "place"]).select(*_FAVOURITE, title, F.lit(0))
+    deepest = _each_place(favourites.groupBy(*_FAVOURITE).agg(F.max("titles").alias("titles")), depth)
+    untied = deepest.join(popular, ["brand_id", "place"]).select(*_FAVOURITE, title, F.lit(0))
+
     evidence = F.col("ties") + _PRIOR_TIES * F.col("buyers") / F.col("purchases")
     scored = (
         tied.union(untied)
-        .groupBy(*_FAVOURITE, "product_title")
+        .groupBy(*_FAVOURITE, title)
         .agg(F.sum("ties").alias("ties"))
         .join(popular, ["brand_id", "product_title"])
-        .select(*_FAVOURITE, "product_title", "ties", evidence.alias("evidence"))
+        .select(*_FAVOURITE, title, "ties", evidence.alias("evidence"))
     )
-    rankings = _with_place(scored, _FAVOURITE, "evidence", all_ties=overall(F.sum, "ties"))
+    ranked = _with_place(scored, _FAVOURITE, "evidence", all_ties=overall(F.sum, "ties"))
+    return ranked.withColumn("affinity", F.col("evidence") / (F.col("all_ties") + _PRIOR_TIES))
+
 
-    position = F.row_number().over(Window.partitionBy(*CUSTOMER).orderBy("place"))
-    score = F.col("evidence") / (F.col("all_ties") + _PRIOR_TIES)
+def recommend(history: DataFrame, count: int = 5) -> DataFrame:
+    """For each customer with a title in the clean lines of ``history``, their ``count`` best titles that they lack."""
+    owned = materialize(
+        history.where(is_identified() & F.col("product_title").isNotNull())
+        .groupBy(*_OWNED)
+        .agg(F.count("*").alias("lines"), F.max("day").alias("last_day"))
+    )
+    favourites, depth = materialize(_two_favourites(owned)), F.col("titles") + count
+    position = F.row_number().over(Window.partitionBy(*CUSTOMER).orderBy(F.desc("score"), "product_title"))
     return (
-        _each_place(customers, depth)
-        .join(rankings, [*_FAVOURITE, "place"])
-        .join(owned, [*CUSTOMER, "product_title"], "left_anti")
-        .select(*CUSTOMER, position.alias("position"), "product_title", score.alias("score"))
+        _each_place(favourites, depth)
+        .join(_rankings(owned, favourites, depth), [*_FAVOURITE, "place"])
+        .groupBy(*_OWNED)
+        .agg(F.max(F.col("lines") * F.col("affinity")).alias("score"))
+        .join(owned, _OWNED, "left_anti")
+        .select(*CUSTOMER, position.alias("position"), "product_title", "score")
         .where(F.col("position") <= count)
     )

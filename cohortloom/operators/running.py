@@ -18,7 +18,7 @@ from cohortloom.storage.folders import materialize
 
 # The session setting for the fewest rows that are worth a slice of their own.
 MIN_SLICE_ROWS = "spark.cohortloom.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = 10_000
+_DEFAULT_MIN_SLICE_ROWS = 100_000
 # Slices are hashed to tasks, which evens out only if each task gets several.
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 20

@@ -9,6 +9,11 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where that costs the next aggregate its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Incremental and streaming jobs run the same plans again and again. These let them keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording a Python call site for every expression triples the time that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
