@@ -1,10 +1,10 @@
 """Recommending products that a customer has not bought yet.
 
-A customer's *favourites* are the products that they bought most often. Each title that they bought is tied to their
-first favourite, in both directions. That takes one row per customer and title, where item-to-item counts would pair
+A customer's *favourites* are the three products that they bought most often. Each title that they bought is tied to
+each favourite, in both directions. That takes a few rows per customer and title, where item-to-item counts would pair
 all titles of each customer. A title's *affinity* to a favourite is its share of that favourite's ties, smoothed
-towards its popularity in the brand. Its score for a customer is its better affinity to their two favourites, each
-weighted by how often they bought it.
+towards its popularity in the brand. Its score for a customer is its best affinity to one of their favourites,
+weighted by how often they bought that.
 
 A customer who owns n titles finds their best k new ones among the first n + k of any ranking. Rankings are read
 just that far, so the top lists are exact although no customer is paired with the whole catalogue.
@@ -22,6 +22,7 @@ from cohortloom.schema import CUSTOMER
 from cohortloom.session import shuffle_partitions
 from cohortloom.storage.folders import materialize
 
+FAVOURITES = 3
 # Popularity counts as much as this many ties.
 _PRIOR_TIES = 20
 _PLACES_PER_ROW = 10_000
@@ -44,14 +45,14 @@ def _each_place(rows: DataFrame, depth: Column) -> DataFrame:
     return spread.withColumn("place", F.explode(places)).drop("_start")
 
 
-def _two_favourites(owned: DataFrame) -> DataFrame:
-    """Each customer's first and second ``favourite``, with its ``lines`` and the number of ``titles`` they own."""
+def _favourites(owned: DataFrame) -> DataFrame:
+    """One row per customer and ``favourite``, with its ``lines`` and the number of ``titles`` they own."""
     liking = Window.partitionBy(*CUSTOMER).orderBy(F.desc("lines"), F.desc("last_day"), F.desc("product_title"))
     return (
         owned.withColumn("choice", F.row_number().over(liking))
-        .where(F.col("choice") <= 2)
+        .where(F.col("choice") <= FAVOURITES)
         .join(owned.groupBy(*CUSTOMER).agg(F.count("*").alias("titles")), list(CUSTOMER))
-        .select(*CUSTOMER, F.col("product_title").alias("favourite"), "choice", "lines", "titles")
+        .select(*CUSTOMER, F.col("product_title").alias("favourite"), "lines", "titles")
     )
 
 
@@ -61,9 +62,9 @@ def _rankings(owned: DataFrame, favourites: DataFrame, depth: Column) -> DataFra
     popular = _with_place(buyers, ["brand_id"], "buyers", purchases=overall(F.sum, "buyers"))
 
     title, favourite = F.col("product_title"), F.col("favourite")
-    firsts = favourites.where(F.col("choice") == 1).select(*CUSTOMER, favourite, rows_per_key(F.col("titles")))
+    tastes = favourites.groupBy(*CUSTOMER).agg(F.collect_list(favourite).alias("all"), rows_per_key(F.max("titles")))
     both_ways = F.array(F.struct(favourite, title), F.struct(title.alias("favourite"), favourite.alias("product_title")))
-    bought = lookup(owned, firsts, CUSTOMER, spread_by=["product_title"])
+    bought = lookup(owned, tastes, CUSTOMER, spread_by=["product_title"]).withColumn("favourite", F.explode("all"))
     tied = bought.select("brand_id", F.inline(both_ways), F.lit(1).alias("ties"))
     # Titles without a tie rank by popularity alone, so only the most popular ones can be reached.
     deepest = _each_place(favourites.groupBy(*_FAVOURITE).agg(F.max("titles").alias("titles")), depth)
@@ -88,7 +89,7 @@ def recommend(history: DataFrame, count: int = 5) -> DataFrame:
         .groupBy(*_OWNED)
         .agg(F.count("*").alias("lines"), F.max("day").alias("last_day"))
     )
-    favourites, depth = materialize(_two_favourites(owned)), F.col("titles") + count
+    favourites, depth = materialize(_favourites(owned)), F.col("titles") + count
     position = F.row_number().over(Window.partitionBy(*CUSTOMER).orderBy(F.desc("score"), "product_title"))
     return (
         _each_place(favourites, depth)

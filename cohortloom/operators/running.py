@@ -22,7 +22,7 @@ _DEFAULT_MIN_SLICE_ROWS = 100_000
 # Slices are hashed to tasks, which evens out only if each task gets several.
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 20
-_SLICE = "_slice"
+_SLICE, _IS_CUT = "_slice", "_is_cut"
 
 
 class Span(enum.Enum):
@@ -72,7 +72,7 @@ def overall(aggregate: Callable[[Column | str], Column], values: Column | str) -
 
 
 def in_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str], slice_rows: int, most_slices: int) -> DataFrame:
-    """Number slices of about ``slice_rows`` rows within each group, in sort order. Smaller groups get a null slice."""
+    """Number each group's slices of about ``slice_rows`` rows in sort order, and flag the groups that were cut."""
     key = F.struct(*order)
     one_in = max(1, slice_rows // _SAMPLES_PER_SLICE)
     every = slice_rows // one_in
@@ -83,13 +83,13 @@ def in_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str], slice
         .agg(F.filter(F.sort_array(F.collect_set(key)), lambda _, index: (index + 1) % every == 0).alias("_cuts"))
         .where(F.array_size("_cuts") > 0)
     )
-    sliced = rows.join(F.broadcast(cut_points), list(group), "left").withColumn(_SLICE, F.when(F.isnotnull("_cuts"), 0))
+    sliced = rows.join(F.broadcast(cut_points), list(group), "left").withColumn(_SLICE, F.lit(0))
     # A binary search for the number of cut points below the row, one bit at a time.
     found = F.col(_SLICE)
     for bit in reversed(range(most_slices.bit_length())):
         further = found + (1 << bit)
         sliced = sliced.withColumn(_SLICE, F.when(F.try_element_at("_cuts", further) < key, further).otherwise(found))
-    return sliced.drop("_cuts")
+    return sliced.withColumn(_IS_CUT, F.isnotnull("_cuts")).drop("_cuts")
 
 
 def with_running(rows: DataFrame, group: Sequence[str], order: Sequence[str], **measures: Running) -> DataFrame:
@@ -109,7 +109,7 @@ def with_running(rows: DataFrame, group: Sequence[str], order: Sequence[str], **
     sliced, part = in_slices(stored, group, order, size // slices, slices), [*group, _SLICE]
     # One row per slice of a group that was cut.
     carries = (
-        sliced.where(F.isnotnull(_SLICE))
+        sliced.where(_IS_CUT)
         .groupBy(*part)
         .agg(*[each.aggregate(each.values).alias(name) for name, each in measures.items()])
         .coalesce(1)

@@ -44,7 +44,7 @@ def test_running_aggregates_equal_plain_windows(spark, slice_rows):
 
 def test_only_large_groups_are_sliced_and_evenly(spark):
     sliced = in_slices(skewed_rows(spark, 200_000), ["group"], ["key"], slice_rows=5_000, most_slices=40)
-    slices = sliced.where("_slice is not null").groupBy("group", "_slice").count().collect()
+    slices = sliced.where("_is_cut").groupBy("group", "_slice").count().collect()
     assert {row["group"] for row in slices} == {-1}
     assert max(row["count"] for row in slices) < 10_000
 
