@@ -10,7 +10,7 @@ from cohortloom.operators.cleaning import is_identified
 from cohortloom.operators.customers import summarize
 from cohortloom.operators.running import holds_place, ranked_values
 from cohortloom.schema import CUSTOMER
-from cohortloom.storage.folders import materialize
+from cohortloom.storage.folders import broadcast_if_small, materialize
 
 SCORES = 5
 DECILES = 10
@@ -47,7 +47,7 @@ def rfm_scores(lines: DataFrame) -> DataFrame:
     merits = {"r_score": -F.col("recency_days"), "f_score": F.col("orders"), "m_score": F.col("total_spent")}
     entries = [F.struct(F.lit(name).alias("score"), merit.cast("decimal(38,4)").alias("merit")) for name, merit in merits.items()]
     ranked = ranked_values(customers.select("brand_id", F.inline(F.array(*entries))), ["brand_id", "score"], "merit")
-    cuts = materialize(
+    cuts = broadcast_if_small(
         ranked.withColumn("tile", F.explode(F.lit(list(range(1, SCORES)))))
         .where(holds_place(_first_place_of(F.col("tile"), SCORES) - 1))
         .groupBy("brand_id")

@@ -11,7 +11,7 @@ from cohortloom.operators.customers import summarize
 from cohortloom.operators.lookup import lookup, rows_per_key
 from cohortloom.operators.pairs import member_pairs
 from cohortloom.schema import CUSTOMER
-from cohortloom.storage.folders import materialize
+from cohortloom.storage.folders import broadcast_if_small, materialize
 
 
 def resolve_identities(lines: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def resolve_identities(lines: DataFrame) -> DataFrame:
     )
     order = ["order_id", "brand_id"]
     on_orders = uses.where(F.col("order_id").isNotNull())
-    shared_orders = materialize(
+    shared_orders = broadcast_if_small(
         on_orders.groupBy(*order)
         .agg(F.min("node").alias("left"), F.max("node").alias("greatest"))
         .where(F.col("left") != F.col("greatest"))

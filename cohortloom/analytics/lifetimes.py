@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortloom.functions.days import date_of, month_number
 from cohortloom.operators.cleaning import is_identified
 from cohortloom.operators.customers import first_purchase_columns, has_repeat, summarize
-from cohortloom.storage.folders import materialize
+from cohortloom.storage.folders import broadcast_if_small, materialize
 
 
 def customer_totals(lines: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def with_end_date(rows: DataFrame) -> DataFrame:
     Anonymous lines can set the end date, so their rows should be dropped only afterwards.
     """
     stored = materialize(rows)
-    ends = materialize(stored.groupBy("brand_id").agg(F.max(date_of("last_day")).alias("end_date")))
+    ends = broadcast_if_small(stored.groupBy("brand_id").agg(F.max(date_of("last_day")).alias("end_date")))
     return stored.join(ends, "brand_id")
 
 

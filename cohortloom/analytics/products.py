@@ -13,7 +13,7 @@ from cohortloom.operators.fixed_point import solve_fixed_point
 from cohortloom.operators.lookup import lookup, rows_per_key
 from cohortloom.operators.running import after, with_running
 from cohortloom.schema import CUSTOMER, OFFSET
-from cohortloom.storage.folders import materialize
+from cohortloom.storage.folders import broadcast_if_small, materialize
 
 _YEAR = 12
 
@@ -73,7 +73,9 @@ def cross_sell(lines: DataFrame) -> DataFrame:
         .groupBy("brand_id", "first_product", "next_product")
         .agg(F.count("*").alias("buyers"))
     )
-    sizes = customers.where(has_product).groupBy("brand_id", "first_product").agg(F.count("*").alias("cohort_size"))
+    sizes = broadcast_if_small(
+        customers.where(has_product).groupBy("brand_id", "first_product").agg(F.count("*").alias("cohort_size"))
+    )
     base_rates = (
         rebuys.groupBy("brand_id", "next_product")
         .agg(F.sum("buyers").alias("all_buyers"))
@@ -110,7 +112,7 @@ def path_values(lines: DataFrame, discount: float = 0.9) -> DataFrame:
         .groupBy(*product, F.col("following.product_title").alias("next_product"))
         .agg(F.count("*").alias("times"), F.sum("value").alias("value"))
     )
-    products = materialize(
+    products = broadcast_if_small(
         steps.groupBy(*product).agg(
             F.sum("times").alias("orders"),
             ratio(F.sum("value"), F.sum("times")).alias("avg_order_value"),

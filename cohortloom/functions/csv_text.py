@@ -2,8 +2,8 @@
 
 Spark's CSV source needs one schema and one encoding for all files of a scan, binds columns by position, and
 cannot tell a cut-off file from a whole one. Exports differ from file to file in all three ways, so they are split
-with regular expressions instead. Every quantifier is possessive: matching is linear in the length of the text and
-needs no stack.
+with regular expressions instead. They never backtrack, so matching is linear in the length of the text and needs no
+stack.
 
 The dialect: commas end fields, and LF, CRLF or CR end records. Blank lines are no records. A field that opens with
 a quote runs to its closing quote, a doubled quote in it is one quote, and text after it is appended. Other quotes
@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?>"{_QUOTED_TEXT}"|(?!"))[^,\r\n]*+'
+_FIELD = rf'(?>(?:"{_QUOTED_TEXT}"|(?!"))[^,\r\n]*)'
 _BLANK_LINES = r"(?:[ \t]*+[\r\n]++)*+"
 _NEXT_RECORD = rf"\G{_BLANK_LINES}(?![ \t]*+\z)({_FIELD}(?:,{_FIELD})*+)"
 

@@ -18,7 +18,7 @@ from cohortloom.operators.cleaning import is_identified
 from cohortloom.operators.customers import summarize
 from cohortloom.schema import CUSTOMER
 from cohortloom.session import shuffle_partitions
-from cohortloom.storage.folders import materialize
+from cohortloom.storage.folders import broadcast_if_small
 
 PARAMETERS = ("r", "alpha", "a", "b")
 PARAMETER_RANGE = (1e-3, 1e4)
@@ -66,7 +66,7 @@ def alive_probabilities(lines: DataFrame) -> DataFrame:
     x, last, age = map(F.col, _STATISTICS)
     odds_of_leaving = a / (b + x - 1) * F.pow((alpha + age) / (alpha + last), r + x)
     p_alive = F.when(x == 0, 1.0).otherwise(1 / (1 + odds_of_leaving))
-    return histories.join(materialize(fit_brands(histories)), "brand_id").withColumn("p_alive", p_alive)
+    return histories.join(broadcast_if_small(fit_brands(histories)), "brand_id").withColumn("p_alive", p_alive)
 
 
 def _fit_brand(key: tuple, bins: pd.DataFrame) -> pd.DataFrame:

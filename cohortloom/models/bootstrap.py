@@ -16,12 +16,13 @@ from cohortloom.operators.cells import product_cohort
 from cohortloom.operators.customers import borrow_first_products
 from cohortloom.schema import CUSTOMER
 from cohortloom.session import shuffle_partitions
-from cohortloom.storage.folders import materialize
+from cohortloom.storage.folders import broadcast_if_small, materialize
 
 RESAMPLES = 1_000
 MIN_COHORT_SIZE = 20
 CHUNK_SIZE = 20_000
 _COHORT = ["brand_id", "cohort"]
+_CHUNK = [*_COHORT, "chunk"]
 _DRAWS_AT_ONCE = 1_000_000
 
 
@@ -46,7 +47,7 @@ def ltv_intervals(lines: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     totals = customer_totals(lines).select(*CUSTOMER, "first_product", "total_sales")
     customers = materialize(borrow_first_products(totals).select(*CUSTOMER, product_cohort().alias("cohort"), "total_sales"))
     spend = F.col("total_sales").cast("double")
-    cohorts = materialize(
+    cohorts = broadcast_if_small(
         customers.groupBy(*_COHORT).agg(
             F.count("*").alias("cohort_size"),
             ratio(F.sum("total_sales"), F.count("*")).alias("ltv"),
@@ -55,9 +56,9 @@ def ltv_intervals(lines: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
         )
     )
     chunk = F.pmod(F.xxhash64("customer_email"), F.ceil(F.col("cohort_size") / chunk_size))
-    members = customers.join(cohorts.where(F.col("cohort_size") >= MIN_COHORT_SIZE), _COHORT).groupBy(*_COHORT, chunk.alias("chunk"))
+    chunked = customers.join(cohorts.where(F.col("cohort_size") >= MIN_COHORT_SIZE), _COHORT).withColumn("chunk", chunk)
     in_order = Window.partitionBy(*_COHORT).orderBy("chunk")
-    layout = members.count().select(
+    layout = chunked.groupBy(*_CHUNK).count().select(
         *_COHORT,
         "chunk",
         (F.row_number().over(in_order) - 1).alias("place"),
@@ -65,9 +66,10 @@ def ltv_intervals(lines: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     )
     seed = F.shiftrightunsigned(F.xxhash64(*_COHORT), 1)
     bounds = (
-        members.agg(F.sort_array(F.collect_list(spend)).alias("spends"))
-        .join(layout, [*_COHORT, "chunk"])
-        .repartition(shuffle_partitions(lines.sparkSession))
+        chunked.repartition(shuffle_partitions(lines.sparkSession), *_CHUNK)
+        .groupBy(*_CHUNK)
+        .agg(F.sort_array(F.collect_list(spend)).alias("spends"))
+        .join(layout, _CHUNK)
         .select(*_COHORT, F.posexplode(resampled_sums("spends", "sizes", "place", seed)).alias("resample", "part"))
         .groupBy(*_COHORT, "resample")
         .agg(F.sum(F.col("part").cast("decimal(28,4)")).cast("double").alias("total"))

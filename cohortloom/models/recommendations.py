@@ -20,7 +20,7 @@ from cohortloom.operators.lookup import lookup, rows_per_key
 from cohortloom.operators.running import Running, before, overall, with_running
 from cohortloom.schema import CUSTOMER
 from cohortloom.session import shuffle_partitions
-from cohortloom.storage.folders import materialize
+from cohortloom.storage.folders import broadcast_if_small, materialize
 
 FAVOURITES = 3
 # Popularity counts as much as this many ties.
@@ -34,7 +34,7 @@ def _with_place(rows: DataFrame, group: Sequence[str], merit: str, **measures: R
     """Number a group's titles from 0 by falling merit."""
     ordered = rows.withColumn("_demerit", -F.col(merit))
     placed = with_running(ordered, group, ["_demerit", "product_title"], place=before(F.sum, F.lit(1)), **measures)
-    return materialize(placed.drop("_demerit"))
+    return broadcast_if_small(placed.drop("_demerit"))
 
 
 def _each_place(rows: DataFrame, depth: Column) -> DataFrame:

@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.storage.folders import materialize
+from cohortloom.storage.folders import broadcast_if_small, materialize
 
 # About the most terms that one task is given.
 TASK_TERMS = 1_000_000
@@ -22,7 +22,7 @@ def solve_fixed_point(terms: DataFrame, task_terms: int = TASK_TERMS, tolerance:
     all others are held fixed, and the terms between blocks are a join. Brands that fit one block need one pass.
     """
     terms = materialize(terms)
-    sizes = materialize(terms.groupBy("brand_id").agg(F.ceil(F.count("*") / task_terms).alias("blocks")))
+    sizes = broadcast_if_small(terms.groupBy("brand_id").agg(F.ceil(F.count("*") / task_terms).alias("blocks")))
     placed = terms.join(sizes, "brand_id").withColumn("block", _block_of("unknown"))
     crosses = F.col("depends_on").isNotNull() & (F.col("block") != _block_of("depends_on"))
     inner, outer = placed.where(~crosses).drop("blocks"), placed.where(crosses)

@@ -20,7 +20,7 @@ from cohortloom.reports.matrices import matrix_cells, report_matrices
 from cohortloom.schema import OFFSET
 from cohortloom.sources.brand_sales import SUCCESS, load_sales
 from cohortloom.storage.files import write_text_files
-from cohortloom.storage.folders import Location, materialize
+from cohortloom.storage.folders import Location, broadcast_if_small, materialize
 from cohortloom.storage.tables import StoredTable
 
 MANIFEST_COLUMNS = {
@@ -86,7 +86,7 @@ def publish(bundles: DataFrame, computed: Computed, output_dir: str) -> DataFram
     ``bundles`` has ``brand_name``, ``brand_id``, ``run_stamp`` and the ``folder`` below ``output_dir``.
     """
     succeeded = bundles.join(computed.outcomes.where(F.col("status") == SUCCESS), "brand_name")
-    manifests = materialize(
+    manifests = broadcast_if_small(
         for_each_report(succeeded)
         .select("*", file_name())
         .join(_matrix_totals(computed.matrices), _NAMED_REPORT, "left")
@@ -136,7 +136,7 @@ def publish_brand(
     """
     if not brand_name or not brand_id:
         raise ValueError("Both a brand name and a brand id are required")
-    brand = uploads.sparkSession.range(1).select(F.lit(brand_name).alias("brand_name"), F.lit(brand_id).alias("brand_id"))
+    brand = uploads.sparkSession.sql("VALUES (?, ?) AS brand(brand_name, brand_id)", [brand_name, brand_id])
     computed = compute_reports(brand, uploads, files, day_format)
     status = computed.outcomes.first()["status"]
     if status != SUCCESS:

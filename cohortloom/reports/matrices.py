@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.operators.cells import CELL
 from cohortloom.schema import LTV, OFFSET, REPEAT_RATE, REPORT_TYPES, REVENUE, require_known
-from cohortloom.storage.folders import materialize
+from cohortloom.storage.folders import broadcast_if_small, materialize
 
 REPORT = ("brand_id", "report_type", "cohort_type")
 
@@ -39,7 +39,7 @@ def report_matrices(metrics: DataFrame, report_types: Sequence[str] = REPORT_TYP
         .groupBy(*REPORT, "cohort", "cohort_size")
         .agg(F.map_from_entries(F.collect_list(entry)).alias("cells"))
     )
-    columns = materialize(
+    columns = broadcast_if_small(
         rows.select(*REPORT, F.explode_outer(F.map_keys("cells")).alias(OFFSET))
         .groupBy(*REPORT)
         .agg(F.sort_array(F.collect_set(OFFSET)).alias("offsets"))

@@ -12,7 +12,7 @@ from cohortloom.reports.bundles import compute_reports, publish
 from cohortloom.sources.brand_sales import SUCCESS
 from cohortloom.sources.requests import distinct_requests, only_valid
 from cohortloom.sources.uploads import match_uploads
-from cohortloom.storage.folders import materialize
+from cohortloom.storage.folders import broadcast_if_small, materialize
 from cohortloom.storage.tables import StoredTable
 
 _BUNDLE = ["brand_name", "brand_id"]
@@ -34,7 +34,7 @@ def serve_requests(log: DataFrame, uploads: DataFrame, files: DataFrame, output_
     )
     computed = compute_reports(bundles, uploads, files)
     published = publish(bundles, computed, output_dir).where(F.col("position") == 1).select(*_BUNDLE, *_RESULTS)
-    results = (
+    results = broadcast_if_small(
         bundles.select(*_BUNDLE)
         .join(computed.outcomes.select("brand_name", "status"), "brand_name")
         .join(published, _BUNDLE, "left")

@@ -10,7 +10,7 @@ from cohortloom.schema import REQUIRED_COLUMNS
 from cohortloom.session import shuffle_partitions
 from cohortloom.sources.csv_exports import Scan, is_readable, scan_exports
 from cohortloom.sources.uploads import match_uploads
-from cohortloom.storage.folders import materialize
+from cohortloom.storage.folders import broadcast_if_small
 
 SUCCESS = "success"
 
@@ -47,6 +47,6 @@ def load_sales(brands: DataFrame, uploads: DataFrame, files: DataFrame) -> Brand
         .otherwise(SUCCESS)
     )
     checked = scan.files.groupBy("brand_id").agg(status.alias("status"))
-    statuses = materialize(brands.select("brand_id").join(checked, "brand_id", "left").fillna({"status": "no_uploads"}))
+    statuses = broadcast_if_small(brands.select("brand_id").join(checked, "brand_id", "left").fillna("no_uploads"))
     loaded = statuses.where(F.col("status") == SUCCESS)
     return BrandSales(statuses, scan.records.drop("url").join(loaded, "brand_id", "left_semi"))

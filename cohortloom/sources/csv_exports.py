@@ -15,7 +15,7 @@ from cohortloom.functions.paths import path_for_url, url_of_path
 from cohortloom.functions.values import null_if_missing
 from cohortloom.schema import REQUIRED_COLUMNS
 from cohortloom.storage.files import write_files
-from cohortloom.storage.folders import Location, materialize
+from cohortloom.storage.folders import Location, broadcast_if_small, materialize
 
 READABLE = "ok"
 _BYTE_ORDER_MARK = "\ufeff"
@@ -74,7 +74,7 @@ def rename_columns(inspected: DataFrame, renames: DataFrame) -> DataFrame:
     known = renames.where(F.col("source_column").isNotNull())
     maps = known.groupBy("url").agg(F.map_from_entries(F.collect_list(F.struct("source_column", "required_column"))).alias("new_names"))
     header = F.transform("header", lambda name: F.coalesce(F.try_element_at("new_names", name), name))
-    return inspected.join(materialize(maps), "url").withColumn("header", header).drop("new_names")
+    return inspected.join(broadcast_if_small(maps), "url").withColumn("header", header).drop("new_names")
 
 
 def missing_columns(header: Column) -> Column:
@@ -97,29 +97,38 @@ def split_records(inspected: DataFrame) -> DataFrame:
     )
 
 
-def _value_at(place: Column) -> Column:
-    return field_value(F.get("fields", place.cast("int") - 1))
+def _raw_field_at(place: Column) -> Column:
+    return F.get("fields", place.cast("int") - 1)
 
 
 def scan_inspected(inspected: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS, keep_extra: bool = False) -> Scan:
     """Bind ``columns`` by name in files from ``inspect_files``. See ``scan_exports``."""
     carried = [name for name in inspected.columns if name not in ("text", "header", "status")]
     header = F.col("header")
-    others = F.array_except(header, F.lit(list(columns)))
-    bound = inspected.withColumns(
-        {
-            "missing_columns": F.when(is_readable(), missing_columns(header)),
-            "places": F.struct(*[F.array_position(header, name).alias(name) for name in columns]),
-            "others": F.transform(others, lambda name: F.struct(name.alias("name"), F.array_position(header, name).alias("place"))),
-        }
-    )
-    values = {name: _value_at(F.col("places")[name]) for name in columns}
+    per_file = {
+        "missing_columns": F.when(is_readable(), missing_columns(header)),
+        "places": F.struct(*[F.array_position(header, name).alias(name) for name in columns]),
+    }
+    values = {name: _raw_field_at(F.col(f"places.{name}")) for name in columns}
     if keep_extra:
-        named = F.transform("others", lambda other: F.concat(other["name"], F.lit("="), _value_at(other["place"])))
-        values["extra_fields"] = F.sort_array(F.array_compact(named))
+        per_file["others"] = F.transform(
+            F.array_except(header, F.lit(list(columns))),
+            lambda name: F.struct(name.alias("key"), F.array_position(header, name).alias("place")),
+        )
+        entries = F.transform(
+            "others", lambda other: F.concat(other["key"], F.lit("="), field_value(_raw_field_at(other["place"])))
+        )
+        values["extra_fields"] = F.sort_array(F.array_compact(entries))
+    # What is known about a file travels on its first row, so one scratch table answers for files and records.
     opens_file = F.coalesce("row_seq", F.lit(0)) == 0
     findings = {name: F.when(opens_file, F.col(name)) for name in ("status", "missing_columns")}
-    found = materialize(split_records(bound).withColumns(values | findings).select(*carried, "row_seq", *values, *findings))
+    found = materialize(
+        split_records(inspected.withColumns(per_file))
+        .withColumns(values | findings)
+        .withColumns({name: csv_text.unquote(F.col(name)) for name in columns})
+        .withColumns({name: null_if_missing(F.col(name)) for name in columns})
+        .select(*carried, "row_seq", *values, *findings)
+    )
     return Scan(
         files=found.where(F.col("status").isNotNull()).select(*carried, *findings),
         records=found.where(F.col("row_seq").isNotNull()).select(*carried, "row_seq", *values),

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+BROADCAST_BYTES = 4 << 20
 
 
 class Location:
@@ -91,14 +92,25 @@ def write_table_by_brand(rows: DataFrame, path: str) -> DataFrame:
     return stored.fillna({"brand_id": ""}).select(rows.columns)
 
 
+def _write_scratch(rows: DataFrame) -> tuple[DataFrame, Location]:
+    path = new_folder(rows.sparkSession, "scratch")
+    stored, location = write_table(rows, path), Location(rows.sparkSession, path)
+    location.remove_at_exit()
+    return stored, location
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a scratch table that lasts as long as the application.
 
-    Unlike a cache, the table survives the loss of executors, cuts the lineage, lets each reader prune columns, and
-    has a measured size, by which Spark decides whether to broadcast it.
+    Unlike a cache, the table survives the loss of executors, cuts the lineage, and lets each reader prune columns.
+    """
+    return _write_scratch(rows)[0]
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Materialize the small side of a join, and have it broadcast if it measures at most ``BROADCAST_BYTES``.
+
+    A larger one is joined by shuffle, where adaptive execution splits the partitions of hot keys.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
-    stored = write_table(rows, path)
-    Location(spark, path).remove_at_exit()
-    return stored
+    stored, location = _write_scratch(rows)
+    return stored.hint("broadcast") if location.size() <= BROADCAST_BYTES else stored

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortloom.operators.lookup import lookup, rows_per_key
 from cohortloom.reports.deliveries import REQUESTED_REPORT, is_delivery
 from cohortloom.reports.manifest import REPORTS_PER_BUNDLE, is_known_report
 from cohortloom.sources.requests import only_valid, parse_requests
-from cohortloom.storage.folders import materialize
+from cohortloom.storage.folders import broadcast_if_small
 from cohortloom.storage.tables import StoredTable
 from cohortloom.streaming.runtime import first_sightings, start
 
@@ -62,17 +63,18 @@ def track_bursts(log: DataFrame, folder: str, interval: str | None = None) -> tu
 
 
 def _delivery_statuses(events: DataFrame) -> DataFrame:
-    requests = events.where(F.col("received_at").isNotNull()).select("request_id", "brand_id", "received_at")
-    posts = events.where(F.col("posted_at").isNotNull()).select(*REQUESTED_REPORT, "posted_at")
+    request = ["request_id", "brand_id", "received_at"]
+    requests = events.groupBy("request_id").agg(*[F.max(name).alias(name) for name in request[1:]], rows_per_key())
+    posts = events.select(*REQUESTED_REPORT, "posted_at")
     progress = (
-        posts.join(requests, "request_id")
-        .where(F.col("posted_at") >= F.col("received_at"))
-        .groupBy(*REQUESTED_REPORT)
-        .agg(F.min("posted_at").alias("delivered_at"))
-        .groupBy("request_id")
-        .agg(F.count("*").cast("int").alias("reports"), F.max("delivered_at").alias("latest"))
+        lookup(posts, requests, ["request_id"], spread_by=posts.columns)
+        .groupBy(*request, "report_type", "cohort_type")
+        .agg(F.min(F.when(F.col("posted_at") >= F.col("received_at"), F.col("posted_at"))).alias("delivered_at"))
+        .groupBy(*request)
+        .agg(F.count("delivered_at").cast("int").alias("reports_delivered"), F.max("delivered_at").alias("latest"))
+        .where(F.col("received_at").isNotNull())
     )
-    delivered = F.coalesce("reports", F.lit(0))
+    delivered = F.col("reports_delivered")
     completed_at = F.when(delivered == REPORTS_PER_BUNDLE, F.col("latest"))
     status = (
         F.when(completed_at <= F.col("received_at") + F.lit(DELIVERY_DEADLINE), "on_time")
@@ -80,13 +82,7 @@ def _delivery_statuses(events: DataFrame) -> DataFrame:
         .when(delivered > 0, "partial")
         .otherwise("none")
     )
-    return requests.join(progress, "request_id", "left").select(
-        "request_id",
-        "brand_id",
-        delivered.alias("reports_delivered"),
-        completed_at.alias("completed_at"),
-        status.alias("status"),
-    )
+    return progress.select("request_id", "brand_id", delivered, completed_at.alias("completed_at"), status.alias("status"))
 
 
 def track_deadlines(
@@ -94,7 +90,7 @@ def track_deadlines(
 ) -> tuple[StreamingQuery, StoredTable]:
     """Keep in ``deadlines`` whether each valid request got its six reports on time, late, in part or not at all.
 
-    A delivery may be read before its request, so both streams go to one stored table of distinct ``events``, and
+    A delivery may be read before its request, so both streams go to one stored table of ``events``, and
     each batch judges again the requests that it has an event for.
     """
     spark = request_log.sparkSession
@@ -102,11 +98,9 @@ def track_deadlines(
     requests = only_valid(parse_requests(request_log)).select("request_id", "brand_id", "received_at")
     posts = delivery_log.where(is_known_report() & is_delivery()).select(*REQUESTED_REPORT, "posted_at")
 
-    def judge(rows: DataFrame, batch: int) -> None:
-        arrived = materialize(rows)
-        events.append(arrived, batch)
-        affected = events.read().join(arrived.select("request_id"), "request_id", "left_semi")
-        table.upsert(_delivery_statuses(affected), ["request_id"], batch)
+    def judge(arrived: DataFrame, batch: int) -> None:
+        events.append(arrived.distinct(), batch)
+        touched = broadcast_if_small(arrived.select("request_id").distinct())
+        table.upsert(_delivery_statuses(events.read().join(touched, "request_id")), ["request_id"], batch)
 
-    new_events = first_sightings(requests.unionByName(posts, allowMissingColumns=True))
-    return start(new_events, judge, table, folder, interval), table
+    return start(requests.unionByName(posts, allowMissingColumns=True), judge, table, folder, interval), table

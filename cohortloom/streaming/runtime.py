@@ -26,7 +26,8 @@ def stream_table(spark: SparkSession, path: str, inbox: str, batches: int = BATC
     if Location(spark, path).is_file():
         pieces = StoredTable(spark, inbox)
         if not pieces.exists():
-            pieces.replace(table.repartition(batches * max(1, spark.sparkContext.defaultParallelism // 2)))
+            files = batches * max(1, spark.sparkContext.defaultParallelism // 2)
+            pieces.replace(table.repartitionByRange(files, "_metadata.row_index"))
         table, (path,) = pieces.read(), pieces.folders()
     files_per_batch = math.ceil(len(table.inputFiles()) / batches)
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
