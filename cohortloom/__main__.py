@@ -16,8 +16,12 @@ def _parser() -> argparse.ArgumentParser:
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.replace("%", "%%"), description=purpose)
         command.add_argument("data_dir", help="the folder of input tables")
-        command.add_argument("--save", metavar="PATH", help="write the result as a new Parquet table instead of showing it")
-        command.add_argument("--local", metavar="CORES", type=int, help="run on this machine, with settings sized for it")
+        command.add_argument(
+            "--save", metavar="PATH", help="write the result as a new Parquet table instead of showing it"
+        )
+        command.add_argument(
+            "--local", metavar="CORES", type=int, help="run on this machine, with settings sized for it"
+        )
         for option in list(inspect.signature(job).parameters.values())[2:]:
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",

@@ -34,14 +34,19 @@ def repeaters_to_date(lines: DataFrame) -> DataFrame:
     labelled = in_cohorts(months, [OFFSET, "total_sales", "has_repeat", "converts"])
     cells = accumulate(cell_totals(labelled, extra=[F.count_if("converts").alias("new_repeaters")]))
     return cells.select(
-        *CELL, "cohort_size", "new_repeaters", F.sum("new_repeaters").over(through_offset(*COHORT)).alias("repeaters_to_date")
+        *CELL,
+        "cohort_size",
+        "new_repeaters",
+        F.sum("new_repeaters").over(through_offset(*COHORT)).alias("repeaters_to_date"),
     ).withColumn("cumulative_rate", ratio("repeaters_to_date", "cohort_size"))
 
 
 def cohort_cube(lines: DataFrame) -> DataFrame:
     """Lifetime totals by first month and first product together, by each alone, and for the whole brand."""
     totals = customer_totals(lines).select(*CUSTOMER, "first_month", "first_product", "has_repeat", "total_sales")
-    customers = borrow_first_products(totals).withColumns({"month_cohort": month_cohort(), "product_cohort": product_cohort()})
+    customers = borrow_first_products(totals).withColumns(
+        {"month_cohort": month_cohort(), "product_cohort": product_cohort()}
+    )
     levels = {
         "month_product": ["brand_id", "month_cohort", "product_cohort"],
         "month": ["brand_id", "month_cohort"],

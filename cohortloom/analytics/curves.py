@@ -56,7 +56,9 @@ def projected(lines: DataFrame, months: int = 24) -> DataFrame:
     cells = _unbroken_cells(lines, at_least_through=months - 1).where(F.col(OFFSET) < months)
     is_projected = F.col(OFFSET) > F.col("age")
     same_offset = Window.partitionBy("brand_id", OFFSET)
-    pooled = ratio(F.sum("revenue").over(same_offset), F.sum(F.when(~is_projected, F.col("cohort_size"))).over(same_offset))
+    pooled = ratio(
+        F.sum("revenue").over(same_offset), F.sum(F.when(~is_projected, F.col("cohort_size"))).over(same_offset)
+    )
     steps = cells.withColumn("step", F.coalesce(F.when(is_projected, pooled), F.lit(0.0)))
     ltv = ratio("spent", "cohort_size") + F.sum("step").over(through_offset(*_COHORT))
     return steps.select("brand_id", "cohort", OFFSET, "cohort_size", is_projected.alias("projected"), ltv.alias("ltv"))

@@ -45,7 +45,10 @@ def rfm_scores(lines: DataFrame) -> DataFrame:
     """
     customers = rfm_measures(lines)
     merits = {"r_score": -F.col("recency_days"), "f_score": F.col("orders"), "m_score": F.col("total_spent")}
-    entries = [F.struct(F.lit(name).alias("score"), merit.cast("decimal(38,4)").alias("merit")) for name, merit in merits.items()]
+    entries = [
+        F.struct(F.lit(name).alias("score"), merit.cast("decimal(38,4)").alias("merit"))
+        for name, merit in merits.items()
+    ]
     ranked = ranked_values(customers.select("brand_id", F.inline(F.array(*entries))), ["brand_id", "score"], "merit")
     cuts = broadcast_if_small(
         ranked.withColumn("tile", F.explode(F.lit(list(range(1, SCORES)))))

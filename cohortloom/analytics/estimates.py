@@ -12,7 +12,12 @@ from cohortloom.schema import BY_MONTH, OFFSET
 
 # 2^14 registers give a standard error of 0.8% in about 8 kB.
 _SKETCH_BITS = 14
-_MONTHS_BACK = {"customers_1m": 0, "customers_3m": -2, "customers_12m": -11, "customers_to_date": Window.unboundedPreceding}
+_MONTHS_BACK = {
+    "customers_1m": 0,
+    "customers_3m": -2,
+    "customers_12m": -11,
+    "customers_to_date": Window.unboundedPreceding,
+}
 _QUANTILES = {"p25": 0.25, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one in this many customers.
 _QUANTILE_ACCURACY = 2_000
@@ -43,10 +48,11 @@ def monthly_sketches(lines: DataFrame) -> DataFrame:
 def rolling_customers(sketches: DataFrame) -> DataFrame:
     """Distinct customers in the 1, 3 and 12 months up to each month and to date, from monthly sketches alone."""
     in_order = Window.partitionBy("brand_id").orderBy(month_number("purchase_month"))
-    estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(in_order.rangeBetween(back, Window.currentRow))).alias(name)
+    merged = {
+        name: F.hll_union_agg("sketch").over(in_order.rangeBetween(back, Window.currentRow))
         for name, back in _MONTHS_BACK.items()
-    ]
+    }
+    estimates = [F.hll_sketch_estimate(sketch).alias(name) for name, sketch in merged.items()]
     return sketches.select("brand_id", "purchase_month", *estimates)
 
 

@@ -88,5 +88,7 @@ def brand_overlap(lines: DataFrame) -> DataFrame:
     return (
         pairs.join(sizes.toDF("brand_a", "size_a"), "brand_a")
         .join(sizes.toDF("brand_b", "size_b"), "brand_b")
-        .select("brand_a", "brand_b", "shared_customers", *outcomes, ratio("shared_customers", in_either).alias("jaccard"))
+        .select(
+            "brand_a", "brand_b", "shared_customers", *outcomes, ratio("shared_customers", in_either).alias("jaccard")
+        )
     )

@@ -18,7 +18,9 @@ def _purchase_month() -> Column:
 def revenue_by_kind(lines: DataFrame) -> DataFrame:
     """Each month's revenue from first orders, repeat purchases and anonymous sales, and its total a year earlier."""
     order = ["order_id", *CUSTOMER]
-    first_orders = first_purchases(lines).select(*CUSTOMER, F.col("first_order_id").alias("order_id"), F.lit(True).alias("is_first"))
+    first_orders = first_purchases(lines).select(
+        *CUSTOMER, F.col("first_order_id").alias("order_id"), F.lit(True).alias("is_first")
+    )
     # Lines are summed by order and month first, so no key of the join has more than one row per month.
     sales = lines.groupBy(*order, month_number("day").alias("month")).agg(F.sum("total_sales").alias("sales"))
     kind = F.when(~is_identified(), "anonymous").when(F.col("is_first"), "first").otherwise("repeat")
@@ -26,7 +28,9 @@ def revenue_by_kind(lines: DataFrame) -> DataFrame:
     months = (
         sales.join(first_orders, order, "left")
         .groupBy("brand_id", "month")
-        .agg(*[sum_or_zero(part).alias(name) for name, part in parts.items()], sum_or_zero("sales").alias("total_sales"))
+        .agg(
+            *[sum_or_zero(part).alias(name) for name, part in parts.items()], sum_or_zero("sales").alias("total_sales")
+        )
     )
     year_ago = Window.partitionBy("brand_id").orderBy("month").rangeBetween(-12, -12)
     return months.withColumn("total_sales_year_ago", F.first("total_sales").over(year_ago)).select(

@@ -113,7 +113,10 @@ def repeat_survival(lines: DataFrame) -> DataFrame:
     repeats = F.col("waiting_since").isNull()
     durations = (
         customers.groupBy(
-            "brand_id", is_identified().alias("identified"), F.datediff("repeat_date", "first_date").alias("days"), waiting_since
+            "brand_id",
+            is_identified().alias("identified"),
+            F.datediff("repeat_date", "first_date").alias("days"),
+            waiting_since,
         )
         .agg(F.count("*").alias("customers"), F.max("last_date").alias("last_date"))
         .withColumn("days", F.coalesce("days", F.datediff(latest_in_brand("last_date"), "waiting_since")))
@@ -127,4 +130,5 @@ def repeat_survival(lines: DataFrame) -> DataFrame:
     brand = Window.partitionBy("brand_id")
     at_risk = F.sum(F.col("repeated") + F.col("censored")).over(brand.orderBy(F.desc("days")))
     survival = F.product(1 - ratio("repeated", "at_risk")).over(brand.orderBy("days"))
-    return durations.select("brand_id", "days", at_risk.alias("at_risk"), "repeated", "censored").withColumn("survival", survival)
+    counted = durations.withColumn("at_risk", at_risk)
+    return counted.select("brand_id", "days", "at_risk", "repeated", "censored", survival.alias("survival"))

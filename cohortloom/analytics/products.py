@@ -6,9 +6,16 @@ from pyspark.sql import functions as F
 from cohortloom.analytics.lifetimes import with_end_date
 from cohortloom.analytics.orders import customer_orders
 from cohortloom.functions.days import month_number
-from cohortloom.functions.values import ratio
+from cohortloom.functions.values import ratio, sum_or_zero
 from cohortloom.operators.cleaning import is_identified
-from cohortloom.operators.customers import first_purchase_columns, has_repeat, merge_summaries, monthly_summaries, summarize, with_offsets
+from cohortloom.operators.customers import (
+    first_purchase_columns,
+    has_repeat,
+    merge_summaries,
+    monthly_summaries,
+    summarize,
+    with_offsets,
+)
 from cohortloom.operators.fixed_point import solve_fixed_point
 from cohortloom.operators.lookup import lookup, rows_per_key
 from cohortloom.operators.running import after, with_running
@@ -63,7 +70,9 @@ def cross_sell(lines: DataFrame) -> DataFrame:
     paid_title = F.when(F.col("total_sales") > 0, F.col("product_title")).alias("next_product")
     titles = materialize(summarize(lines.where(is_identified()), paid_title).drop("last_day", "n_lines", "total_sales"))
     customers = materialize(
-        merge_summaries(titles, extra=[F.count("*").alias("titles")]).select(*CUSTOMER, *first_purchase_columns(), "titles")
+        merge_summaries(titles, extra=[F.count("*").alias("titles")]).select(
+            *CUSTOMER, *first_purchase_columns(), "titles"
+        )
     )
     details = customers.select(*CUSTOMER, "first_order_id", "first_product", rows_per_key(F.col("titles")))
     has_product = F.col("first_product").isNotNull()
@@ -112,13 +121,12 @@ def path_values(lines: DataFrame, discount: float = 0.9) -> DataFrame:
         .groupBy(*product, F.col("following.product_title").alias("next_product"))
         .agg(F.count("*").alias("times"), F.sum("value").alias("value"))
     )
+    continued = sum_or_zero(F.when(F.col("next_product").isNotNull(), F.col("times")))
     products = broadcast_if_small(
         steps.groupBy(*product).agg(
             F.sum("times").alias("orders"),
             ratio(F.sum("value"), F.sum("times")).alias("avg_order_value"),
-            ratio(F.sum(F.when(F.col("next_product").isNotNull(), F.col("times")).otherwise(0)), F.sum("times")).alias(
-                "continuation_rate"
-            ),
+            ratio(continued, F.sum("times")).alias("continuation_rate"),
         )
     )
     own = products.select(*product, F.lit(None).cast("string"), "avg_order_value")

@@ -34,7 +34,8 @@ class CustomerTable:
                 F.when(F.col("was.purchase") == purchase, F.col("was.changed_in")).otherwise(batch).alias("changed_in"),
             )
 
-        self.table.merge(summarize(lines.where(is_identified())).select(*CUSTOMER, *FIRST_PURCHASE_STATE), combine, batch)
+        summaries = summarize(lines.where(is_identified()))
+        self.table.merge(summaries.select(*CUSTOMER, *FIRST_PURCHASE_STATE), combine, batch)
 
     def read(self, batch: int) -> DataFrame:
         """Each customer's first purchase, and the ``change`` that the latest batch, ``batch``, made to it."""

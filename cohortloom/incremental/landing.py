@@ -36,6 +36,8 @@ class LandingZone:
             pending = pending.join(self.lines.read().select(*EXPORT).distinct(), list(EXPORT), "left_anti")
         scan = scan_uploads(pending, files, _FIELDS)
         cause = F.when(F.col("url").isNull(), "no_attachment").otherwise(F.col("status"))
-        unreadable = scan.files.where(~is_readable()).select(*EXPORT, "url", cause.alias("cause"), F.lit(run).alias("run"))
+        unreadable = scan.files.where(~is_readable()).select(
+            *EXPORT, "url", cause.alias("cause"), F.lit(run).alias("run")
+        )
         self.skipped.append(unreadable, batch=run)
         self.add_lines(scan.records, run)

@@ -31,7 +31,9 @@ _STARTS = ((0.5, 30.0, 1.0, 3.0), (0.1, 3.0, 0.2, 0.5), (3.0, 500.0, 20.0, 200.0
 def purchase_histories(lines: DataFrame) -> DataFrame:
     """Per customer who ever paid: their repeat dates, the days to the last one, and the days to the brand's end."""
     paid_on = F.when(F.col("total_sales") > 0, date_of("day"))
-    paid = [F.count_distinct(paid_on).alias("dates"), F.min(paid_on).alias("first_paid"), F.max(paid_on).alias("last_paid")]
+    paid = [
+        F.count_distinct(paid_on).alias("dates"), F.min(paid_on).alias("first_paid"), F.max(paid_on).alias("last_paid")
+    ]
     customers = summarize(lines, extra=paid).select(*CUSTOMER, "last_day", "dates", "first_paid", "last_paid")
     return (
         with_end_date(customers)

@@ -45,7 +45,9 @@ def ltv_intervals(lines: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
         return pd.Series(map(_resampled_sums, spends, sizes, places, seeds))
 
     totals = customer_totals(lines).select(*CUSTOMER, "first_product", "total_sales")
-    customers = materialize(borrow_first_products(totals).select(*CUSTOMER, product_cohort().alias("cohort"), "total_sales"))
+    customers = materialize(
+        borrow_first_products(totals).select(*CUSTOMER, product_cohort().alias("cohort"), "total_sales")
+    )
     spend = F.col("total_sales").cast("double")
     cohorts = broadcast_if_small(
         customers.groupBy(*_COHORT).agg(
@@ -62,7 +64,9 @@ def ltv_intervals(lines: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
         *_COHORT,
         "chunk",
         (F.row_number().over(in_order) - 1).alias("place"),
-        F.collect_list("count").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("sizes"),
+        F.collect_list("count")
+        .over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        .alias("sizes"),
     )
     seed = F.shiftrightunsigned(F.xxhash64(*_COHORT), 1)
     bounds = (
@@ -78,4 +82,6 @@ def ltv_intervals(lines: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     )
     means = [F.col("bounds")[index] / F.col("cohort_size") for index in range(2)]
     low, high = (F.when(mean.isNotNull(), F.least(F.greatest(mean, "least"), "greatest")) for mean in means)
-    return cohorts.join(bounds, _COHORT, "left").select(*_COHORT, "cohort_size", "ltv", low.alias("ltv_low"), high.alias("ltv_high"))
+    return cohorts.join(bounds, _COHORT, "left").select(
+        *_COHORT, "cohort_size", "ltv", low.alias("ltv_low"), high.alias("ltv_high")
+    )

@@ -76,9 +76,14 @@ def find_renamed_columns(files: DataFrame) -> DataFrame:
         shapes.withColumn("required_column", F.explode("lacks"))
         .join(F.broadcast(_role_chances(shapes)), "shape", "left")
         .groupBy("url", "required_column", "name", "index")
-        .agg(F.sum("n_values").alias("n_values"), F.round(ratio(F.sum(F.col("n_values") * chance), F.sum("n_values")), 6).alias("confidence"))
+        .agg(
+            F.sum("n_values").alias("n_values"),
+            F.round(ratio(F.sum(F.col("n_values") * chance), F.sum("n_values")), 6).alias("confidence"),
+        )
     )
     fits = ~F.col("name").isin(*REQUIRED_COLUMNS) & (F.col("confidence") >= MIN_CONFIDENCE)
-    found = F.struct(F.col("name").alias("source_column"), (F.col("index") + 1).alias("column_no"), "n_values", "confidence")
+    found = F.struct(
+        F.col("name").alias("source_column"), (F.col("index") + 1).alias("column_no"), "n_values", "confidence"
+    )
     best = F.max_by(found, F.when(fits, F.struct("confidence", -F.col("index"))))
     return columns.groupBy("url", "required_column").agg(best.alias("best")).select("url", "required_column", "best.*")

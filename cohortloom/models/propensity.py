@@ -35,7 +35,11 @@ def first_date_features(lines: DataFrame, test_from: datetime, open_from: dateti
     dates = with_first_purchase(summarize(lines.where(is_identified()), date_of("day").alias("date"), extra=basket))
     offset = month_number("date") - month_number("first_purchase_day")
     first_day = F.col("first_purchase_day")
-    split = F.when(first_day < wall_clock(test_from), "train").when(first_day < wall_clock(open_from), "test").otherwise("open")
+    split = (
+        F.when(first_day < wall_clock(test_from), "train")
+        .when(first_day < wall_clock(open_from), "test")
+        .otherwise("open")
+    )
     return (
         dates.withColumn("returns", F.max(F.col("has_repeat") & offset.between(1, HORIZON_MONTHS)).over(per_customer()))
         .where(F.col("first_day") == first_day)
@@ -61,7 +65,9 @@ def fit_propensity(customers: DataFrame) -> PipelineModel:
     smoothing = customers.sparkSession.range(0, 2, 1, 1).select(F.col("id").cast("double").alias("label"))
     training = examples.unionByName(smoothing, allowMissingColumns=True)
     hasher = FeatureHasher(inputCols=[*_CATEGORIES, *_NUMBERS], outputCol="features", numFeatures=1 << 14)
-    regression = LogisticRegression(regParam=1 / (_PRIOR_VARIANCE * training.count()), standardization=False, maxIter=40, tol=1e-4)
+    regression = LogisticRegression(
+        regParam=1 / (_PRIOR_VARIANCE * training.count()), standardization=False, maxIter=40, tol=1e-4
+    )
     return Pipeline(stages=[hasher, regression]).fit(training)
 
 

@@ -63,7 +63,9 @@ def _rankings(owned: DataFrame, favourites: DataFrame, depth: Column) -> DataFra
 
     title, favourite = F.col("product_title"), F.col("favourite")
     tastes = favourites.groupBy(*CUSTOMER).agg(F.collect_list(favourite).alias("all"), rows_per_key(F.max("titles")))
-    both_ways = F.array(F.struct(favourite, title), F.struct(title.alias("favourite"), favourite.alias("product_title")))
+    both_ways = F.array(
+        F.struct(favourite, title), F.struct(title.alias("favourite"), favourite.alias("product_title"))
+    )
     bought = lookup(owned, tastes, CUSTOMER, spread_by=["product_title"]).withColumn("favourite", F.explode("all"))
     tied = bought.select("brand_id", F.inline(both_ways), F.lit(1).alias("ties"))
     # Titles without a tie rank by popularity alone, so only the most popular ones can be reached.

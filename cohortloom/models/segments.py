@@ -28,7 +28,9 @@ _AXES = ("x", "y", "z")
 def _nearest(centres: np.ndarray, scales: np.ndarray) -> Column:
     """The index of the centre that is nearest once each axis is divided by its scale."""
     distances = [
-        functools.reduce(operator.add, [((F.col(axis) - at) / scale) ** 2 for axis, at, scale in zip(_AXES, centre, scales.tolist())])
+        functools.reduce(
+            operator.add, [((F.col(axis) - at) / scale) ** 2 for axis, at, scale in zip(_AXES, centre, scales.tolist())]
+        )
         for centre in centres.tolist()
     ]
     return F.array_position(F.array(*distances), F.array_min(F.array(*distances))) - 1
@@ -89,7 +91,12 @@ def segment_customers(lines: DataFrame, count: int = 5, seed_points: int = SEED_
         moves = F.count_if(F.col("segment") != F.col("other")).alias("moves")
         mean = F.array(*[F.round(F.avg(axis), _DECIMALS) for axis in _AXES]).alias("mean")
         spend = ratio(F.sum("total_spent"), F.count("*")).alias("spend")
-        return sorted(points.withColumns({"segment": segment, "other": other}).groupBy("segment").agg(moves, mean, spend).collect())
+        return sorted(
+            points.withColumns({"segment": segment, "other": other})
+            .groupBy("segment")
+            .agg(moves, mean, spend)
+            .collect()
+        )
 
     segment = _nearest(centres, scales)
     groups = describe(segment, segment)

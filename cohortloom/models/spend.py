@@ -67,7 +67,9 @@ def fit_spend(histories: DataFrame) -> PipelineModel:
     The scale is last year's spend plus a typical spend. Fitting multiples gives a till address no more influence
     than any other customer. Without anything to learn from, the model repeats last year's spend.
     """
-    examples = histories.where(F.col("earlier").isNotNull()).select("earlier.*", F.col("current.spend_in_year").alias("outcome"))
+    examples = histories.where(F.col("earlier").isNotNull()).select(
+        "earlier.*", F.col("current.spend_in_year").alias("outcome")
+    )
     typical = examples.where(F.col("outcome") > 0).agg(F.exp(F.avg(F.log("outcome")))).first()[0]
     if typical is None:
         return PipelineModel([SQLTransformer(statement="SELECT *, spend_in_year AS predicted_spend FROM __THIS__")])
@@ -77,7 +79,9 @@ def fit_spend(histories: DataFrame) -> PipelineModel:
         SQLTransformer(statement=f"SELECT *, {logarithms} FROM __THIS__"),
         VectorAssembler(inputCols=[f"log_{name}" for name in _FEATURES], outputCol="features"),
         GeneralizedLinearRegression(family="poisson", regParam=1e-3, maxIter=10, tol=1e-2),
-        SQLTransformer(statement=f"SELECT *, least(prediction, {_MAX_GROWTH}) * {scale} AS predicted_spend FROM __THIS__"),
+        SQLTransformer(
+            statement=f"SELECT *, least(prediction, {_MAX_GROWTH}) * {scale} AS predicted_spend FROM __THIS__"
+        ),
     ]
     return Pipeline(stages=stages).fit(examples.withColumn("label", F.col("outcome") / F.expr(scale)))
 

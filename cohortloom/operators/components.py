@@ -26,7 +26,9 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
             break
         merges.append(materialize(_least_neighbours(edges, seed)))
         edges = _relabelled(_relabelled(edges, "left", merges[-1]), "right", merges[-1])
-    labels = edges.groupBy("brand_id").applyInPandas(_label_small_graph, "brand_id string, node string, component string")
+    labels = edges.groupBy("brand_id").applyInPandas(
+        _label_small_graph, "brand_id string, node string, component string"
+    )
     for merge in reversed(merges):
         labels = _relabelled(merge, "component", materialize(labels))
     return labels
@@ -38,7 +40,9 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in ("left", "right")]
+    ranked = [
+        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in ("left", "right")
+    ]
     return (
         edges.select("brand_id", F.least(*ranked).alias("least"), F.explode(F.array("left", "right")).alias("node"))
         .groupBy("node", "brand_id")

@@ -48,7 +48,9 @@ def _block_of(unknown: str) -> Column:
 
 
 def _solve_blocks(terms: DataFrame) -> DataFrame:
-    return terms.groupBy("brand_id", "block").applyInPandas(_solve_block, "brand_id string, unknown string, value double")
+    return terms.groupBy("brand_id", "block").applyInPandas(
+        _solve_block, "brand_id string, unknown string, value double"
+    )
 
 
 def _solve_block(key: tuple, terms: pd.DataFrame) -> pd.DataFrame:

@@ -71,7 +71,9 @@ def overall(aggregate: Callable[[Column | str], Column], values: Column | str) -
     return Running(aggregate, values, Span.OVERALL)
 
 
-def in_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str], slice_rows: int, most_slices: int) -> DataFrame:
+def in_slices(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], slice_rows: int, most_slices: int
+) -> DataFrame:
     """Number each group's slices of about ``slice_rows`` rows in sort order, and flag the groups that were cut."""
     key = F.struct(*order)
     one_in = max(1, slice_rows // _SAMPLES_PER_SLICE)
@@ -118,7 +120,9 @@ def with_running(rows: DataFrame, group: Sequence[str], order: Sequence[str], **
     return (
         sliced.withColumns({name: each.over(each.values, part, order) for name, each in measures.items()})
         .join(F.broadcast(carries), part, "left")
-        .select(*rows.columns, *[each.merge(F.col(name), F.col(f"_{name}")).alias(name) for name, each in measures.items()])
+        .select(
+            *rows.columns, *[each.merge(F.col(name), F.col(f"_{name}")).alias(name) for name, each in measures.items()]
+        )
     )
 
 

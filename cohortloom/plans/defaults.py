@@ -1,7 +1,9 @@
-"""The times that jobs use unless they are given others."""
+"""The parameters that jobs use unless they are given others."""
 
 from datetime import datetime
 
+# The brand whose bundle is published.
+BRAND_NAME, BRAND_ID = "Quillomere", "br_7bb30258"
 # The time that reports are stamped with.
 RUN_TIME = datetime(2025, 4, 1, 6)
 # The times at which incremental jobs cut the arrivals into batches.

@@ -35,7 +35,8 @@ def append_new_uploads(
     brands, uploads, files = (read_table(spark, data_dir, name) for name in ("brands", "uploads", "export_files"))
     zone = LandingZone(spark, output_dir or new_folder(spark, "landing"))
     zone.add_lines(read_raw_lines(spark, data_dir), run=0)
-    for run, seen in enumerate([uploads.where(F.col("uploaded_at") < wall_clock(first_load)), uploads, uploads], start=1):
+    early = uploads.where(F.col("uploaded_at") < wall_clock(first_load))
+    for run, seen in enumerate([early, uploads, uploads], start=1):
         zone.add_uploads(brands, seen, files, run)
     profile = profile_exports(zone.lines.read(), "added_in_run")
     return profile.select(*EXPORT, "added_in_run", "n_lines", "n_clean", "total_sales")

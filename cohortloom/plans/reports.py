@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.operators.cells import cohort_metrics
-from cohortloom.plans.defaults import RUN_TIME
+from cohortloom.plans.defaults import BRAND_ID, BRAND_NAME, RUN_TIME
 from cohortloom.reports import bundles, csv_files, deliveries, manifest, serving
 from cohortloom.reports.matrices import matrix_cells, report_matrices
 from cohortloom.schema import BY_MONTH, BY_PRODUCT, LTV, OFFSET, REPEAT_RATE, REVENUE
@@ -22,10 +22,14 @@ def _matrices(spark: SparkSession, data_dir: str, report_type: str, cohort_type:
     return report_matrices(cohort_metrics(read_clean_lines(spark, data_dir), [cohort_type]), [report_type])
 
 
-def _deliver(spark: SparkSession, data_dir: str, output_dir: str | None, report_type: str, cohort_type: str) -> DataFrame:
+def _deliver(
+    spark: SparkSession, data_dir: str, output_dir: str | None, report_type: str, cohort_type: str
+) -> DataFrame:
     """Write one report as a wide CSV file per brand, and return its cells."""
     matrices = _matrices(spark, data_dir, report_type, cohort_type)
-    csv_files.write_brand_reports(matrices, output_dir or new_folder(spark, "reports"), f"{report_type}_{cohort_type}.csv")
+    csv_files.write_brand_reports(
+        matrices, output_dir or new_folder(spark, "reports"), f"{report_type}_{cohort_type}.csv"
+    )
     value = F.col("value").alias(_VALUE_NAMES[report_type])
     return matrix_cells(matrices).select("brand_id", "cohort", OFFSET, "cohort_size", value)
 
@@ -80,13 +84,15 @@ def report_bundle(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    brand_name: str = "Quillomere",
-    brand_id: str = "br_7bb30258",
+    brand_name: str = BRAND_NAME,
+    brand_id: str = BRAND_ID,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Publish one brand's six reports and manifest from its uploaded CSV exports."""
     uploads, files = read_table(spark, data_dir, "uploads"), read_table(spark, data_dir, "export_files")
-    return bundles.publish_brand(uploads, files, brand_name, brand_id, run_time, output_dir or new_folder(spark, "bundles"))
+    return bundles.publish_brand(
+        uploads, files, brand_name, brand_id, run_time, output_dir or new_folder(spark, "bundles")
+    )
 
 
 def report_bundles_all_brands(
@@ -116,4 +122,6 @@ def resume_report_deliveries(spark: SparkSession, data_dir: str, output_dir: str
 
 def report_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which uploads each request saw, and when a later one made its reports stale."""
-    return serving.request_freshness(read_table(spark, data_dir, "report_requests"), read_table(spark, data_dir, "uploads"))
+    return serving.request_freshness(
+        read_table(spark, data_dir, "report_requests"), read_table(spark, data_dir, "uploads")
+    )

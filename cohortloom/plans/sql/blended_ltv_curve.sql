@@ -8,8 +8,9 @@ WITH ages AS (
 spends AS (
     SELECT
         brand_id, months_since_first_purchase,
-        sum(coalesce(sum(total_sales), 0)) OVER (PARTITION BY brand_id, customer_email ORDER BY months_since_first_purchase)
-            AS spend
+        sum(coalesce(sum(total_sales), 0)) OVER (
+            PARTITION BY brand_id, customer_email ORDER BY months_since_first_purchase
+        ) AS spend
     FROM ages LEFT JOIN customer_lines USING (brand_id, customer_email, months_since_first_purchase)
     GROUP BY brand_id, customer_email, months_since_first_purchase
 )

@@ -11,8 +11,9 @@ WITH states AS (
 ),
 changes AS (
     FROM states
-    QUALIFY (month_cohort, first_product)
-        IS DISTINCT FROM lag((month_cohort, first_product)) OVER (PARTITION BY brand_id, customer_email ORDER BY valid_from)
+    QUALIFY (month_cohort, first_product) IS DISTINCT FROM lag((month_cohort, first_product)) OVER (
+        PARTITION BY brand_id, customer_email ORDER BY valid_from
+    )
 )
 SELECT
     brand_id, customer_email, (row_number() OVER in_order)::INTEGER AS version,

@@ -1,6 +1,8 @@
 -- uses: cohort_cells, cohort_lines
 WITH conversions AS (
-    SELECT brand_id, cohort_type, cohort, customer_email, min(months_since_first_purchase) AS months_since_first_purchase
+    SELECT
+        brand_id, cohort_type, cohort, customer_email,
+        min(months_since_first_purchase) AS months_since_first_purchase
     FROM cohort_lines
     WHERE is_repeat_purchase
     GROUP BY ALL

@@ -2,7 +2,8 @@
 WITH calendar AS (
     SELECT
         brand_id, customer_email,
-        unnest(generate_series(date_trunc('month', first_purchase_day), end_date, INTERVAL 1 MONTH))::DATE AS purchase_month
+        unnest(generate_series(date_trunc('month', first_purchase_day), end_date, INTERVAL 1 MONTH))::DATE
+            AS purchase_month
     FROM first_purchase JOIN brand_ends USING (brand_id)
 ),
 activity AS (

@@ -13,7 +13,8 @@ SELECT
     brand_id, upload_seq, previous_upload_seq,
     list_sort(list_filter(layout, lambda name: name NOT IN previous)) AS added,
     list_sort(list_filter(previous, lambda name: name NOT IN layout)) AS removed,
-    list_filter(layout, lambda name: name IN previous) <> list_filter(previous, lambda name: name IN layout) AS reordered,
+    list_filter(layout, lambda name: name IN previous) <> list_filter(previous, lambda name: name IN layout)
+        AS reordered,
     list_has_any(removed, ['order_id', 'day', 'customer_email', 'product_title', 'total_sales']) AS lost_required
 FROM steps
 WHERE layout <> previous

@@ -11,5 +11,7 @@ WITH steps AS (
     LEFT JOIN month_cohort_revenue USING (brand_id, cohort, months_since_first_purchase)
     WINDOW peers AS (PARTITION BY brand_id, months_since_first_purchase)
 )
-SELECT * EXCLUDE (step), sum(coalesce(step, 0)) OVER (PARTITION BY brand_id, cohort ORDER BY months_since_first_purchase) AS ltv
+SELECT
+    * EXCLUDE (step),
+    sum(coalesce(step, 0)) OVER (PARTITION BY brand_id, cohort ORDER BY months_since_first_purchase) AS ltv
 FROM steps

@@ -1,7 +1,8 @@
 -- uses: typed_lines, missing_tokens
 WITH judged AS (
     SELECT
-        upload_seq, row_seq, raw.brand_id, raw.order_id, raw.day, raw.customer_email, raw.product_title, raw.total_sales,
+        upload_seq, row_seq, raw.brand_id,
+        raw.order_id, raw.day, raw.customer_email, raw.product_title, raw.total_sales,
         [
             if(typed.total_sales = 0 AND typed.product_title IS NULL, 'empty_line', NULL),
             if(coalesce(raw.day, '') IN (FROM missing_tokens), 'missing_day', NULL),

@@ -5,7 +5,9 @@ WITH placed AS (
     WHERE status = 'ok' AND row_seq >= 0
 ),
 named AS (
-    SELECT url, row_seq, header[place] AS name, if(fields[place] NOT IN (FROM missing_tokens), fields[place], NULL) AS value
+    SELECT
+        url, row_seq, header[place] AS name,
+        if(fields[place] NOT IN (FROM missing_tokens), fields[place], NULL) AS value
     FROM placed
     WHERE list_position(header, header[place]) = place
 )

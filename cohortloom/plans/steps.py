@@ -42,7 +42,8 @@ def parse_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_empty_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the lines that do not have both a zero amount and a missing title."""
-    return keep_parsed(typed(read_raw_lines(spark, data_dir)), ~is_empty()).select(*POSITION, "product_title", "total_sales")
+    lines = typed(read_raw_lines(spark, data_dir))
+    return keep_parsed(lines, ~is_empty()).select(*POSITION, "product_title", "total_sales")
 
 
 def purchase_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,9 @@ from cohortloom.streaming import requests, sales
 from cohortloom.streaming.runtime import stream_table
 
 
-def _catch_up(job: Callable, tables: list[str], spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+def _catch_up(
+    job: Callable, tables: list[str], spark: SparkSession, data_dir: str, output_dir: str | None
+) -> DataFrame:
     """Run a streaming job on the named tables until it has read them all, and return the table that it keeps."""
     folder = output_dir or new_folder(spark, "stream")
     streams = [stream_table(spark, table_path(data_dir, name), f"{folder}/inbox/{name}") for name in tables]

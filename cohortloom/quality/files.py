@@ -52,7 +52,9 @@ def layout_changes(brands: DataFrame, uploads: DataFrame, files: DataFrame) -> D
     """The readable uploads whose header names differ from those of the brand's preceding readable upload."""
     layouts = keep_parsed(inspect_files(files), is_readable()).select("url", F.array_distinct("header").alias("layout"))
     history = match_uploads(brands, uploads).join(layouts, "url").select("brand_id", "upload_seq", "layout")
-    paired = with_running(history, ["brand_id"], ["upload_seq"], previous=before(F.max, F.struct("upload_seq", "layout")))
+    paired = with_running(
+        history, ["brand_id"], ["upload_seq"], previous=before(F.max, F.struct("upload_seq", "layout"))
+    )
     new, old = F.col("layout"), F.col("previous.layout")
     return paired.where(new != old).select(
         "brand_id",

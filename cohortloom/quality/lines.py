@@ -75,7 +75,9 @@ def reconcile(raw: DataFrame, cells: DataFrame) -> DataFrame:
     def sales_where(column: str, value: str) -> Column:
         return sum_or_zero(F.when(F.col(column) == value, F.col("total_sales")))
 
-    counts = {f"{name}_lines": F.count_if(F.col("fate") == name) for name in ("empty", "undated", "anonymous", "reported")}
+    counts = {
+        f"{name}_lines": F.count_if(F.col("fate") == name) for name in ("empty", "undated", "anonymous", "reported")
+    }
     lost = {f"{name}_sales": sales_where("fate", name) for name in ("undated", "anonymous")}
     exported = {"raw_lines": F.count("*"), **counts, "raw_sales": sum_or_zero("total_sales"), **lost}
     reported = {

@@ -144,7 +144,16 @@ def publish_brand(
     manifests = publish(_brand_bundles(brand, run_time), computed, output_dir)
     cells = matrix_cells(computed.matrices).join(manifests, _NAMED_REPORT)
     return cells.select(
-        "brand_id", "report_type", "cohort_type", "cohort", OFFSET, "cohort_size", "value", "file_name", "start_date", "end_date"
+        "brand_id",
+        "report_type",
+        "cohort_type",
+        "cohort",
+        OFFSET,
+        "cohort_size",
+        "value",
+        "file_name",
+        "start_date",
+        "end_date",
     )
 
 
@@ -160,7 +169,9 @@ def publish_all_brands(
     unfinished = materialize(brands.join(read_manifests(spark, output_dir, run_time), "brand_id", "left_anti"))
     computed = compute_reports(unfinished, uploads, files)
     publish(_brand_bundles(unfinished, run_time), computed, output_dir)
-    causes = unfinished.join(computed.outcomes, "brand_name").where(F.col("status") != SUCCESS).select("brand_id", "status")
+    causes = (
+        unfinished.join(computed.outcomes, "brand_name").where(F.col("status") != SUCCESS).select("brand_id", "status")
+    )
     failed = replace_run(StoredTable(spark, f"{output_dir}/failed_brands"), causes, run_time)
     finished = read_manifests(spark, output_dir, run_time).join(brands, "brand_id", "left_semi")
     rows = finished.withColumn("status", F.lit(SUCCESS)).unionByName(for_each_report(failed), allowMissingColumns=True)

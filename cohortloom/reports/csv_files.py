@@ -26,7 +26,9 @@ def write_reports(matrices: DataFrame, folder: str) -> None:
         .select("path", F.lit(None).alias("cohort"), _record(F.lit(_LEADING_COLUMNS), "offsets").alias("line"))
     )
     leading = F.array(quote(F.col("cohort")), F.col("cohort_size").cast("string"))
-    records = matrices.where(F.col("cohort").isNotNull()).select("path", "cohort", _record(leading, "values").alias("line"))
+    records = matrices.where(F.col("cohort").isNotNull()).select(
+        "path", "cohort", _record(leading, "values").alias("line")
+    )
     write_text_files(headers.unionByName(records), folder, order=["cohort"])
 
 

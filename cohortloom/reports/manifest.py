@@ -16,7 +16,9 @@ REPORTS_PER_BUNDLE = len(COHORT_TYPES) * len(REPORT_TYPES)
 def for_each_report(rows: DataFrame) -> DataFrame:
     """Each row six times, with a ``report_type``, a ``cohort_type`` and their ``position`` in order of delivery."""
     kinds = [
-        F.struct(F.lit(position).alias("position"), F.lit(report).alias("report_type"), F.lit(cohort).alias("cohort_type"))
+        F.struct(
+            F.lit(position).alias("position"), F.lit(report).alias("report_type"), F.lit(cohort).alias("cohort_type")
+        )
         for position, (cohort, report) in enumerate(itertools.product(COHORT_TYPES, REPORT_TYPES), start=1)
     ]
     return rows.select("*", F.inline(F.array(*kinds)))

@@ -43,7 +43,9 @@ def serve_requests(log: DataFrame, uploads: DataFrame, files: DataFrame, output_
     code = F.when(outcome == SUCCESS, HTTPStatus.OK.value).otherwise(HTTPStatus.BAD_REQUEST.value)
     answered = requests.join(results, _BUNDLE, "left")
     table = StoredTable(log.sparkSession, f"{output_dir}/request_outcomes")
-    table.replace(answered.select("request_id", *_BUNDLE, code.alias("http_status"), outcome.alias("outcome"), *_RESULTS))
+    table.replace(
+        answered.select("request_id", *_BUNDLE, code.alias("http_status"), outcome.alias("outcome"), *_RESULTS)
+    )
     return table.read()
 
 
@@ -56,7 +58,10 @@ def request_freshness(log: DataFrame, uploads: DataFrame) -> DataFrame:
     requests = materialize(only_valid(distinct_requests(log)))
     arrivals = match_uploads(requests.select("brand_name").distinct(), uploads)
     timeline = arrivals.select(
-        "brand_name", F.col("uploaded_at").alias("at"), F.lit(False).alias("is_request"), F.col("upload_seq").alias("id")
+        "brand_name",
+        F.col("uploaded_at").alias("at"),
+        F.lit(False).alias("is_request"),
+        F.col("upload_seq").alias("id"),
     ).union(requests.select("brand_name", "received_at", F.lit(True), "request_id"))
     upload = F.when(~F.col("is_request"), F.struct("at", "id"))
     is_upload = upload.isNotNull().cast("int")

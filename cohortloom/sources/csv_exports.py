@@ -72,7 +72,9 @@ def inspect_files(files: DataFrame) -> DataFrame:
 def rename_columns(inspected: DataFrame, renames: DataFrame) -> DataFrame:
     """The inspected files that ``renames`` has a ``source_column`` for, with its ``required_column`` in its place."""
     known = renames.where(F.col("source_column").isNotNull())
-    maps = known.groupBy("url").agg(F.map_from_entries(F.collect_list(F.struct("source_column", "required_column"))).alias("new_names"))
+    maps = known.groupBy("url").agg(
+        F.map_from_entries(F.collect_list(F.struct("source_column", "required_column"))).alias("new_names")
+    )
     header = F.transform("header", lambda name: F.coalesce(F.try_element_at("new_names", name), name))
     return inspected.join(broadcast_if_small(maps), "url").withColumn("header", header).drop("new_names")
 

@@ -13,7 +13,7 @@ NO_BRAND_ID = "Brand ID not specified"
 
 
 def parse_requests(log: DataFrame) -> DataFrame:
-    """Read ``brand_name`` and ``brand_id`` from each row's JSON ``body``, and say what is wrong with it, if anything."""
+    """Read ``brand_name`` and ``brand_id`` from each row's JSON ``body``, and name its ``error``, if any."""
     well_formed = F.col("well_formed")
     fields = identifier_fields(F.when(well_formed, F.col("body")), ["brand_name", "brand_id"])
     error = (

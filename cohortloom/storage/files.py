@@ -2,6 +2,7 @@
 
 import itertools
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 
@@ -18,7 +19,8 @@ def write_files(pieces: DataFrame, folder: str) -> None:
 
     A file is written under a hidden name and then moved, so a retried task or a rerun replaces it as a whole.
     """
-    uri = Location(pieces.sparkSession, folder).uri()
+    # Tasks write through Arrow's file systems, which know Hadoop's S3 schemes as plain s3.
+    uri = re.sub(r"\As3[an]:", "s3:", Location(pieces.sparkSession, folder).uri())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)

@@ -78,7 +78,10 @@ class StoredTable:
             self._own_folders.remove(folder)
 
     def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame], batch: int | str | None = None
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame | None, DataFrame], DataFrame],
+        batch: int | str | None = None,
     ) -> None:
         """Store ``combine(stored, rows)``, where ``stored`` is ``None`` for a table that does not exist yet."""
         if self.has_batch(batch):

@@ -82,7 +82,9 @@ def _delivery_statuses(events: DataFrame) -> DataFrame:
         .when(delivered > 0, "partial")
         .otherwise("none")
     )
-    return progress.select("request_id", "brand_id", delivered, completed_at.alias("completed_at"), status.alias("status"))
+    return progress.select(
+        "request_id", "brand_id", delivered, completed_at.alias("completed_at"), status.alias("status")
+    )
 
 
 def track_deadlines(

@@ -47,7 +47,9 @@ def track_customers(lines: DataFrame, folder: str, interval: str | None = None)
     return start(changed, lambda rows, batch: table.upsert(rows, CUSTOMER, batch), table, folder, interval), table
 
 
-def track_month_cells(lines: DataFrame, folder: str, interval: str | None = None) -> tuple[StreamingQuery, LiveMonthCells]:
+def track_month_cells(
+    lines: DataFrame, folder: str, interval: str | None = None
+) -> tuple[StreamingQuery, LiveMonthCells]:
     """Keep the month-cohort metrics in ``cells``, moving customers whose earlier purchases arrive late."""
     cells = LiveMonthCells(lines.sparkSession, folder)
     return start(lines, cells.apply, cells.months, folder, interval), cells
@@ -60,7 +62,9 @@ def drop_copies(lines: DataFrame, folder: str, interval: str | None = None) -> t
     return start(new_lines, table.append, table, folder, interval), table
 
 
-def track_daily_revenue(lines: DataFrame, folder: str, interval: str | None = None) -> tuple[StreamingQuery, StoredTable]:
+def track_daily_revenue(
+    lines: DataFrame, folder: str, interval: str | None = None
+) -> tuple[StreamingQuery, StoredTable]:
     """Keep each brand's totals by date of sale in ``daily_revenue``, with the part that landed late."""
     table = StoredTable(lines.sparkSession, f"{folder}/daily_revenue")
     key = ["brand_id", "sale_date"]

@@ -26,18 +26,31 @@ BRANDS = {
     "nameless": "",
 }
 _EMAILS = [f"{name}@shop.example" for name in ("ann", "Ann", " ann", "bob", "ÉVA", "éva", "ｚed", "\U0001f33f")]
-_EMAILS += [f"buyer{number}@shop.example" for number in range(45)] + [" ", "  ", "", None, "N/A"] + ["till@shop.example"] * 25
-_TITLES = ["Mug"] * 6 + ["Tea"] * 6 + ["mug", "Mug ", "Café", "Café", '12" pan, red', "two\r\nlines", "a\rb", "a\nb"]
+_EMAILS += [
+    f"buyer{number}@shop.example" for number in range(45)
+] + [" ", "  ", "", None, "N/A"] + ["till@shop.example"] * 25
+_TITLES = ["Mug"] * 6 + ["Tea"] * 6 + [
+    "mug", "Mug ", "Café", "Cafe\u0301", '12" pan, red', "two\r\nlines", "a\rb", "a\nb"
+]
 _TITLES += ["back\\", '\\"', '"', " ", "#1", "ｚ", "\U0001f33f", "007", None, None, "", "nan", "None"]
 _AMOUNTS = ["12.5", "12.50", "20", "7.25", "-3.10", "-12.5", ".5", "12.", "1e2", " 5.5 ", "0", "-0.00004", "0.00005"]
 _AMOUNTS += ["$5", "1,200.00", "inf", None, "NA"]
 _TIMES = ["", "", "", " 00:00", "T23:30:00-05:00", " 09:15:00.5", "T09:15Z"]
-_BAD_DAYS = ["2024-02-30", "1/5/2024", "13/1/2024", "5.1.2024", "0001-01-01", "2024-01-05 24:00", "2024-01-05Z", " ", None, "NaN"]
-_LANDINGS = [datetime(2024, 3, 1), datetime(2024, 6, 30, 23, 59), datetime(2024, 7, 1), datetime(2024, 9, 9), datetime(2025, 1, 1)]
+_BAD_DAYS = [
+    "2024-02-30", "1/5/2024", "13/1/2024", "5.1.2024", "0001-01-01", "2024-01-05 24:00", "2024-01-05Z", " ", None, "NaN"
+]
+_LANDINGS = [
+    datetime(2024, 3, 1),
+    datetime(2024, 6, 30, 23, 59),
+    datetime(2024, 7, 1),
+    datetime(2024, 9, 9),
+    datetime(2025, 1, 1),
+]
 
 
 def _sale(rng: random.Random, brand_id: str) -> dict:
-    date = f"{rng.choice([2022, 2022, 2023, 2024])}-{rng.choice(['01-31', '02-01', '02-28', '06-30', '07-01', '12-31'])}"
+    year = rng.choice(["2022", "2022", "2023", "2024"])
+    date = year + rng.choice(["-01-31", "-02-01", "-02-28", "-06-30", "-07-01", "-12-31"])
     if rng.random() < 0.01:
         # Clocks in the tests' time zone skipped this midnight.
         date = "2018-11-04"
@@ -79,7 +92,9 @@ def _export_lines(rng: random.Random) -> list[dict]:
             rows += [sale | landing | {"row_seq": row_seq} for row_seq, sale in enumerate(sales)]
     for day in ("2024-01-01", "2024-01-02", "2024-01-04", "2024-03-01"):
         landing = {"upload_seq": next(numbers), "row_seq": 0, "brand_id": "gappy", "landed_at": rng.choice(_LANDINGS)}
-        rows.append(landing | {"day": day, "customer_email": "ann@shop.example", "product_title": "Mug", "total_sales": "0"})
+        rows.append(
+            landing | {"day": day, "customer_email": "ann@shop.example", "product_title": "Mug", "total_sales": "0"}
+        )
     rng.shuffle(rows)
     return rows
 
@@ -103,10 +118,18 @@ def _csv_file(rng: random.Random, brand_id: str) -> bytes:
 
 
 def _uploads_and_files(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
-    broken = {"null": None, "empty": b"", "blank": b"\xef\xbb\xbf \n\n", "cut": b'day,note\n1,"open\n2,', "long": b"day\n1,2\n"}
+    broken = {
+        "null": None,
+        "empty": b"",
+        "blank": b"\xef\xbb\xbf \n\n",
+        "cut": b'day,note\n1,"open\n2,',
+        "long": b"day\n1,2\n",
+    }
     files = dict(broken) | {"https://files.example/" + "long%20name/é" * 30: _csv_file(rng, "")}
     listed = [(["O'Yew"], [url]) for url in (*broken, "absent")]
-    listed += [(["Birch"], urls) for urls in (None, [], [None, "long"])] + [(names, ["long"]) for names in (None, [], [None])]
+    listed += [
+        (["Birch"], urls) for urls in (None, [], [None, "long"])
+    ] + [(names, ["long"]) for names in (None, [], [None])]
     for brand_id, name in BRANDS.items():
         for number in range(5):
             url = f"https://files.example/{brand_id}/{number}.csv?x=a+b"
@@ -121,19 +144,27 @@ def _uploads_and_files(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
 
 
 def _requests_and_deliveries(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
-    odd_bodies = [None, "", "{}", "[]", '{"brand_name": "Ash"', "{'brand_name': 'Ash'}", '{"brand_name": "Ash", "brand_id": 1} x']
+    odd_bodies = [
+        None, "", "{}", "[]", '{"brand_name": "Ash"', "{'brand_name': 'Ash'}", '{"brand_name": "Ash", "brand_id": 1} x'
+    ]
     odd_bodies += ['{"brand_name": "Ash", "brand_id": "1", "brand_name": null}']
     requests, deliveries = [], []
     for request_id in range(150):
         name = rng.choice([*BRANDS.values(), "Birch", "h, E", "nobody", 5] + ["Quillomere"] * 12)
-        body = json.dumps({"brand_name": name, "brand_id": rng.choice(["a"] * 8 + ["../b", "c" * 300, 7, 0, 1.5, True])})
+        body = json.dumps(
+            {"brand_name": name, "brand_id": rng.choice(["a"] * 8 + ["../b", "c" * 300, 7, 0, 1.5, True])}
+        )
         received = rng.choice(_LANDINGS[1:3]) + timedelta(minutes=5 * rng.randrange(24))
-        requests += [(request_id, received, body if rng.random() < 0.85 else rng.choice(odd_bodies))] * rng.choice([1, 1, 3])
+        requests += [
+            (request_id, received, body if rng.random() < 0.85 else rng.choice(odd_bodies))
+        ] * rng.choice([1, 1, 3])
         for report, cohort in itertools.product([*REPORT_TYPES, "ltv"], COHORT_TYPES):
             for _ in range(rng.choice([0, 1, 2]) if request_id % 2 else 4):
                 posted = received + timedelta(minutes=rng.choice([-1, 0, 10, 30, 31]))
                 status = rng.choice([200, 200, 302, 399, 400, 199, None])
-                deliveries += [(request_id + (request_id % 9 == 0) * 500, report, cohort, posted, status)] * rng.choice([1, 2])
+                deliveries += [
+                    (request_id + (request_id % 9 == 0) * 500, report, cohort, posted, status)
+                ] * rng.choice([1, 2])
     return requests, deliveries
 
 

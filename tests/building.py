@@ -58,7 +58,9 @@ def write_tables(folder: Path, **tables: Iterable[tuple | dict]) -> str:
     return str(folder)
 
 
-def export(sales: Iterable[tuple], upload_seq: int = 0, brand_id: str = "shop", landed_at: datetime = LANDED) -> list[tuple]:
+def export(
+    sales: Iterable[tuple], upload_seq: int = 0, brand_id: str = "shop", landed_at: datetime = LANDED
+) -> list[tuple]:
     """Rows of landed lines from (order id, day, email, title, amount) tuples."""
     return [(upload_seq, row_seq, brand_id, landed_at, *sale) for row_seq, sale in enumerate(sales)]
 

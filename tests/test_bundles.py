@@ -57,13 +57,23 @@ FILES = {
 REPORTS = {
     "LTV_Month": [["2024-01", 3, 20, 40, 38], ["2024-02", 2, 8, 8, 16], ["2024-03", 1, 12, 0, 0]],
     "Revenue_Month": [["2024-01", 3, 60, 60, -6], ["2024-02", 2, 16, 0, 16], ["2024-03", 1, 12, 0, 0]],
-    "Repeat Purchase Rate_Month": [["2024-01", 3, *[1 / 3] * 3], ["2024-02", 2, 0.5, 0, 0.5], ["2024-03", 1, *[None] * 3]],
+    "Repeat Purchase Rate_Month": [
+        ["2024-01", 3, *[1 / 3] * 3], ["2024-02", 2, 0.5, 0, 0.5], ["2024-03", 1, *[None] * 3]
+    ],
     "LTV_First Product Purchased": [["Apple", 2, 12.5, 0, 20.5], ["Café", 2, 14, 14, 0], ["Zest", 2, 17.5, 47.5, 44.5]],
     "Revenue_First Product Purchased": [["Apple", 2, 25, 0, 16], ["Café", 2, 28, 0, 0], ["Zest", 2, 35, 60, -6]],
-    "Repeat Purchase Rate_First Product Purchased": [["Apple", 2, 0.5, 0, 0.5], ["Café", 2, 0.5, 0, 0], ["Zest", 2, 0, 0.5, 0.5]],
+    "Repeat Purchase Rate_First Product Purchased": [
+        ["Apple", 2, 0.5, 0, 0.5], ["Café", 2, 0.5, 0, 0], ["Zest", 2, 0, 0.5, 0.5]
+    ],
 }
 STAMP = "20250401_060000"
-FAILURES = {"no_uploads": [], "no_attachment": [None, "cut"], "unreadable_file": ["a", "cut"], "missing_column": ["narrow"], "no_lines": ["undated"]}
+FAILURES = {
+    "no_uploads": [],
+    "no_attachment": [None, "cut"],
+    "unreadable_file": ["a", "cut"],
+    "missing_column": ["narrow"],
+    "no_lines": ["undated"],
+}
 
 
 @pytest.fixture(scope="module")
@@ -91,7 +101,9 @@ def test_a_bundle_holds_the_six_reports_and_a_rerun_replaces_them(spark, data_di
     cells = rows_of(report_bundle(spark, data_dir, str(tmp_path), "Acme", "acme"))
 
     folder = tmp_path / "brand_id=acme"
-    assert {path.name for path in folder.iterdir()} == {f"manifest_{STAMP}.json", *(f"{name}_{STAMP}.csv" for name in REPORTS)}
+    assert {path.name for path in folder.iterdir()} == {
+        f"manifest_{STAMP}.json", *(f"{name}_{STAMP}.csv" for name in REPORTS)
+    }
     for name, rows in REPORTS.items():
         assert read_report(folder / f"{name}_{STAMP}.csv") == [["cohort", "cohort_size", "0", "1", "3"], *rows]
     manifest = [json.loads(line) for line in (folder / f"manifest_{STAMP}.json").read_text().splitlines()]
@@ -121,7 +133,9 @@ def test_the_nightly_run_isolates_failures_and_resumes(spark, data_dir, tmp_path
     assert len(list(tmp_path.glob("*/*.csv"))) == 18 and not list(tmp_path.glob("*/manifest*"))
 
     first = rows_of(report_bundles_all_brands(spark, data_dir, str(tmp_path)))
-    assert {path.name for path in tmp_path.iterdir()} == {"brand_id=acme", "brand_id=twice", "brand_id=walk-in", "failed_brands"}
+    assert {path.name for path in tmp_path.iterdir()} == {
+        "brand_id=acme", "brand_id=twice", "brand_id=walk-in", "failed_brands"
+    }
     assert read_report(tmp_path / f"brand_id=walk-in/LTV_Month_{STAMP}.csv") == [["cohort", "cohort_size"]]
 
     finished, unfinished = (tmp_path / f"brand_id={name}/LTV_Month_{STAMP}.csv" for name in ("twice", "acme"))
@@ -138,13 +152,19 @@ def test_the_nightly_run_isolates_failures_and_resumes(spark, data_dir, tmp_path
 def test_requests_cannot_write_outside_their_folder_or_over_each_other(spark, data_dir, tmp_path):
     outcomes = serve_report_requests(spark, data_dir, str(tmp_path / "out put"))
     assert [row.http_status for row in outcomes.orderBy("request_id").collect()] == [200, 200, 400]
-    assert sorted(str(path.parent.relative_to(tmp_path)) for path in tmp_path.rglob("manifest_20241201_000000.json")) == [
+    assert sorted(
+        str(path.parent.relative_to(tmp_path)) for path in tmp_path.rglob("manifest_20241201_000000.json")
+    ) == [
         f"out put/brand_id=..%2Fup/brand_name={name}" for name in ("Acme", "Twice")
     ]
 
 
 def test_a_single_report_is_delivered_as_a_wide_file(spark, tmp_path):
-    sales = [("1", "2023-01-31", "ann", 'a,"b"\n', "1"), ("2", "2023-03-01", "ann", None, "2"), ("3", "2023-11-01", "ann", None, "4")]
+    sales = [
+        ("1", "2023-01-31", "ann", 'a,"b"\n', "1"),
+        ("2", "2023-03-01", "ann", None, "2"),
+        ("3", "2023-11-01", "ann", None, "4"),
+    ]
     ltv_by_product(spark, write_tables(tmp_path / "in", export_lines=export(sales)), str(tmp_path))
     assert read_report(tmp_path / "brand_id=shop/LTV_First Product Purchased.csv") == [
         ["cohort", "cohort_size", "0", "2", "10"],
@@ -155,8 +175,12 @@ def test_a_single_report_is_delivered_as_a_wide_file(spark, tmp_path):
 def test_a_wide_report_has_only_its_own_offsets(spark):
     lines = lines_of(spark, export([("1", "2024-01-31", "ann", None, "3"), ("1", "2024-03-01", "ann", None, "-1")]))
     matrices = report_matrices(cohort_metrics(lines))
-    assert rows_of(wide_report(matrices, "shop", "LTV", "First Product Purchased")) == [{"cohort": "nan", "cohort_size": 1, "0": 3, "2": 2}]
-    assert rows_of(wide_report(matrices, "shop", "Repeat Purchase Rate", "Month")) == [{"cohort": "2024-01", "cohort_size": 1}]
+    assert rows_of(
+        wide_report(matrices, "shop", "LTV", "First Product Purchased")
+    ) == [{"cohort": "nan", "cohort_size": 1, "0": 3, "2": 2}]
+    assert rows_of(
+        wide_report(matrices, "shop", "Repeat Purchase Rate", "Month")
+    ) == [{"cohort": "2024-01", "cohort_size": 1}]
     with pytest.raises(ValueError, match="Week"):
         cohort_metrics(lines, ["Week"])
 

@@ -26,7 +26,11 @@ def test_rolling_customers_are_close_to_the_true_counts(spark, data_dir):
     for row in rows:
         last = row["purchase_month"]
         for name, months in {"1m": 1, "3m": 3, "12m": 12, "to_date": math.inf}.items():
-            period = [found for month, found in emails[row["brand_id"]].items() if 0 <= (last.year - month.year) * 12 + last.month - month.month < months]
+            period = [
+                found
+                for month, found in emails[row["brand_id"]].items()
+                if 0 <= (last.year - month.year) * 12 + last.month - month.month < months
+            ]
             assert row[f"customers_{name}"] == pytest.approx(len(set.union(*period)), rel=0.03)
 
 
@@ -51,7 +55,9 @@ def test_quantiles_are_spends_of_nearly_the_right_rank(spark, data_dir):
         values = spends.pop((row["brand_id"], row["cohort_type"], row["cohort"]))
         assert (row["cohort_size"], row["mean_spend"]) == (len(values), pytest.approx(np.mean(values)))
         for percent in (25, 50, 90, 99):
-            first, last = math.floor((percent - 0.5) * len(values) / 100), math.ceil((percent + 0.5) * len(values) / 100)
+            first, last = math.floor(
+                (percent - 0.5) * len(values) / 100
+            ), math.ceil((percent + 0.5) * len(values) / 100)
             assert row[f"p{percent}"] in values[max(first, 1) - 1 : last]
     assert not spends
 
@@ -61,7 +67,11 @@ def test_intervals_match_a_plain_bootstrap_and_are_repeatable(spark, chunk_size)
     rng = np.random.default_rng(0)
     spends = {f"skewed {size}": rng.lognormal(3, 1.5, size).round(2) for size in (20, 50, 400)}
     spends |= {"one whale": np.array([0.0] * 19 + [1000.0]), "equal": np.full(30, 0.1), "few": np.arange(19.0)}
-    sales = [("1", "2024-01-01", f"{title} {index}", title, str(spend)) for title in spends for index, spend in enumerate(spends[title])]
+    sales = [
+        ("1", "2024-01-01", f"{title} {index}", title, str(spend))
+        for title in spends
+        for index, spend in enumerate(spends[title])
+    ]
     rows = rows_of(ltv_intervals(lines_of(spark, export(sales)), chunk_size))
     assert len(rows) == len(spends)
     for row in rows:
@@ -70,18 +80,24 @@ def test_intervals_match_a_plain_bootstrap_and_are_repeatable(spark, chunk_size)
         if len(values) < 20:
             assert row["ltv_low"] is None and row["ltv_high"] is None
             continue
-        points = np.quantile(rng.choice(values, (20_000, len(values))).mean(axis=1), [0.005, 0.07, 0.93, 0.995]).round(9)
+        points = np.quantile(
+            rng.choice(values, (20_000, len(values))).mean(axis=1), [0.005, 0.07, 0.93, 0.995]
+        ).round(9)
         assert points[0] <= row["ltv_low"] <= points[1] and points[2] <= row["ltv_high"] <= points[3]
     assert_same_rows(ltv_intervals(lines_of(spark, export(sales[::-1])).repartition(3), chunk_size), rows)
 
 
 def test_path_values_solve_their_equations(spark, data_dir):
     orders = pd.DataFrame(run_sql("customer_orders", data_dir)).dropna(subset="product_title").astype({"value": float})
-    orders["next"] = orders.sort_values(["day", "order_id"]).groupby(["brand_id", "customer_email"])["product_title"].shift(-1)
+    orders["next"] = orders.sort_values(["day", "order_id"]).groupby(
+        ["brand_id", "customer_email"]
+    )["product_title"].shift(-1)
     expected = []
     for brand, own in orders.groupby("brand_id"):
         products = own.groupby("product_title").agg(orders=("value", "size"), avg_order_value=("value", "mean"))
-        counts = pd.crosstab(own["product_title"], own["next"]).reindex(index=products.index, columns=products.index, fill_value=0)
+        counts = pd.crosstab(own["product_title"], own["next"]).reindex(
+            index=products.index, columns=products.index, fill_value=0
+        )
         moves = counts.div(products["orders"], axis="index")
         products["continuation_rate"] = moves.sum(axis="columns")
         products["path_value"] = np.linalg.solve(np.eye(len(moves)) - 0.9 * moves, products["avg_order_value"])

@@ -80,7 +80,9 @@ def test_predicted_spend_knows_nothing_from_the_cutoff_on(spark, awkward_dir):
 
 def test_models_cope_with_a_single_customer(spark, tmp_path):
     for days in (["2023-05-01"], ["2022-05-01", "2023-05-01"]):
-        data_dir = write_tables(tmp_path / days[0], export_lines=export([(day, day, "ann", "Mug", "5") for day in days]))
+        data_dir = write_tables(
+            tmp_path / days[0], export_lines=export([(day, day, "ann", "Mug", "5") for day in days])
+        )
         assert models.customer_ltv_prediction(spark, data_dir).first().predicted_spend == pytest.approx(5, rel=0.01)
     assert 0 < models.repeat_propensity(spark, data_dir, test_from=datetime(2000, 1, 1)).first().probability < 1
     assert 0 < models.customer_alive_model(spark, data_dir).first().p_alive <= 1
@@ -90,7 +92,9 @@ def test_models_cope_with_a_single_customer(spark, tmp_path):
 def mean_log_likelihood(customers: pd.DataFrame, r: float, alpha: float, a: float, b: float) -> float:
     x, last, age = (customers[name].to_numpy() for name in ("frequency", "last_days", "age_days"))
     counts, places = np.unique(x, return_inverse=True)
-    gammas = np.array([lgamma(r + n) - lgamma(r) + lgamma(a + b) + lgamma(b + n) - lgamma(b) - lgamma(a + b + n) for n in counts])
+    gammas = np.array(
+        [lgamma(r + n) - lgamma(r) + lgamma(a + b) + lgamma(b + n) - lgamma(b) - lgamma(a + b + n) for n in counts]
+    )
     left = np.where(x > 0, np.log(a / (b + np.maximum(x, 1) - 1)) - (r + x) * np.log(alpha + last), -np.inf)
     return (gammas[places] + r * np.log(alpha) + np.logaddexp(-(r + x) * np.log(alpha + age), left)).mean()
 
@@ -118,7 +122,8 @@ def test_the_alive_model_is_a_maximum_likelihood_fit(request, spark, tables):
         if (line["total_sales"] or 0) > 0:
             dates[line["brand_id"], line["customer_email"]].add(line["day"].date())
     assert sorted(customers[["frequency", "last_days", "age_days"]].itertuples()) == sorted(
-        (key, len(paid) - 1, (max(paid) - min(paid)).days, (ends[key[0]] - min(paid)).days) for key, paid in dates.items()
+        (key, len(paid) - 1, (max(paid) - min(paid)).days, (ends[key[0]] - min(paid)).days)
+        for key, paid in dates.items()
     )
     odds = customers.eval("a / (b + frequency - 1) * ((alpha + age_days) / (alpha + last_days)) ** (r + frequency)")
     assert np.allclose(customers["p_alive"], np.where(customers["frequency"] == 0, 1, 1 / (1 + odds)))
@@ -137,7 +142,9 @@ def test_segments_are_a_good_and_repeatable_clustering(spark, medium_dir, seed_p
     points = points / points.std(axis=0)
 
     def squares(labels: np.ndarray) -> np.ndarray:
-        return np.stack([((points - points[labels == label].mean(axis=0)) ** 2).sum(axis=1) for label in np.unique(labels)])
+        return np.stack(
+            [((points - points[labels == label].mean(axis=0)) ** 2).sum(axis=1) for label in np.unique(labels)]
+        )
 
     def from_random_start(seed: int) -> float:
         seeds = np.random.default_rng(seed).choice(points, 5)
@@ -155,7 +162,9 @@ def test_segments_are_a_good_and_repeatable_clustering(spark, medium_dir, seed_p
 
 
 def test_fewer_distinct_points_give_fewer_segments(spark):
-    sales = [("1", "2024-01-01", amount + suffix, "Mug", amount) for amount in ("-5", "0", "7", "7.0001") for suffix in "ab"]
+    sales = [
+        ("1", "2024-01-01", amount + suffix, "Mug", amount) for amount in ("-5", "0", "7", "7.0001") for suffix in "ab"
+    ]
     segments = segment_customers(lines_of(spark, export(sales))).select("total_spent", "segment").distinct()
     assert sorted(segments.collect()) == [(-5, 1), (0, 1), (7, 2), (7.0001, 3)]
 
@@ -166,7 +175,9 @@ def test_recommendations_are_new_complete_and_better_than_bestsellers(request, s
     owned, later, buyers, offers = defaultdict(set), defaultdict(set), defaultdict(Counter), defaultdict(list)
     for line in run_sql("customer_lines", data_dir):
         if line["product_title"] is not None and line["day"].year <= 2024:
-            (owned if line["day"].year < 2024 else later)[line["brand_id"], line["customer_email"]].add(line["product_title"])
+            (
+                owned if line["day"].year < 2024 else later
+            )[line["brand_id"], line["customer_email"]].add(line["product_title"])
     for (brand, _), titles in owned.items():
         buyers[brand].update(titles)
     for row in models.next_product_recommendations(spark, data_dir).orderBy("position").collect():
@@ -178,7 +189,9 @@ def test_recommendations_are_new_complete_and_better_than_bestsellers(request, s
         candidates = sorted(sold.keys() - titles, key=lambda title: (-sold[title], title))
         offered, scores = {row.product_title for row in rows}, [row.score for row in rows]
         assert offered <= set(candidates) and len(offered) == len(candidates[:5])
-        assert [row.position for row in rows] == list(range(1, len(offered) + 1)) and scores == sorted(scores, reverse=True)
+        assert [
+            row.position for row in rows
+        ] == list(range(1, len(offered) + 1)) and scores == sorted(scores, reverse=True)
         hits += bool(offered & later[customer])
         bestseller_hits += bool(set(candidates[:5]) & later[customer])
     assert not offers
@@ -189,13 +202,21 @@ def test_recommendations_are_new_complete_and_better_than_bestsellers(request, s
 def test_required_columns_are_recognised_under_meaningless_names(spark, small_dir, tmp_path):
     shapes = {row["url"]: row for row in run_sql("file_shapes", small_dir)}
     files = dict(read_export_files(spark, small_dir).collect())
-    whole = sorted(url for url, row in shapes.items() if row["status"] == "ok" and not row["missing_columns"] and row["n_records"] > 5)
+    whole = sorted(
+        url
+        for url, row in shapes.items()
+        if row["status"] == "ok" and not row["missing_columns"] and row["n_records"] > 5
+    )
     expected = {("untitled", "product_title"): None, ("untitled", "total_sales"): "Net"}
     for url in whole[::3]:
         for number, name in enumerate(REQUIRED_COLUMNS):
-            files[url] = files[url].replace(name.encode(), f"column {number}".encode(), shapes[url]["header"].count(name))
+            files[url] = files[url].replace(
+                name.encode(), f"column {number}".encode(), shapes[url]["header"].count(name)
+            )
             expected[url, name] = f"column {number}"
-    files["untitled"] = b"order_id,day,customer_email,Net,Units,Source\n4110000001,2024-01-05,ann@example.com,12.50,2,web\n"
+    files[
+        "untitled"
+    ] = b"order_id,day,customer_email,Net,Units,Source\n4110000001,2024-01-05,ann@example.com,12.50,2,web\n"
     data_dir = write_tables(tmp_path / "in", export_files=[(url, files[url]) for url in [*whole, "untitled"]])
     renames = models.map_renamed_columns(spark, data_dir, str(tmp_path / "out")).collect()
     assert {(row.url, row.required_column): row.source_column for row in renames} == expected
@@ -205,8 +226,12 @@ def test_required_columns_are_recognised_under_meaningless_names(spark, small_di
 
 def test_variants_of_a_product_share_its_title(spark):
     products = {
-        "Rosé Mug": ["Rosé Mug", "Rosé Mug", "Rosé Mug", "ROSÉ  MUG ", 'Rosé Mug engraved "a\nb"', "Rosé Mug - Large XL"],
-        "Rosé Mug Refill": ["Rosé Mug Refill", "mini Rosé Mug Refill", "Rosé Mug Refill, 2-pack", "Rosé Mug Refill (250 ml)"],
+        "Rosé Mug": [
+            "Rosé Mug", "Rosé Mug", "Rose\u0301 Mug", "ROSÉ  MUG ", 'Rosé Mug engraved "a\nb"', "Rosé Mug - Large XL"
+        ],
+        "Rosé Mug Refill": [
+            "Rosé Mug Refill", "mini Rosé Mug Refill", "Rosé Mug Refill, 2-pack", "Rosé Mug Refill (250 ml)"
+        ],
         '12" Pan': ['12" Pan', '12" Pan', '10" Pan'],
         "Ring": ['Ring engraved "x"', "Ring - Personalised: Ann"],
         "Vitamin L": ["Vitamin L"],
@@ -218,6 +243,8 @@ def test_variants_of_a_product_share_its_title(spark):
     titles = [title for variants in products.values() for title in variants]
     lines = lines_of(spark, export([("1", "2024-01-01", "ann", title, "1") for title in [*titles, None]]))
     expected = {title: name for name, variants in products.items() for title in variants}
-    assert sorted(canonical_titles(lines).select("product_title", "canonical_title").collect()) == sorted(expected.items())
+    assert sorted(
+        canonical_titles(lines).select("product_title", "canonical_title").collect()
+    ) == sorted(expected.items())
     renamed = with_canonical_titles(lines).orderBy("row_seq").collect()
     assert [row.product_title for row in renamed] == [*map(expected.get, titles), None]

@@ -71,11 +71,19 @@ def test_tiles_make_each_pair_once(spark):
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark, task_edges):
     names = [str(number) for number in random.Random(0).sample(range(1000), 400)]
     chain, star, cycle, pair = names[:250], names[250:390], names[390:398], names[398:]
-    links = [*zip(chain, chain[1:]), *[(star[0], leaf) for leaf in star], *zip(cycle, cycle[1:] + cycle), pair, pair[::-1]]
+    links = [
+        *zip(chain, chain[1:]), *[(star[0], leaf) for leaf in star], *zip(cycle, cycle[1:] + cycle), pair, pair[::-1]
+    ]
     edges = [("a", *link) for link in links] + [("b", chain[0], star[0])]
-    labels = connected_components(spark.createDataFrame(edges, "brand_id string, left string, right string"), task_edges)
-    found = labels.groupBy("brand_id", "component").agg(F.sort_array(F.collect_list("node"))).drop("component").collect()
-    assert sorted(found) == sorted([("a", sorted(nodes)) for nodes in (chain, star, cycle, pair)] + [("b", sorted(edges[-1][1:]))])
+    labels = connected_components(
+        spark.createDataFrame(edges, "brand_id string, left string, right string"), task_edges
+    )
+    found = (
+        labels.groupBy("brand_id", "component").agg(F.sort_array(F.collect_list("node"))).drop("component").collect()
+    )
+    assert sorted(found) == sorted(
+        [("a", sorted(nodes)) for nodes in (chain, star, cycle, pair)] + [("b", sorted(edges[-1][1:]))]
+    )
 
 
 @pytest.mark.parametrize("task_terms", [300, 10_000])
@@ -85,7 +93,9 @@ def test_fixed_points_equal_a_direct_solution(spark, task_terms):
         weights, constants = mass * rng.dirichlet(np.ones(size), size), rng.normal(size=size)
         terms += [(brand, str(row), None, float(value)) for row, value in enumerate(constants)]
         terms += [(brand, str(row), str(column), float(value)) for (row, column), value in np.ndenumerate(weights)]
-        expected |= {(brand, str(row)): value for row, value in enumerate(np.linalg.solve(np.eye(size) - weights, constants))}
+        expected |= {
+            (brand, str(row)): value for row, value in enumerate(np.linalg.solve(np.eye(size) - weights, constants))
+        }
     system = spark.createDataFrame(terms, "brand_id string, unknown string, depends_on string, weight double")
     solved = solve_fixed_point(system, task_terms, tolerance=1e-7).collect()
     assert {(row.brand_id, row.unknown): row.value for row in solved} == pytest.approx(expected, abs=1e-7)

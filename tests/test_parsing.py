@@ -24,7 +24,9 @@ def read_all(spark, reader, texts) -> dict:
 
 def test_only_exact_tokens_are_missing(spark):
     kept = [" ", " NA", "na", "none", "Null", "007"]
-    assert read_all(spark, null_if_missing, [*MISSING_TOKENS, *kept]) == dict.fromkeys(MISSING_TOKENS) | dict(zip(kept, kept))
+    assert read_all(
+        spark, null_if_missing, [*MISSING_TOKENS, *kept]
+    ) == dict.fromkeys(MISSING_TOKENS) | dict(zip(kept, kept))
 
 
 def test_amounts(spark):
@@ -44,7 +46,9 @@ def test_amounts(spark):
         "1e-99999999": "0",
         "99999999999999.99994": "99999999999999.9999",
     }
-    invalid = ["99999999999999.99995", "1e14", "1e99999999999", "9" * 60, "$5", "1,200.00", "inf", "NaN", ".", "e2", "1e"]
+    invalid = [
+        "99999999999999.99995", "1e14", "1e99999999999", "9" * 60, "$5", "1,200.00", "inf", "NaN", ".", "e2", "1e"
+    ]
     invalid += ["5\n", "\t5", "- 5", "５", "5d", "0x10", "", None]
     expected = {text: Decimal(value) for text, value in valid.items()} | dict.fromkeys(invalid)
     assert read_all(spark, parse_amount, expected) == expected
@@ -61,8 +65,12 @@ def test_iso_days(spark):
         "1678-01-01": datetime(1678, 1, 1),
         "2261-12-31": datetime(2261, 12, 31),
     }
-    invalid = ["2023-02-29", "2024-13-01", "2024-00-10", "1677-12-31", "2262-01-01", "2024-1-5", "2024-01", "01/05/2024"]
-    invalid += ["2024-01-05Z", "2024-01-05T", "2024-01-05 24:00", "2024-01-05 10:60", "2024-01-05 10:00:60", "2024-01-05 10"]
+    invalid = [
+        "2023-02-29", "2024-13-01", "2024-00-10", "1677-12-31", "2262-01-01", "2024-1-5", "2024-01", "01/05/2024"
+    ]
+    invalid += [
+        "2024-01-05Z", "2024-01-05T", "2024-01-05 24:00", "2024-01-05 10:60", "2024-01-05 10:00:60", "2024-01-05 10"
+    ]
     invalid += ["2024-01-05 10:00:00.1234567", "2024-01-05 10:00 Z", "2024-01-05\n", "\t2024-01-05", "today", "", None]
     expected = valid | dict.fromkeys(invalid)
     assert read_all(spark, parse_day, expected) == expected
@@ -74,7 +82,11 @@ def test_every_year_in_range_and_no_other(spark):
 
 
 def test_a_given_day_format_replaces_the_default(spark):
-    raw = table(spark, "export_lines", export([("1", day, "ann", "Mug", "1") for day in ("01/05/2024", "2024-01-05", "2/30/2024")]))
+    raw = table(
+        spark,
+        "export_lines",
+        export([("1", day, "ann", "Mug", "1") for day in ("01/05/2024", "2024-01-05", "2/30/2024")]),
+    )
     assert [row.day for row in clean(raw, "M/d/yyyy").collect()] == [datetime(2024, 1, 5)]
     with pytest.raises(ValueError, match="day format"):
         clean(raw, "yy")
@@ -92,9 +104,13 @@ def test_lines_without_a_required_column_are_rejected(spark):
 
 
 def test_one_bad_byte_makes_the_whole_file_latin_1(spark):
-    contents = [b"", "﻿﻿é".encode(), "﻿é".encode() + b"\xe9", b"\xed\xa0\x80", b"\xc0\x80", bytes(range(256))]
+    contents = [
+        b"", "\ufeff\ufeffé".encode(), "\ufeffé".encode() + b"\xe9", b"\xed\xa0\x80", b"\xc0\x80", bytes(range(256))
+    ]
     files = transcode(table(spark, "export_files", [(str(index), content) for index, content in enumerate(contents)]))
-    assert [row.text for row in files.orderBy("url").collect()] == ["", "﻿é", *(raw.decode("latin-1") for raw in contents[2:])]
+    assert [row.text for row in files.orderBy("url").collect()] == [
+        "", "\ufeffé", *(raw.decode("latin-1") for raw in contents[2:])
+    ]
 
 
 def read_character_by_character(text: str) -> tuple[str, list[list[str]]]:
@@ -125,8 +141,13 @@ def read_character_by_character(text: str) -> tuple[str, list[list[str]]]:
 
 def test_random_files_read_as_they_do_character_by_character(spark):
     rng = random.Random(0)
-    pieces = ["a", "b", ",", ",", '"', '"', '""', "\n", "\r", "\r\n", " ", "\t", "\\", "é", "\x00", "\x85", " ", "$1"]
-    texts = [rng.choice(["", "a,b,,\n", ' \n"b",a,a\r\n']) + "".join(rng.choices(pieces, k=rng.randrange(16))) for _ in range(5000)]
+    pieces = [
+        "a", "b", ",", ",", '"', '"', '""', "\n", "\r", "\r\n", " ", "\t", "\\", "é", "\x00", "\x85", "\u2028", "$1"
+    ]
+    texts = [
+        rng.choice(["", "a,b,,\n", ' \n"b",a,a\r\n']) + "".join(rng.choices(pieces, k=rng.randrange(16)))
+        for _ in range(5000)
+    ]
     scan = scan_exports(table(spark, "export_files", [(text, text.encode()) for text in set(texts)]), ["a", "b"])
     statuses, values = {}, set()
     for text in texts:
@@ -164,11 +185,28 @@ def read_with_standard_library(body: str) -> tuple:
 def test_random_bodies_read_as_strict_json(spark):
     rng = random.Random(0)
     keys = ['"brand_name"', '"brand_id"', '"brand\\u005fid"', '"Brand_Name"', '"other"', '"_seal"']
-    values = ['"Ash"', '" Caf\\u00e9\\n"', '"0"', '"true"', '"{}"', '""', "7", "-7", "0", "-0", "7.0", "1e2", "1e999", "9" * 50]
-    values += ["07", "NaN", "true", "null", "[1]", '{"brand_id": 3, "brand_id": 4}', "'x'", '"tab\t"', '"\\x"', "1 /* one */"]
+    values = [
+        '"Ash"',
+        '" Caf\\u00e9\\n"',
+        '"0"',
+        '"true"',
+        '"{}"',
+        '""',
+        "7",
+        "-7",
+        "0",
+        "-0",
+        "7.0",
+        "1e2",
+        "1e999",
+        "9" * 50,
+    ]
+    values += [
+        "07", "NaN", "true", "null", "[1]", '{"brand_id": 3, "brand_id": 4}', "'x'", '"tab\t"', '"\\x"', "1 /* one */"
+    ]
     endings = ["}"] * 12 + ["} \n", "", ",}", "} x", "}]", "}, {}", "}}", '}, {"_seal": "x"}]', "}\x0c"]
     bodies = [
-        rng.choice(["{"] * 12 + [" \r\n{", "[{", "", "﻿{"])
+        rng.choice(["{"] * 12 + [" \r\n{", "[{", "", "\ufeff{"])
         + ", ".join(f"{rng.choice(keys)}: {rng.choice(values)}" for _ in range(rng.randrange(5)))
         + rng.choice(endings)
         for _ in range(4000)

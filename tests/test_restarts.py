@@ -69,7 +69,9 @@ def test_merging_the_same_lines_again_changes_no_customer(spark, awkward_dir, tm
     customers = CustomerTable(spark, str(tmp_path))
     for batch in (1, 2):
         customers.merge(read_clean_lines(spark, awkward_dir), batch)
-    assert_same_rows(customers.read(2), [row | {"change": "unchanged"} for row in run_sql("first_purchase", awkward_dir)])
+    assert_same_rows(
+        customers.read(2), [row | {"change": "unchanged"} for row in run_sql("first_purchase", awkward_dir)]
+    )
 
 
 def test_live_cells_follow_history_that_arrives_backwards(spark, awkward_dir, tmp_path):

@@ -56,4 +56,6 @@ def test_a_merge_rewrites_only_the_shards_that_it_touches(spark, tmp_path):
     before = stored.folders()
     stored.upsert(spark.range(4, 8, 3).withColumn("state", F.lit("new")), ["id"])
     assert sorted(Path(folder).name for folder in stored.folders() if folder in before) == ["shard=0", "shard=2"]
-    assert sorted(stored.read().collect()) == [(key, "new" if key in (4, 7) else "old") for key in (0, 1, 2, 3, 4, 5, 7)]
+    assert sorted(stored.read().collect()) == [
+        (key, "new" if key in (4, 7) else "old") for key in (0, 1, 2, 3, 4, 5, 7)
+    ]
