@@ -11,7 +11,7 @@ from cohortloom.operators.customers import summarize, with_first_purchase
 from cohortloom.operators.enrichment import with_month_cohort
 from cohortloom.operators.lookup import lookup, rows_per_key
 from cohortloom.operators.running import after, before, exact_median, ranked_values, with_running
-from cohortloom.schema import CUSTOMER, OFFSET
+from cohortloom.schema import CUSTOMER, CUSTOMER_KEY, OFFSET
 from cohortloom.storage.folders import materialize
 
 
@@ -42,7 +42,7 @@ def order_economics(lines: DataFrame) -> DataFrame:
     # Lines without an order id join no order, but can set the customer's first day.
     groups = materialize(_by_order_id(lines).drop("product_title"))
     first_days = groups.groupBy(*CUSTOMER).agg(F.min("day").alias("first_purchase_day"), rows_per_key())
-    dated = lookup(groups.where(F.col("order_id").isNotNull()), first_days, CUSTOMER, spread_by=["order_id"])
+    dated = lookup(groups.where(F.col("order_id").isNotNull()), first_days, CUSTOMER_KEY, spread_by=["order_id"])
     orders = with_month_cohort(dated).withColumnRenamed("month_cohort", "cohort")
     cell = ["brand_id", "cohort", OFFSET]
     totals = orders.groupBy(*cell).agg(
@@ -65,7 +65,7 @@ def order_funnel(lines: DataFrame, pooled_from: int = 10) -> DataFrame:
     """
     sequenced = with_running(
         customer_orders(lines).select(*CUSTOMER, "day", "order_id", "value"),
-        CUSTOMER,
+        CUSTOMER_KEY,
         ["day", "order_id"],
         earlier=before(F.sum, F.lit(1)),
         next_day=after(F.min, "day"),

@@ -19,7 +19,7 @@ from cohortloom.operators.customers import (
 from cohortloom.operators.fixed_point import solve_fixed_point
 from cohortloom.operators.lookup import lookup, rows_per_key
 from cohortloom.operators.running import after, with_running
-from cohortloom.schema import CUSTOMER, OFFSET
+from cohortloom.schema import CUSTOMER, CUSTOMER_KEY, OFFSET
 from cohortloom.storage.folders import broadcast_if_small, materialize
 
 _YEAR = 12
@@ -77,7 +77,7 @@ def cross_sell(lines: DataFrame) -> DataFrame:
     details = customers.select(*CUSTOMER, "first_order_id", "first_product", rows_per_key(F.col("titles")))
     has_product = F.col("first_product").isNotNull()
     rebuys = materialize(
-        lookup(titles.where(F.col("next_product").isNotNull()), details, CUSTOMER, spread_by=["next_product"])
+        lookup(titles.where(F.col("next_product").isNotNull()), details, CUSTOMER_KEY, spread_by=["next_product"])
         .where(has_product & has_repeat())
         .groupBy("brand_id", "first_product", "next_product")
         .agg(F.count("*").alias("buyers"))
@@ -117,7 +117,7 @@ def path_values(lines: DataFrame, discount: float = 0.9) -> DataFrame:
     following = after(F.min, F.struct("day", "order_id", "product_title"))
     product = ["brand_id", "product_title"]
     steps = materialize(
-        with_running(orders, CUSTOMER, ["day", "order_id"], following=following)
+        with_running(orders, CUSTOMER_KEY, ["day", "order_id"], following=following)
         .groupBy(*product, F.col("following.product_title").alias("next_product"))
         .agg(F.count("*").alias("times"), F.sum("value").alias("value"))
     )

@@ -12,8 +12,14 @@ from pyspark.sql import functions as F
 from cohortloom.functions.days import month_number, wall_clock
 from cohortloom.operators.cells import CELL, MEASURES, accumulate, cell_totals, cells_of_months, in_cohorts, with_ratios
 from cohortloom.operators.cleaning import is_identified
-from cohortloom.operators.customers import customer_months, merge_summaries, monthly_summaries, with_offsets
-from cohortloom.schema import BY_MONTH, CUSTOMER, OFFSET
+from cohortloom.operators.customers import (
+    customer_months,
+    merge_summaries,
+    monthly_summaries,
+    with_borrowed_products,
+    with_offsets,
+)
+from cohortloom.schema import BY_MONTH, CUSTOMER_KEY, OFFSET
 from cohortloom.storage.folders import materialize
 from cohortloom.storage.tables import StoredTable, shard_by_brand
 
@@ -25,11 +31,16 @@ def _arrivals(lines: DataFrame) -> DataFrame:
     return monthly_summaries(lines.where(is_identified())).drop("last_day", "n_lines")
 
 
+def _merged_months(summaries: DataFrame) -> DataFrame:
+    # A customer has few summaries, so one shuffle by customer can serve both the merge and the window.
+    return with_offsets(merge_summaries(summaries.repartition(*CUSTOMER_KEY), "month"))
+
+
 class CellStore:
     """Cells of both cohort types, for large batches such as a night's exports.
 
-    A product can be borrowed from any other customer of the brand, so a batch recomputes the brands that it
-    touches, from their summaries.
+    Only the customers in a batch get their months recomputed. But any of them can change the product that others
+    borrow, so the cells of their brands are then added up afresh from the stored months.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -40,18 +51,21 @@ class CellStore:
         """Insert, update and delete cells for the numbered batch of clean lines, unless it has been applied."""
         if self.cells.has_batch(batch):
             return
-        summaries, shards = _arrivals(lines), None
-        if self.cells.exists():
-            arrived = materialize(summaries)
-            shards = self.months.shards_of(arrived)
-            summaries = merge_summaries(self.months.read(shards).unionByName(arrived), "month")
-        self.months.replace(summaries, batch, shards)
-        fresh = cells_of_months(with_offsets(self.months.read(shards)))
-        if self.cells.exists():
-            fresh = fresh.join(self.cells.read(shards), [*CELL, *MEASURES], "left").fillna({"changed_in_batch": batch})
-        else:
-            fresh = fresh.withColumn("changed_in_batch", F.lit(batch))
-        self.cells.replace(fresh, batch, shards)
+        if not self.cells.exists():
+            self.months.replace(with_offsets(_arrivals(lines)), batch)
+            self.cells.replace(self._added_up().withColumn("changed_in_batch", F.lit(batch)), batch)
+            return
+        arrived = materialize(_arrivals(lines))
+        shards = self.months.shards_of(arrived)
+        stored = self.months.read(shards)
+        history, others = (stored.join(arrived, list(CUSTOMER_KEY), kind) for kind in ("left_semi", "left_anti"))
+        updated = _merged_months(history.select(arrived.columns).union(arrived))
+        self.months.replace(others.unionByName(updated), batch, shards)
+        cells = self._added_up(shards).join(self.cells.read(shards), [*CELL, *MEASURES], "left")
+        self.cells.replace(cells.fillna({"changed_in_batch": batch}), batch, shards)
+
+    def _added_up(self, shards: list[int] | None = None) -> DataFrame:
+        return cells_of_months(with_borrowed_products(self.months.read(shards)), borrow=False)
 
     def read(self) -> DataFrame:
         """The current metrics, each cell with the last batch that added or changed it."""
@@ -59,8 +73,7 @@ class CellStore:
 
 
 def _month_totals(summaries: DataFrame, sign: int) -> DataFrame:
-    months = with_offsets(merge_summaries(summaries, "month"))
-    totals = cell_totals(in_cohorts(months, [OFFSET, "total_sales", "has_repeat"], [BY_MONTH]))
+    totals = cell_totals(in_cohorts(_merged_months(summaries), [OFFSET, "total_sales", "has_repeat"], [BY_MONTH]))
     return totals.withColumns({name: F.col(name) * sign for name in _ADDITIVE})
 
 
@@ -87,7 +100,7 @@ class LiveMonthCells:
             self.months.append(arrived, batch)
             return
         stored = self.months.read()
-        history = stored.join(arrived, list(CUSTOMER), "left_semi")
+        history = stored.join(arrived, list(CUSTOMER_KEY), "left_semi")
         totals = (
             self.cells.read()
             .select(*CELL, *_ADDITIVE)

@@ -7,7 +7,7 @@ from cohortloom.functions.days import month_label, month_number
 from cohortloom.operators.cleaning import is_identified
 from cohortloom.operators.customers import FIRST_PURCHASE_STATE, first_purchase_columns, merge_summaries, summarize
 from cohortloom.operators.running import after, before, with_running
-from cohortloom.schema import CUSTOMER
+from cohortloom.schema import CUSTOMER, CUSTOMER_KEY
 from cohortloom.storage.tables import StoredTable, shard_by_brand
 
 
@@ -60,7 +60,7 @@ def membership_history(lines: DataFrame) -> DataFrame:
     landings = summarize(lines.where(is_identified()), "landed_at")
     known = with_running(
         landings.select(*CUSTOMER, "landed_at", "first_day", "leading_title"),
-        CUSTOMER,
+        CUSTOMER_KEY,
         ["landed_at"],
         known_day=before(F.min, "first_day"),
         known_title=before(F.max, "leading_title"),
@@ -69,7 +69,7 @@ def membership_history(lines: DataFrame) -> DataFrame:
     new = _membership(F.least("known_day", "first_day"), F.greatest("known_title", "leading_title"))
     changes = known.where(new != old).select(*CUSTOMER, new.alias("state"), F.col("landed_at").alias("valid_from"))
     versions = with_running(
-        changes, CUSTOMER, ["valid_from"], earlier=before(F.sum, F.lit(1)), valid_to=after(F.min, "valid_from")
+        changes, CUSTOMER_KEY, ["valid_from"], earlier=before(F.sum, F.lit(1)), valid_to=after(F.min, "valid_from")
     )
     version = (F.col("earlier") + 1).cast("int").alias("version")
     return versions.select(*CUSTOMER, version, "state.*", "valid_from", "valid_to")

@@ -32,9 +32,9 @@ def _resampled_sums(spends: np.ndarray, sizes: np.ndarray, place: int, seed: int
     sums = []
     for resamples in np.array_split(np.arange(RESAMPLES), 1 + RESAMPLES * len(spends) // _DRAWS_AT_ONCE):
         counts = split.multinomial(sizes.sum(), sizes / sizes.sum(), len(resamples))[:, place]
-        drawn = spends[draw.integers(len(spends), size=counts.sum())]
-        sums.append(np.bincount(np.repeat(np.arange(len(counts)), counts), drawn, len(counts)))
-    return np.concatenate(sums)
+        drawn = spends.take(draw.integers(len(spends), size=counts.sum()))
+        sums += [part.sum() for part in np.split(drawn, counts.cumsum()[:-1])]
+    return np.array(sums)
 
 
 def ltv_intervals(lines: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:

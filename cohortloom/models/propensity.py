@@ -29,7 +29,6 @@ def first_date_features(lines: DataFrame, test_from: datetime, open_from: dateti
     """
     basket = [
         F.max("channel").alias("channel"),
-        F.max("product_title").alias("title"),
         F.sum(F.when(F.col("quantity").rlike(r"\A\d{1,6}\z"), F.col("quantity").cast("int"))).alias("units"),
     ]
     dates = with_first_purchase(summarize(lines.where(is_identified()), date_of("day").alias("date"), extra=basket))
@@ -48,7 +47,7 @@ def first_date_features(lines: DataFrame, test_from: datetime, open_from: dateti
             split.alias("split"),
             F.when(split != "open", F.col("returns")).alias("repeated"),
             "channel",
-            F.concat_ws("/", "brand_id", "title").alias("product"),
+            F.concat_ws("/", "brand_id", "leading_title.value").alias("product"),
             (F.col("customer_email") != fold_email(F.col("customer_email"))).alias("untidy_email"),
             (F.col("total_sales") < 0).alias("only_refunds"),
             F.log1p(F.abs("total_sales")).alias("log_sales"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cohortloom.operators.cleaning import is_identified
 from cohortloom.operators.lookup import lookup, rows_per_key
 from cohortloom.operators.running import Running, before, overall, with_running
-from cohortloom.schema import CUSTOMER
+from cohortloom.schema import CUSTOMER, CUSTOMER_KEY
 from cohortloom.session import shuffle_partitions
 from cohortloom.storage.folders import broadcast_if_small, materialize
 
@@ -27,7 +27,7 @@ FAVOURITES = 3
 _PRIOR_TIES = 20
 _PLACES_PER_ROW = 10_000
 _FAVOURITE = ["brand_id", "favourite"]
-_OWNED = [*CUSTOMER, "product_title"]
+_OWNED = [*CUSTOMER_KEY, "product_title"]
 
 
 def _with_place(rows: DataFrame, group: Sequence[str], merit: str, **measures: Running) -> DataFrame:
@@ -47,11 +47,11 @@ def _each_place(rows: DataFrame, depth: Column) -> DataFrame:
 
 def _favourites(owned: DataFrame) -> DataFrame:
     """One row per customer and ``favourite``, with its ``lines`` and the number of ``titles`` they own."""
-    liking = Window.partitionBy(*CUSTOMER).orderBy(F.desc("lines"), F.desc("last_day"), F.desc("product_title"))
+    liking = Window.partitionBy(*CUSTOMER_KEY).orderBy(F.desc("lines"), F.desc("last_day"), F.desc("product_title"))
     return (
         owned.withColumn("choice", F.row_number().over(liking))
         .where(F.col("choice") <= FAVOURITES)
-        .join(owned.groupBy(*CUSTOMER).agg(F.count("*").alias("titles")), list(CUSTOMER))
+        .join(owned.groupBy(*CUSTOMER_KEY).agg(F.count("*").alias("titles")), list(CUSTOMER_KEY))
         .select(*CUSTOMER, F.col("product_title").alias("favourite"), "lines", "titles")
     )
 
@@ -62,11 +62,13 @@ def _rankings(owned: DataFrame, favourites: DataFrame, depth: Column) -> DataFra
     popular = _with_place(buyers, ["brand_id"], "buyers", purchases=overall(F.sum, "buyers"))
 
     title, favourite = F.col("product_title"), F.col("favourite")
-    tastes = favourites.groupBy(*CUSTOMER).agg(F.collect_list(favourite).alias("all"), rows_per_key(F.max("titles")))
+    tastes = favourites.groupBy(*CUSTOMER_KEY).agg(
+        F.collect_list(favourite).alias("all"), rows_per_key(F.max("titles"))
+    )
     both_ways = F.array(
         F.struct(favourite, title), F.struct(title.alias("favourite"), favourite.alias("product_title"))
     )
-    bought = lookup(owned, tastes, CUSTOMER, spread_by=["product_title"]).withColumn("favourite", F.explode("all"))
+    bought = lookup(owned, tastes, CUSTOMER_KEY, spread_by=["product_title"]).withColumn("favourite", F.explode("all"))
     tied = bought.select("brand_id", F.inline(both_ways), F.lit(1).alias("ties"))
     # Titles without a tie rank by popularity alone, so only the most popular ones can be reached.
     deepest = _each_place(favourites.groupBy(*_FAVOURITE).agg(F.max("titles").alias("titles")), depth)
@@ -92,7 +94,7 @@ def recommend(history: DataFrame, count: int = 5) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("day").alias("last_day"))
     )
     favourites, depth = materialize(_favourites(owned)), F.col("titles") + count
-    position = F.row_number().over(Window.partitionBy(*CUSTOMER).orderBy(F.desc("score"), "product_title"))
+    position = F.row_number().over(Window.partitionBy(*CUSTOMER_KEY).orderBy(F.desc("score"), "product_title"))
     return (
         _each_place(favourites, depth)
         .join(_rankings(owned, favourites, depth), [*_FAVOURITE, "place"])

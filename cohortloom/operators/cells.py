@@ -14,9 +14,11 @@ from cohortloom.operators.customers import (
     customer_months,
     monthly_summaries,
     per_customer,
+    with_borrowed_products,
     with_offsets,
 )
 from cohortloom.schema import BY_MONTH, BY_PRODUCT, COHORT_TYPES, CUSTOMER, OFFSET, UNKNOWN_COHORT, require_known
+from cohortloom.storage.folders import materialize
 
 COHORT = ("brand_id", "cohort_type", "cohort")
 CELL = (*COHORT, OFFSET)
@@ -37,19 +39,23 @@ def through_offset(*cohort: str) -> WindowSpec:
     return Window.partitionBy(*cohort).orderBy(OFFSET).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def in_cohorts(
-    customers: DataFrame, columns: Sequence[str], cohort_types: Sequence[str] = COHORT_TYPES, borrow: bool = True
-) -> DataFrame:
+def in_cohorts(customers: DataFrame, columns: Sequence[str], cohort_types: Sequence[str] = COHORT_TYPES) -> DataFrame:
     """The ``columns`` of each row once per cohort type, with the brand, ``cohort_type`` and ``cohort``.
 
-    The rows need their customer's ``first_month`` or ``first_product``. Only product cohorts pay for borrowing.
+    The rows are customers or customer months, with their ``first_month`` or own ``first_product``. Customers without
+    a product borrow one, which costs nothing if only month cohorts are asked for.
     """
     require_known("cohort type", cohort_types, COHORT_TYPES)
-    basis = {BY_MONTH: "first_month", BY_PRODUCT: "first_product"}
+    if BY_PRODUCT in cohort_types:
+        basis = {BY_MONTH: "first_month", BY_PRODUCT: "first_product"}
+        needed = customers.select(*CUSTOMER, *[basis[name] for name in cohort_types], *columns)
+        customers = with_borrowed_products(materialize(needed)) if OFFSET in columns else borrow_first_products(needed)
+    return in_own_cohorts(customers, columns, cohort_types)
+
+
+def in_own_cohorts(customers: DataFrame, columns: Sequence[str], cohort_types: Sequence[str]) -> DataFrame:
+    """Like ``in_cohorts``, but with ``first_product`` taken as it is."""
     labels = {BY_MONTH: month_cohort(), BY_PRODUCT: product_cohort()}
-    customers = customers.select(*CUSTOMER, *[basis[name] for name in cohort_types], *columns)
-    if borrow and BY_PRODUCT in cohort_types:
-        customers = borrow_first_products(customers)
     cohorts = [F.struct(F.lit(name).alias("cohort_type"), labels[name].alias("cohort")) for name in cohort_types]
     return customers.select("brand_id", F.inline(F.array(*cohorts)), *columns)
 
@@ -80,7 +86,8 @@ def accumulate(totals: DataFrame) -> DataFrame:
 
 def cells_of_months(months: DataFrame, cohort_types: Sequence[str] = COHORT_TYPES, borrow: bool = True) -> DataFrame:
     """The exact cells of a table of customer months."""
-    labelled = in_cohorts(months, [OFFSET, "total_sales", "has_repeat"], cohort_types, borrow)
+    label = in_cohorts if borrow else in_own_cohorts
+    labelled = label(months, [OFFSET, "total_sales", "has_repeat"], cohort_types)
     return accumulate(cell_totals(labelled)).select(*CELL, *MEASURES)
 
 

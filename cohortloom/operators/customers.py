@@ -18,15 +18,12 @@ from pyspark.sql import functions as F
 from cohortloom.functions.days import month_number, wall_clock
 from cohortloom.operators.cleaning import is_identified
 from cohortloom.operators.running import before, overall, with_running
-from cohortloom.schema import CUSTOMER, OFFSET
+from cohortloom.schema import CUSTOMER, CUSTOMER_KEY, OFFSET
 
 FIRST_PURCHASE = ("first_order_id", "first_purchase_day", "first_product")
 # The summary columns from which the first purchase follows.
 FIRST_PURCHASE_STATE = ("first_day", "leading_order", "leading_title")
 
-# Sorting compares the first key cheaply, and emails tell rows apart far better than brands do.
-_SORT_KEY = ("customer_email", "brand_id")
-
 
 def _earliness() -> Column:
     return (wall_clock(datetime(1970, 1, 1)) - F.col("day")).alias("earliness")
@@ -62,14 +59,14 @@ def summarize(lines: DataFrame, *by: Column | str, extra: Sequence[Column] = ())
     A brand's anonymous lines are summarized under a null email. Spark computes only the columns that are read.
     """
     aggregates = [aggregate(value).alias(name) for name, (aggregate, value) in _measures().items()]
-    return lines.groupBy(*_SORT_KEY, *by).agg(*aggregates, *extra)
+    return lines.groupBy(*CUSTOMER_KEY, *by).agg(*aggregates, *extra)
 
 
 def merge_summaries(summaries: DataFrame, *by: str, extra: Sequence[Column] = ()) -> DataFrame:
     """Merge summaries of different lines into the summary of all those lines."""
     present = summaries.columns
     aggregates = [aggregate(name).alias(name) for name, (aggregate, _) in _measures().items() if name in present]
-    return summaries.groupBy(*_SORT_KEY, *by).agg(*aggregates, *extra)
+    return summaries.groupBy(*CUSTOMER_KEY, *by).agg(*aggregates, *extra)
 
 
 def first_purchase_columns() -> list[Column]:
@@ -92,7 +89,7 @@ def first_purchases(lines: DataFrame) -> DataFrame:
 
 def per_customer() -> WindowSpec:
     """A window over one customer's rows. Only for tables with one row per customer and day or month."""
-    return Window.partitionBy(*_SORT_KEY)
+    return Window.partitionBy(*CUSTOMER_KEY)
 
 
 def with_first_purchase(periods: DataFrame) -> DataFrame:
@@ -122,18 +119,16 @@ def customer_months(lines: DataFrame) -> DataFrame:
     return with_offsets(monthly_summaries(lines.where(is_identified())))
 
 
-def borrow_first_products(customers: DataFrame) -> DataFrame:
+def borrow_first_products(customers: DataFrame, is_stored: bool = False) -> DataFrame:
     """Fill a null ``first_product`` from a neighbour, as the standard product reports do.
 
     The donor is the brand's nearest earlier customer in email order who has a product of their own, or else the
-    nearest later one. Adds ``donor_email`` and the ``source``: ``own``, ``earlier``, ``later`` or ``none``. A
-    customer may have several rows, such as one per month.
+    nearest later one. Adds ``donor_email`` and the ``source``: ``own``, ``earlier``, ``later`` or ``none``.
     """
     own = F.col("first_product")
     offer = F.when(own.isNotNull(), F.struct("customer_email", own))
-    offered = with_running(
-        customers, ["brand_id"], ["customer_email"], earlier=before(F.max, offer), foremost=overall(F.min, offer)
-    )
+    offers = {"earlier": before(F.max, offer), "foremost": overall(F.min, offer)}
+    offered = with_running(customers, ["brand_id"], ["customer_email"], is_stored, **offers)
     donor = F.when(own.isNull(), F.coalesce("earlier", "foremost"))
     source = (
         F.when(own.isNotNull(), "own")
@@ -146,4 +141,12 @@ def borrow_first_products(customers: DataFrame) -> DataFrame:
         "source": source,
         "donor_email": donor["customer_email"],
     }
-    return offered.withColumns(filled).drop("earlier", "foremost")
+    return offered.withColumns(filled).drop(*offers)
+
+
+def with_borrowed_products(stored_months: DataFrame) -> DataFrame:
+    """A stored table of customer months with borrowed first products. Of a donor, only one month is shuffled."""
+    lacks_product = F.col("first_product").isNull()
+    involved = stored_months.where(lacks_product | (F.col(OFFSET) == 0))
+    borrowed = borrow_first_products(involved, is_stored=True).where(F.col("source") != "own")
+    return stored_months.where(~lacks_product).unionByName(borrowed.select(stored_months.columns))

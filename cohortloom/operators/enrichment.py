@@ -8,7 +8,7 @@ from cohortloom.operators.cells import product_cohort
 from cohortloom.operators.cleaning import is_identified
 from cohortloom.operators.customers import FIRST_PURCHASE, borrow_first_products, first_purchase_columns, summarize
 from cohortloom.operators.lookup import lookup, rows_per_key
-from cohortloom.schema import CUSTOMER, OFFSET, POSITION
+from cohortloom.schema import CUSTOMER, CUSTOMER_KEY, OFFSET, POSITION
 
 
 def attach_first_purchase(lines: DataFrame, *columns: str) -> DataFrame:
@@ -20,7 +20,7 @@ def attach_first_purchase(lines: DataFrame, *columns: str) -> DataFrame:
     customers = customers.select(*CUSTOMER, *columns, rows_per_key(F.col("n_lines")))
     if "first_product" in columns:
         customers = borrow_first_products(customers).select(customers.columns)
-    return lookup(lines, customers, CUSTOMER, spread_by=POSITION)
+    return lookup(lines, customers, CUSTOMER_KEY, spread_by=POSITION)
 
 
 def with_purchase_flags(lines: DataFrame) -> DataFrame:

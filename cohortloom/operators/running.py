@@ -94,13 +94,16 @@ def in_slices(
     return sliced.withColumn(_IS_CUT, F.isnotnull("_cuts")).drop("_cuts")
 
 
-def with_running(rows: DataFrame, group: Sequence[str], order: Sequence[str], **measures: Running) -> DataFrame:
+def with_running(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], is_stored: bool = False, **measures: Running
+) -> DataFrame:
     """Add one column per measure. Over no rows, a sum is 0 and a minimum or maximum is null.
 
     ``group`` columns must not be null. Rows that are equal in ``group`` and ``order`` stay in one slice, so there
-    should be few of them.
+    should be few of them. The rows are read several times, so they are materialized unless ``is_stored`` says that
+    they come straight from a table.
     """
-    spark, stored = rows.sparkSession, materialize(rows)
+    spark, stored = rows.sparkSession, rows if is_stored else materialize(rows)
     size = stored.count()
     fewest_rows = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
     slices = min(size // fewest_rows, _SLICES_PER_TASK * shuffle_partitions(spark))

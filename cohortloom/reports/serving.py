@@ -11,7 +11,7 @@ from cohortloom.operators.running import after, before, with_running
 from cohortloom.reports.bundles import compute_reports, publish
 from cohortloom.sources.brand_sales import SUCCESS
 from cohortloom.sources.requests import distinct_requests, only_valid
-from cohortloom.sources.uploads import match_uploads
+from cohortloom.sources.uploads import equivalent_names, match_uploads
 from cohortloom.storage.folders import broadcast_if_small, materialize
 from cohortloom.storage.tables import StoredTable
 
@@ -26,18 +26,27 @@ def serve_requests(log: DataFrame, uploads: DataFrame, files: DataFrame, output_
     folder for the name inside the folder for the id, because callers may use one id with several names.
     """
     requests = materialize(distinct_requests(log))
+    valid = requests.where("valid")
+    # Callers shorten names. Names that select the same uploads are computed once, under the least of them.
     bundles = materialize(
-        requests.where("valid")
-        .groupBy(*_BUNDLE)
+        valid.groupBy(*_BUNDLE)
         .agg(run_stamp(F.max("received_at")).alias("run_stamp"))
-        .withColumn("folder", F.concat_ws("/", folder_for("brand_id"), folder_for("brand_name")))
+        .join(equivalent_names(valid.select("brand_name").distinct(), uploads), "brand_name", "left")
+        .select(
+            F.col("brand_name").alias("requested_name"),
+            F.coalesce("least_name", "brand_name").alias("brand_name"),
+            "brand_id",
+            "run_stamp",
+            F.concat_ws("/", folder_for("brand_id"), folder_for("brand_name")).alias("folder"),
+        )
     )
     computed = compute_reports(bundles, uploads, files)
-    published = publish(bundles, computed, output_dir).where(F.col("position") == 1).select(*_BUNDLE, *_RESULTS)
+    published = publish(bundles, computed, output_dir).where(F.col("position") == 1).select("folder", *_RESULTS)
     results = broadcast_if_small(
-        bundles.select(*_BUNDLE)
+        bundles.drop("run_stamp")
         .join(computed.outcomes.select("brand_name", "status"), "brand_name")
-        .join(published, _BUNDLE, "left")
+        .join(published, "folder", "left")
+        .select(F.col("requested_name").alias("brand_name"), "brand_id", "status", *_RESULTS)
     )
     outcome = F.coalesce("error", "status")
     code = F.when(outcome == SUCCESS, HTTPStatus.OK.value).otherwise(HTTPStatus.BAD_REQUEST.value)

@@ -12,6 +12,8 @@ OPTIONAL_COLUMNS = ("channel", "quantity", "note")
 # Where a line stood in the input. It identifies the line and breaks ties between purchases.
 POSITION = ("upload_seq", "row_seq")
 CUSTOMER = ("brand_id", "customer_email")
+# The same two columns for grouping and joining. Sorts compare their first key cheaply, and emails differ most.
+CUSTOMER_KEY = ("customer_email", "brand_id")
 EXPORT = ("brand_id", "upload_seq")
 OFFSET = "months_since_first_purchase"
 

@@ -1,6 +1,6 @@
 """Finding the uploads that belong to a brand name."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.operators.running import before, with_running
@@ -48,6 +48,18 @@ def match_uploads(names: DataFrame, uploads: DataFrame) -> DataFrame:
     )
 
 
+def equivalent_names(names: DataFrame, uploads: DataFrame) -> DataFrame:
+    """For each distinct ``brand_name`` that selects anything, the ``least_name`` that selects the same uploads.
+
+    Selections are compared by two sums of 64-bit hashes, so that none has to be gathered in one place.
+    """
+    sums = [F.sum(F.xxhash64(F.lit(seed), "upload_seq").cast("decimal(20,0)")) for seed in range(2)]
+    selections = match_uploads(names, uploads).groupBy("brand_name").agg(F.struct(*sums).alias("selection"))
+    return selections.select(
+        "brand_name", F.min("brand_name").over(Window.partitionBy("selection")).alias("least_name")
+    )
+
+
 def list_brand_uploads(brands: DataFrame, uploads: DataFrame) -> DataFrame:
     """Each brand's uploads, with their ``position`` in the record list from 1."""
     matched = match_uploads(brands, uploads).select("brand_id", "upload_seq", "url", "exact_match")

@@ -1,14 +1,19 @@
 """Folders on the cluster's file system, and scratch tables inside the shared one."""
 
+import contextlib
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_BYTES = 4 << 20
 
+_scoped_scratch: ContextVar[list["Location"] | None] = ContextVar("scoped_scratch", default=None)
+
 
 class Location:
     """A path on any file system that the session can reach. For listings and small metadata files only."""
@@ -53,6 +58,10 @@ class Location:
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(f"Another writer has made {self.uri()}")
 
+    def remove(self) -> None:
+        """Remove the path. Only for paths that this run has made."""
+        self._system.delete(self._path, True)
+
     def remove_at_exit(self) -> None:
         """Have the path removed when the application ends. Only for paths that this run has made."""
         self._system.deleteOnExit(self._path)
@@ -95,10 +104,27 @@ def write_table_by_brand(rows: DataFrame, path: str) -> DataFrame:
 def _write_scratch(rows: DataFrame) -> tuple[DataFrame, Location]:
     path = new_folder(rows.sparkSession, "scratch")
     stored, location = write_table(rows, path), Location(rows.sparkSession, path)
-    location.remove_at_exit()
+    scope = _scoped_scratch.get()
+    if scope is None:
+        location.remove_at_exit()
+    else:
+        scope.append(location)
     return stored, location
 
 
+@contextlib.contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends, as each batch of a long-running job should."""
+    made: list[Location] = []
+    token = _scoped_scratch.set(made)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        for location in made:
+            location.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a scratch table that lasts as long as the application.
 

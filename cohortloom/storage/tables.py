@@ -62,14 +62,16 @@ class StoredTable:
         """Add rows."""
         self.replace(rows, batch, shards=())
 
-    def replace(self, rows: DataFrame, batch: int | str | None = None, shards: Collection[int] | None = None) -> None:
-        """Put rows in the place of the whole table, or of some of its shards."""
+    def replace(
+        self, rows: DataFrame, batch: int | str | None = None, shards: Collection[int] | None = None, **options: int
+    ) -> None:
+        """Put rows in the place of the whole table, or of some of its shards. ``options`` go to Spark's writer."""
         if self.has_batch(batch):
             return
         version = len(self._commit_names())
         previous = self._latest_commit()["folders"] if version else {}
         kept = {name: shard for name, shard in previous.items() if shards is not None and shard not in shards}
-        commit = {"schema": rows.schema.jsonValue(), "folders": kept | self._write(rows)}
+        commit = {"schema": rows.schema.jsonValue(), "folders": kept | self._write(rows, options)}
         name = f"{version:010d}-{'' if batch is None else batch}.json"
         self._location(f"_commits/{name}").create_text(json.dumps(commit))
         # Readers may still be scanning the folders that this writer has superseded, so those stay until it ends.
@@ -101,15 +103,14 @@ class StoredTable:
 
         self.merge(rows, newer_wins, batch)
 
-    def _write(self, rows: DataFrame) -> dict[str, int]:
+    def _write(self, rows: DataFrame, options: dict[str, int]) -> dict[str, int]:
         folder = f"data-{uuid.uuid4().hex}"
         if self._shard is None:
-            rows.write.parquet(f"{self.path}/{folder}")
+            rows.write.options(**options).parquet(f"{self.path}/{folder}")
             written = {folder: 0}
         else:
-            # Rebalancing gathers small shards into few files and splits large ones over many tasks.
-            sharded = rows.withColumn(_SHARD, self._shard).hint("rebalance", _SHARD)
-            sharded.write.partitionBy(_SHARD).parquet(f"{self.path}/{folder}")
+            writer = rows.withColumn(_SHARD, self._shard).write.options(**options)
+            writer.partitionBy(_SHARD).parquet(f"{self.path}/{folder}")
             names = [name for name in self._location(folder).names() if name.startswith(f"{_SHARD}=")]
             written = {f"{folder}/{name}": int(name.partition("=")[2]) for name in names}
         self._own_folders.update(written)

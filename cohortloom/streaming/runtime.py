@@ -8,12 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortloom.storage.folders import Location
+from cohortloom.storage.folders import Location, scratch_scope
 from cohortloom.storage.tables import StoredTable
 
 BATCHES = 3
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No row is too late for these jobs, so their state never expires and must not have to fit in memory.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def stream_table(spark: SparkSession, path: str, inbox: str, batches: int = BATCHES) -> DataFrame:
@@ -26,8 +32,8 @@ def stream_table(spark: SparkSession, path: str, inbox: str, batches: int = BATC
     if Location(spark, path).is_file():
         pieces = StoredTable(spark, inbox)
         if not pieces.exists():
-            files = batches * max(1, spark.sparkContext.defaultParallelism // 2)
-            pieces.replace(table.repartitionByRange(files, "_metadata.row_index"))
+            rows_per_file = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
+            pieces.replace(table, maxRecordsPerFile=rows_per_file)
         table, (path,) = pieces.read(), pieces.folders()
     files_per_batch = math.ceil(len(table.inputFiles()) / batches)
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
@@ -49,16 +55,16 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 
 
 @contextlib.contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """No row is too late for these jobs, so their state never expires and must not have to fit in memory."""
-    chosen = spark.conf.get(_STATE_STORE, None)
-    if chosen is None:
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _with_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Apply, for a while, those of the settings that the session leaves open. A query keeps what it starts with."""
+    open_settings = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in open_settings:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        if chosen is None:
-            spark.conf.unset(_STATE_STORE)
+        for name in open_settings:
+            spark.conf.unset(name)
 
 
 def start(
@@ -78,9 +84,10 @@ def start(
             # Spark repeats a batch that ended just before a stop. Its state advances only if the rows are read.
             rows.write.format("noop").mode("append").save()
         else:
-            on_batch(rows, batch)
+            with scratch_scope():
+                on_batch(rows, batch)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(once).trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
+    with _with_defaults(stream.sparkSession, _STATE_ON_DISK):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").start()

@@ -13,7 +13,7 @@ from cohortloom.functions.values import sum_or_zero
 from cohortloom.incremental.cells import LiveMonthCells
 from cohortloom.operators.cleaning import clean, is_identified
 from cohortloom.operators.customers import first_purchase_columns, summarize
-from cohortloom.schema import CUSTOMER, REQUIRED_COLUMNS
+from cohortloom.schema import CUSTOMER, CUSTOMER_KEY, REQUIRED_COLUMNS
 from cohortloom.sources.csv_exports import is_readable, scan_exports
 from cohortloom.storage.tables import StoredTable, shard_by_brand
 from cohortloom.streaming.runtime import first_sightings, start
@@ -44,7 +44,7 @@ def track_customers(lines: DataFrame, folder: str, interval: str | None = None)
         "n_lines",
         F.col("total_sales").cast("double").alias("total_spent"),
     )
-    return start(changed, lambda rows, batch: table.upsert(rows, CUSTOMER, batch), table, folder, interval), table
+    return start(changed, lambda rows, batch: table.upsert(rows, CUSTOMER_KEY, batch), table, folder, interval), table
 
 
 def track_month_cells(

@@ -2,13 +2,14 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cohortloom.sources.csv_exports import lay_out_files
-from cohortloom.storage.folders import materialize, shared_folder
+from cohortloom.storage.folders import materialize, scratch_scope, shared_folder
 from cohortloom.storage.tables import StoredTable
 from tests.building import table
 from tests.comparing import assert_same_rows
@@ -19,6 +20,14 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        inside = Path(urlparse(materialize(outside).inputFiles()[0]).path)
+        assert inside.exists()
+    assert not inside.parent.exists() and outside.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
