@@ -4,7 +4,6 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from cohortloom.operators.running import MIN_SLICE_ROWS
 from cohortloom.session import build_session
 from tests.awkward import write_awkward_tables
 
@@ -14,12 +13,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
-        # Every plan runs only briefly, so the JVM's optimising compiler would just take cores away.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "4",
-        # Small inputs are sliced and keep their partitions, so that groups span several tasks as they do on a cluster.
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        MIN_SLICE_ROWS: "10",
         # A zone with daylight saving time, which no result may depend on.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.ui.showConsoleProgress": "false",

@@ -52,6 +52,7 @@ def test_only_large_groups_are_sliced_and_evenly(spark):
 def test_lookup_spreads_hot_and_null_keys(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = skewed_rows(session, 60_000).withColumn("group", F.when(F.col("id") % 3 > 0, F.col("group")))
     details = rows.where("group < 900").groupBy("group").agg(F.max("key").alias("last"), rows_per_key())
     joined = lookup(rows, details, ["group"], spread_by=["id"])

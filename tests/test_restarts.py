@@ -1,6 +1,7 @@
 """Incremental and streaming jobs give the right tables when they are stopped, restarted or given a batch again."""
 
 import itertools
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,9 +13,33 @@ from cohortloom.incremental.landing import LandingZone
 from cohortloom.incremental.reexports import MergedLines
 from cohortloom.plans.catalog import JOBS
 from cohortloom.sources.tables import read_clean_lines, read_raw_lines
-from cohortloom.storage.folders import Location
+from cohortloom.storage.folders import Location, new_folder
 from tests.building import table, upload
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.running_ahead import run_ahead
+
+
+@pytest.fixture(scope="module")
+def resumed_jobs(request, spark, awkward_dir):
+    create_text, stops = Location.create_text, {}
+
+    def stop_at_commit(location: Location, text: str) -> None:
+        for folder, (commits, commit, is_written) in list(stops.items()):
+            if folder in location.uri() and next(commits) == commit:
+                if is_written:
+                    create_text(location, text)
+                raise InterruptedError("stopped")
+        create_text(location, text)
+
+    def stop_and_resume(name: str, commit: int, is_written: bool) -> list[dict]:
+        folder = new_folder(spark, "stopped")
+        stops[folder] = itertools.count(1), commit, is_written
+        with pytest.raises((InterruptedError, StreamingQueryException), match="^stopped|InterruptedError: stopped"):
+            JOBS[name](spark.newSession(), awkward_dir, folder)
+        return rows_of(JOBS[name](spark.newSession(), awkward_dir, folder))
+
+    with mock.patch.object(Location, "create_text", stop_at_commit), run_ahead(request, stop_and_resume) as results:
+        yield results
 
 
 @pytest.mark.parametrize(
@@ -34,20 +59,8 @@ from tests.comparing import assert_same_rows, run_sql
         ("stream_delivery_deadlines", 5, True),
     ],
 )
-def test_a_job_stopped_at_a_commit_resumes(spark, awkward_dir, tmp_path, monkeypatch, name, commit, is_written):
-    create_text, commits = Location.create_text, itertools.count(1)
-
-    def stop_at_commit(location: Location, text: str) -> None:
-        stops = next(commits) == commit
-        if is_written or not stops:
-            create_text(location, text)
-        if stops:
-            raise InterruptedError("stopped")
-
-    monkeypatch.setattr(Location, "create_text", stop_at_commit)
-    with pytest.raises((InterruptedError, StreamingQueryException), match="stopped"):
-        JOBS[name](spark, awkward_dir, str(tmp_path))
-    assert_same_rows(JOBS[name](spark, awkward_dir, str(tmp_path)), run_sql(name, awkward_dir))
+def test_a_job_stopped_at_a_commit_resumes(request, resumed_jobs, awkward_dir, name, commit, is_written):
+    assert_same_rows(resumed_jobs[request.node.name].result(), run_sql(name, awkward_dir))
 
 
 def test_a_stream_picks_up_files_that_come_after_it_ended(spark, awkward_dir, tmp_path):
