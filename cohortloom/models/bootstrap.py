@@ -1,87 +1,96 @@
 """Bootstrap intervals for the lifetime value of product cohorts.
 
-A cohort may be too large for one task, so it is cut into chunks by the hash of the email. A resample of n customers
-is then a multinomial split of n over the chunks, followed by ordinary draws within each chunk. All chunks derive the
-same split from the cohort's seed, so they work independently and the bootstrap is still exact.
+A cohort may be too large for one task, so it is cut into chunks. A resample of n customers is then a multinomial
+split of n over the chunks, followed by ordinary draws within each chunk. All chunks derive the same split from the
+cohort's seed, so they work independently and the bootstrap is still exact.
 """
 
+import math
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.analytics.lifetimes import customer_totals
 from cohortloom.functions.values import ratio
 from cohortloom.operators.cells import product_cohort
 from cohortloom.operators.customers import borrow_first_products
+from cohortloom.operators.running import before, overall, with_running
 from cohortloom.schema import CUSTOMER
 from cohortloom.session import shuffle_partitions
-from cohortloom.storage.folders import broadcast_if_small, materialize
+from cohortloom.storage.folders import materialize
 
 RESAMPLES = 1_000
 MIN_COHORT_SIZE = 20
-CHUNK_SIZE = 20_000
+CHUNK_SIZE = 10_000
 _COHORT = ["brand_id", "cohort"]
-_CHUNK = [*_COHORT, "chunk"]
-_DRAWS_AT_ONCE = 1_000_000
+_DRAWS_AT_ONCE = 250_000
 
 
-def _resampled_sums(spends: np.ndarray, sizes: np.ndarray, place: int, seed: int) -> np.ndarray:
-    """What the chunk at ``place``, among chunks of the given ``sizes``, adds to the sum of each resample."""
-    split, draw = np.random.default_rng([seed, 0]), np.random.default_rng([seed, 1 + place])
-    sums = []
-    for resamples in np.array_split(np.arange(RESAMPLES), 1 + RESAMPLES * len(spends) // _DRAWS_AT_ONCE):
-        counts = split.multinomial(sizes.sum(), sizes / sizes.sum(), len(resamples))[:, place]
-        drawn = spends.take(draw.integers(len(spends), size=counts.sum()))
-        sums += [part.sum() for part in np.split(drawn, counts.cumsum()[:-1])]
-    return np.array(sums)
+def _draws_from_chunk(chunk: int, chunk_size: int, cohort_size: int, seed: int) -> np.ndarray:
+    """How many of each resample's draws fall in the chunk, found by halving the cohort with binomial splits."""
+    draws, low, high = np.full(RESAMPLES, cohort_size), 0, math.ceil(cohort_size / chunk_size)
+    while high - low > 1:
+        middle = (low + high) // 2
+        lower_share = (middle - low) * chunk_size / (min(high * chunk_size, cohort_size) - low * chunk_size)
+        lower = np.random.default_rng([seed, low, high]).binomial(draws, lower_share)
+        draws, low, high = (lower, low, middle) if chunk < middle else (draws - lower, middle, high)
+    return draws
 
 
-def ltv_intervals(lines: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
-    """Each product cohort's mean spend, with a 95% interval if it has at least ``MIN_COHORT_SIZE`` customers."""
+def _resampled_sums(spends: np.ndarray, chunk: int, chunk_size: int, cohort_size: int, seed: int) -> list[float]:
+    """What a chunk adds to the sum of each resample."""
+    random, sums = np.random.default_rng([seed, chunk, chunk + 1]), []
+    draws = _draws_from_chunk(chunk, chunk_size, cohort_size, seed)
+    for counts in np.array_split(draws, 1 + draws.sum() // _DRAWS_AT_ONCE):
+        drawn = spends.take(random.integers(len(spends), size=counts.sum()))
+        parts = np.add.reduceat(np.append(drawn, 0.0), counts.cumsum() - counts)
+        sums += np.where(counts > 0, parts, 0.0).tolist()
+    return sums
+
+
+def _interval_of_sums(stored_customers: DataFrame, chunk_size: int) -> DataFrame:
+    """For each cohort that is large enough, the 2.5% and 97.5% points of its resampled total spend."""
 
     @F.pandas_udf("array<double>")
-    def resampled_sums(spends: pd.Series, sizes: pd.Series, places: pd.Series, seeds: pd.Series) -> pd.Series:
-        return pd.Series(map(_resampled_sums, spends, sizes, places, seeds))
+    def resampled_sums(spends: pd.Series, chunks: pd.Series, sizes: pd.Series, seeds: pd.Series) -> pd.Series:
+        rows = zip(spends, chunks, sizes, seeds)
+        return pd.Series([_resampled_sums(values, chunk, chunk_size, size, seed) for values, chunk, size, seed in rows])
 
-    totals = customer_totals(lines).select(*CUSTOMER, "first_product", "total_sales")
-    customers = materialize(
-        borrow_first_products(totals).select(*CUSTOMER, product_cohort().alias("cohort"), "total_sales")
-    )
-    spend = F.col("total_sales").cast("double")
-    cohorts = broadcast_if_small(
-        customers.groupBy(*_COHORT).agg(
-            F.count("*").alias("cohort_size"),
-            ratio(F.sum("total_sales"), F.count("*")).alias("ltv"),
-            F.min(spend).alias("least"),
-            F.max(spend).alias("greatest"),
-        )
-    )
-    chunk = F.pmod(F.xxhash64("customer_email"), F.ceil(F.col("cohort_size") / chunk_size))
-    chunked = customers.join(cohorts.where(F.col("cohort_size") >= MIN_COHORT_SIZE), _COHORT).withColumn("chunk", chunk)
-    in_order = Window.partitionBy(*_COHORT).orderBy("chunk")
-    layout = chunked.groupBy(*_CHUNK).count().select(
-        *_COHORT,
-        "chunk",
-        (F.row_number().over(in_order) - 1).alias("place"),
-        F.collect_list("count")
-        .over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        .alias("sizes"),
-    )
-    seed = F.shiftrightunsigned(F.xxhash64(*_COHORT), 1)
-    bounds = (
-        chunked.repartition(shuffle_partitions(lines.sparkSession), *_CHUNK)
-        .groupBy(*_CHUNK)
-        .agg(F.sort_array(F.collect_list(spend)).alias("spends"))
-        .join(layout, _CHUNK)
-        .select(*_COHORT, F.posexplode(resampled_sums("spends", "sizes", "place", seed)).alias("resample", "part"))
+    counts = {"place": before(F.sum, F.lit(1)), "cohort_size": overall(F.sum, F.lit(1))}
+    parts = resampled_sums("spends", "chunk", "cohort_size", F.shiftrightunsigned(F.xxhash64(*_COHORT), 1))
+    totals, tail = F.sort_array(F.collect_list("total")), RESAMPLES // 40
+    return (
+        with_running(stored_customers, _COHORT, ["customer_email"], is_stored=True, **counts)
+        .where(F.col("cohort_size") >= MIN_COHORT_SIZE)
+        .withColumn("chunk", F.floor(F.col("place") / chunk_size))
+        .repartition(shuffle_partitions(stored_customers.sparkSession), *_COHORT, "chunk")
+        .groupBy(*_COHORT, "chunk", "cohort_size")
+        .agg(F.sort_array(F.collect_list(F.col("total_sales").cast("double"))).alias("spends"))
+        .select(*_COHORT, F.posexplode(parts).alias("resample", "part"))
         .groupBy(*_COHORT, "resample")
         .agg(F.sum(F.col("part").cast("decimal(28,4)")).cast("double").alias("total"))
         .groupBy(*_COHORT)
-        .agg(F.percentile_approx("total", [0.025, 0.975], 10 * RESAMPLES).alias("bounds"))
+        .agg(F.element_at(totals, tail).alias("low"), F.element_at(totals, -tail).alias("high"))
     )
-    means = [F.col("bounds")[index] / F.col("cohort_size") for index in range(2)]
-    low, high = (F.when(mean.isNotNull(), F.least(F.greatest(mean, "least"), "greatest")) for mean in means)
-    return cohorts.join(bounds, _COHORT, "left").select(
-        *_COHORT, "cohort_size", "ltv", low.alias("ltv_low"), high.alias("ltv_high")
+
+
+def ltv_intervals(lines: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
+    """Each product cohort's mean spend, with a 95% interval if it has at least ``MIN_COHORT_SIZE`` customers."""
+    filled = borrow_first_products(customer_totals(lines).select(*CUSTOMER, "first_product", "total_sales"))
+    customers = materialize(filled.select(*CUSTOMER, product_cohort().alias("cohort"), "total_sales"))
+    cohorts = customers.groupBy(*_COHORT).agg(
+        F.count("*").alias("cohort_size"),
+        ratio(F.sum("total_sales"), F.count("*")).alias("ltv"),
+        F.min("total_sales").cast("double").alias("least"),
+        F.max("total_sales").cast("double").alias("greatest"),
     )
+
+    def as_mean(total: str) -> Column:
+        # Rounding must not carry a mean beyond the spends that it is made of.
+        mean = F.least(F.greatest(ratio(total, "cohort_size"), "least"), "greatest")
+        return F.when(F.col(total).isNotNull(), mean).alias(f"ltv_{total}")
+
+    bounded = cohorts.join(_interval_of_sums(customers, chunk_size), _COHORT, "left")
+    return bounded.select(*_COHORT, "cohort_size", "ltv", as_mean("low"), as_mean("high"))

@@ -19,8 +19,8 @@ from cohortloom.operators.customers import summarize
 from cohortloom.schema import CUSTOMER
 
 _FEATURES = ("age_days", "recency_days", "dates", "dates_in_year", "dates_in_quarter", "spend", "spend_in_year")
-# No customer is predicted to spend more than this many times their scale, however far outside the data they lie.
-_MAX_GROWTH = 20
+# Features are held within this many standard deviations above their mean, so that the model never extrapolates far.
+_FEATURE_REACH = 4
 
 
 def _history(as_of: Column) -> Column:
@@ -61,27 +61,29 @@ def spend_histories(lines: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
 
+def _adding(*columns: str) -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
+
+
 def fit_spend(histories: DataFrame) -> PipelineModel:
     """A Poisson regression of next year's spend as a multiple of the customer's scale.
 
     The scale is last year's spend plus a typical spend. Fitting multiples gives a till address no more influence
     than any other customer. Without anything to learn from, the model repeats last year's spend.
     """
-    examples = histories.where(F.col("earlier").isNotNull()).select(
-        "earlier.*", F.col("current.spend_in_year").alias("outcome")
-    )
-    typical = examples.where(F.col("outcome") > 0).agg(F.exp(F.avg(F.log("outcome")))).first()[0]
+    known = histories.where(F.col("earlier").isNotNull())
+    examples = known.select("earlier.*", F.col("current.spend_in_year").alias("outcome"))
+    reaches = [F.avg(F.log1p(name)) + _FEATURE_REACH * F.stddev_pop(F.log1p(name)) for name in _FEATURES]
+    # The logarithm of 0 is null, so the typical spend is the geometric mean over those who bought.
+    typical, *ceilings = examples.agg(F.exp(F.avg(F.log("outcome"))), *reaches).first()
     if typical is None:
-        return PipelineModel([SQLTransformer(statement="SELECT *, spend_in_year AS predicted_spend FROM __THIS__")])
+        return PipelineModel([_adding("spend_in_year AS predicted_spend")])
     scale = f"(spend_in_year + {typical:.3e})"
-    logarithms = ", ".join(f"log1p({name}) AS log_{name}" for name in _FEATURES)
     stages = [
-        SQLTransformer(statement=f"SELECT *, {logarithms} FROM __THIS__"),
+        _adding(*[f"least(log1p({name}), {ceiling:.3e}) AS log_{name}" for name, ceiling in zip(_FEATURES, ceilings)]),
         VectorAssembler(inputCols=[f"log_{name}" for name in _FEATURES], outputCol="features"),
         GeneralizedLinearRegression(family="poisson", regParam=1e-3, maxIter=10, tol=1e-2),
-        SQLTransformer(
-            statement=f"SELECT *, least(prediction, {_MAX_GROWTH}) * {scale} AS predicted_spend FROM __THIS__"
-        ),
+        _adding(f"prediction * {scale} AS predicted_spend"),
     ]
     return Pipeline(stages=stages).fit(examples.withColumn("label", F.col("outcome") / F.expr(scale)))
 

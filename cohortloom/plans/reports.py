@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.functions.days import ISO
 from cohortloom.operators.cells import cohort_metrics
 from cohortloom.plans.defaults import BRAND_ID, BRAND_NAME, RUN_TIME
 from cohortloom.reports import bundles, csv_files, deliveries, manifest, serving
@@ -87,12 +88,12 @@ def report_bundle(
     brand_name: str = BRAND_NAME,
     brand_id: str = BRAND_ID,
     run_time: datetime = RUN_TIME,
+    day_format: str = ISO,
 ) -> DataFrame:
     """Publish one brand's six reports and manifest from its uploaded CSV exports."""
     uploads, files = read_table(spark, data_dir, "uploads"), read_table(spark, data_dir, "export_files")
-    return bundles.publish_brand(
-        uploads, files, brand_name, brand_id, run_time, output_dir or new_folder(spark, "bundles")
-    )
+    folder = output_dir or new_folder(spark, "bundles")
+    return bundles.publish_brand(uploads, files, brand_name, brand_id, run_time, folder, day_format)
 
 
 def report_bundles_all_brands(

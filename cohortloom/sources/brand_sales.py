@@ -6,11 +6,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.schema import REQUIRED_COLUMNS
+from cohortloom.schema import EXPORT, REQUIRED_COLUMNS
 from cohortloom.session import shuffle_partitions
-from cohortloom.sources.csv_exports import Scan, is_readable, scan_exports
+from cohortloom.sources.csv_exports import NO_CONTENT, Scan, is_readable, scan_exports
 from cohortloom.sources.uploads import match_uploads
-from cohortloom.storage.folders import broadcast_if_small
+from cohortloom.storage.folders import broadcast_if_small, materialize
 
 SUCCESS = "success"
 
@@ -23,11 +23,14 @@ class BrandSales(NamedTuple):
 
 
 def scan_uploads(selected: DataFrame, files: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) -> Scan:
-    """Read the file at each row's ``url``. A row without a file gets the status ``no_content``."""
-    attached = selected.join(files.select("url", "content"), "url", "left")
+    """Read the file at the ``url`` of each brand and upload. One without a file gets the status ``no_content``."""
+    # As an inner join to a table of known size, a small selection picks its files without shuffling all the others.
+    selected = materialize(selected)
+    attached = selected.join(files.select("url", "content"), "url").drop("url")
     # Many uploads may list one file. Spreading by upload keeps all those copies from being parsed in one task.
-    tasks = shuffle_partitions(selected.sparkSession)
-    return scan_exports(attached.repartition(tasks, "upload_seq", "brand_id"), columns)
+    scan = scan_exports(attached.repartition(shuffle_partitions(selected.sparkSession), *EXPORT), columns)
+    findings = selected.join(scan.files.select(*EXPORT, "status", "missing_columns"), list(EXPORT), "left")
+    return Scan(findings.fillna({"status": NO_CONTENT}), scan.records)
 
 
 def load_sales(brands: DataFrame, uploads: DataFrame, files: DataFrame) -> BrandSales:
@@ -49,4 +52,4 @@ def load_sales(brands: DataFrame, uploads: DataFrame, files: DataFrame) -> Brand
     checked = scan.files.groupBy("brand_id").agg(status.alias("status"))
     statuses = broadcast_if_small(brands.select("brand_id").join(checked, "brand_id", "left").fillna("no_uploads"))
     loaded = statuses.where(F.col("status") == SUCCESS)
-    return BrandSales(statuses, scan.records.drop("url").join(loaded, "brand_id", "left_semi"))
+    return BrandSales(statuses, scan.records.join(loaded, "brand_id", "left_semi"))

@@ -7,7 +7,7 @@ shuffle, and no file can stop the job or affect another.
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions import csv_text
@@ -18,6 +18,7 @@ from cohortloom.storage.files import write_files
 from cohortloom.storage.folders import Location, broadcast_if_small, materialize
 
 READABLE = "ok"
+NO_CONTENT = "no_content"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -54,7 +55,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
     """
     text = F.col("text")
     status = (
-        F.when(text.isNull(), "no_content")
+        F.when(text.isNull(), NO_CONTENT)
         .when(csv_text.is_blank(text), "no_header")
         .when(csv_text.fits_width(text, F.array_size("header")), READABLE)
         .when(csv_text.has_open_quote(text), "open_quote")
@@ -147,6 +148,12 @@ def scan_exports(files: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS, ke
     return scan_inspected(inspect_files(files), columns, keep_extra)
 
 
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files below a folder, with their path as ``url`` and their bytes as ``content``."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return files.select(F.col("path").alias("url"), "content")
+
+
 def lay_out_files(files: DataFrame, folder: str) -> DataFrame:
     """Copy each ``content`` to a file below ``folder``, and return ``url`` and ``content`` as read from there.
 
@@ -158,5 +165,4 @@ def lay_out_files(files: DataFrame, folder: str) -> DataFrame:
     without_bytes = files.where(~has_bytes).select("url", "content")
     if not Location(spark, folder).exists():
         return without_bytes
-    stored = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return stored.select(url_of_path(F.col("path")).alias("url"), "content").unionByName(without_bytes)
+    return read_folder(spark, folder).withColumn("url", url_of_path(F.col("url"))).unionByName(without_bytes)

@@ -72,10 +72,10 @@ def _sale(rng: random.Random, brand_id: str) -> dict:
     }.get(brand_id, {})
 
 
-def _sales(rng: random.Random, brand_id: str) -> list[dict]:
+def _sales(rng: random.Random, brand_id: str, orders: int | None = None) -> list[dict]:
     """A few orders, some with several lines that differ in one field or in none."""
     sales = []
-    for _ in range(rng.choice([1, 2, 12, 25])):
+    for _ in range(orders or rng.choice([1, 2, 12, 25])):
         sale = _sale(rng, brand_id)
         for varied in rng.sample(list(sale), rng.choice([1, 1, 2, 3])):
             sales.append(sale | {varied: _sale(rng, brand_id)[varied]})
@@ -85,11 +85,12 @@ def _sales(rng: random.Random, brand_id: str) -> list[dict]:
 def _export_lines(rng: random.Random) -> list[dict]:
     rows, numbers = [], iter(rng.sample(range(1000, 2000), 200))
     for brand_id in list(BRANDS)[:8]:
-        sales = []
+        sales = _sales(rng, brand_id, orders=50)
         for _ in range(20 if brand_id == "br_7bb30258" else 6):
-            sales = rng.choice([sales, sales[::2], [], []]) + rng.choice([[], *[_sales(rng, brand_id)] * 3])
             landing = {"upload_seq": next(numbers), "brand_id": brand_id, "landed_at": rng.choice(_LANDINGS)}
             rows += [sale | landing | {"row_seq": row_seq} for row_seq, sale in enumerate(sales)]
+            # The next export repeats all, half or none of this one, and mostly adds new sales.
+            sales = rng.choice([sales, sales[::2], [], []]) + (_sales(rng, brand_id) if rng.random() < 0.75 else [])
     for day in ("2024-01-01", "2024-01-02", "2024-01-04", "2024-03-01"):
         landing = {"upload_seq": next(numbers), "row_seq": 0, "brand_id": "gappy", "landed_at": rng.choice(_LANDINGS)}
         rows.append(

@@ -63,6 +63,8 @@ def test_predicted_spend_ranks_and_adds_up(spark, medium_dir):
     assert area_under_curve(scores["predicted_spend"], scores["actual_spend"] > 0) > 0.75
     ordinary = scores[scores["past_spend"] < 10_000].sum()
     assert 0.7 < ordinary["predicted_spend"] / ordinary["actual_spend"] < 1.4
+    till = scores.loc[scores["past_spend"].idxmax()]
+    assert 0.4 < till["predicted_spend"] / till["actual_spend"] < 2
 
 
 def test_predicted_spend_knows_nothing_from_the_cutoff_on(spark, awkward_dir):

@@ -7,10 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from cohortloom.incremental.cells import LiveMonthCells
+from cohortloom.incremental.cells import CellStore, LiveMonthCells
 from cohortloom.incremental.customers import CustomerTable
 from cohortloom.incremental.landing import LandingZone
 from cohortloom.incremental.reexports import MergedLines
+from cohortloom.operators.cleaning import is_identified
 from cohortloom.plans.catalog import JOBS
 from cohortloom.sources.tables import read_clean_lines, read_raw_lines
 from cohortloom.storage.folders import Location, new_folder
@@ -87,6 +88,20 @@ def test_merging_the_same_lines_again_changes_no_customer(spark, awkward_dir, tm
     )
 
 
+def test_a_batch_of_one_brand_leaves_the_other_brands_cells_alone(spark, awkward_dir, tmp_path):
+    lines, store = read_clean_lines(spark, awkward_dir), CellStore(spark, str(tmp_path))
+    is_late = (F.col("brand_id") == "007") & F.col("product_title").isNotNull()
+    store.apply(lines.where(~is_late), batch=1)
+    folders = store.cells.folders()
+    for batch, arrived in [(2, lines.where(is_late)), (2, lines.where(is_late)), (3, lines.limit(0))]:
+        store.apply(arrived, batch)
+    assert len(set(folders) - set(store.cells.folders())) == 1
+    assert store.read().where("changed_in_batch > 1").select("brand_id").distinct().collect() == [("007",)]
+    assert_same_rows(store.read().drop("changed_in_batch"), run_sql("cohort_cells", awkward_dir))
+    sales = [rows.agg(F.sum("total_sales")).first() for rows in (store.months.read(), lines.where(is_identified()))]
+    assert sales[0] == sales[1]
+
+
 def test_live_cells_follow_history_that_arrives_backwards(spark, awkward_dir, tmp_path):
     lines, cells = read_clean_lines(spark, awkward_dir), LiveMonthCells(spark, str(tmp_path), batches_per_compaction=1)
     for batch, years in enumerate(("= 2024", "= 2023", "< 2023")):
