@@ -1,7 +1,9 @@
 """Grouping the spellings, sizes and personalised versions of a product under one title."""
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cohortloom.operators.lookup import lookup, rows_per_key
 from cohortloom.schema import POSITION
@@ -22,6 +24,12 @@ def _without(title: Column, pattern: str) -> Column:
     return F.coalesce(F.nullif(F.regexp_replace(title, pattern, ""), F.lit("")), title)
 
 
+@F.pandas_udf(StringType())
+def _folded(titles: pd.Series) -> pd.Series:
+    """Titles without differences of case and Unicode form. A collation could ignore them too, but joins slowly."""
+    return titles.str.normalize("NFKC").str.casefold()
+
+
 def canonical_titles(lines: DataFrame) -> DataFrame:
     """One row per brand and title of the clean lines, with the ``canonical_title`` of its product.
 
@@ -29,27 +37,27 @@ def canonical_titles(lines: DataFrame) -> DataFrame:
     and sizes are removed. The product is named after its best-selling title, by preference one without a size.
     ``variant`` says how a title differs from that: ``personalised``, ``size``, ``spelling`` or ``none``.
     """
-    titles = (
+    titles = materialize(
         lines.where(F.col("product_title").isNotNull())
         .groupBy("brand_id", "product_title")
         .agg(F.count("*").alias("n_lines"))
         .withColumn("tidy", _without(F.regexp_replace("product_title", r"(?U)\s+", " "), r"\A | \z"))
         .withColumn("plain", _without(F.col("tidy"), _PERSONALISATION))
         .withColumn("base", _without(_without(F.col("plain"), _TRAILING_SIZES), _LEADING_SIZES))
-        .withColumn("product", F.collate("base", "UNICODE_CI"))
+        .withColumns({"product": _folded("base"), "article": _folded("plain")})
     )
-    titles = materialize(titles)
     is_personalised, is_sized = F.col("plain") != F.col("tidy"), F.col("base") != F.col("plain")
-    best = F.max(F.struct(~is_personalised, ~is_sized, "n_lines", "plain"))["plain"]
-    products = titles.groupBy("brand_id", "product").agg(best.alias("canonical_title"), rows_per_key())
+    best = F.max(F.struct(~is_personalised, ~is_sized, "n_lines", "plain", "article"))
+    products = titles.groupBy("brand_id", "product").agg(best.alias("best"), rows_per_key())
     variant = (
-        F.when(F.col("product_title") == F.col("canonical_title"), "none")
+        F.when(F.col("product_title") == F.col("best.plain"), "none")
         .when(is_personalised, "personalised")
-        .when(F.collate("plain", "UNICODE_CI") != F.col("canonical_title"), "size")
+        .when(F.col("article") != F.col("best.article"), "size")
         .otherwise("spelling")
     )
     named = lookup(titles, products, ["brand_id", "product"], spread_by=["product_title"])
-    return named.select("brand_id", "product_title", "canonical_title", variant.alias("variant"), "n_lines")
+    canonical = F.col("best.plain").alias("canonical_title")
+    return named.select("brand_id", "product_title", canonical, variant.alias("variant"), "n_lines")
 
 
 def with_canonical_titles(lines: DataFrame) -> DataFrame:

@@ -1,10 +1,9 @@
 """From raw export lines to typed, clean ones."""
 
-import functools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.functions.caching import built_once
 from cohortloom.functions.days import DAY_FORMATS, ISO, parse_day
 from cohortloom.functions.values import null_if_missing, parse_amount
 from cohortloom.operators.filtering import keep_parsed
@@ -14,9 +13,9 @@ from cohortloom.schema import EXPORT, OPTIONAL_COLUMNS, POSITION, REQUIRED_COLUM
 _TEXT_COLUMNS = ("order_id", "customer_email", "product_title", *OPTIONAL_COLUMNS)
 
 
-@functools.cache
+@built_once
 def _readers(day_format: str) -> dict[str, Column]:
-    """How each column is read. Cached, because building an expression costs one JVM call per literal."""
+    """How each column is read."""
     texts = {name: null_if_missing(F.col(name)) for name in _TEXT_COLUMNS}
     return texts | {"day": parse_day(F.col("day"), day_format), "total_sales": parse_amount(F.col("total_sales"))}
 

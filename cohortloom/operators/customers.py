@@ -8,13 +8,13 @@ large share of all lines. They are reduced to *summaries* instead: sums, minima
 before the shuffle and which can be merged with later summaries.
 """
 
-import functools
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cohortloom.functions.caching import built_once
 from cohortloom.functions.days import month_number, wall_clock
 from cohortloom.operators.cleaning import is_identified
 from cohortloom.operators.running import before, overall, with_running
@@ -36,7 +36,7 @@ def candidate(column: str) -> Column:
     return F.when(value.isNotNull(), F.struct(_earliness(), "product_title", upload, row, value.alias("value")))
 
 
-@functools.cache
+@built_once
 def _measures() -> dict[str, tuple[Callable[[Column | str], Column], Column]]:
     """Each summary column's aggregate, and what one line contributes to it."""
     day, order, title = F.col("day"), F.col("order_id"), F.col("product_title")

@@ -9,7 +9,9 @@ from cohortloom.storage.folders import broadcast_if_small, materialize
 
 # About the most terms that one task is given.
 TASK_TERMS = 1_000_000
-TOLERANCE = 1e-12
+# Passes end once no value moves by more than this share of the largest.
+TOLERANCE = 1e-11
+_BLOCK_TOLERANCE = 1e-14
 
 
 def solve_fixed_point(terms: DataFrame, task_terms: int = TASK_TERMS, tolerance: float = TOLERANCE) -> DataFrame:
@@ -60,5 +62,5 @@ def _solve_block(key: tuple, terms: pd.DataFrame) -> pd.DataFrame:
     while True:
         # Constant terms have column -1, which picks the appended 1.
         earlier, values = values, np.bincount(rows, weights * np.append(values, 1.0)[columns])
-        if np.abs(values - earlier).max() <= TOLERANCE / 100 * np.abs(values).max():
+        if np.abs(values - earlier).max() <= _BLOCK_TOLERANCE * np.abs(values).max():
             return pd.DataFrame({"brand_id": key[0], "unknown": unknowns, "value": values})

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.days import wall_clock
 from cohortloom.models import alive, bootstrap, column_roles, propensity, recommendations, segments, spend, titles
+from cohortloom.operators.cells import cohort_metrics
 from cohortloom.plans.defaults import OPEN_FROM, TRAINING_CUTOFF
+from cohortloom.schema import BY_PRODUCT
 from cohortloom.sources.csv_exports import inspect_files, rename_columns, scan_inspected
 from cohortloom.sources.tables import read_clean_lines, read_export_files
 from cohortloom.storage.folders import materialize, new_folder, write_table
@@ -68,3 +70,9 @@ def map_renamed_columns(spark: SparkSession, data_dir: str, output_dir: str | No
 def canonical_product_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the spellings, sizes and personalised versions of each product under one title."""
     return titles.canonical_titles(read_clean_lines(spark, data_dir))
+
+
+def canonical_product_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute the product-cohort metrics with all variants of a product in one cohort."""
+    lines = titles.with_canonical_titles(read_clean_lines(spark, data_dir))
+    return cohort_metrics(lines, [BY_PRODUCT]).drop("cohort_type")

@@ -250,3 +250,16 @@ def test_variants_of_a_product_share_its_title(spark):
     ) == sorted(expected.items())
     renamed = with_canonical_titles(lines).orderBy("row_seq").collect()
     assert [row.product_title for row in renamed] == [*map(expected.get, titles), None]
+
+
+def test_canonical_cells_are_the_cells_of_tidy_titles(spark, tmp_path):
+    def data_dir(name: str, titles: list[str | None]) -> str:
+        sales = [
+            (str(index), f"2024-0{index + 1}-01", "abc"[index % 3], title, "4") for index, title in enumerate(titles)
+        ]
+        return write_tables(tmp_path / name, export_lines=export(sales))
+
+    untidy = data_dir("untidy", ["Mug XL", 'Mug engraved "b"', None, "Mug", "Tea"])
+    tidy = run_sql("cohort_cells", data_dir("tidy", ["Mug", "Mug", None, "Mug", "Tea"]))
+    expected = [row for row in tidy if row.pop("cohort_type") != "Month"]
+    assert_same_rows(models.canonical_product_cells(spark, untidy), expected)
