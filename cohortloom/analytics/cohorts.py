@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.analytics.lifetimes import customer_totals
+from cohortloom.analytics.lifetimes import cohort_members
 from cohortloom.functions.values import doubles, fold_email, ratio
 from cohortloom.incremental.reexports import latest_copies
 from cohortloom.operators.cells import (
@@ -12,13 +12,13 @@ from cohortloom.operators.cells import (
     accumulate,
     cell_totals,
     cohort_metrics,
-    in_cohorts,
     month_cohort,
+    months_in_cohorts,
     product_cohort,
     through_offset,
 )
-from cohortloom.operators.customers import borrow_first_products, customer_months, per_customer
-from cohortloom.schema import CUSTOMER, OFFSET
+from cohortloom.operators.customers import customer_months, per_customer
+from cohortloom.schema import OFFSET
 
 
 def corrected_metrics(lines: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def repeaters_to_date(lines: DataFrame) -> DataFrame:
     """Per cell, the customers whose first repeat falls in it, and the share of the cohort that has repeated so far."""
     first_repeat = F.min(F.when(F.col("has_repeat"), F.col(OFFSET))).over(per_customer())
     months = customer_months(lines).withColumn("converts", F.col(OFFSET) == first_repeat)
-    labelled = in_cohorts(months, [OFFSET, "total_sales", "has_repeat", "converts"])
+    labelled = months_in_cohorts(months, extra=["converts"])
     cells = accumulate(cell_totals(labelled, extra=[F.count_if("converts").alias("new_repeaters")]))
     return cells.select(
         *CELL,
@@ -43,8 +43,7 @@ def repeaters_to_date(lines: DataFrame) -> DataFrame:
 
 def cohort_cube(lines: DataFrame) -> DataFrame:
     """Lifetime totals by first month and first product together, by each alone, and for the whole brand."""
-    totals = customer_totals(lines).select(*CUSTOMER, "first_month", "first_product", "has_repeat", "total_sales")
-    customers = borrow_first_products(totals).withColumns(
+    customers = cohort_members(lines, "has_repeat", "total_sales").withColumns(
         {"month_cohort": month_cohort(), "product_cohort": product_cohort()}
     )
     levels = {

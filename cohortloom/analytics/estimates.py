@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortloom.analytics.lifetimes import customer_totals
+from cohortloom.analytics.lifetimes import cohort_members
 from cohortloom.functions.days import month_number
 from cohortloom.functions.values import ratio
 from cohortloom.operators.cells import COHORT, cohort_metrics, in_cohorts
@@ -60,7 +60,7 @@ def spend_quantiles(lines: DataFrame) -> DataFrame:
     """Each cohort's exact size and mean spend, and approximate quantiles of its customers' spend."""
     quantiles = F.percentile_approx(F.col("total_sales").cast("double"), list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
-        in_cohorts(customer_totals(lines), ["total_sales"])
+        in_cohorts(cohort_members(lines, "total_sales"), ["total_sales"])
         .groupBy(*COHORT)
         .agg(
             F.count("*").alias("cohort_size"),

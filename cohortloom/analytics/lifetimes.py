@@ -5,14 +5,20 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.days import date_of, month_number
 from cohortloom.operators.cleaning import is_identified
-from cohortloom.operators.customers import first_purchase_columns, has_repeat, summarize
+from cohortloom.operators.customers import borrow_first_products, first_purchase_columns, has_repeat, summarize
+from cohortloom.schema import CUSTOMER
 from cohortloom.storage.folders import broadcast_if_small, materialize
 
 
-def customer_totals(lines: DataFrame) -> DataFrame:
-    """One summary per customer, with their first purchase, ``first_month`` and whether they ever repeat."""
+def cohort_members(lines: DataFrame, *measures: str) -> DataFrame:
+    """One row per customer, with their ``first_month`` and their own or borrowed ``first_product``.
+
+    ``measures`` may name summary columns, such as ``total_sales``, and ``has_repeat``, all over their whole life.
+    """
     summaries = summarize(lines.where(is_identified())).select("*", *first_purchase_columns())
-    return summaries.withColumns({"first_month": month_number("first_day"), "has_repeat": has_repeat()})
+    totals = summaries.withColumns({"first_month": month_number("first_day"), "has_repeat": has_repeat()})
+    columns = [*CUSTOMER, "first_month", "first_product", *measures]
+    return borrow_first_products(totals.select(columns)).select(columns)
 
 
 def with_end_date(rows: DataFrame) -> DataFrame:

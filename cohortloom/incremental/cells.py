@@ -10,7 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.days import month_number, wall_clock
-from cohortloom.operators.cells import CELL, MEASURES, accumulate, cell_totals, cells_of_months, in_cohorts, with_ratios
+from cohortloom.operators.cells import (
+    CELL,
+    MEASURES,
+    accumulate,
+    cell_totals,
+    cells_of_months,
+    months_in_cohorts,
+    with_ratios,
+)
 from cohortloom.operators.cleaning import is_identified
 from cohortloom.operators.customers import (
     customer_months,
@@ -73,7 +81,7 @@ class CellStore:
 
 
 def _month_totals(summaries: DataFrame, sign: int) -> DataFrame:
-    totals = cell_totals(in_cohorts(_merged_months(summaries), [OFFSET, "total_sales", "has_repeat"], [BY_MONTH]))
+    totals = cell_totals(months_in_cohorts(_merged_months(summaries), [BY_MONTH]))
     return totals.withColumns({name: F.col(name) * sign for name in _ADDITIVE})
 
 

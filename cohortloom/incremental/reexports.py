@@ -24,8 +24,8 @@ def latest_copies(lines: DataFrame) -> DataFrame:
         .where((F.col("latest") != F.col("earliest")) | (F.col("n_lines") >= MIN_HOT_KEY_ROWS))
         .select(*_MERGE_KEY, "latest", rows_per_key(F.col("n_lines")))
     )
-    judged = lookup(dated, latest, _MERGE_KEY, spread_by=POSITION)
-    return judged.where(F.col("latest").isNull() | (F.col("latest") == copy)).select(lines.columns)
+    compared = lookup(dated, latest, _MERGE_KEY, spread_by=POSITION)
+    return compared.where(F.col("latest").isNull() | (F.col("latest") == copy)).select(lines.columns)
 
 
 class MergedLines:

@@ -12,10 +12,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.analytics.lifetimes import customer_totals
+from cohortloom.analytics.lifetimes import cohort_members
 from cohortloom.functions.values import ratio
 from cohortloom.operators.cells import product_cohort
-from cohortloom.operators.customers import borrow_first_products
 from cohortloom.operators.running import before, overall, with_running
 from cohortloom.schema import CUSTOMER
 from cohortloom.session import shuffle_partitions
@@ -78,8 +77,8 @@ def _interval_of_sums(stored_customers: DataFrame, chunk_size: int) -> DataFrame
 
 def ltv_intervals(lines: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """Each product cohort's mean spend, with a 95% interval if it has at least ``MIN_COHORT_SIZE`` customers."""
-    filled = borrow_first_products(customer_totals(lines).select(*CUSTOMER, "first_product", "total_sales"))
-    customers = materialize(filled.select(*CUSTOMER, product_cohort().alias("cohort"), "total_sales"))
+    members = cohort_members(lines, "total_sales")
+    customers = materialize(members.select(*CUSTOMER, product_cohort().alias("cohort"), "total_sales"))
     cohorts = customers.groupBy(*_COHORT).agg(
         F.count("*").alias("cohort_size"),
         ratio(F.sum("total_sales"), F.count("*")).alias("ltv"),

@@ -9,7 +9,6 @@ from cohortloom.functions.days import month_label
 from cohortloom.functions.values import doubles, ratio
 from cohortloom.operators.cleaning import is_identified
 from cohortloom.operators.customers import (
-    borrow_first_products,
     candidate,
     customer_months,
     monthly_summaries,
@@ -42,24 +41,24 @@ def through_offset(*cohort: str) -> WindowSpec:
 def in_cohorts(customers: DataFrame, columns: Sequence[str], cohort_types: Sequence[str] = COHORT_TYPES) -> DataFrame:
     """The ``columns`` of each row once per cohort type, with the brand, ``cohort_type`` and ``cohort``.
 
-    The rows are customers or customer months, with their ``first_month`` or own ``first_product``. Customers without
-    a product borrow one, which costs nothing if only month cohorts are asked for.
+    The rows are customers or customer months, with the ``first_month`` or ``first_product`` that the types need.
     """
-    require_known("cohort type", cohort_types, COHORT_TYPES)
-    if BY_PRODUCT in cohort_types:
-        basis = {BY_MONTH: "first_month", BY_PRODUCT: "first_product"}
-        needed = customers.select(*CUSTOMER, *[basis[name] for name in cohort_types], *columns)
-        customers = with_borrowed_products(materialize(needed)) if OFFSET in columns else borrow_first_products(needed)
-    return in_own_cohorts(customers, columns, cohort_types)
-
-
-def in_own_cohorts(customers: DataFrame, columns: Sequence[str], cohort_types: Sequence[str]) -> DataFrame:
-    """Like ``in_cohorts``, but with ``first_product`` taken as it is."""
     labels = {BY_MONTH: month_cohort(), BY_PRODUCT: product_cohort()}
     cohorts = [F.struct(F.lit(name).alias("cohort_type"), labels[name].alias("cohort")) for name in cohort_types]
     return customers.select("brand_id", F.inline(F.array(*cohorts)), *columns)
 
 
+def months_in_cohorts(
+    months: DataFrame, cohort_types: Sequence[str] = COHORT_TYPES, borrow: bool = True, extra: Sequence[str] = ()
+) -> DataFrame:
+    """Customer months as ``cell_totals`` takes them. Only product cohorts pay for borrowing first products."""
+    require_known("cohort type", cohort_types, COHORT_TYPES)
+    columns = [OFFSET, "total_sales", "has_repeat", *extra]
+    if borrow and BY_PRODUCT in cohort_types:
+        months = with_borrowed_products(materialize(months.select(*CUSTOMER, "first_month", "first_product", *columns)))
+    return in_cohorts(months, columns, cohort_types)
+
+
 def cell_totals(months: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
     """The additive measures of each cell, from customer months with their cohorts.
 
@@ -86,9 +85,7 @@ def accumulate(totals: DataFrame) -> DataFrame:
 
 def cells_of_months(months: DataFrame, cohort_types: Sequence[str] = COHORT_TYPES, borrow: bool = True) -> DataFrame:
     """The exact cells of a table of customer months."""
-    label = in_cohorts if borrow else in_own_cohorts
-    labelled = label(months, [OFFSET, "total_sales", "has_repeat"], cohort_types)
-    return accumulate(cell_totals(labelled)).select(*CELL, *MEASURES)
+    return accumulate(cell_totals(months_in_cohorts(months, cohort_types, borrow))).select(*CELL, *MEASURES)
 
 
 def with_ratios(cells: DataFrame, *keep: str) -> DataFrame:

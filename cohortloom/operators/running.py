@@ -108,6 +108,7 @@ def with_running(
     fewest_rows = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
     slices = min(size // fewest_rows, _SLICES_PER_TASK * shuffle_partitions(spark))
     if slices < 2:
+        # The whole table would fit one task, so any group does.
         return stored.withColumns(
             {name: each.merge(each.over(each.values, group, order), F.lit(None)) for name, each in measures.items()}
         )

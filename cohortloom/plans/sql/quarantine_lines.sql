@@ -1,5 +1,5 @@
 -- uses: typed_lines, missing_tokens
-WITH judged AS (
+WITH checked AS (
     SELECT
         upload_seq, row_seq, raw.brand_id,
         raw.order_id, raw.day, raw.customer_email, raw.product_title, raw.total_sales,
@@ -16,5 +16,5 @@ SELECT
     * EXCLUDE (findings),
     list_filter(findings, lambda reason: reason IS NOT NULL) AS reasons,
     list_count(findings[1:3]) > 0 AS dropped
-FROM judged
+FROM checked
 WHERE list_count(findings) > 0

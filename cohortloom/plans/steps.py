@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.analytics.lifetimes import customer_totals
+from cohortloom.analytics.lifetimes import cohort_members
 from cohortloom.functions.values import doubles
 from cohortloom.operators.cells import CELL, COHORT, cells_of_months, in_cohorts, product_cohort
 from cohortloom.operators.cleaning import is_empty, is_identified, typed
@@ -71,7 +71,7 @@ def month_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each cohort's customers."""
-    members = in_cohorts(customer_totals(read_clean_lines(spark, data_dir)), [])
+    members = in_cohorts(cohort_members(read_clean_lines(spark, data_dir)), [])
     return members.groupBy(*COHORT).agg(F.count("*").alias("cohort_size"))
 
 

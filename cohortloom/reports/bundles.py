@@ -106,13 +106,10 @@ def publish(bundles: DataFrame, computed: Computed, output_dir: str) -> DataFram
 
 
 def read_manifests(spark: SparkSession, output_dir: str, run_time: datetime) -> DataFrame:
-    """The manifest rows of all bundles that are complete for this run time."""
-    return spark.read.json(
-        [output_dir] if Location(spark, output_dir).exists() else [],
-        schema=", ".join(f"{name} {kind}" for name, kind in MANIFEST_COLUMNS.items()),
-        recursiveFileLookup=True,
-        pathGlobFilter=f"manifest_{run_time:%Y%m%d_%H%M%S}.json",
-    )
+    """The manifest rows of all brands whose bundle is complete for this run time."""
+    pattern = f"{output_dir}/brand_id=*/manifest_{run_time:%Y%m%d_%H%M%S}.json"
+    schema = ", ".join(f"{name} {kind}" for name, kind in MANIFEST_COLUMNS.items())
+    return spark.read.json([pattern] if Location(spark, pattern).last_match() else [], schema)
 
 
 def _brand_bundles(brands: DataFrame, run_time: datetime) -> DataFrame:

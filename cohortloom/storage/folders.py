@@ -37,8 +37,13 @@ class Location:
         return self._system.getContentSummary(self._path).getLength()
 
     def names(self) -> list[str]:
-        """The names in the folder; none if it does not exist."""
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path)] if self.exists() else []
+        """The names in the folder."""
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
+
+    def last_match(self) -> str | None:
+        """The name of the last path, in sort order, that matches this one as a glob pattern."""
+        matches = self._system.globStatus(self._path)
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)
@@ -139,4 +144,4 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     A larger one is joined by shuffle, where adaptive execution splits the partitions of hot keys.
     """
     stored, location = _write_scratch(rows)
-    return stored.hint("broadcast") if location.size() <= BROADCAST_BYTES else stored
+    return stored.hint("broadcast" if location.size() <= BROADCAST_BYTES else "merge")

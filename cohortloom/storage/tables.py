@@ -1,7 +1,7 @@
 """Parquet tables that jobs change batch by batch."""
 
 import json
-import re
+import time
 import uuid
 from collections.abc import Callable, Collection
 
@@ -13,7 +13,8 @@ from cohortloom.storage.folders import Location, materialize
 
 _SHARD = "shard"
 _BRAND_SHARDS = 8
-_COMMIT_NAME = re.compile(r"\d{10}-(.*)\.json")
+# How long readers may go on scanning a folder after the table has moved past it.
+READER_GRACE_SECONDS = 3600
 
 
 def shard_by_brand() -> Column:
@@ -25,8 +26,8 @@ class StoredTable:
     """Parquet folders, and small commit files that say which of them make up the table.
 
     A change writes new folders first and its commit file last. A job that stops midway therefore leaves the
-    previous table readable, and a change that names its ``batch`` is applied at most once. There must be only one
-    writer at a time.
+    previous table readable, and a change that has a ``batch`` number is applied at most once. There must be only
+    one writer at a time. It never removes a folder that an earlier run wrote; ``folders`` lists those in use.
 
     ``shard`` is an integer expression with few values. A merge reads and rewrites only the shards that its rows
     fall in, so rows that are merged with each other must have the same shard.
@@ -37,13 +38,14 @@ class StoredTable:
         self.path = path
         self._shard = shard
         self._own_folders: set[str] = set()
+        self._superseded_at: dict[str, float] = {}
 
     def exists(self) -> bool:
-        return bool(self._commit_names())
+        return self._last_commit_name() is not None
 
-    def has_batch(self, batch: int | str | None) -> bool:
-        """Whether a change was committed under this name."""
-        return batch is not None and any(_COMMIT_NAME.match(name)[1] == str(batch) for name in self._commit_names())
+    def has_batch(self, batch: int | None) -> bool:
+        """Whether a change was committed under this number."""
+        return batch is not None and self._last_commit_name(batch) is not None
 
     def folders(self, shards: Collection[int] | None = None) -> list[str]:
         """The Parquet folders that make up the table, or some of its shards."""
@@ -58,32 +60,29 @@ class StoredTable:
         """The shards that ``rows`` fall in; ``None``, for everything, if the table has no shards."""
         return None if self._shard is None else [row[0] for row in rows.select(self._shard).distinct().collect()]
 
-    def append(self, rows: DataFrame, batch: int | str | None = None) -> None:
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows."""
         self.replace(rows, batch, shards=())
 
     def replace(
-        self, rows: DataFrame, batch: int | str | None = None, shards: Collection[int] | None = None, **options: int
+        self, rows: DataFrame, batch: int | None = None, shards: Collection[int] | None = None, **options: int
     ) -> None:
         """Put rows in the place of the whole table, or of some of its shards. ``options`` go to Spark's writer."""
         if self.has_batch(batch):
             return
-        version = len(self._commit_names())
-        previous = self._latest_commit()["folders"] if version else {}
-        kept = {name: shard for name, shard in previous.items() if shards is not None and shard not in shards}
-        commit = {"schema": rows.schema.jsonValue(), "folders": kept | self._write(rows, options)}
-        name = f"{version:010d}-{'' if batch is None else batch}.json"
+        previous = self._latest_commit() if self.exists() else {"version": 0, "folders": {}}
+        version, folders = previous["version"] + 1, previous["folders"]
+        kept = {name: shard for name, shard in folders.items() if shards is not None and shard not in shards}
+        commit = {"version": version, "schema": rows.schema.jsonValue(), "folders": kept | self._write(rows, options)}
+        name = f"{version:010d}_{'' if batch is None else batch}.json"
         self._location(f"_commits/{name}").create_text(json.dumps(commit))
-        # Readers may still be scanning the folders that this writer has superseded, so those stay until it ends.
-        for folder in self._own_folders.difference(commit["folders"]):
-            self._location(folder).remove_at_exit()
-            self._own_folders.remove(folder)
+        self._retire(self._own_folders.difference(commit["folders"]))
 
     def merge(
         self,
         rows: DataFrame,
         combine: Callable[[DataFrame | None, DataFrame], DataFrame],
-        batch: int | str | None = None,
+        batch: int | None = None,
     ) -> None:
         """Store ``combine(stored, rows)``, where ``stored`` is ``None`` for a table that does not exist yet."""
         if self.has_batch(batch):
@@ -95,7 +94,7 @@ class StoredTable:
         shards = self.shards_of(rows)
         self.replace(combine(self.read(shards), rows), batch, shards)
 
-    def upsert(self, rows: DataFrame, key: Collection[str], batch: int | str | None = None) -> None:
+    def upsert(self, rows: DataFrame, key: Collection[str], batch: int | None = None) -> None:
         """Add rows, in the place of any stored ones with the same ``key``."""
 
         def newer_wins(stored: DataFrame | None, newer: DataFrame) -> DataFrame:
@@ -116,17 +115,29 @@ class StoredTable:
         self._own_folders.update(written)
         return written
 
+    def _retire(self, superseded: set[str]) -> None:
+        """Remove folders that this writer made and has moved past: after a grace period, or when it ends."""
+        now = time.monotonic()
+        self._own_folders -= superseded
+        for folder in superseded:
+            self._superseded_at[folder] = now
+            self._location(folder).remove_at_exit()
+        for folder, since in list(self._superseded_at.items()):
+            if now - since > READER_GRACE_SECONDS:
+                self._location(folder).remove()
+                del self._superseded_at[folder]
+
     def _location(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
-    def _commit_names(self) -> list[str]:
-        return sorted(name for name in self._location("_commits").names() if _COMMIT_NAME.fullmatch(name))
+    def _last_commit_name(self, batch: int | str = "*") -> str | None:
+        return self._location(f"_commits/[0-9]*_{batch}.json").last_match()
 
     def _latest_commit(self) -> dict:
-        names = self._commit_names()
-        if not names:
+        name = self._last_commit_name()
+        if name is None:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
-        return json.loads(self._location(f"_commits/{names[-1]}").read_text())
+        return json.loads(self._location(f"_commits/{name}").read_text())
 
     def _paths(self, commit: dict, shards: Collection[int] | None) -> list[str]:
         return [f"{self.path}/{name}" for name, shard in commit["folders"].items() if shards is None or shard in shards]

@@ -93,16 +93,16 @@ def track_deadlines(
     """Keep in ``deadlines`` whether each valid request got its six reports on time, late, in part or not at all.
 
     A delivery may be read before its request, so both streams go to one stored table of ``events``, and
-    each batch judges again the requests that it has an event for.
+    each batch updates the status of the requests that it has an event for.
     """
     spark = request_log.sparkSession
     events, table = StoredTable(spark, f"{folder}/events"), StoredTable(spark, f"{folder}/deadlines")
     requests = only_valid(parse_requests(request_log)).select("request_id", "brand_id", "received_at")
     posts = delivery_log.where(is_known_report() & is_delivery()).select(*REQUESTED_REPORT, "posted_at")
 
-    def judge(arrived: DataFrame, batch: int) -> None:
+    def update(arrived: DataFrame, batch: int) -> None:
         events.append(arrived.distinct(), batch)
         touched = broadcast_if_small(arrived.select("request_id").distinct())
         table.upsert(_delivery_statuses(events.read().join(touched, "request_id")), ["request_id"], batch)
 
-    return start(requests.unionByName(posts, allowMissingColumns=True), judge, table, folder, interval), table
+    return start(requests.unionByName(posts, allowMissingColumns=True), update, table, folder, interval), table

@@ -36,7 +36,9 @@ def stream_table(spark: SparkSession, path: str, inbox: str, batches: int = BATC
             pieces.replace(table, maxRecordsPerFile=rows_per_file)
         table, (path,) = pieces.read(), pieces.folders()
     files_per_batch = math.ceil(len(table.inputFiles()) / batches)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    # By default Spark would pass over a file that is moved in with a modification time more than a week old.
+    reader = spark.readStream.schema(table.schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.parquet(path)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

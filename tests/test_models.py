@@ -1,4 +1,4 @@
-"""Learned models, judged on held-out sales or against slower fits."""
+"""Learned models, checked on held-out sales or against slower fits."""
 
 from collections import Counter, defaultdict
 from datetime import datetime

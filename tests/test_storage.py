@@ -68,3 +68,12 @@ def test_a_merge_rewrites_only_the_shards_that_it_touches(spark, tmp_path):
     assert sorted(stored.read().collect()) == [
         (key, "new" if key in (4, 7) else "old") for key in (0, 1, 2, 3, 4, 5, 7)
     ]
+
+
+def test_a_writer_removes_only_its_own_superseded_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cohortloom.storage.tables.READER_GRACE_SECONDS", 0)
+    earlier_run, this_run, folders = StoredTable(spark, str(tmp_path)), StoredTable(spark, str(tmp_path)), []
+    for writer in (earlier_run, this_run, this_run, this_run):
+        writer.replace(spark.range(3))
+        folders += writer.folders()
+    assert [Path(folder).exists() for folder in folders] == [True, False, True, True]
