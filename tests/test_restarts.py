@@ -11,11 +11,13 @@ from cohortloom.incremental.cells import CellStore, LiveMonthCells
 from cohortloom.incremental.customers import CustomerTable
 from cohortloom.incremental.landing import LandingZone
 from cohortloom.incremental.reexports import MergedLines
-from cohortloom.operators.cleaning import is_identified
+from cohortloom.operators.cleaning import clean, is_identified
 from cohortloom.plans.catalog import JOBS
 from cohortloom.sources.tables import read_clean_lines, read_raw_lines
 from cohortloom.storage.folders import Location, new_folder
-from tests.building import table, upload
+from cohortloom.streaming.runtime import stream_table
+from cohortloom.streaming.sales import track_customers
+from tests.building import export, table, upload
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.running_ahead import run_ahead
 
@@ -72,6 +74,25 @@ def test_a_stream_picks_up_files_that_come_after_it_ended(spark, awkward_dir, tm
     assert_same_rows(totals, run_sql("stream_daily_revenue", awkward_dir))
 
 
+def test_a_running_stream_corrects_a_customer_when_an_earlier_line_arrives(spark, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    later, earlier = (
+        table(spark, "export_lines", export([(str(number), day, "ann", "Mug", "5")], upload_seq=number))
+        for number, day in enumerate(["2024-03-01", "2024-01-01"])
+    )
+    later.write.parquet(inbox)
+    lines = clean(stream_table(spark, inbox, str(tmp_path / "unused"), batches=1))
+    query, customers = track_customers(lines, str(tmp_path / "job"), interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert customers.read().select("first_order_id", "total_spent").collect() == [("0", 5)]
+        earlier.write.mode("append").parquet(inbox)
+        query.processAllAvailable()
+        assert customers.read().select("first_order_id", "total_spent").collect() == [("1", 10)]
+    finally:
+        query.stop()
+
+
 def test_merged_lines_do_not_depend_on_how_they_are_batched(spark, awkward_dir, tmp_path):
     lines, merged = read_clean_lines(spark, awkward_dir), MergedLines(spark, str(tmp_path))
     for batch in ("row_seq % 2 = 1", "landed_at > '2024-08-01'", "row_seq % 2 = 0"):
