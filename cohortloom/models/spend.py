@@ -21,6 +21,8 @@ from cohortloom.schema import CUSTOMER
 _FEATURES = ("age_days", "recency_days", "dates", "dates_in_year", "dates_in_quarter", "spend", "spend_in_year")
 # Features are held within this many standard deviations above their mean, so that the model never extrapolates far.
 _FEATURE_REACH = 4
+# A year counts as at most this many times the customer's scale, so that one mistyped amount cannot upset the fit.
+_MAX_MULTIPLE = 30
 
 
 def _history(as_of: Column) -> Column:
@@ -85,7 +87,8 @@ def fit_spend(histories: DataFrame) -> PipelineModel:
         GeneralizedLinearRegression(family="poisson", regParam=1e-3, maxIter=10, tol=1e-2),
         _adding(f"prediction * {scale} AS predicted_spend"),
     ]
-    return Pipeline(stages=stages).fit(examples.withColumn("label", F.col("outcome") / F.expr(scale)))
+    multiple = F.least(F.col("outcome") / F.expr(scale), F.lit(_MAX_MULTIPLE))
+    return Pipeline(stages=stages).fit(examples.withColumn("label", multiple))
 
 
 def score_spend(model: PipelineModel, histories: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from cohortloom.plans import models
 from cohortloom.plans.defaults import OPEN_FROM, TRAINING_CUTOFF
 from cohortloom.schema import CUSTOMER, REQUIRED_COLUMNS
 from cohortloom.sources.tables import read_clean_lines, read_export_files
+from cohortloom.storage.folders import materialize
 from tests.building import export, lines_of, write_tables
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
@@ -67,6 +68,14 @@ def test_predicted_spend_ranks_and_adds_up(spark, medium_dir):
     assert 0.4 < till["predicted_spend"] / till["actual_spend"] < 2
 
 
+def test_one_absurd_amount_does_not_upset_the_spend_model(spark, medium_dir):
+    typo = lines_of(spark, export([("1", "2022-05-01", "ann", "Mug", "5"), ("2", "2023-05-01", "ann", "Mug", "9e13")]))
+    histories = materialize(spend.spend_histories(read_clean_lines(spark, medium_dir).union(typo), TRAINING_CUTOFF))
+    scores = frame(spend.score_spend(spend.fit_spend(histories), histories))
+    ordinary = scores[scores["past_spend"] < 10_000].sum()
+    assert 0.7 < ordinary["predicted_spend"] / ordinary["actual_spend"] < 1.4
+
+
 def test_predicted_spend_knows_nothing_from_the_cutoff_on(spark, awkward_dir):
     scores = frame(models.customer_ltv_prediction(spark, awkward_dir))
     sales = pd.DataFrame(run_sql("customer_lines", awkward_dir)).astype({"total_sales": float})
