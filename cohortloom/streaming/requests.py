@@ -92,8 +92,8 @@ def track_deadlines(
 ) -> tuple[StreamingQuery, StoredTable]:
     """Keep in ``deadlines`` whether each valid request got its six reports on time, late, in part or not at all.
 
-    A delivery may be read before its request, so both streams go to one stored table of ``events``, and
-    each batch updates the status of the requests that it has an event for.
+    A delivery may be read before its request, so both streams go to one stored table of ``events``, and each
+    batch updates the status of the requests that it has an event for.
     """
     spark = request_log.sparkSession
     events, table = StoredTable(spark, f"{folder}/events"), StoredTable(spark, f"{folder}/deadlines")
