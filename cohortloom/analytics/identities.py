@@ -10,8 +10,9 @@ from cohortloom.operators.components import connected_components
 from cohortloom.operators.customers import summarize
 from cohortloom.operators.lookup import lookup, rows_per_key
 from cohortloom.operators.pairs import member_pairs
+from cohortloom.operators.salting import hot_keys, salted_join
 from cohortloom.schema import CUSTOMER
-from cohortloom.storage.folders import broadcast_if_small, materialize
+from cohortloom.storage.folders import materialize
 
 
 def resolve_identities(lines: DataFrame) -> DataFrame:
@@ -27,16 +28,17 @@ def resolve_identities(lines: DataFrame) -> DataFrame:
     )
     order = ["order_id", "brand_id"]
     on_orders = uses.where(F.col("order_id").isNotNull())
-    shared_orders = broadcast_if_small(
+    shared_orders = materialize(
         on_orders.groupBy(*order)
-        .agg(F.min("node").alias("left"), F.max("node").alias("greatest"))
+        .agg(F.min("node").alias("left"), F.max("node").alias("greatest"), F.count("*").alias("count"))
         .where(F.col("left") != F.col("greatest"))
     )
-    edges = on_orders.join(shared_orders, order).select("brand_id", "left", F.col("node").alias("right"))
+    addresses = on_orders.select(*order, F.col("node").alias("right"))
+    edges = salted_join(addresses, shared_orders, order, hot_keys(shared_orders, order))
     customers = materialize(
         uses.groupBy(*CUSTOMER, "node")
         .agg(month_number(F.min("first_day")).alias("own_month"))
-        .join(connected_components(edges), ["brand_id", "node"], "left")
+        .join(connected_components(edges, ["brand_id"]), ["brand_id", "node"], "left")
         .select(*CUSTOMER, "own_month", F.coalesce("component", "node").alias("person"))
     )
     person = ["person", "brand_id"]

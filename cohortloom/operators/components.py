@@ -1,71 +1,60 @@
-"""Connected components of one graph per brand."""
+"""Connected components by repeated contraction."""
 
 import itertools
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.storage.folders import materialize
+from cohortloom.operators.salting import HotKeys, hot_keys, salted_join
+from cohortloom.storage.folders import materialize, scratch_scope
 
-# The most edges that one task is given.
-TASK_EDGES = 200_000
 
+def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Label each ``node`` that the edges (``left``, ``right``) link to another with one member of its ``component``.
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """Label each ``node`` of the edges (``brand_id``, ``left``, ``right``) with one member of its ``component``.
-
-    Each pass merges every node into the neighbour with the least hash, which shrinks any graph by a constant factor
-    on average, so even a chain needs only a logarithmic number of passes. Once no brand has more than ``task_edges``
-    edges left, one task per brand does the work of all remaining passes.
+    There is one graph for each value of the ``within`` columns. Each pass merges every node into its least neighbour,
+    until no edge is left. After the first pass, nodes are ordered by a new hash each time, so even a chain needs only
+    a logarithmic number of passes. The edges of hubs are salted.
     """
-    merges = []
-    for seed in itertools.count():
-        edges = materialize(_simplified(edges))
-        if edges.groupBy("brand_id").count().where(F.col("count") > task_edges).isEmpty():
-            break
-        merges.append(materialize(_least_neighbours(edges, seed)))
-        edges = _relabelled(_relabelled(edges, "left", merges[-1]), "right", merges[-1])
-    labels = edges.groupBy("brand_id").applyInPandas(
-        _label_small_graph, "brand_id string, node string, component string"
-    )
-    for merge in reversed(merges):
-        labels = _relabelled(merge, "component", materialize(labels))
-    return labels
-
-
-def _simplified(edges: DataFrame) -> DataFrame:
+    key = [*within, "node"]
+    with scratch_scope() as keep:
+        passes: list[tuple[DataFrame, HotKeys]] = []
+        edges = materialize(edges.where(F.col("left") != F.col("right")).select(*within, "left", "right"))
+        for seed in itertools.count():
+            merges = materialize(_least_neighbours(edges, within, seed))
+            hubs = hot_keys(merges, key, "degree")
+            passes.append((merges.drop("degree"), hubs))
+            for end in ("left", "right"):
+                edges = _relabelled(edges, end, merges, within, hubs)
+            edges = materialize(_simplified(edges, within))
+            if edges.isEmpty():
+                break
+        labels, _ = passes.pop()
+        for merges, hubs in reversed(passes):
+            labels = _relabelled(merges, "component", labels, within, hubs)
+        return keep(labels.select(*key, "component"))
+
+
+def _simplified(edges: DataFrame, within: Sequence[str]) -> DataFrame:
     ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
-    return edges.where(F.col("left") != F.col("right")).select("brand_id", *ends).distinct()
+    return edges.where(F.col("left") != F.col("right")).select(*within, *ends).distinct()
 
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _least_neighbours(edges: DataFrame, within: Sequence[str], seed: int) -> DataFrame:
     ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in ("left", "right")
+        F.struct((F.xxhash64(F.lit(seed), end) if seed else F.lit(0)).alias("rank"), F.col(end).alias("node"))
+        for end in ("left", "right")
     ]
     return (
-        edges.select("brand_id", F.least(*ranked).alias("least"), F.explode(F.array("left", "right")).alias("node"))
-        .groupBy("node", "brand_id")
-        .agg(F.min("least")["node"].alias("component"))
+        edges.select(*within, F.least(*ranked).alias("least"), F.explode(F.array("left", "right")).alias("node"))
+        .groupBy("node", *within)
+        .agg(F.min("least")["node"].alias("component"), F.count("*").alias("degree"))
     )
 
 
-def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their labels. Both sides are stored, so Spark can split a hub's partition."""
-    renamed = labels.select("brand_id", F.col("node").alias(column), F.col("component").alias("_label"))
-    joined = rows.join(renamed, ["brand_id", column], "left")
+def _relabelled(rows: DataFrame, column: str, labels: DataFrame, within: Sequence[str], hubs: HotKeys) -> DataFrame:
+    """Replace the nodes in a column by their labels, where they have one."""
+    renamed = labels.select(*within, F.col("node").alias(column), F.col("component").alias("_label"))
+    joined = salted_join(rows, renamed, [*within, column], hubs, "left")
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
-
-
-def _label_small_graph(key: tuple, edges: pd.DataFrame) -> pd.DataFrame:
-    parents: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for left, right in zip(edges["left"], edges["right"]):
-        parents[root(left)] = root(right)
-    return pd.DataFrame({"brand_id": key[0], "node": list(parents), "component": [root(node) for node in parents]})

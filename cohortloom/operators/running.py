@@ -95,7 +95,12 @@ def in_slices(
 
 
 def with_running(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], is_stored: bool = False, **measures: Running
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    is_stored: bool = False,
+    min_slice_rows: int = _DEFAULT_MIN_SLICE_ROWS,
+    **measures: Running,
 ) -> DataFrame:
     """Add one column per measure. Over no rows, a sum is 0 and a minimum or maximum is null.
 
@@ -105,7 +110,7 @@ def with_running(
     """
     spark, stored = rows.sparkSession, rows if is_stored else materialize(rows)
     size = stored.count()
-    fewest_rows = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
+    fewest_rows = int(spark.conf.get(MIN_SLICE_ROWS, str(min_slice_rows)))
     slices = min(size // fewest_rows, _SLICES_PER_TASK * shuffle_partitions(spark))
     if slices < 2:
         # The whole table would fit one task, so any group does.

@@ -4,13 +4,14 @@ import contextlib
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_BYTES = 4 << 20
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scoped_scratch: ContextVar[list["Location"] | None] = ContextVar("scoped_scratch", default=None)
 
@@ -106,10 +107,21 @@ def write_table_by_brand(rows: DataFrame, path: str) -> DataFrame:
     return stored.fillna({"brand_id": ""}).select(rows.columns)
 
 
-def _write_scratch(rows: DataFrame) -> tuple[DataFrame, Location]:
+@contextlib.contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of the block's queries as they end, not when it next collects garbage."""
+    earlier = spark.conf.get(_FREE_SHUFFLES_SETTING)
+    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES_SETTING, earlier)
+
+
+def _write_scratch(rows: DataFrame, scope: list[Location] | None) -> tuple[DataFrame, Location]:
     path = new_folder(rows.sparkSession, "scratch")
-    stored, location = write_table(rows, path), Location(rows.sparkSession, path)
-    scope = _scoped_scratch.get()
+    with _freeing_shuffles(rows.sparkSession):
+        stored, location = write_table(rows, path), Location(rows.sparkSession, path)
     if scope is None:
         location.remove_at_exit()
     else:
@@ -118,12 +130,15 @@ def _write_scratch(rows: DataFrame) -> tuple[DataFrame, Location]:
 
 
 @contextlib.contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the scratch tables made inside the block when it ends, as each batch of a long-running job should."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch tables made inside the block when it ends.
+
+    The block gets a function like ``materialize`` for its results, whose tables belong to the enclosing scope.
+    """
     made: list[Location] = []
-    token = _scoped_scratch.set(made)
+    enclosing, token = _scoped_scratch.get(), _scoped_scratch.set(made)
     try:
-        yield
+        yield lambda rows: _write_scratch(rows, enclosing)[0]
     finally:
         _scoped_scratch.reset(token)
         for location in made:
@@ -131,17 +146,17 @@ def scratch_scope() -> Iterator[None]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table that lasts as long as the application.
+    """Compute ``rows`` once, into a scratch table that lasts as long as its ``scratch_scope``, or the application.
 
     Unlike a cache, the table survives the loss of executors, cuts the lineage, and lets each reader prune columns.
     """
-    return _write_scratch(rows)[0]
+    return _write_scratch(rows, _scoped_scratch.get())[0]
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Materialize the small side of a join, and have it broadcast if it measures at most ``BROADCAST_BYTES``.
 
-    A larger one is joined by shuffle, where adaptive execution splits the partitions of hot keys.
+    For a larger one Spark chooses the join, from the sizes that it finds at run time.
     """
-    stored, location = _write_scratch(rows)
-    return stored.hint("broadcast" if location.size() <= BROADCAST_BYTES else "merge")
+    stored, location = _write_scratch(rows, _scoped_scratch.get())
+    return stored.hint("broadcast") if location.size() <= BROADCAST_BYTES else stored

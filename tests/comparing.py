@@ -5,6 +5,7 @@ from pathlib import Path
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortloom.plans.sql import statement
 
@@ -39,3 +40,9 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
             }
             assert got == tolerant, f"{got} != {wanted}"
     assert len(left) == len(right), f"{len(left)} rows instead of {len(right)}"
+
+
+def largest_task_share(result: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage returns."""
+    sizes = [size for _, size in result.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)

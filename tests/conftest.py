@@ -24,14 +24,31 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def unassisted(spark: SparkSession) -> SparkSession:
+    """A session that neither broadcasts nor splits skewed joins by itself, so that a hot key shows."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    return session
+
+
+@pytest.fixture(scope="session")
+def samples_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def small_dir(samples_dir: str) -> str:
+    return os.path.join(samples_dir, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def medium_dir(samples_dir: str) -> str:
+    return os.path.join(samples_dir, "sf0.01")
 
 
 @pytest.fixture(scope="session")

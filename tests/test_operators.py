@@ -13,7 +13,8 @@ from cohortloom.operators.fixed_point import solve_fixed_point
 from cohortloom.operators.lookup import lookup, rows_per_key
 from cohortloom.operators.pairs import member_pairs
 from cohortloom.operators.running import MIN_SLICE_ROWS, after, before, in_slices, overall, with_running
-from tests.comparing import assert_same_rows
+from cohortloom.operators.salting import salted_join
+from tests.comparing import assert_same_rows, largest_task_share
 
 
 def skewed_rows(spark, size: int):
@@ -68,16 +69,27 @@ def test_tiles_make_each_pair_once(spark):
     assert sorted(member_pairs(sets, "members", tile_size=4).collect()) == expected
 
 
-@pytest.mark.parametrize("task_edges", [20, 10_000])
-def test_components_of_a_long_chain_a_star_and_a_cycle(spark, task_edges):
-    names = [str(number) for number in random.Random(0).sample(range(1000), 400)]
-    chain, star, cycle, pair = names[:250], names[250:390], names[390:398], names[398:]
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_salted_join_equals_a_plain_one(spark, how):
+    rows = skewed_rows(spark, 4000).withColumn("group", F.nullif("group", F.lit(7)))
+    details = spark.createDataFrame([(-1, "a"), (-1, "b"), (3, "c"), (None, "d")], "group long, detail string")
+    assert_same_rows(salted_join(rows, details, ["group"], how=how), rows.join(details, ["group"], how))
+
+
+def test_a_salted_join_spreads_a_hot_key(unassisted):
+    details = unassisted.range(-1, 1001).toDF("group")
+    assert largest_task_share(salted_join(skewed_rows(unassisted, 20_000), details, ["group"])) < 0.2
+
+
+def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
+    names = [str(number) for number in random.Random(0).sample(range(1000), 700)]
+    chain, star, cycle, pair = names[:100], names[100:690], names[690:698], names[698:]
     links = [
         *zip(chain, chain[1:]), *[(star[0], leaf) for leaf in star], *zip(cycle, cycle[1:] + cycle), pair, pair[::-1]
     ]
     edges = [("a", *link) for link in links] + [("b", chain[0], star[0])]
     labels = connected_components(
-        spark.createDataFrame(edges, "brand_id string, left string, right string"), task_edges
+        spark.createDataFrame(edges, "brand_id string, left string, right string"), ["brand_id"]
     )
     found = (
         labels.groupBy("brand_id", "component").agg(F.sort_array(F.collect_list("node"))).drop("component").collect()
