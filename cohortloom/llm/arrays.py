@@ -40,6 +40,10 @@ def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(first.astype(np.uint64, copy=False) * _MULTIPLIER + second.astype(np.uint64, copy=False))
 
 
+def sigmoid(margins: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -margins))
+
+
 def bounds_of(counts: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
@@ -132,7 +136,7 @@ def octets(data: np.ndarray) -> np.ndarray:
 
 
 class Words(NamedTuple):
-    """The 64-bit hash of each word, and where it starts and ends in ``data``, which ends each text with a line feed."""
+    """The 64-bit hash of each word, and where it starts and ends in ``data``: the folded texts, each with a space."""
 
     hashes: Ragged
     starts: np.ndarray
@@ -153,13 +157,13 @@ def split_words(texts: pa.Array, table: bytes = AT_WHITE_SPACE) -> Words:
     word, offset = np.repeat(long, further), ranges(1, further) << 3
     tails = combine(-offset, loads[starts[word] + offset] & _LOW_BYTES[np.minimum(lengths[word] - offset, 8)])
     hashes[long] = combine(hashes[long], np.add.reduceat(tails, bounds_of(further)[:-1]))
-    return Words(Ragged(hashes, np.searchsorted(starts, data.bounds)), starts, ends, data)
+    return Words(Ragged(hashes, np.searchsorted(starts, data.bounds)), starts, ends, Ragged(folded, data.bounds))
 
 
-def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
-    """The hash of each ``width`` consecutive word hashes."""
-    hashes = words[: max(0, len(words) - width + 1)].copy()
-    for step in range(1, width):
+def run_hashes(words: np.ndarray, width: int, stride: int = 1) -> np.ndarray:
+    """From each position on, the hash of ``width`` word hashes that lie ``stride`` apart."""
+    hashes = words[: max(0, len(words) - (width - 1) * stride)].copy()
+    for step in range(stride, width * stride, stride):
         hashes *= _MULTIPLIER
         hashes += words[step : step + len(hashes)]
     return mix(hashes)
