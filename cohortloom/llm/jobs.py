@@ -1,13 +1,28 @@
 """The corpus operators with their production parameters, as jobs over a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortloom.llm import exact_dedup, mixing, token_counts
+from cohortloom.llm import (
+    decontamination,
+    exact_dedup,
+    jaccard_join,
+    mixing,
+    paragraph_dedup,
+    quality,
+    suffix_dedup,
+    token_counts,
+    toxicity,
+)
 from cohortloom.llm.documents import KEY
+from cohortloom.llm.labels import HeldOut, predictions
 from cohortloom.sources.tables import read_table
 
 # The mix: weights that are dealt to the sources in turn, its size against the corpus, and the most copies of a text.
 MIX_WEIGHTS, MIX_SCALE, MIX_MAX_COPIES = (3, 1, 2), 1.5, 2
+# For each classifier, the documents that it does not learn from, and the score from which it predicts 1.
+TOXICITY_HELD_OUT, TOXICITY_THRESHOLD = HeldOut(folds=5, remainder=0), 0.5
+QUALITY_HELD_OUT, QUALITY_THRESHOLD = HeldOut(folds=4, remainder=2), 0.7
 
 
 def standard_mix(documents: DataFrame) -> DataFrame:
@@ -15,11 +30,52 @@ def standard_mix(documents: DataFrame) -> DataFrame:
     return mixing.plan_mix(documents, mixing.repeating_weights(MIX_WEIGHTS), MIX_SCALE, MIX_MAX_COPIES)
 
 
+def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    """The quality model of the labelled documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~QUALITY_HELD_OUT.flag())
+    return quality.train_quality(read_table(spark, data_dir, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality."""
+    score = quality_model(spark, data_dir).score()
+    return predictions(read_table(spark, data_dir, "documents"), score, QUALITY_THRESHOLD, QUALITY_HELD_OUT)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic."""
+    documents, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    model = toxicity.train_toxicity(documents, labels.where(~TOXICITY_HELD_OUT.flag()))
+    return predictions(documents, model.score(spark), TOXICITY_THRESHOLD, TOXICITY_HELD_OUT)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds an item of the benchmark, as it is or with other numbers, names or units."""
+    tables = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(*tables)
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the group of texts that equal it but for white space, and which of them stays."""
     return exact_dedup.exact_copy_groups(read_table(spark, data_dir, "documents")).drop(*KEY)
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its component of documents with three quarters of their five-word shingles in common."""
+    return jaccard_join.jaccard_components(read_table(spark, data_dir, "documents")).drop(*KEY)
+
+
+def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the paragraphs and passages that repeat earlier ones."""
+    return paragraph_dedup.remove_repeated_paragraphs(read_table(spark, data_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies under strings of 100 bytes that occurred before, and a digest of the rest."""
+    cut = suffix_dedup.remove_repeated_strings(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def token_histogram(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """The number of documents of each length in tokens, with the totals under that length as a context limit."""
     lengths = token_counts.token_lengths(read_table(spark, data_dir, "documents"), token_counts.read_ranks(rank_file))
