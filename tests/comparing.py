@@ -12,10 +12,14 @@ from cohortloom.plans.sql import statement
 
 def run_sql(name: str, data_dir: str) -> list[dict]:
     """The rows of a named statement over the tables in a folder."""
+    return run_statement(statement(name), data_dir)
+
+
+def run_statement(text: str, data_dir: str) -> list[dict]:
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
-        return database.sql(statement(name)).to_arrow_table().to_pylist()
+        return database.sql(text).to_arrow_table().to_pylist()
 
 
 def rows_of(result: DataFrame) -> list[dict]:
