@@ -19,9 +19,10 @@ from cohortloom.functions.values import sum_or_zero
 from cohortloom.llm.documents import text_or_empty
 from cohortloom.operators.running import after, before, overall, with_running
 
-# The vocabulary that is looked for in the folder TOKENIZER_DIR, and the split pattern that goes with it.
+# The vocabulary that is looked for in the folder TOKENIZER_DIR, and the split pattern that goes with it. The pattern
+# takes long runs of white space in blocks, which gives the same pieces without overflowing the matcher's stack.
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{256}(?=\s\s))*\s+(?!\S)|\s+"
 MAX_RANK_FILE_BYTES = 64 << 20
 
 
