@@ -1,11 +1,13 @@
 """A generalised additive classifier with pairwise interactions (Lou et al., 2013).
 
 The log odds are a sum of lookup tables: one over the bins of each feature, and one over the cells of each chosen pair
-of features. The tables are learnt by cyclic boosting: in each round every table in turn gets a small step of one
+of features. The tables are learnt by cyclic boosting: in each cycle every table in turn gets a small step of one
 shallow tree, fitted to the histogram of the gradients over its own bins.
 """
 
+import functools
 import itertools
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -16,13 +18,13 @@ _L2 = 1.0
 
 
 class Boosting(NamedTuple):
-    """How many bins, pairs and rounds a model gets, and the size of a step."""
+    """How many bins, pairs and cycles a model gets, and the size of a step."""
 
     bins: int = 64
     pair_bins: int = 16
     pairs: int = 6
-    rounds: int = 80
-    pair_rounds: int = 30
+    cycles: int = 80
+    pair_cycles: int = 30
     learning_rate: float = 0.1
     depth: int = 2
 
@@ -62,15 +64,16 @@ def fit_additive_model(rows: np.ndarray, labels: np.ndarray, boosting: Boosting
     intercept = float(np.log(labels.mean() / (1 - labels.mean())))
     margins, features = np.full(len(labels), intercept), range(rows.shape[1])
     singles = [_blank_term((feature,), (_cuts(rows[:, feature], boosting.bins),)) for feature in features]
-    _boost(singles, rows, labels, margins, boosting.rounds, boosting)
+    boost = functools.partial(_boost, rows=rows, labels=labels, margins=margins, learning_rate=boosting.learning_rate)
+    boost(singles, functools.partial(_line_tree, depth=boosting.depth), boosting.cycles)
 
     def strength(pair: Term) -> float:
-        return _interaction(pair.histogram(pair.cells(rows), labels, margins))
+        return _merit(_quadrants(pair.histogram(pair.cells(rows), labels, margins))).sum(axis=(0, 1)).max()
 
     coarse = [_cuts(column, boosting.pair_bins) for column in rows.T]
     candidates = [_blank_term((a, b), (coarse[a], coarse[b])) for a, b in itertools.combinations(features, 2)]
     pairs = sorted(candidates, key=strength, reverse=True)[: boosting.pairs]
-    _boost(pairs, rows, labels, margins, boosting.pair_rounds, boosting)
+    boost(pairs, _quadrant_tree, boosting.pair_cycles)
     return AdditiveModel(intercept, singles + pairs)
 
 
@@ -85,38 +88,49 @@ def _blank_term(features: tuple[int, ...], cuts: tuple[np.ndarray, ...]) -> Term
 
 
 def _boost(
-    terms: list[Term], rows: np.ndarray, labels: np.ndarray, margins: np.ndarray, rounds: int, boosting: Boosting
+    terms: list[Term],
+    tree: Callable[[np.ndarray], np.ndarray],
+    cycles: int,
+    rows: np.ndarray,
+    labels: np.ndarray,
+    margins: np.ndarray,
+    learning_rate: float,
 ) -> None:
     """Grow the terms' tables, and the rows' margins with them."""
     placed = [(term, term.cells(rows)) for term in terms]
-    for term, cells in placed * rounds:
-        step = boosting.learning_rate * _tree(term.histogram(cells, labels, margins), boosting.depth)
+    for term, cells in placed * cycles:
+        step = learning_rate * tree(term.histogram(cells, labels, margins))
         term.table[...] += step
         margins += step.ravel()[cells]
 
 
+def _newton_step(sums: np.ndarray) -> np.ndarray:
+    return sums[..., 0] / (sums[..., 1] + _L2)
+
+
 def _merit(sums: np.ndarray) -> np.ndarray:
-    return sums[..., 0] ** 2 / (sums[..., 1] + _L2)
-
-
-def _tree(histogram: np.ndarray, depth: int) -> np.ndarray:
-    """The value in each cell of a greedy tree of Newton steps. Of equally good cuts, it takes the middle one."""
-    total = histogram.reshape(-1, 2).sum(axis=0)
-    splits = []
-    for axis, bins in enumerate(histogram.shape[:-1]):
-        if depth and bins > 1:
-            below = np.moveaxis(histogram, axis, 0).reshape(bins, -1, 2).sum(axis=1).cumsum(axis=0)[:-1]
-            merits = _merit(below) + _merit(total - below)
-            best = np.flatnonzero(merits == merits.max())
-            splits.append((merits.max(), axis, best[len(best) // 2] + 1))
-    merit, axis, cut = max(splits, default=(0, 0, 0))
-    if merit <= _merit(total):
-        return np.full(histogram.shape[:-1], total[0] / (total[1] + _L2))
-    return np.concatenate([_tree(side, depth - 1) for side in np.split(histogram, [cut], axis)], axis)
-
-
-def _interaction(histogram: np.ndarray) -> float:
-    """The merit of the best division of a pair's cells into four quadrants."""
+    return sums[..., 0] * _newton_step(sums)
+
+
+def _line_tree(histogram: np.ndarray, depth: int) -> np.ndarray:
+    """The value in each bin of a greedy tree over one feature. Of equally good cuts, it takes the middle one."""
+    total, below = histogram.sum(axis=0), histogram.cumsum(axis=0)[:-1]
+    merits = _merit(below) + _merit(total - below)
+    if not depth or merits.max(initial=0) <= _merit(total):
+        return np.full(len(histogram), _newton_step(total))
+    best = np.flatnonzero(merits == merits.max())
+    return np.concatenate([_line_tree(side, depth - 1) for side in np.split(histogram, [best[len(best) // 2] + 1])])
+
+
+def _quadrants(histogram: np.ndarray) -> np.ndarray:
+    """The sums in the two-by-two quadrants that result from cutting both features after each cell."""
     corner = histogram.cumsum(axis=0).cumsum(axis=1)
     top, left, total = corner[:, -1:], corner[-1:], corner[-1:, -1:]
-    return float(sum(map(_merit, (corner, top - corner, left - corner, total - top - left + corner))).max())
+    return np.array([[corner, top - corner], [left - corner, total - top - left + corner]])
+
+
+def _quadrant_tree(histogram: np.ndarray) -> np.ndarray:
+    """The value in each cell of the best tree that cuts each of two features once."""
+    quadrants, (rows, columns) = _quadrants(histogram), np.indices(histogram.shape[:-1])
+    row, column = np.unravel_index(_merit(quadrants).sum(axis=(0, 1)).argmax(), rows.shape)
+    return _newton_step(quadrants[:, :, row, column])[(rows > row).astype(int), (columns > column).astype(int)]

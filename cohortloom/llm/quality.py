@@ -101,7 +101,7 @@ def _measure_slice(texts: pa.Array) -> np.ndarray:
 def train_quality(
     documents: DataFrame, labels: DataFrame, max_rows: int = 30_000, boosting: Boosting = Boosting()
 ) -> QualityModel:
-    """Learn ``labels.quality`` from a sample of at most ``max_rows``. Only their measures reach the driver."""
+    """Learn ``labels.quality`` from a sample of at most ``max_rows``. Only their measures are collected."""
 
     @F.arrow_udf("array<double>")
     def measures(texts: pa.Array) -> pa.Array:

@@ -105,7 +105,7 @@ def hashed_features(texts: pa.Array) -> arrays.Ragged:
 def train_toxicity(
     documents: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_bytes: int = 48 << 20, ftrl: Ftrl = Ftrl()
 ) -> ToxicityModel:
-    """Learn ``labels.toxic`` on the driver, from a sample of whole texts: at most ``max_rows`` and ``max_bytes``."""
+    """Learn ``labels.toxic`` in memory, from a sample of whole texts: at most ``max_rows`` and ``max_bytes``."""
     with scratch_scope():
         sample = materialize(training_sample(documents, labels, "toxic", max_rows).distinct())
         sizes = sample.select("draw", F.octet_length("text").alias("size")).orderBy("draw").limit(max_rows).toArrow()
