@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.llm.documents import KEY, keyed, text_or_empty, without
-from cohortloom.operators.salting import salted_join
-from cohortloom.storage.folders import broadcast_if_small, materialize, scratch_scope
+from cohortloom.operators.salting import balanced_join
+from cohortloom.storage.folders import materialize, scratch_scope
 
 _TOKEN = r"[\p{L}\p{M}]++|\p{N}++(?:[.,]\p{N}++)*+|[\p{Sc}%°]"
 # Numbers that are written out, units of measure, and words that open sentences without being names.
@@ -139,7 +139,7 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> tuple[DataFrame,
         .withColumns({"item_start": F.col("start"), "item_slots": _slot_values(), "form": _in_window("template")})
     )
     columns = "hash", "form", "item", "item_id", "item_tokens", "item_start", "item_slots"
-    return broadcast_if_small(windows.select(*columns).distinct()), widths
+    return materialize(windows.select(*columns).distinct()), widths
 
 
 def _suspect_windows(texts: DataFrame, item_windows: DataFrame, widths: list[int]) -> DataFrame:
@@ -172,7 +172,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
         item_windows, widths = _item_windows(benchmark, matching)
         suspects = _suspect_windows(keyed(documents).drop("doc_id"), item_windows, widths)
         return keep(
-            salted_join(suspects, item_windows, ["hash", "form"])
+            balanced_join(suspects, item_windows, ["hash", "form"])
             .where(is_telling)
             .groupBy(*KEY, "item", "item_id", "item_tokens", (F.col("start") - item_start).alias("place"))
             .agg(

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.llm.documents import text_or_empty
-from cohortloom.storage.folders import broadcast_if_small
+from cohortloom.operators.salting import balanced_join
+from cohortloom.storage.folders import materialize
 
 
 class HeldOut(NamedTuple):
@@ -35,7 +36,7 @@ def training_sample(documents: DataFrame, labels: DataFrame, label: str, max_row
         .limit(max_rows)
         .select("doc_id", "label")
     )
-    sample = documents.select("doc_id", text_or_empty()).join(broadcast_if_small(chosen), "doc_id")
+    sample = balanced_join(documents.select("doc_id", text_or_empty()), materialize(chosen), ["doc_id"])
     return sample.select(F.xxhash64("doc_id", "text").alias("draw"), "text", "label")
 
 

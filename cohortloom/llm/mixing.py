@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from cohortloom.llm.documents import KEY, WORD, key_columns, one_per, text_or_empty
 from cohortloom.operators.running import after, before, with_running
-from cohortloom.operators.salting import hot_keys, salted_join
-from cohortloom.storage.folders import broadcast_if_small, materialize, scratch_scope
+from cohortloom.operators.salting import balanced_join
+from cohortloom.storage.folders import materialize, scratch_scope
 
 # Adds a ``weight`` to a stored table with one row per ``source``.
 Weighting = Callable[[DataFrame], DataFrame]
@@ -55,9 +55,7 @@ def plan_mix(documents: DataFrame, weighting: Weighting, scale: float, max_copie
     with scratch_scope() as keep:
         rows = materialize(documents.select(*key_columns(), "doc_id", "source", stratum, size))
         sources = materialize(
-            rows.groupBy("stratum", "source")
-            .agg(F.sum("size").alias("source_size"), F.count("*").alias("count"))
-            .withColumn("corpus", F.lit(0))
+            rows.groupBy("stratum", "source").agg(F.sum("size").alias("source_size")).withColumn("corpus", F.lit(0))
         )
         rates = _with_targets(weighting(sources), scale, max_copies).select(
             "stratum",
@@ -65,7 +63,7 @@ def plan_mix(documents: DataFrame, weighting: Weighting, scale: float, max_copie
             "target",
             F.zeroifnull(F.try_divide("target", "source_size")).cast(_COPIES).alias("expected"),
         )
-        rated = salted_join(rows, broadcast_if_small(rates), ["stratum"], hot_keys(sources, ["stratum"]))
+        rated = balanced_join(rows, materialize(rates), ["stratum"])
         lined_up = with_running(
             rated, ["stratum"], ["size", *KEY], min_slice_rows=_MIN_SLICE_ROWS, earlier=before(F.sum, "expected")
         )
