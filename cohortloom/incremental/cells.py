@@ -1,17 +1,20 @@
 """Stored cohort cells that follow the lines as they arrive.
 
 A late line can move a customer, with all their earlier lines, to another cohort. So next to the cells, the monthly
-summaries of each customer are stored, and no line is ever read twice.
+summaries of each customer are stored, and no line is ever read twice. A batch takes what its customers contributed
+before out of the cells and puts in what they contribute now, so it writes about as much as it holds.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.days import month_number, wall_clock
 from cohortloom.operators.cells import (
     CELL,
+    COHORT,
     MEASURES,
     accumulate,
     cell_totals,
@@ -21,22 +24,31 @@ from cohortloom.operators.cells import (
 )
 from cohortloom.operators.cleaning import is_identified
 from cohortloom.operators.customers import (
+    borrow_first_products,
     customer_months,
     merge_summaries,
     monthly_summaries,
-    with_borrowed_products,
     with_offsets,
 )
-from cohortloom.schema import BY_MONTH, CUSTOMER_KEY, OFFSET
-from cohortloom.storage.folders import materialize
-from cohortloom.storage.tables import StoredTable, shard_by_brand
+from cohortloom.schema import BY_MONTH, COHORT_TYPES, CUSTOMER, CUSTOMER_KEY, OFFSET
+from cohortloom.storage.folders import materialize, scratch_scope
+from cohortloom.storage.tables import KeyedTable, StoredTable
 
 _ADDITIVE = ("active_customers", "total_sales", "repeat_purchasers")
-BATCHES_PER_COMPACTION = 32
 
 
 def _arrivals(lines: DataFrame) -> DataFrame:
-    return monthly_summaries(lines.where(is_identified())).drop("last_day", "n_lines")
+    return materialize(monthly_summaries(lines.where(is_identified())).drop("last_day", "n_lines"))
+
+
+def _months_table(spark: SparkSession, folder: str) -> StoredTable:
+    cluster = F.hash(*CUSTOMER_KEY)
+    return StoredTable(spark, f"{folder}/customer_months", lambda rows: merge_summaries(rows, "month"), cluster=cluster)
+
+
+def _history(months: StoredTable, customers: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored months of some customers."""
+    return materialize(months.lookup(customers, CUSTOMER_KEY)) if months.exists() else arrived.limit(0)
 
 
 def _merged_months(summaries: DataFrame) -> DataFrame:
@@ -44,87 +56,98 @@ def _merged_months(summaries: DataFrame) -> DataFrame:
     return with_offsets(merge_summaries(summaries.repartition(*CUSTOMER_KEY), "month"))
 
 
+def _added_up(totals: DataFrame, *extra: Column) -> DataFrame:
+    sums = totals.groupBy(*CELL).agg(*[F.sum(name).alias(name) for name in _ADDITIVE], *extra)
+    return sums.withColumn("total_sales", F.col("total_sales").cast("decimal(38,4)"))
+
+
+def _differences(before: DataFrame, after: DataFrame, cohort_types: Sequence[str]) -> DataFrame:
+    """What the cells gain and lose when some customers' months are replaced."""
+    lost, gained = (cell_totals(months_in_cohorts(months, cohort_types, borrow=False)) for months in (before, after))
+    return gained.unionByName(lost.withColumns({name: -F.col(name) for name in _ADDITIVE}))
+
+
 class CellStore:
-    """Cells of both cohort types, for large batches such as a night's exports.
+    """Cells of both cohort types, for batches such as a night's exports.
 
-    Only the customers in a batch get their months recomputed. But any of them can change the product that others
-    borrow, so the cells of their brands are then added up afresh from the stored months.
+    Any customer can change the product that their neighbours borrow. So a batch reads one narrow row of each customer
+    of its brands, to find whose product changes. Only for these and its own customers are months read.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.months = StoredTable(spark, f"{folder}/customer_months", shard=shard_by_brand())
-        self.cells = StoredTable(spark, f"{folder}/cells", shard=shard_by_brand())
+        self.months = _months_table(spark, folder)
+        self.products = KeyedTable(spark, f"{folder}/first_products", CUSTOMER_KEY, cluster=F.hash("brand_id"))
+        self.cells = KeyedTable(spark, f"{folder}/cells", CELL, cluster=F.hash(*COHORT))
 
     def apply(self, lines: DataFrame, batch: int) -> None:
         """Insert, update and delete cells for the numbered batch of clean lines, unless it has been applied."""
-        if self.cells.has_batch(batch):
-            return
-        if not self.cells.exists():
-            self.months.replace(with_offsets(_arrivals(lines)), batch)
-            self.cells.replace(self._added_up().withColumn("changed_in_batch", F.lit(batch)), batch)
+        # Each table is committed before those that it is computed from, so a batch that is run again can finish.
+        if self.months.has_batch(batch):
             return
-        arrived = materialize(_arrivals(lines))
-        shards = self.months.shards_of(arrived)
-        stored = self.months.read(shards)
-        history, others = (stored.join(arrived, list(CUSTOMER_KEY), kind) for kind in ("left_semi", "left_anti"))
-        updated = _merged_months(history.select(arrived.columns).union(arrived))
-        self.months.replace(others.unionByName(updated), batch, shards)
-        cells = self._added_up(shards).join(self.cells.read(shards), [*CELL, *MEASURES], "left")
-        self.cells.replace(cells.fillna({"changed_in_batch": batch}), batch, shards)
-
-    def _added_up(self, shards: list[int] | None = None) -> DataFrame:
-        return cells_of_months(with_borrowed_products(self.months.read(shards)), borrow=False)
+        with scratch_scope():
+            arrived = _arrivals(lines)
+            affected = materialize(self._affected(arrived))
+            history = _history(self.months, affected, arrived)
+
+            def under(product: str, summaries: DataFrame) -> DataFrame:
+                products = affected.select(*CUSTOMER, F.col(product).alias("first_product"))
+                return _merged_months(summaries).drop("first_product").join(products, list(CUSTOMER_KEY))
+
+            before, after = under("old_product", history), under("first_product", history.unionByName(arrived))
+            self._update_cells(materialize(_differences(before, after, COHORT_TYPES)), batch)
+            self.products.upsert(affected.drop("old_product"), batch)
+            self.months.append(arrived, batch)
+
+    def _affected(self, arrived: DataFrame) -> DataFrame:
+        """The customers who have arrived or borrow another product, with their ``old_product`` and the new one."""
+        known = arrived.select(*CUSTOMER, "leading_title", F.lit(None).cast("string").alias("first_product"), "month")
+        if self.products.exists():
+            known = known.unionByName(self.products.lookup(arrived, ["brand_id"]), allowMissingColumns=True)
+        facts = [F.max("first_product").alias("old_product"), (F.count("month") > 0).alias("has_arrived")]
+        customers = merge_summaries(known, extra=facts).withColumn("first_product", F.col("leading_title.value"))
+        return (
+            borrow_first_products(customers)
+            .where(F.col("has_arrived") | ~F.col("first_product").eqNullSafe(F.col("old_product")))
+            .select(*CUSTOMER, "leading_title", "first_product", "old_product")
+        )
+
+    def _update_cells(self, differences: DataFrame, batch: int) -> None:
+        if self.cells.exists():
+            stored = self.cells.lookup(differences, COHORT).select(*CELL, *_ADDITIVE, F.struct("*").alias("was"))
+            totals = _added_up(stored.unionByName(differences, allowMissingColumns=True), F.max("was").alias("was"))
+            changed = F.greatest(*[~F.col(name).eqNullSafe(F.col("was")[name]) for name in MEASURES])
+            cells = accumulate(totals).where(changed | (F.col("active_customers") != F.col("was.active_customers")))
+            cells = cells.withColumn("changed_in_batch", F.when(changed, batch).otherwise(F.col("was.changed_in_batch")))
+        else:
+            cells = accumulate(_added_up(differences)).withColumn("changed_in_batch", F.lit(batch))
+        self.cells.upsert(cells.drop("was"), batch, is_deleted=F.col("active_customers") == 0)
 
     def read(self) -> DataFrame:
         """The current metrics, each cell with the last batch that added or changed it."""
         return with_ratios(self.cells.read(), "changed_in_batch")
 
 
-def _month_totals(summaries: DataFrame, sign: int) -> DataFrame:
-    totals = cell_totals(months_in_cohorts(_merged_months(summaries), [BY_MONTH]))
-    return totals.withColumns({name: F.col(name) * sign for name in _ADDITIVE})
-
-
 class LiveMonthCells:
-    """Month-cohort cells, for frequent small batches.
-
-    Only the customers in a batch are recomputed: what they contributed before is taken out of the cells, and what
-    they contribute now is put in. Their summaries are appended, and merged into one table now and then.
-    """
+    """Month-cohort cells, for frequent small batches. A batch appends its differences, and reading adds them up."""
 
-    def __init__(self, spark: SparkSession, folder: str, batches_per_compaction: int = BATCHES_PER_COMPACTION):
-        self.months = StoredTable(spark, f"{folder}/customer_months")
-        self.cells = StoredTable(spark, f"{folder}/cells")
-        self._batches_per_compaction = batches_per_compaction
+    def __init__(self, spark: SparkSession, folder: str):
+        self.months = _months_table(spark, folder)
+        self.cells = StoredTable(spark, f"{folder}/cells", combine=_added_up)
 
     def apply(self, lines: DataFrame, batch: int) -> None:
         """Apply the numbered batch of clean lines, unless it has been applied."""
         # The summaries are committed last, so a batch that is run again still finds them as they were before it.
         if self.months.has_batch(batch):
             return
-        arrived = materialize(_arrivals(lines))
-        if not self.months.exists():
-            self.cells.replace(accumulate(_month_totals(arrived, +1)), batch)
-            self.months.append(arrived, batch)
-            return
-        stored = self.months.read()
-        history = stored.join(arrived, list(CUSTOMER_KEY), "left_semi")
-        totals = (
-            self.cells.read()
-            .select(*CELL, *_ADDITIVE)
-            .unionByName(_month_totals(history, -1))
-            .unionByName(_month_totals(history.unionByName(arrived), +1))
-            .groupBy(*CELL)
-            .agg(*[F.sum(name).alias(name) for name in _ADDITIVE])
-        )
-        self.cells.replace(accumulate(totals.where(F.col("active_customers") > 0)), batch)
-        if batch % self._batches_per_compaction:
+        with scratch_scope():
+            arrived = _arrivals(lines)
+            history = _history(self.months, arrived, arrived)
+            before, after = with_offsets(history), _merged_months(history.unionByName(arrived))
+            self.cells.append(_added_up(_differences(before, after, [BY_MONTH])), batch)
             self.months.append(arrived, batch)
-        else:
-            self.months.replace(merge_summaries(stored.unionByName(arrived), "month"), batch)
 
     def read(self) -> DataFrame:
-        return with_ratios(self.cells.read()).drop("cohort_type")
+        return with_ratios(accumulate(self.cells.read().where(F.col("active_customers") > 0))).drop("cohort_type")
 
 
 def restatements(lines: DataFrame, reported_at: datetime) -> DataFrame:

@@ -5,46 +5,51 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.days import month_label, month_number
 from cohortloom.operators.cleaning import is_identified
-from cohortloom.operators.customers import FIRST_PURCHASE_STATE, first_purchase_columns, merge_summaries, summarize
+from cohortloom.operators.customers import (
+    FIRST_PURCHASE_STATE,
+    first_purchase_columns,
+    merge_summaries,
+    per_customer,
+    summarize,
+)
 from cohortloom.operators.running import after, before, with_running
 from cohortloom.schema import CUSTOMER, CUSTOMER_KEY
-from cohortloom.storage.tables import StoredTable, shard_by_brand
+from cohortloom.storage.tables import StoredTable
+
+
+def _folded(summaries: DataFrame) -> DataFrame:
+    """At most two summaries per customer: that of their latest ``batch``, and one without a batch for all before."""
+    latest = F.max("batch").over(per_customer())
+    return merge_summaries(summaries.withColumn("batch", F.when(F.col("batch") == latest, latest)), "batch")
 
 
 class CustomerTable:
-    """Stored first purchases, each with its place in purchase order, so that a merge needs no earlier line."""
+    """Stored first purchases, each with its place in purchase order, so that a merge needs no earlier line.
+
+    A batch appends what its own lines say about their customers. Reading or compacting the table merges that.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, shard=shard_by_brand())
+        self.table = StoredTable(spark, path, combine=_folded)
 
     def merge(self, lines: DataFrame, batch: int) -> None:
-        """Merge clean lines as the numbered batch. A late line can replace any part of a first purchase."""
-
-        def combine(stored: DataFrame | None, arrived: DataFrame) -> DataFrame:
-            arrived = arrived.withColumns({"inserted_in": F.lit(batch), "changed_in": F.lit(batch)})
-            if stored is None:
-                return arrived
-            purchase = F.struct(*first_purchase_columns())
-            earlier = stored.withColumn("was", F.struct(purchase.alias("purchase"), "inserted_in", "changed_in"))
-            both = earlier.unionByName(arrived, allowMissingColumns=True)
-            return merge_summaries(both, extra=[F.max("was").alias("was")]).select(
-                *CUSTOMER,
-                *FIRST_PURCHASE_STATE,
-                F.coalesce("was.inserted_in", F.lit(batch)).alias("inserted_in"),
-                F.when(F.col("was.purchase") == purchase, F.col("was.changed_in")).otherwise(batch).alias("changed_in"),
-            )
-
-        summaries = summarize(lines.where(is_identified()))
-        self.table.merge(summaries.select(*CUSTOMER, *FIRST_PURCHASE_STATE), combine, batch)
+        """Merge clean lines under a rising batch number. A late line can replace any part of a first purchase."""
+        summaries = summarize(lines.where(is_identified())).withColumn("batch", F.lit(batch).cast("long"))
+        self.table.append(summaries.select(*CUSTOMER, "batch", *FIRST_PURCHASE_STATE), batch)
 
     def read(self, batch: int) -> DataFrame:
         """Each customer's first purchase, and the ``change`` that the latest batch, ``batch``, made to it."""
-        change = (
-            F.when(F.col("inserted_in") == batch, "inserted")
-            .when(F.col("changed_in") == batch, "updated")
-            .otherwise("unchanged")
+
+        def earlier(name: str) -> Column:
+            return F.when(~F.col("batch").eqNullSafe(batch), F.col(name))
+
+        was = F.struct(
+            F.max(earlier("leading_order"))["value"], F.min(earlier("first_day")), F.max(earlier("leading_title"))["value"]
         )
-        return self.table.read().select(*CUSTOMER, *first_purchase_columns(), change.alias("change"))
+        history = [was.alias("was"), (F.count(earlier("first_day")) == 0).alias("is_new")]
+        is_same = F.col("was") == F.struct(*first_purchase_columns())
+        change = F.when(F.col("is_new"), "inserted").when(is_same, "unchanged").otherwise("updated").alias("change")
+        return merge_summaries(self.table.read(), extra=history).select(*CUSTOMER, *first_purchase_columns(), change)
 
 
 def _membership(first_day: Column, leading_title: Column) -> Column:

@@ -5,39 +5,52 @@ from pyspark.sql import functions as F
 
 from cohortloom.schema import EXPORT, OPTIONAL_COLUMNS, POSITION, REQUIRED_COLUMNS
 from cohortloom.sources.brand_sales import scan_uploads
-from cohortloom.sources.csv_exports import is_readable
+from cohortloom.sources.csv_exports import NO_CONTENT, is_readable
 from cohortloom.sources.uploads import match_uploads
+from cohortloom.storage.folders import scratch_scope
 from cohortloom.storage.tables import StoredTable
 
 _FIELDS = (*REQUIRED_COLUMNS, *OPTIONAL_COLUMNS)
+_LINES, _LEDGER = 0, 1
 
 
 class LandingZone:
-    """The tables ``lines`` and ``skipped_uploads`` in one folder. A run commits all of its lines or none."""
+    """The landed lines and the ``skipped`` uploads in one folder. A run commits all of its lines or none.
+
+    The same commit adds to a ledger of the uploads that have been read, so finding the new ones reads no line.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.lines = StoredTable(spark, f"{folder}/lines")
+        part = F.when(F.col("row_seq").isNull(), _LEDGER).otherwise(_LINES)
+        self._landed = StoredTable(spark, f"{folder}/lines", shard=part)
         self.skipped = StoredTable(spark, f"{folder}/skipped_uploads")
 
+    def lines(self) -> DataFrame:
+        return self._landed.read([_LINES])
+
     def add_lines(self, raw: DataFrame, run: int) -> None:
         """Append lines that are already split into fields, unless this run has been committed."""
-        rows = raw.select(*POSITION, "brand_id", "landed_at", *_FIELDS, F.lit(run).alias("added_in_run"))
-        self.lines.append(rows, batch=run)
+        self._land(raw, raw.select(*EXPORT).distinct(), run)
 
     def add_uploads(self, brands: DataFrame, uploads: DataFrame, files: DataFrame, run: int) -> None:
-        """Append the records of each brand's uploads that the table does not hold yet.
+        """Append the records of each brand's uploads that have not been read yet.
 
-        An upload that cannot be read is recorded with its cause, holds back no other, and is tried again next run.
+        An upload that cannot be read is recorded with its cause and holds back no other. It is tried again in the next
+        run as long as its file has not come.
         """
-        if self.lines.has_batch(run):
+        if self._landed.has_batch(run):
             return
-        pending = match_uploads(brands, uploads).select(*EXPORT, "url", F.col("uploaded_at").alias("landed_at"))
-        if self.lines.exists():
-            pending = pending.join(self.lines.read().select(*EXPORT).distinct(), list(EXPORT), "left_anti")
-        scan = scan_uploads(pending, files, _FIELDS)
-        cause = F.when(F.col("url").isNull(), "no_attachment").otherwise(F.col("status"))
-        unreadable = scan.files.where(~is_readable()).select(
-            *EXPORT, "url", cause.alias("cause"), F.lit(run).alias("run")
-        )
-        self.skipped.append(unreadable, batch=run)
-        self.add_lines(scan.records, run)
+        with scratch_scope():
+            pending = match_uploads(brands, uploads).select(*EXPORT, "url", F.col("uploaded_at").alias("landed_at"))
+            if self._landed.exists():
+                pending = pending.join(self._landed.read([_LEDGER]), list(EXPORT), "left_anti")
+            scan = scan_uploads(pending, files, _FIELDS)
+            cause = F.when(F.col("url").isNull(), "no_attachment").otherwise(F.col("status")).alias("cause")
+            unreadable = scan.files.where(~is_readable()).select(*EXPORT, "url", cause, F.lit(run).alias("run"))
+            self.skipped.append(unreadable, batch=run)
+            self._land(scan.records, scan.files.where(F.col("status") != NO_CONTENT).select(*EXPORT), run)
+
+    def _land(self, raw: DataFrame, read_uploads: DataFrame, run: int) -> None:
+        lines = raw.select(*POSITION, "brand_id", "landed_at", *_FIELDS)
+        rows = lines.unionByName(read_uploads, allowMissingColumns=True)
+        self._landed.append(rows.withColumn("added_in_run", F.lit(run)), batch=run)

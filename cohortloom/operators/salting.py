@@ -11,6 +11,9 @@ from cohortloom.session import shuffle_partitions
 # A key that is not listed as hot has few rows, or less than one in ``MOST_HOT_KEYS`` of all.
 MOST_HOT_KEYS = 10_000
 ROWS_PER_SALT = 250
+# The session setting for the size of the largest stored table that is broadcast.
+BROADCAST_BYTES = "spark.cohortloom.broadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 4 << 20
 
 # The number of salts of each hot key, by the key's hash.
 HotKeys = dict[int, int]
@@ -48,3 +51,16 @@ def salted_join(
     dealt = with_salts(rows).select(*rows.columns, F.pmod(F.hash(*rows.columns), salts).alias("_salt"))
     repeated = with_salts(details).select(*details.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
     return dealt.join(repeated, [*key, "_salt"], how).drop("_salt")
+
+
+def is_small(stored: DataFrame) -> bool:
+    """Whether the files of the stored table that these rows are selected from are small enough to broadcast."""
+    size = int(str(stored._jdf.queryExecution().analyzed().collectLeaves().head().computeStats().sizeInBytes()))
+    return size <= int(stored.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+
+
+def balanced_join(rows: DataFrame, stored: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a selection from a stored table to the rows: by broadcast if the table is small, else with salts."""
+    if is_small(stored):
+        return rows.join(F.broadcast(stored), list(key), how)
+    return salted_join(rows, stored, key, how=how)

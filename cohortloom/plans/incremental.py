@@ -38,7 +38,7 @@ def append_new_uploads(
     early = uploads.where(F.col("uploaded_at") < wall_clock(first_load))
     for run, seen in enumerate([early, uploads, uploads], start=1):
         zone.add_uploads(brands, seen, files, run)
-    profile = profile_exports(zone.lines.read(), "added_in_run")
+    profile = profile_exports(zone.lines(), "added_in_run")
     return profile.select(*EXPORT, "added_in_run", "n_lines", "n_clean", "total_sales")
 
 

@@ -5,57 +5,74 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.operators.cleaning import clean
-from cohortloom.sources.tables import table_path
+from cohortloom.sources.tables import STREAM_SCHEMAS, table_path
 from cohortloom.storage.folders import new_folder
 from cohortloom.streaming import requests, sales
-from cohortloom.streaming.runtime import stream_table
+from cohortloom.streaming.runtime import FILES_PER_BATCH, stream_table
 
 
 def _catch_up(
-    job: Callable, tables: list[str], spark: SparkSession, data_dir: str, output_dir: str | None
+    job: Callable, tables: list[str], spark: SparkSession, data_dir: str, output_dir: str | None, files_per_batch: int
 ) -> DataFrame:
     """Run a streaming job on the named tables until it has read them all, and return the table that it keeps."""
     folder = output_dir or new_folder(spark, "stream")
-    streams = [stream_table(spark, table_path(data_dir, name), f"{folder}/inbox/{name}") for name in tables]
-    query, result = job(*streams, folder)
-    query.awaitTermination()
+    streams = [
+        stream_table(spark, table_path(data_dir, name), STREAM_SCHEMAS[name], f"{folder}/inbox/{name}", files_per_batch)
+        for name in tables
+    ]
+    _, result = job(*streams, folder)
     return result.read()
 
 
-def _on_clean_lines(job: Callable, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    return _catch_up(lambda raw, folder: job(clean(raw), folder), ["export_lines"], spark, data_dir, output_dir)
+def _on_clean_lines(job: Callable, *arguments: object) -> DataFrame:
+    return _catch_up(lambda raw, folder: job(clean(raw), folder), ["export_lines"], *arguments)
 
 
-def stream_export_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_export_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Append the clean lines of export files to a table as the files arrive."""
-    return _catch_up(sales.ingest_files, ["export_files"], spark, data_dir, output_dir)
+    return _catch_up(sales.ingest_files, ["export_files"], spark, data_dir, output_dir, files_per_batch)
 
 
-def stream_first_purchase(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_first_purchase(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep every customer's first purchase and running spend current."""
-    return _on_clean_lines(sales.track_customers, spark, data_dir, output_dir)
+    return _on_clean_lines(sales.track_customers, spark, data_dir, output_dir, files_per_batch)
 
 
-def stream_cohort_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_cohort_cells(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep the month-cohort metrics current, correcting them when earlier purchases arrive late."""
-    return _on_clean_lines(sales.track_month_cells, spark, data_dir, output_dir)
+    return _on_clean_lines(sales.track_month_cells, spark, data_dir, output_dir, files_per_batch)
 
 
-def stream_distinct_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_distinct_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Pass each line on only once, however often exports deliver it."""
-    return _on_clean_lines(sales.drop_copies, spark, data_dir, output_dir)
+    return _on_clean_lines(sales.drop_copies, spark, data_dir, output_dir, files_per_batch)
 
 
-def stream_daily_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_revenue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep each brand's sales by date current, with the part that arrived late."""
-    return _on_clean_lines(sales.track_daily_revenue, spark, data_dir, output_dir)
+    return _on_clean_lines(sales.track_daily_revenue, spark, data_dir, output_dir, files_per_batch)
 
 
-def stream_request_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_request_bursts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Fold bursts of equal report requests into one run each."""
-    return _catch_up(requests.track_bursts, ["report_requests"], spark, data_dir, output_dir)
+    return _catch_up(requests.track_bursts, ["report_requests"], spark, data_dir, output_dir, files_per_batch)
 
 
-def stream_delivery_deadlines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_delivery_deadlines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Flag the requests whose six reports came late or never."""
-    return _catch_up(requests.track_deadlines, ["report_requests", "delivery_log"], spark, data_dir, output_dir)
+    logs = ["report_requests", "delivery_log"]
+    return _catch_up(requests.track_deadlines, logs, spark, data_dir, output_dir, files_per_batch)

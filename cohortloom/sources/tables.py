@@ -3,11 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.operators.cleaning import clean
-from cohortloom.schema import POSITION, REQUIRED_COLUMNS, require_columns
+from cohortloom.schema import OPTIONAL_COLUMNS, POSITION, REQUIRED_COLUMNS, require_columns
 from cohortloom.storage.folders import Location
 
 # Spark gives a scan task at least this many bytes, however long they take to parse.
 _SMALLEST_SPLIT = 4 << 20
+# The tables that can be streamed. A stream must know its columns before the first file has come.
+STREAM_SCHEMAS = {
+    "export_files": "url string, content binary",
+    "export_lines": "upload_seq long, row_seq long, brand_id string, landed_at timestamp_ntz, "
+    + ", ".join(f"{name} string" for name in (*REQUIRED_COLUMNS, *OPTIONAL_COLUMNS)),
+    "report_requests": "request_id long, received_at timestamp_ntz, body string",
+    "delivery_log": "request_id long, report_type string, cohort_type string, posted_at timestamp_ntz, http_status int",
+}
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -7,26 +7,37 @@ import uuid
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.storage.folders import Location
 
 
-def write_files(pieces: DataFrame, folder: str) -> None:
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.BinaryScalar]]:
+    """Each run of rows with one path, with their contents in one piece."""
+    paths = pc.run_end_encode(batch["path"])
+    grouped = pa.ListArray.from_arrays([0, *paths.run_ends.to_pylist()], batch["content"])
+    return zip(paths.values.to_pylist(), pc.binary_join(grouped, pa.scalar(b"", batch["content"].type)))
+
+
+def write_files(pieces: DataFrame, folder: str, only_existing: bool = False) -> None:
     """Write each ``content`` to its ``path`` below ``folder``. Adjacent rows with one path make one file.
 
-    A file is written under a hidden name and then moved, so a retried task or a rerun replaces it as a whole.
+    A file is written under a hidden name and then moved, so a retried task or a rerun replaces it as a whole. With
+    ``only_existing``, files are replaced but not created.
     """
     # Tasks write through Arrow's file systems, which know Hadoop's S3 schemes as plain s3.
     uri = re.sub(r"\As3[an]:", "s3:", Location(pieces.sparkSession, folder).uri())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
-        rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["content"]))
+        rows = itertools.chain.from_iterable(map(_runs, batches))
         for path, group in itertools.groupby(rows, key=lambda row: row[0]):
             target = posixpath.join(root, path)
+            if only_existing and system.get_file_info(target).type == FileType.NotFound:
+                continue
             draft = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}.draft")
             system.create_dir(posixpath.dirname(target))
             with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:

@@ -10,7 +10,6 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-BROADCAST_BYTES = 4 << 20
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scoped_scratch: ContextVar[list["Location"] | None] = ContextVar("scoped_scratch", default=None)
@@ -118,7 +117,7 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_FREE_SHUFFLES_SETTING, earlier)
 
 
-def _write_scratch(rows: DataFrame, scope: list[Location] | None) -> tuple[DataFrame, Location]:
+def _write_scratch(rows: DataFrame, scope: list[Location] | None) -> DataFrame:
     path = new_folder(rows.sparkSession, "scratch")
     with _freeing_shuffles(rows.sparkSession):
         stored, location = write_table(rows, path), Location(rows.sparkSession, path)
@@ -126,7 +125,7 @@ def _write_scratch(rows: DataFrame, scope: list[Location] | None) -> tuple[DataF
         location.remove_at_exit()
     else:
         scope.append(location)
-    return stored, location
+    return stored
 
 
 @contextlib.contextmanager
@@ -138,7 +137,7 @@ def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
     made: list[Location] = []
     enclosing, token = _scoped_scratch.get(), _scoped_scratch.set(made)
     try:
-        yield lambda rows: _write_scratch(rows, enclosing)[0]
+        yield lambda rows: _write_scratch(rows, enclosing)
     finally:
         _scoped_scratch.reset(token)
         for location in made:
@@ -150,13 +149,4 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a cache, the table survives the loss of executors, cuts the lineage, and lets each reader prune columns.
     """
-    return _write_scratch(rows, _scoped_scratch.get())[0]
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Materialize the small side of a join, and have it broadcast if it measures at most ``BROADCAST_BYTES``.
-
-    For a larger one Spark chooses the join, from the sizes that it finds at run time.
-    """
-    stored, location = _write_scratch(rows, _scoped_scratch.get())
-    return stored.hint("broadcast") if location.size() <= BROADCAST_BYTES else stored
+    return _write_scratch(rows, _scoped_scratch.get())

@@ -1,143 +1,231 @@
-"""Parquet tables that jobs change batch by batch."""
+"""Parquet tables that jobs change batch by batch, and outputs that a rerun replaces."""
 
+import contextlib
 import json
 import time
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortloom.storage.folders import Location, materialize
+from cohortloom.operators.salting import balanced_join
+from cohortloom.storage.folders import Location, materialize, new_folder
 
-_SHARD = "shard"
-_BRAND_SHARDS = 8
+_SHARD, _CLUSTER = "shard", "_cluster"
 # How long readers may go on scanning a folder after the table has moved past it.
 READER_GRACE_SECONDS = 3600
+# The fewest folders that are worth merging into one.
+COMPACTION_FOLDERS = 8
+_COMMITS_KEPT = 4
+# A lookup of more clusters than this would touch most pages anyway.
+_MOST_LISTED_CLUSTERS = 5_000
 
 
-def shard_by_brand() -> Column:
-    """A shard number that keeps each brand's rows together."""
-    return F.pmod(F.xxhash64("brand_id"), F.lit(_BRAND_SHARDS))
+class CommitLog:
+    """Small files that say which folders below a path are current. Only the latest counts.
+
+    There must be one writer at a time. It removes its own superseded commits and folders, but never those that an
+    earlier run wrote.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._own_commits: list[str] = []
+        self._own_folders: set[str] = set()
+        self._superseded_at: dict[str, float] = {}
+
+    def location(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def latest(self) -> dict:
+        """The ``folders`` in use, oldest first, and the ranges of applied ``batches``. Version 0 means no commit."""
+        name = self.location("_commits/[0-9]*.json").last_match()
+        if name is None:
+            return {"version": 0, "folders": [], "batches": []}
+        return json.loads(self.location(f"_commits/{name}").read_text())
+
+    def commit(self, previous: dict, **changes: object) -> None:
+        """Follow the ``previous`` commit. Folders that it did not name must have been made by this writer."""
+        commit = previous | changes | {"version": previous["version"] + 1}
+        name = f"_commits/{commit['version']:010d}.json"
+        self.location(name).create_text(json.dumps(commit))
+        self._own_commits.append(name)
+        if len(self._own_commits) > _COMMITS_KEPT:
+            self.location(self._own_commits.pop(0)).remove()
+        before, now = ({folder["name"] for folder in each["folders"]} for each in (previous, commit))
+        self._own_folders |= now - before
+        self._retire(self._own_folders - now)
+
+    def _retire(self, superseded: set[str]) -> None:
+        """Remove folders that this writer made and has moved past: after a grace period, or when it ends."""
+        now = time.monotonic()
+        self._own_folders -= superseded
+        for folder in superseded:
+            self._superseded_at[folder] = now
+            self.location(folder).remove_at_exit()
+        for folder, since in list(self._superseded_at.items()):
+            if now - since > READER_GRACE_SECONDS:
+                self.location(folder).remove()
+                del self._superseded_at[folder]
+
+
+@contextlib.contextmanager
+def new_version(spark: SparkSession, path: str | None) -> Iterator[str]:
+    """An unused folder below ``path``, which becomes its ``current_version`` if the block ends well.
+
+    Without a path, the output goes to the shared folder.
+    """
+    log, name = CommitLog(spark, path or new_folder(spark, "output")), f"data-{uuid.uuid4().hex}"
+    yield f"{log.path}/{name}"
+    log.commit(log.latest(), folders=[{"name": name}])
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder with the latest complete output at ``path``."""
+    for folder in CommitLog(spark, path).latest()["folders"]:
+        return f"{path}/{folder['name']}"
+    raise FileNotFoundError(f"Nothing has been stored at {path}")
 
 
 class StoredTable:
-    """Parquet folders, and small commit files that say which of them make up the table.
+    """Parquet folders under a ``CommitLog``.
 
-    A change writes new folders first and its commit file last. A job that stops midway therefore leaves the
-    previous table readable, and a change that has a ``batch`` number is applied at most once. There must be only
-    one writer at a time. It never removes a folder that an earlier run wrote; ``folders`` lists those in use.
+    A change writes new folders first and its commit last. A job that stops midway therefore leaves the previous table
+    readable, and a change that has a ``batch`` number is applied at most once.
 
-    ``shard`` is an integer expression with few values. A merge reads and rewrites only the shards that its rows
-    fall in, so rows that are merged with each other must have the same shard.
+    A batch writes only its own rows. ``combine`` merges rows that belong together, when the table is read and when
+    its folders are compacted, and must give the same result in one step as in several. ``shard`` is an integer with few
+    values, by which rows can be read and replaced. ``cluster`` is an integer by which files are sorted, for ``lookup``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, shard: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        shard: Column | None = None,
+        cluster: Column | None = None,
+    ):
         self.spark = spark
         self.path = path
+        self._log = CommitLog(spark, path)
+        self._combine = combine
         self._shard = shard
-        self._own_folders: set[str] = set()
-        self._superseded_at: dict[str, float] = {}
+        self._cluster = cluster
 
     def exists(self) -> bool:
-        return self._last_commit_name() is not None
+        return self._log.latest()["version"] > 0
 
     def has_batch(self, batch: int | None) -> bool:
         """Whether a change was committed under this number."""
-        return batch is not None and self._last_commit_name(batch) is not None
+        return batch is not None and any(first <= batch <= last for first, last in self._log.latest()["batches"])
 
-    def folders(self, shards: Collection[int] | None = None) -> list[str]:
-        """The Parquet folders that make up the table, or some of its shards."""
-        return self._paths(self._latest_commit(), shards)
+    def folders(self) -> list[str]:
+        """The Parquet folders that make up the table."""
+        return [f"{self.path}/{folder['name']}" for folder in self._log.latest()["folders"]]
 
     def read(self, shards: Collection[int] | None = None) -> DataFrame:
         """The table as of its latest commit, or some of its shards."""
-        commit = self._latest_commit()
-        return self.spark.read.schema(StructType.fromJson(commit["schema"])).parquet(*self._paths(commit, shards))
+        return self._current(self._scan(self._log.latest(), shards).drop(_CLUSTER))
+
+    def lookup(self, stored_keys: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows with one of the keys, from which ``cluster`` must follow. Pages of other clusters are skipped."""
+        rows = self._scan(self._log.latest())
+        clusters = stored_keys.select(self._cluster).distinct().take(_MOST_LISTED_CLUSTERS + 1)
+        if 0 < len(clusters) <= _MOST_LISTED_CLUSTERS:
+            rows = rows.where(f"{_CLUSTER} IN ({', '.join(str(cluster) for (cluster,) in clusters)})")
+        return self._current(balanced_join(rows.drop(_CLUSTER), stored_keys.select(*key), key, "semi"))
 
-    def shards_of(self, rows: DataFrame) -> list[int] | None:
-        """The shards that ``rows`` fall in; ``None``, for everything, if the table has no shards."""
-        return None if self._shard is None else [row[0] for row in rows.select(self._shard).distinct().collect()]
+    def shards_of(self, rows: DataFrame) -> list[int]:
+        """The shards that ``rows`` fall in."""
+        return [shard for (shard,) in rows.select(self._shard).distinct().collect()]
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows."""
-        self.replace(rows, batch, shards=())
+        """Add rows, after compacting the newest folders if they are due.
+
+        A folder is merged only with newer ones that together are as large. So both the number of folders and the number
+        of times that a row is rewritten grow with the logarithm of the table's size.
+        """
+        if self.has_batch(batch):
+            return
+        previous = self._log.latest()
+        folders = previous["folders"]
+        for oldest in range(len(folders) - COMPACTION_FOLDERS + 1):
+            if 2 * folders[oldest]["size"] <= sum(folder["size"] for folder in folders[oldest:]):
+                due = self._scan(previous | {"folders": folders[oldest:]}).drop(_CLUSTER)
+                folders = folders[:oldest] + self._write(self._combine(due).to(due.schema))
+                break
+        self._commit(previous, folders + self._write(rows), rows.schema, batch)
 
     def replace(
         self, rows: DataFrame, batch: int | None = None, shards: Collection[int] | None = None, **options: int
     ) -> None:
         """Put rows in the place of the whole table, or of some of its shards. ``options`` go to Spark's writer."""
-        if self.has_batch(batch):
-            return
-        previous = self._latest_commit() if self.exists() else {"version": 0, "folders": {}}
-        version, folders = previous["version"] + 1, previous["folders"]
-        kept = {name: shard for name, shard in folders.items() if shards is not None and shard not in shards}
-        commit = {"version": version, "schema": rows.schema.jsonValue(), "folders": kept | self._write(rows, options)}
-        name = f"{version:010d}_{'' if batch is None else batch}.json"
-        self._location(f"_commits/{name}").create_text(json.dumps(commit))
-        self._retire(self._own_folders.difference(commit["folders"]))
-
-    def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame | None, DataFrame], DataFrame],
-        batch: int | None = None,
-    ) -> None:
-        """Store ``combine(stored, rows)``, where ``stored`` is ``None`` for a table that does not exist yet."""
-        if self.has_batch(batch):
-            return
+        if not self.has_batch(batch):
+            previous = self._log.latest()
+            kept = [folder for folder in previous["folders"] if shards is not None and folder["shard"] not in shards]
+            self._commit(previous, kept + self._write(rows, **options), rows.schema, batch)
+
+    def merge(self, rows: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
+        """Replace the shards that the rows fall in by ``merge(stored, rows)``. A new table has ``None`` stored."""
         if not self.exists():
-            self.replace(combine(None, rows), batch)
+            self.replace(merge(None, rows))
             return
         rows = materialize(rows)
         shards = self.shards_of(rows)
-        self.replace(combine(self.read(shards), rows), batch, shards)
-
-    def upsert(self, rows: DataFrame, key: Collection[str], batch: int | None = None) -> None:
-        """Add rows, in the place of any stored ones with the same ``key``."""
-
-        def newer_wins(stored: DataFrame | None, newer: DataFrame) -> DataFrame:
-            return newer if stored is None else newer.unionByName(stored.join(newer, list(key), "left_anti"))
+        self.replace(merge(self.read(shards), rows), shards=shards)
 
-        self.merge(rows, newer_wins, batch)
+    def _current(self, stored: DataFrame) -> DataFrame:
+        return self._combine(stored)
 
-    def _write(self, rows: DataFrame, options: dict[str, int]) -> dict[str, int]:
+    def _scan(self, commit: dict, shards: Collection[int] | None = None) -> DataFrame:
+        if not commit["version"]:
+            raise FileNotFoundError(f"No table has been stored at {self.path}")
+        names = [folder["name"] for folder in commit["folders"] if shards is None or folder["shard"] in shards]
+        schema = StructType.fromJson(commit["schema"]).add(_CLUSTER, "long")
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{name}" for name in names])
+
+    def _commit(self, previous: dict, folders: list[dict], schema: StructType, batch: int | None) -> None:
+        batches = previous["batches"]
+        if batch is not None:
+            follows = batches and batches[-1][1] == batch - 1
+            batches = [*batches[:-1], [batches[-1][0], batch]] if follows else [*batches, [batch, batch]]
+        self._log.commit(previous, folders=folders, schema=schema.jsonValue(), batches=batches)
+
+    def _write(self, rows: DataFrame, **options: int) -> list[dict]:
         folder = f"data-{uuid.uuid4().hex}"
+        if self._cluster is not None:
+            clustered = rows.withColumn(_CLUSTER, self._cluster.cast("long")).hint("rebalance", _CLUSTER)
+            rows = clustered.sortWithinPartitions(_CLUSTER)
         if self._shard is None:
             rows.write.options(**options).parquet(f"{self.path}/{folder}")
-            written = {folder: 0}
+            shards = {folder: 0}
         else:
             writer = rows.withColumn(_SHARD, self._shard).write.options(**options)
             writer.partitionBy(_SHARD).parquet(f"{self.path}/{folder}")
-            names = [name for name in self._location(folder).names() if name.startswith(f"{_SHARD}=")]
-            written = {f"{folder}/{name}": int(name.partition("=")[2]) for name in names}
-        self._own_folders.update(written)
-        return written
+            names = [name for name in self._log.location(folder).names() if name.startswith(f"{_SHARD}=")]
+            shards = {f"{folder}/{name}": int(name.partition("=")[2]) for name in names}
+        return [{"name": name, "shard": shards[name], "size": self._log.location(name).size()} for name in shards]
 
-    def _retire(self, superseded: set[str]) -> None:
-        """Remove folders that this writer made and has moved past: after a grace period, or when it ends."""
-        now = time.monotonic()
-        self._own_folders -= superseded
-        for folder in superseded:
-            self._superseded_at[folder] = now
-            self._location(folder).remove_at_exit()
-        for folder, since in list(self._superseded_at.items()):
-            if now - since > READER_GRACE_SECONDS:
-                self._location(folder).remove()
-                del self._superseded_at[folder]
 
-    def _location(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+class KeyedTable(StoredTable):
+    """A table with one row per ``key``. A batch appends the rows that it changes, and the latest version counts."""
 
-    def _last_commit_name(self, batch: int | str = "*") -> str | None:
-        return self._location(f"_commits/[0-9]*_{batch}.json").last_match()
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], cluster: Column | None = None):
+        super().__init__(spark, path, self._latest_versions, cluster=cluster)
+        self._key = key
 
-    def _latest_commit(self) -> dict:
-        name = self._last_commit_name()
-        if name is None:
-            raise FileNotFoundError(f"No table has been stored at {self.path}")
-        return json.loads(self._location(f"_commits/{name}").read_text())
+    def upsert(self, rows: DataFrame, batch: int | None = None, is_deleted: Column | None = None) -> None:
+        """Put each row in the place of the one with its key, or remove that one where ``is_deleted``."""
+        deleted = F.lit(False) if is_deleted is None else is_deleted
+        self.append(rows.withColumns({"_version": F.lit(self._log.latest()["version"]), "_deleted": deleted}), batch)
+
+    def _latest_versions(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_version")))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
-    def _paths(self, commit: dict, shards: Collection[int] | None) -> list[str]:
-        return [f"{self.path}/{name}" for name, shard in commit["folders"].items() if shards is None or shard in shards]
+    def _current(self, stored: DataFrame) -> DataFrame:
+        return self._latest_versions(stored).where(~F.col("_deleted")).drop("_version", "_deleted")

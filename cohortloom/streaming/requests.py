@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,27 +10,28 @@ from cohortloom.operators.lookup import lookup, rows_per_key
 from cohortloom.reports.deliveries import REQUESTED_REPORT, is_delivery
 from cohortloom.reports.manifest import REPORTS_PER_BUNDLE, is_known_report
 from cohortloom.sources.requests import only_valid, parse_requests
-from cohortloom.storage.folders import broadcast_if_small
-from cohortloom.storage.tables import StoredTable
+from cohortloom.storage.folders import materialize
+from cohortloom.storage.tables import KeyedTable, StoredTable
 from cohortloom.streaming.runtime import first_sightings, start
 
 BURST_GAP = timedelta(minutes=10)
 DELIVERY_DEADLINE = timedelta(minutes=30)
 _CALLER = ["brand_name", "brand_id"]
+# Requests are numbered as they come, so the events of one batch lie in a few such ranges of ids.
+_REQUESTS_PER_CLUSTER = 1024
 
 
-def _merge_bursts(stored: DataFrame | None, requests: DataFrame) -> DataFrame:
-    """Fold new requests into the stored bursts, joining any that they bridge.
-
-    Requests in one slot of the gap's length always share a burst. They are merged first, so the window below has
-    at most a few rows per slot of the calendar, however many requests a caller sends.
-    """
-    span = [
+def _span() -> list[Column]:
+    return [
         F.min("first_at").alias("first_at"),
         F.max("last_at").alias("last_at"),
         F.sum("requests").alias("requests"),
         F.max(F.struct("last_at", "run_request_id"))["run_request_id"].alias("run_request_id"),
     ]
+
+
+def _slot_spans(requests: DataFrame) -> DataFrame:
+    """One span for a caller's requests in each slot of the gap's length, which always share a burst."""
     singles = requests.select(
         *_CALLER,
         F.col("received_at").alias("first_at"),
@@ -38,16 +39,19 @@ def _merge_bursts(stored: DataFrame | None, requests: DataFrame) -> DataFrame:
         F.lit(1).alias("requests"),
         F.col("request_id").alias("run_request_id"),
     )
-    spans = singles.groupBy(*_CALLER, F.window("first_at", f"{BURST_GAP.seconds} seconds")).agg(*span).drop("window")
-    if stored is not None:
-        spans = spans.unionByName(stored)
+    slot = F.window("first_at", f"{BURST_GAP.seconds} seconds")
+    return singles.groupBy(*_CALLER, slot).agg(*_span()).drop("window")
+
+
+def _bursts(spans: DataFrame) -> DataFrame:
+    """Join the spans that follow each other within the gap. A caller has at most a few per slot of the calendar."""
     in_order = Window.partitionBy(*_CALLER).orderBy("first_at")
     reach = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + F.lit(BURST_GAP)
     return (
         spans.withColumn("opens", F.col("first_at") > reach)
         .withColumn("burst", F.count_if("opens").over(in_order))
         .groupBy(*_CALLER, "burst")
-        .agg(*span)
+        .agg(*_span())
         .drop("burst")
     )
 
@@ -55,11 +59,12 @@ def _merge_bursts(stored: DataFrame | None, requests: DataFrame) -> DataFrame:
 def track_bursts(log: DataFrame, folder: str, interval: str | None = None) -> tuple[StreamingQuery, StoredTable]:
     """Keep in ``bursts`` the runs of equal valid requests that follow each other within ``BURST_GAP``.
 
-    One report run, for ``run_request_id``, serves a whole burst.
+    One report run, for ``run_request_id``, serves a whole burst. A batch appends the spans of its own requests, and
+    they are joined when the table is read or compacted.
     """
-    table = StoredTable(log.sparkSession, f"{folder}/bursts")
+    table = StoredTable(log.sparkSession, f"{folder}/bursts", combine=_bursts)
     requests = first_sightings(only_valid(parse_requests(log)))
-    return start(requests, lambda rows, batch: table.merge(rows, _merge_bursts, batch), table, folder, interval), table
+    return start(requests, lambda rows, batch: table.append(_slot_spans(rows), batch), table, folder, interval), table
 
 
 def _delivery_statuses(events: DataFrame) -> DataFrame:
@@ -93,16 +98,17 @@ def track_deadlines(
     """Keep in ``deadlines`` whether each valid request got its six reports on time, late, in part or not at all.
 
     A delivery may be read before its request, so both streams go to one stored table of ``events``, and each
-    batch updates the status of the requests that it has an event for.
+    batch looks up and updates the status of the requests that it has an event for.
     """
     spark = request_log.sparkSession
-    events, table = StoredTable(spark, f"{folder}/events"), StoredTable(spark, f"{folder}/deadlines")
+    events = StoredTable(spark, f"{folder}/events", cluster=F.floor(F.col("request_id") / _REQUESTS_PER_CLUSTER))
+    table = KeyedTable(spark, f"{folder}/deadlines", ["request_id"])
     requests = only_valid(parse_requests(request_log)).select("request_id", "brand_id", "received_at")
     posts = delivery_log.where(is_known_report() & is_delivery()).select(*REQUESTED_REPORT, "posted_at")
 
     def update(arrived: DataFrame, batch: int) -> None:
-        events.append(arrived.distinct(), batch)
-        touched = broadcast_if_small(arrived.select("request_id").distinct())
-        table.upsert(_delivery_statuses(events.read().join(touched, "request_id")), ["request_id"], batch)
+        stored = materialize(arrived.distinct())
+        events.append(stored, batch)
+        table.upsert(_delivery_statuses(events.lookup(stored, ["request_id"])), batch)
 
     return start(requests.unionByName(posts, allowMissingColumns=True), update, table, folder, interval), table

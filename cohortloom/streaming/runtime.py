@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortloom.storage.folders import Location, scratch_scope
 from cohortloom.storage.tables import StoredTable
 
-BATCHES = 3
+FILES_PER_BATCH = 8
+_BATCHES_OF_ONE_FILE = 3
 # No row is too late for these jobs, so their state never expires and must not have to fit in memory.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,22 +23,21 @@ _STATE_ON_DISK = {
 }
 
 
-def stream_table(spark: SparkSession, path: str, inbox: str, batches: int = BATCHES) -> DataFrame:
-    """A Parquet table as a stream whose present files come in about ``batches`` batches.
+def stream_table(
+    spark: SparkSession, path: str, schema: str, inbox: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """A Parquet table as a stream of at most ``files_per_batch`` files at a time.
 
-    A folder is streamed where it lies, and files added later are picked up. A table that is a single file is cut once
-    into smaller files at ``inbox``, because a batch is made of whole files.
+    A folder is streamed where it lies. It may be empty at first, and files added later are picked up. A table that is
+    a single file is cut once into smaller files at ``inbox``, because a batch is made of whole files.
     """
-    table = spark.read.parquet(path)
     if Location(spark, path).is_file():
-        pieces = StoredTable(spark, inbox)
+        table, pieces = spark.read.schema(schema).parquet(path), StoredTable(spark, inbox)
         if not pieces.exists():
-            rows_per_file = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
-            pieces.replace(table, maxRecordsPerFile=rows_per_file)
-        table, (path,) = pieces.read(), pieces.folders()
-    files_per_batch = math.ceil(len(table.inputFiles()) / batches)
+            pieces.replace(table, maxRecordsPerFile=math.ceil(table.count() / (_BATCHES_OF_ONE_FILE * files_per_batch)))
+        (path,) = pieces.folders()
     # By default Spark would pass over a file that is moved in with a modification time more than a week old.
-    reader = spark.readStream.schema(table.schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     return reader.parquet(path)
 
 
@@ -78,7 +78,7 @@ def start(
 ) -> StreamingQuery:
     """Hand each batch's new or changed rows to ``on_batch``, which must end by committing to ``last_table``.
 
-    Without an ``interval``, such as "1 minute", the query ends when it has caught up with its source.
+    Without an ``interval``, such as "1 minute", the query has caught up with its source and ended on return.
     """
 
     def once(rows: DataFrame, batch: int) -> None:
@@ -92,4 +92,10 @@ def start(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(once).trigger(**trigger)
     with _with_defaults(stream.sparkSession, _STATE_ON_DISK):
-        return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
+        query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
+    if not interval:
+        query.awaitTermination()
+        if not last_table.exists():
+            # No file has come yet. A batch without rows, numbered before the stream's own, makes the empty tables.
+            once(stream.sparkSession.createDataFrame([], stream.schema), -1)
+    return query

@@ -15,7 +15,7 @@ from cohortloom.operators.cleaning import clean, is_identified
 from cohortloom.operators.customers import first_purchase_columns, summarize
 from cohortloom.schema import CUSTOMER, CUSTOMER_KEY, REQUIRED_COLUMNS
 from cohortloom.sources.csv_exports import is_readable, scan_exports
-from cohortloom.storage.tables import StoredTable, shard_by_brand
+from cohortloom.storage.tables import KeyedTable, StoredTable
 from cohortloom.streaming.runtime import first_sightings, start
 
 LATE_AFTER_DAYS = 30
@@ -36,7 +36,7 @@ def ingest_files(files: DataFrame, folder: str, interval: str | None = None) ->
 
 def track_customers(lines: DataFrame, folder: str, interval: str | None = None) -> tuple[StreamingQuery, StoredTable]:
     """Keep each customer's first purchase, last day and running spend in ``customers``."""
-    table = StoredTable(lines.sparkSession, f"{folder}/customers", shard=shard_by_brand())
+    table = KeyedTable(lines.sparkSession, f"{folder}/customers", CUSTOMER_KEY)
     changed = summarize(lines.where(is_identified())).select(
         *CUSTOMER,
         *first_purchase_columns(),
@@ -44,7 +44,7 @@ def track_customers(lines: DataFrame, folder: str, interval: str | None = None)
         "n_lines",
         F.col("total_sales").cast("double").alias("total_spent"),
     )
-    return start(changed, lambda rows, batch: table.upsert(rows, CUSTOMER_KEY, batch), table, folder, interval), table
+    return start(changed, table.upsert, table, folder, interval), table
 
 
 def track_month_cells(
@@ -66,8 +66,8 @@ def track_daily_revenue(
     lines: DataFrame, folder: str, interval: str | None = None
 ) -> tuple[StreamingQuery, StoredTable]:
     """Keep each brand's totals by date of sale in ``daily_revenue``, with the part that landed late."""
-    table = StoredTable(lines.sparkSession, f"{folder}/daily_revenue")
     key = ["brand_id", "sale_date"]
+    table = KeyedTable(lines.sparkSession, f"{folder}/daily_revenue", key)
     is_late = F.datediff(date_of("landed_at"), "sale_date") > LATE_AFTER_DAYS
     changed = (
         lines.withColumn("sale_date", date_of("day"))
@@ -80,4 +80,4 @@ def track_daily_revenue(
             F.max("landed_at").alias("last_landed_at"),
         )
     )
-    return start(changed, lambda rows, batch: table.upsert(rows, key, batch), table, folder, interval), table
+    return start(changed, table.upsert, table, folder, interval), table

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from cohortloom.operators.salting import BROADCAST_BYTES
 from cohortloom.session import build_session
 from tests.awkward import write_awkward_tables
 
@@ -30,6 +31,7 @@ def unassisted(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set(BROADCAST_BYTES, 0)
     session.conf.set("spark.sql.shuffle.partitions", 32)
     return session
 

@@ -1,8 +1,12 @@
 """Incremental and streaming jobs give the right tables when they are stopped, restarted or given a batch again."""
 
 import itertools
+import json
+from datetime import timedelta
+from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -13,11 +17,12 @@ from cohortloom.incremental.landing import LandingZone
 from cohortloom.incremental.reexports import MergedLines
 from cohortloom.operators.cleaning import clean, is_identified
 from cohortloom.plans.catalog import JOBS
-from cohortloom.sources.tables import read_clean_lines, read_raw_lines
+from cohortloom.sources.tables import STREAM_SCHEMAS, read_clean_lines, read_raw_lines
 from cohortloom.storage.folders import Location, new_folder
+from cohortloom.storage.tables import StoredTable, current_version
 from cohortloom.streaming.runtime import stream_table
 from cohortloom.streaming.sales import track_customers
-from tests.building import export, table, upload
+from tests.building import LANDED, arrow_table, export, table, upload, write_tables
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.running_ahead import run_ahead
 
@@ -80,10 +85,11 @@ def test_a_running_stream_corrects_a_customer_when_an_earlier_line_arrives(spark
         table(spark, "export_lines", export([(str(number), day, "ann", "Mug", "5")], upload_seq=number))
         for number, day in enumerate(["2024-03-01", "2024-01-01"])
     )
-    later.write.parquet(inbox)
-    lines = clean(stream_table(spark, inbox, str(tmp_path / "unused"), batches=1))
+    (tmp_path / "inbox").mkdir()
+    lines = clean(stream_table(spark, inbox, STREAM_SCHEMAS["export_lines"], str(tmp_path / "unused")))
     query, customers = track_customers(lines, str(tmp_path / "job"), interval="100 milliseconds")
     try:
+        later.write.mode("append").parquet(inbox)
         query.processAllAvailable()
         assert customers.read().select("first_order_id", "total_spent").collect() == [("0", 5)]
         earlier.write.mode("append").parquet(inbox)
@@ -116,19 +122,21 @@ def test_a_batch_of_one_brand_leaves_the_other_brands_cells_alone(spark, awkward
     folders = store.cells.folders()
     for batch, arrived in [(2, lines.where(is_late)), (2, lines.where(is_late)), (3, lines.limit(0))]:
         store.apply(arrived, batch)
-    assert len(set(folders) - set(store.cells.folders())) == 1
+    added = spark.read.parquet(*set(store.cells.folders()) - set(folders))
+    assert set(folders) < set(store.cells.folders()) and added.select("brand_id").distinct().collect() == [("007",)]
     assert store.read().where("changed_in_batch > 1").select("brand_id").distinct().collect() == [("007",)]
     assert_same_rows(store.read().drop("changed_in_batch"), run_sql("cohort_cells", awkward_dir))
     sales = [rows.agg(F.sum("total_sales")).first() for rows in (store.months.read(), lines.where(is_identified()))]
     assert sales[0] == sales[1]
 
 
-def test_live_cells_follow_history_that_arrives_backwards(spark, awkward_dir, tmp_path):
-    lines, cells = read_clean_lines(spark, awkward_dir), LiveMonthCells(spark, str(tmp_path), batches_per_compaction=1)
-    for batch, years in enumerate(("= 2024", "= 2023", "< 2023")):
+def test_live_cells_follow_history_that_arrives_backwards(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("cohortloom.storage.tables.COMPACTION_FOLDERS", 2)
+    lines, cells = read_clean_lines(spark, awkward_dir), LiveMonthCells(spark, str(tmp_path))
+    for batch, years in enumerate(("> 2999", "= 2024", "= 2023", "< 2023")):
         cells.apply(lines.where(f"year(day) {years}"), batch)
     assert_same_rows(cells.read(), run_sql("stream_cohort_cells", awkward_dir))
-    assert len(cells.months.folders()) == 1
+    assert len(cells.months.folders()) < 4 and len(cells.cells.folders()) < 4
 
 
 def test_a_skipped_upload_is_recorded_and_lands_once_its_file_is_there(spark, tmp_path):
@@ -137,6 +145,113 @@ def test_a_skipped_upload_is_recorded_and_lands_once_its_file_is_there(spark, tm
     zone = LandingZone(spark, str(tmp_path))
     for run, content in enumerate([None, b"day\n2024-01-01\n"]):
         zone.add_uploads(brands, uploads, table(spark, "export_files", [("late", content)]), run)
-    assert zone.lines.read().select("upload_seq", "added_in_run").collect() == [(1, 1)]
+    assert zone.lines().select("upload_seq", "added_in_run").collect() == [(1, 1)]
     skipped = zone.skipped.read().select("run", "upload_seq", "cause").collect()
     assert sorted(skipped) == [(0, 1, "no_content"), (0, 2, "no_attachment"), (1, 2, "no_attachment")]
+
+
+def test_an_upload_that_has_been_read_is_not_read_again(spark, tmp_path):
+    brands = table(spark, "brands", [("shop", "Shop")])
+    uploads = table(spark, "uploads", [upload(1, ["Shop"], "header"), upload(2, ["Shop"], "cut")])
+    zone = LandingZone(spark, str(tmp_path))
+    zone.add_uploads(brands, uploads, table(spark, "export_files", [("header", b"day"), ("cut", b'day\n"')]), 0)
+    zone.add_uploads(brands, uploads, table(spark, "export_files", [("header", b"day\n1"), ("cut", b'"')]), 1)
+    assert zone.lines().count() == 0
+    assert zone.skipped.read().select("run", "url", "cause").collect() == [(0, "cut", "open_quote")]
+
+
+def test_the_file_stream_quarantines_what_it_cannot_read(spark, tmp_path):
+    files = {"good": b"day,product_title\n2024-01-01,Mug", "cut": b'day\n"2024', "long": b"day\n1,2", "null": None}
+    data_dir = write_tables(tmp_path / "in", export_files=files.items())
+    assert JOBS["stream_export_files"](spark, data_dir, str(tmp_path)).select("url").collect() == [("good",)]
+    quarantine = StoredTable(spark, str(tmp_path / "quarantine")).read()
+    assert sorted(quarantine.collect()) == [("cut", "open_quote"), ("long", "long_record"), ("null", "no_content")]
+
+
+@pytest.fixture(scope="module")
+def repeated_jobs(request, spark, small_dir):
+    def run_twice(name: str) -> list[tuple[int, str]]:
+        folder = new_folder(spark, "twice")
+        return [(JOBS[name](spark, small_dir, folder).count(), current_version(spark, folder)) for _ in range(2)]
+
+    with run_ahead(request, run_twice) as results:
+        yield results
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "repeat_propensity",
+        "customer_ltv_prediction",
+        "map_renamed_columns",
+        "quarantine_lines",
+        "assign_cohorts",
+        "csv_encoding_fallback",
+        "union_exports",
+        "load_brand_sales",
+        "validate_export_files",
+        "approx_rolling_customers",
+    ],
+)
+def test_a_rerun_on_the_same_folder_commits_a_new_version(request, repeated_jobs, name):
+    (rows, version), (rows_again, next_version) = repeated_jobs[request.node.name].result()
+    assert rows == rows_again and version != next_version
+
+
+def arrivals(numbers: range) -> dict[str, list[tuple]]:
+    """For each number a customer with a product of their own, a request and a delivery."""
+    sales = [(str(n), f"2023-{n % 12 + 1:02d}-01", f"customer {n}", f"product {n}", "5") for n in numbers]
+    times = {n: LANDED + timedelta(hours=n) for n in numbers}
+    return {
+        "export_lines": export(sales, upload_seq=numbers.start),
+        "report_requests": [(n, times[n], json.dumps({"brand_name": "Shop", "brand_id": "shop"})) for n in numbers],
+        "delivery_log": [(n, "LTV", "Month", times[n], 200) for n in numbers],
+    }
+
+
+@pytest.fixture(scope="module")
+def rows_written(request, spark):
+    def run(name: str, folder: Path, batch: int) -> None:
+        output = str(folder / "out")
+        if name in JOBS:
+            JOBS[name](spark.newSession(), str(folder), output)
+        else:
+            apply = CustomerTable(spark, output).merge if name == "customers" else CellStore(spark, output).apply
+            apply(clean(spark.read.parquet(f"{folder}/export_lines.parquet/{batch}.parquet")), batch)
+
+    def after_history(name: str, history: int) -> int:
+        folder, stored = Path(new_folder(spark, "history")), []
+        for batch, numbers in enumerate([range(history), range(1200, 1203)]):
+            for table_name, rows in arrivals(numbers).items():
+                (folder / f"{table_name}.parquet").mkdir(parents=True, exist_ok=True)
+                pq.write_table(arrow_table(table_name, rows), folder / f"{table_name}.parquet/{batch}.parquet")
+            run(name, folder, batch)
+            stored.append(set(folder.glob("out/**/*.parquet")))
+        return sum(pq.read_metadata(path).num_rows for path in stored[1] - stored[0])
+
+    with run_ahead(request, lambda name: [after_history(name, history) for history in (50, 500)]) as results:
+        yield results
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "cells",
+        "customers",
+        "stream_first_purchase",
+        "stream_cohort_cells",
+        "stream_request_bursts",
+        "stream_delivery_deadlines",
+    ],
+)
+def test_a_small_batch_writes_as_little_after_ten_times_the_history(request, rows_written, name):
+    after_short, after_long = rows_written[request.node.name].result()
+    assert 3 <= after_short == after_long <= 12
+
+
+@pytest.mark.parametrize("name", ["stream_daily_revenue", "stream_cohort_cells"])
+def test_a_stream_starts_on_an_empty_folder(spark, tmp_path, name):
+    (tmp_path / "export_lines.parquet").mkdir()
+    assert JOBS[name](spark, str(tmp_path), str(tmp_path / "out")).count() == 0
+    pq.write_table(arrow_table("export_lines", arrivals(range(2))["export_lines"]), tmp_path / "export_lines.parquet/a")
+    assert JOBS[name](spark, str(tmp_path), str(tmp_path / "out")).count() == 2

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.sources.csv_exports import lay_out_files
 from cohortloom.storage.folders import materialize, scratch_scope, shared_folder
-from cohortloom.storage.tables import StoredTable
+from cohortloom.storage.tables import COMPACTION_FOLDERS, KeyedTable, StoredTable, current_version, new_version
 from tests.building import table
 from tests.comparing import assert_same_rows
 
@@ -61,13 +61,33 @@ def test_a_failed_change_leaves_the_previous_table(spark, tmp_path):
 
 def test_a_merge_rewrites_only_the_shards_that_it_touches(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path), shard=F.col("id") % 3)
-    stored.upsert(spark.range(6).withColumn("state", F.lit("old")), ["id"])
+    stored.replace(spark.range(6))
     before = stored.folders()
-    stored.upsert(spark.range(4, 8, 3).withColumn("state", F.lit("new")), ["id"])
+    stored.merge(spark.range(4, 8, 3), lambda old, new: old.union(new).distinct())
     assert sorted(Path(folder).name for folder in stored.folders() if folder in before) == ["shard=0", "shard=2"]
-    assert sorted(stored.read().collect()) == [
-        (key, "new" if key in (4, 7) else "old") for key in (0, 1, 2, 3, 4, 5, 7)
-    ]
+    assert sorted(key for (key,) in stored.read().collect()) == [0, 1, 2, 3, 4, 5, 7]
+
+
+def test_small_batches_are_compacted_without_rewriting_the_bulk_or_reviving_deleted_rows(spark, tmp_path):
+    stored, state = KeyedTable(spark, str(tmp_path), ["id"], cluster=F.col("id")), dict.fromkeys(range(20_000), -1)
+    stored.upsert(spark.range(20_000).withColumn("batch", F.lit(-1)))
+    (bulk,) = stored.folders()
+    for batch in range(COMPACTION_FOLDERS + 2):
+        stored.upsert(spark.range(batch, batch + 3).withColumn("batch", F.lit(batch)), batch, F.col("id") == batch)
+        state |= {batch + 1: batch, batch + 2: batch}
+        del state[batch]
+    assert sorted(stored.read().collect()) == sorted(state.items())
+    assert sorted(stored.lookup(materialize(spark.range(0, 30, 10)), ["id"]).collect()) == [(10, 9), (20, -1)]
+    assert stored.folders()[0] == bulk and len(stored.folders()) == 4
+    assert len(list(tmp_path.glob("_commits/*.json"))) == 4 and stored.has_batch(0)
+
+
+def test_an_output_that_fails_leaves_the_previous_version(spark, tmp_path):
+    with new_version(spark, str(tmp_path)) as first:
+        spark.range(3).write.parquet(first)
+    with pytest.raises(InterruptedError), new_version(spark, str(tmp_path)):
+        raise InterruptedError
+    assert current_version(spark, str(tmp_path)) == first
 
 
 def test_a_writer_removes_only_its_own_superseded_folders(spark, tmp_path, monkeypatch):
