@@ -8,6 +8,9 @@ from datetime import datetime
 from cohortloom.plans.catalog import JOBS
 from cohortloom.session import build_session, local_session
 
+_REQUIRED_OPTIONS = {"brand_name", "brand_id"}
+_OPTION_TYPES = {datetime: datetime.fromisoformat, int: int, float: float}
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cohortloom", description="Customer cohort analytics on Spark.")
@@ -23,11 +26,13 @@ def _parser() -> argparse.ArgumentParser:
             "--local", metavar="CORES", type=int, help="run on this machine, with settings sized for it"
         )
         for option in list(inspect.signature(job).parameters.values())[2:]:
+            is_required = option.name in _REQUIRED_OPTIONS
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
-                type=datetime.fromisoformat if option.annotation is datetime else str,
+                type=_OPTION_TYPES.get(option.annotation, str),
+                required=is_required,
                 default=option.default,
-                help=None if option.default is None else "default: %(default)s",
+                help=None if is_required or option.default is None else "default: %(default)s",
             )
     return parser
 

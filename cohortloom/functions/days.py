@@ -25,6 +25,8 @@ _SPREADSHEET_DAYS = {
 }
 ISO = "iso"
 DAY_FORMATS = (ISO, *_SPREADSHEET_DAYS)
+# Stands for the format of each brand's first readable day.
+INFERRED = "inferred"
 
 
 def parse_day(text: Column, day_format: str = ISO) -> Column:

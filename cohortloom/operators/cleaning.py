@@ -1,10 +1,12 @@
 """From raw export lines to typed, clean ones."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.caching import built_once
-from cohortloom.functions.days import DAY_FORMATS, ISO, parse_day
+from cohortloom.functions.days import DAY_FORMATS, INFERRED, ISO, parse_day
 from cohortloom.functions.values import null_if_missing, parse_amount
 from cohortloom.operators.filtering import keep_parsed
 from cohortloom.operators.lookup import lookup, rows_per_key
@@ -49,18 +51,26 @@ def clean(raw: DataFrame, day_format: str = ISO) -> DataFrame:
     return keep_parsed(typed(raw, day_format), is_clean())
 
 
-def with_inferred_days(raw: DataFrame) -> DataFrame:
-    """Parse ``day`` in the ``day_format`` of each export's first readable day.
+def non_empty(raw: DataFrame, day_format: str = ISO) -> DataFrame:
+    """The typed lines that are not empty, undated ones too, with their ``day_format``, which may be ``INFERRED``."""
+    if day_format != INFERRED:
+        return keep_parsed(typed(raw, day_format), ~is_empty()).withColumn("day_format", F.lit(day_format))
+    but_for_day = typed(raw.withColumn("written", F.col("day"))).withColumn("day", F.col("written")).drop("written")
+    return with_inferred_days(keep_parsed(but_for_day, ~is_empty()), ["brand_id"])
+
+
+def with_inferred_days(raw: DataFrame, group: Sequence[str] = EXPORT) -> DataFrame:
+    """Parse ``day`` in the ``day_format`` of the first readable day of each export, or other group.
 
-    An export has one format, so a day in another is null instead of a guess.
+    A group has one format, so a day in another is null instead of a guess.
     """
     text = F.col("day")
     fitting = F.coalesce(*[F.when(parse_day(text, name).isNotNull(), index) for index, name in enumerate(DAY_FORMATS)])
-    first_fit = F.min_by("fitting", F.when(F.col("fitting").isNotNull(), F.col("row_seq")))
+    first_fit = F.min_by("fitting", F.when(F.col("fitting").isNotNull(), F.struct(*POSITION)))
     formats = (
         raw.withColumn("fitting", fitting)
-        .groupBy(*EXPORT)
+        .groupBy(*group)
         .agg(F.get(F.lit(list(DAY_FORMATS)), first_fit).alias("day_format"), rows_per_key())
     )
     day = F.coalesce(*[F.when(F.col("day_format") == name, parse_day(text, name)) for name in DAY_FORMATS])
-    return lookup(raw, formats, EXPORT, spread_by=POSITION).withColumn("day", day)
+    return lookup(raw, formats, group, spread_by=POSITION).withColumn("day", day)

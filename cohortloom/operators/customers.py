@@ -3,9 +3,10 @@
 A customer's lines are ordered by day, then by title descending with missing titles last, then by position in the
 input. Their first order id, day and product are the first non-null ones in that order, each taken separately.
 
-Lines are never sorted or windowed by customer, because one address, such as that of a shop's tills, can hold a
+Lines are never shuffled or windowed by customer, because one address, such as that of a shop's tills, can hold a
 large share of all lines. They are reduced to *summaries* instead: sums, minima and maxima, which Spark computes
-before the shuffle and which can be merged with later summaries.
+before the shuffle and which can be merged with later summaries. Where a summary holds text, such as the first order
+id, Spark sorts each input split by customer to compute it.
 """
 
 from collections.abc import Callable, Sequence

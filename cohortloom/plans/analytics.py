@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.analytics import cohorts, curves, customer_value, estimates, identities, months, orders, products
 from cohortloom.sources.tables import read_clean_lines
-from cohortloom.storage.folders import new_folder, write_table
+from cohortloom.storage.folders import write_table
+from cohortloom.storage.tables import new_version
 
 
 def corrected_cohort_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,4 +121,5 @@ def sampled_ltv_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rolling_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a sketch of each month's customers, and count them over trailing periods from the sketches."""
     sketches = estimates.monthly_sketches(read_clean_lines(spark, data_dir))
-    return estimates.rolling_customers(write_table(sketches, output_dir or new_folder(spark, "sketches")))
+    with new_version(spark, output_dir) as folder:
+        return estimates.rolling_customers(write_table(sketches, folder))

@@ -8,7 +8,8 @@ from cohortloom.operators.enrichment import enrich, label_lines
 from cohortloom.schema import BY_MONTH, COHORT_TYPES, CUSTOMER, OFFSET, POSITION, REQUIRED_COLUMNS
 from cohortloom.sources.tables import read_clean_lines, read_table
 from cohortloom.sources.warehouse import warehouse_lines
-from cohortloom.storage.folders import new_folder, write_table_by_brand
+from cohortloom.storage.folders import write_table_by_brand
+from cohortloom.storage.tables import new_version
 
 
 def first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,8 @@ def assign_cohorts(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store every identified line with both of its cohorts and its offset, partitioned by brand."""
     lines = label_lines(read_clean_lines(spark, data_dir))
     facts = lines.select(*POSITION, *CUSTOMER, "day", "total_sales", "month_cohort", "product_cohort", OFFSET)
-    return write_table_by_brand(facts, output_dir or new_folder(spark, "labelled-lines"))
+    with new_version(spark, output_dir) as folder:
+        return write_table_by_brand(facts, folder)
 
 
 def cohort_cells(spark: SparkSession, data_dir: str, cohort_type: str | None = None) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from datetime import datetime
 
-# The brand whose bundle is published.
+# The brand of the sample tables whose bundle is published. The command line insists on being told a brand.
 BRAND_NAME, BRAND_ID = "Quillomere", "br_7bb30258"
+# The names that shops are known to give to required columns.
+KNOWN_RENAMES = "email=customer_email,Total Sales=total_sales"
 # The time that reports are stamped with.
 RUN_TIME = datetime(2025, 4, 1, 6)
 # The times at which incremental jobs cut the arrivals into batches.

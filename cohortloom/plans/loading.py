@@ -10,7 +10,8 @@ from cohortloom.sources.brand_sales import SUCCESS, load_sales
 from cohortloom.sources.csv_exports import is_readable, lay_out_files, scan_exports
 from cohortloom.sources.tables import read_clean_lines, read_export_files, read_raw_lines, read_table
 from cohortloom.sources.uploads import list_brand_uploads
-from cohortloom.storage.folders import new_folder, write_table
+from cohortloom.storage.folders import write_table
+from cohortloom.storage.tables import new_version
 
 
 def select_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,21 +22,23 @@ def select_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_encoding_fallback(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Detect each file's encoding and store its text as UTF-8."""
     texts = transcode(read_export_files(spark, data_dir))
-    return write_table(texts, output_dir or new_folder(spark, "texts")).drop("text")
+    with new_version(spark, output_dir) as folder:
+        return write_table(texts, folder).drop("text")
 
 
 def union_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Lay all exports out in a folder, and scan it into one table by column name, keeping extra columns."""
-    folder = output_dir or new_folder(spark, "exports")
-    scan = scan_exports(lay_out_files(read_export_files(spark, data_dir), f"{folder}/files"), keep_extra=True)
-    write_table(scan.files.where(~is_readable()).select("url", "status"), f"{folder}/unreadable")
+    with new_version(spark, output_dir) as folder:
+        scan = scan_exports(lay_out_files(read_export_files(spark, data_dir), f"{folder}/files"), keep_extra=True)
+        write_table(scan.files.where(~is_readable()).select("url", "status"), f"{folder}/unreadable")
     return scan.records
 
 
 def load_brand_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Combine each brand's CSV exports into raw lines, and store the brands that fail with their causes."""
     sales = load_sales(*(read_table(spark, data_dir, name) for name in ("brands", "uploads", "export_files")))
-    write_table(sales.statuses.where(F.col("status") != SUCCESS), output_dir or new_folder(spark, "failed-brands"))
+    with new_version(spark, output_dir) as folder:
+        write_table(sales.statuses.where(F.col("status") != SUCCESS), folder)
     return sales.lines
 
 

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from cohortloom.functions.days import wall_clock
 from cohortloom.models import alive, bootstrap, column_roles, propensity, recommendations, segments, spend, titles
 from cohortloom.operators.cells import cohort_metrics
+from cohortloom.operators.salting import balanced_join
 from cohortloom.plans.defaults import OPEN_FROM, TRAINING_CUTOFF
 from cohortloom.schema import BY_PRODUCT
 from cohortloom.sources.csv_exports import inspect_files, rename_columns, scan_inspected
 from cohortloom.sources.tables import read_clean_lines, read_export_files
-from cohortloom.storage.folders import materialize, new_folder, write_table
+from cohortloom.storage.folders import materialize, write_table
+from cohortloom.storage.tables import new_version
 
 
 def ltv_bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,17 +32,24 @@ def repeat_propensity(
     """Train and store a model of who buys again within six months, and score every customer."""
     customers = materialize(propensity.first_date_features(read_clean_lines(spark, data_dir), test_from, open_from))
     model = propensity.fit_propensity(customers)
-    model.save(output_dir or new_folder(spark, "propensity-model"))
+    with new_version(spark, output_dir) as folder:
+        model.save(folder)
     return propensity.score_propensity(model, customers)
 
 
 def customer_ltv_prediction(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = TRAINING_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime = TRAINING_CUTOFF,
+    feature_reach: float = spend.FEATURE_REACH,
+    max_multiple: float = spend.MAX_MULTIPLE,
 ) -> DataFrame:
     """Train and store a model of next year's spend, and set its predictions beside what customers did spend."""
     histories = materialize(spend.spend_histories(read_clean_lines(spark, data_dir), cutoff))
-    model = spend.fit_spend(histories)
-    model.save(output_dir or new_folder(spark, "spend-model"))
+    model = spend.fit_spend(histories, feature_reach, max_multiple)
+    with new_version(spark, output_dir) as folder:
+        model.save(folder)
     return spend.score_spend(model, histories)
 
 
@@ -61,9 +70,11 @@ def next_product_recommendations(spark: SparkSession, data_dir: str, cutoff: dat
 
 def map_renamed_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recognise required columns under other names, and store the mapping and the lines that it recovers."""
-    folder, files = output_dir or new_folder(spark, "renamed-columns"), read_export_files(spark, data_dir)
-    renames = write_table(column_roles.find_renamed_columns(files), f"{folder}/renames")
-    write_table(scan_inspected(rename_columns(inspect_files(files), renames)).records, f"{folder}/recovered_lines")
+    files = read_export_files(spark, data_dir)
+    with new_version(spark, output_dir) as folder:
+        renames = write_table(column_roles.find_renamed_columns(files), f"{folder}/renames")
+        affected = balanced_join(files, renames.where(F.col("source_column").isNotNull()), ["url"], "semi")
+        write_table(scan_inspected(rename_columns(inspect_files(affected), renames)).records, f"{folder}/recovered_lines")
     return renames
 
 

@@ -8,13 +8,15 @@ from cohortloom.operators.customers import customer_months
 from cohortloom.quality import exports, files, lines
 from cohortloom.sources.csv_exports import is_readable
 from cohortloom.sources.tables import read_clean_lines, read_export_files, read_raw_lines, read_table
-from cohortloom.storage.folders import materialize, new_folder, write_table
+from cohortloom.storage.folders import materialize, write_table
+from cohortloom.storage.tables import new_version
 
 
 def validate_export_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every export file, and store the unreadable ones in a quarantine table."""
     checked = materialize(files.validate_files(read_export_files(spark, data_dir)))
-    write_table(checked.where(~is_readable()).select("url", "status"), output_dir or new_folder(spark, "quarantine"))
+    with new_version(spark, output_dir) as folder:
+        write_table(checked.where(~is_readable()).select("url", "status"), folder)
     return checked
 
 
@@ -27,7 +29,8 @@ def export_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store, with reasons, every raw line whose sale the reports lose."""
     findings = lines.lines_with_findings(read_raw_lines(spark, data_dir))
-    return write_table(findings, output_dir or new_folder(spark, "quarantine"))
+    with new_version(spark, output_dir) as folder:
+        return write_table(findings, folder)
 
 
 def upload_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:

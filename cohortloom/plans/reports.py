@@ -5,16 +5,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.functions.days import ISO
+from cohortloom.functions.days import INFERRED, ISO
 from cohortloom.operators.cells import cohort_metrics
-from cohortloom.plans.defaults import BRAND_ID, BRAND_NAME, RUN_TIME
+from cohortloom.plans.defaults import BRAND_ID, BRAND_NAME, KNOWN_RENAMES, RUN_TIME
 from cohortloom.reports import bundles, csv_files, deliveries, manifest, serving
 from cohortloom.reports.matrices import matrix_cells, report_matrices
-from cohortloom.schema import BY_MONTH, BY_PRODUCT, LTV, OFFSET, REPEAT_RATE, REVENUE
+from cohortloom.schema import BY_MONTH, BY_PRODUCT, LTV, OFFSET, REPEAT_RATE, REQUIRED_COLUMNS, REVENUE, require_known
 from cohortloom.sources.requests import distinct_requests
 from cohortloom.sources.tables import read_clean_lines, read_table
 from cohortloom.storage.folders import new_folder
-from cohortloom.storage.tables import StoredTable
+from cohortloom.storage.tables import StoredTable, current_version
 
 _VALUE_NAMES = {LTV: "ltv", REVENUE: "revenue", REPEAT_RATE: "repeat_purchase_rate"}
 
@@ -23,6 +23,15 @@ def _matrices(spark: SparkSession, data_dir: str, report_type: str, cohort_type:
     return report_matrices(cohort_metrics(read_clean_lines(spark, data_dir), [cohort_type]), [report_type])
 
 
+def _reading(spark: SparkSession, day_format: str, renames: str | None, renames_dir: str | None) -> bundles.Reading:
+    """Renames come from the output folder of ``map_renamed_columns``, or else as ``name=required_column,...``."""
+    if renames_dir:
+        return bundles.Reading(day_format, spark.read.parquet(f"{current_version(spark, renames_dir)}/renames"))
+    listed = dict(pair.rpartition("=")[::2] for pair in renames.split(",")) if renames else {}
+    require_known("required column", listed.values(), REQUIRED_COLUMNS)
+    return bundles.Reading(day_format, listed or None)
+
+
 def _deliver(
     spark: SparkSession, data_dir: str, output_dir: str | None, report_type: str, cohort_type: str
 ) -> DataFrame:
@@ -89,19 +98,42 @@ def report_bundle(
     brand_id: str = BRAND_ID,
     run_time: datetime = RUN_TIME,
     day_format: str = ISO,
+    renames: str | None = None,
+    renames_dir: str | None = None,
 ) -> DataFrame:
     """Publish one brand's six reports and manifest from its uploaded CSV exports."""
     uploads, files = read_table(spark, data_dir, "uploads"), read_table(spark, data_dir, "export_files")
-    folder = output_dir or new_folder(spark, "bundles")
-    return bundles.publish_brand(uploads, files, brand_name, brand_id, run_time, folder, day_format)
+    folder, reading = output_dir or new_folder(spark, "bundles"), _reading(spark, day_format, renames, renames_dir)
+    return bundles.publish_brand(uploads, files, brand_name, brand_id, run_time, folder, reading)
 
 
 def report_bundles_all_brands(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    day_format: str = ISO,
+    renames: str | None = None,
+    renames_dir: str | None = None,
 ) -> DataFrame:
     """Publish every brand's bundle, isolating brands that fail and keeping those that an earlier attempt finished."""
     brands, uploads, files = (read_table(spark, data_dir, name) for name in ("brands", "uploads", "export_files"))
-    return bundles.publish_all_brands(brands, uploads, files, run_time, output_dir or new_folder(spark, "bundles"))
+    folder, reading = output_dir or new_folder(spark, "bundles"), _reading(spark, day_format, renames, renames_dir)
+    return bundles.publish_all_brands(brands, uploads, files, run_time, folder, reading)
+
+
+def recover_brand_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    renames: str | None = KNOWN_RENAMES,
+    renames_dir: str | None = None,
+) -> DataFrame:
+    """Publish every brand's bundle afresh, reading local date formats and renamed columns too."""
+    brands, uploads, files = (read_table(spark, data_dir, name) for name in ("brands", "uploads", "export_files"))
+    folder, reading = output_dir or new_folder(spark, "bundles"), _reading(spark, INFERRED, renames, renames_dir)
+    return bundles.republish_all_brands(brands, uploads, files, run_time, folder, reading)
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,10 +141,18 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_requests(read_table(spark, data_dir, "report_requests"))
 
 
-def serve_report_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def serve_report_requests(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    day_format: str = ISO,
+    renames: str | None = None,
+    renames_dir: str | None = None,
+) -> DataFrame:
     """Publish the bundles that the logged requests ask for, and record each request's outcome."""
     log, uploads, files = (read_table(spark, data_dir, name) for name in ("report_requests", "uploads", "export_files"))
-    return serving.serve_requests(log, uploads, files, output_dir or new_folder(spark, "bundles"))
+    folder, reading = output_dir or new_folder(spark, "bundles"), _reading(spark, day_format, renames, renames_dir)
+    return serving.serve_requests(log, uploads, files, folder, reading)
 
 
 def resume_report_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,8 @@
 """From uploaded CSV exports to a published bundle: six report files and a manifest.
 
 Any number of bundles is made by one set of Spark jobs; nothing loops over brands. A bundle's manifest is written
-after its reports, so a manifest means a complete bundle.
+after its reports, and one that is there from an earlier attempt is emptied before them. So whatever a manifest lists
+is complete and belongs together.
 """
 
 from datetime import datetime
@@ -12,15 +13,18 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.days import ISO, run_stamp, wall_clock
 from cohortloom.functions.paths import folder_for
-from cohortloom.operators.cells import cohort_metrics
-from cohortloom.operators.cleaning import clean
+from cohortloom.operators.cells import cells_of_months, with_ratios
+from cohortloom.operators.cleaning import is_identified, non_empty
+from cohortloom.operators.customers import monthly_summaries, with_borrowed_products, with_offsets
+from cohortloom.operators.salting import balanced_join
 from cohortloom.reports.csv_files import write_reports
-from cohortloom.reports.manifest import date_ranges, file_name, for_each_report, replace_run
+from cohortloom.reports.manifest import file_name, for_each_report, replace_run
 from cohortloom.reports.matrices import matrix_cells, report_matrices
-from cohortloom.schema import OFFSET
+from cohortloom.schema import CUSTOMER, OFFSET
 from cohortloom.sources.brand_sales import SUCCESS, load_sales
-from cohortloom.storage.files import write_text_files
-from cohortloom.storage.folders import Location, broadcast_if_small, materialize
+from cohortloom.sources.csv_exports import Renames
+from cohortloom.storage.files import write_files, write_text_files
+from cohortloom.storage.folders import Location, materialize
 from cohortloom.storage.tables import StoredTable
 
 MANIFEST_COLUMNS = {
@@ -36,6 +40,7 @@ MANIFEST_COLUMNS = {
     "end_date": "string",
 }
 _NAMED_REPORT = ["brand_name", "report_type", "cohort_type"]
+_CELL_COLUMNS = ["report_type", "cohort_type", "cohort", OFFSET, "cohort_size", "value"]
 
 
 class BundleFailed(ValueError):
@@ -46,26 +51,54 @@ class BundleFailed(ValueError):
         self.cause = cause
 
 
+class Reading(NamedTuple):
+    """How exports are read. The defaults take only ISO days, and the required columns only under their own names."""
+
+    day_format: str = ISO
+    renames: Renames | None = None
+
+
 class Computed(NamedTuple):
     outcomes: DataFrame
-    """One row per ``brand_name``: its ``status``, and on success its ``start_date`` and ``end_date``."""
+    """By ``brand_name``: its ``status``, and on success ``start_date``, ``end_date``, ``day_format``, ``undated_lines``."""
     matrices: DataFrame
     """The matrix rows of all six reports, by ``brand_name``."""
 
 
-def compute_reports(names: DataFrame, uploads: DataFrame, files: DataFrame, day_format: str = ISO) -> Computed:
-    """Compute the reports once for each distinct ``brand_name``. A name's failure affects no other."""
+def compute_reports(names: DataFrame, uploads: DataFrame, files: DataFrame, reading: Reading = Reading()) -> Computed:
+    """Compute the reports for each ``brand_name``, which must be distinct. A name's failure affects no other."""
     # The name alone decides which lines belong together, so it takes the place of the brand id until publishing.
-    scopes = names.select("brand_name", F.col("brand_name").alias("brand_id")).distinct()
-    sales = load_sales(scopes, uploads, files)
-    lines = clean(sales.lines, day_format)
-    nothing_clean = (F.col("status") == SUCCESS) & F.col("start_date").isNull()
-    outcomes = sales.statuses.join(date_ranges(lines), "brand_id", "left").withColumn(
-        "status", F.when(nothing_clean, "no_lines").otherwise(F.col("status"))
+    scopes = names.select("brand_name", F.col("brand_name").alias("brand_id"))
+    sales = load_sales(scopes, uploads, files, reading.renames)
+    # Undated lines are only counted, so they are summarized with the anonymous ones, under no month.
+    lines = non_empty(sales.lines, reading.day_format).withColumn(
+        "customer_email", F.when(F.col("day").isNotNull(), F.col("customer_email"))
     )
+    summaries = with_offsets(monthly_summaries(lines, extra=[F.max("day_format").alias("day_format")]))
+    extents = "first_day", "last_day", "n_lines", "day_format"
+    months = materialize(
+        summaries.select(*CUSTOMER, "first_month", "first_product", OFFSET, "total_sales", "has_repeat", *extents)
+    )
+    cells = cells_of_months(with_borrowed_products(months.where(is_identified()).drop(*extents)), borrow=False)
     return Computed(
-        materialize(outcomes.withColumnRenamed("brand_id", "brand_name")),
-        report_matrices(cohort_metrics(lines)).withColumnRenamed("brand_id", "brand_name"),
+        materialize(_outcomes(sales.statuses, months).withColumnRenamed("brand_id", "brand_name")),
+        report_matrices(with_ratios(cells)).withColumnRenamed("brand_id", "brand_name"),
+    )
+
+
+def _outcomes(statuses: DataFrame, months: DataFrame) -> DataFrame:
+    has_lines = F.count("first_day") > 0
+    undated = F.sum(F.when(F.col("first_day").isNull(), F.col("n_lines")).otherwise(0))
+    return (
+        months.unionByName(statuses, allowMissingColumns=True)
+        .groupBy("brand_id")
+        .agg(
+            F.when((F.max("status") == SUCCESS) & ~has_lines, "no_lines").otherwise(F.max("status")).alias("status"),
+            F.min("first_day").cast("date").cast("string").alias("start_date"),
+            F.max("last_day").cast("date").cast("string").alias("end_date"),
+            F.when(has_lines, F.max("day_format")).alias("day_format"),
+            F.when(has_lines, undated).alias("undated_lines"),
+        )
     )
 
 
@@ -86,21 +119,22 @@ def publish(bundles: DataFrame, computed: Computed, output_dir: str) -> DataFram
     ``bundles`` has ``brand_name``, ``brand_id``, ``run_stamp`` and the ``folder`` below ``output_dir``.
     """
     succeeded = bundles.join(computed.outcomes.where(F.col("status") == SUCCESS), "brand_name")
-    manifests = broadcast_if_small(
+    manifests = materialize(
         for_each_report(succeeded)
         .select("*", file_name())
         .join(_matrix_totals(computed.matrices), _NAMED_REPORT, "left")
         .fillna(0)
     )
     targets = manifests.select(*_NAMED_REPORT, F.concat_ws("/", "folder", "file_name").alias("path"))
-    filled = computed.matrices.join(targets, _NAMED_REPORT)
+    filled = balanced_join(computed.matrices, targets, _NAMED_REPORT)
     empty = manifests.where(F.col("n_cohorts") == 0).select(F.concat_ws("/", "folder", "file_name").alias("path"))
-    write_reports(filled.unionByName(empty, allowMissingColumns=True), output_dir)
     entries = manifests.select(
         F.format_string("%s/manifest_%s.json", "folder", "run_stamp").alias("path"),
         "position",
         F.to_json(F.struct(*MANIFEST_COLUMNS)).alias("line"),
     )
+    write_files(entries.where(F.col("position") == 1).withColumn("content", F.lit("")), output_dir, only_existing=True)
+    write_reports(filled.unionByName(empty, allowMissingColumns=True), output_dir)
     write_text_files(entries, output_dir, order=["position"])
     return manifests
 
@@ -124,7 +158,7 @@ def publish_brand(
     brand_id: str,
     run_time: datetime,
     output_dir: str,
-    day_format: str = ISO,
+    reading: Reading = Reading(),
 ) -> DataFrame:
     """Publish one brand's bundle under its brand id, and return one row per published cell.
 
@@ -134,28 +168,44 @@ def publish_brand(
     if not brand_name or not brand_id:
         raise ValueError("Both a brand name and a brand id are required")
     brand = uploads.sparkSession.sql("VALUES (?, ?) AS brand(brand_name, brand_id)", [brand_name, brand_id])
-    computed = compute_reports(brand, uploads, files, day_format)
+    computed = compute_reports(brand, uploads, files, reading)
     status = computed.outcomes.first()["status"]
     if status != SUCCESS:
         raise BundleFailed(brand_name, status)
     manifests = publish(_brand_bundles(brand, run_time), computed, output_dir)
-    cells = matrix_cells(computed.matrices).join(manifests, _NAMED_REPORT)
-    return cells.select(
-        "brand_id",
-        "report_type",
-        "cohort_type",
-        "cohort",
-        OFFSET,
-        "cohort_size",
-        "value",
-        "file_name",
-        "start_date",
-        "end_date",
-    )
+    cells = balanced_join(matrix_cells(computed.matrices), manifests, _NAMED_REPORT)
+    return cells.select("brand_id", *_CELL_COLUMNS, "file_name", "start_date", "end_date")
+
+
+def _publish_brands(brands: DataFrame, computed: Computed, run_time: datetime, output_dir: str) -> DataFrame:
+    """Publish the brands that succeeded. Record the others with their cause in ``failed_brands``, and return them."""
+    publish(_brand_bundles(brands, run_time), computed, output_dir)
+    causes = brands.join(computed.outcomes, "brand_name").where(F.col("status") != SUCCESS).select("brand_id", "status")
+    return replace_run(StoredTable(brands.sparkSession, f"{output_dir}/failed_brands"), causes, run_time)
+
+
+def republish_all_brands(
+    brands: DataFrame, uploads: DataFrame, files: DataFrame, run_time: datetime, output_dir: str, reading: Reading
+) -> DataFrame:
+    """Publish every brand's bundle afresh, in the place of any for this run time, and return the published cells.
+
+    Each has its brand's ``day_format`` and number of ``undated_lines``. A failed brand gives just its ``status``.
+    """
+    computed = compute_reports(brands.select("brand_name").distinct(), uploads, files, reading)
+    failed = _publish_brands(brands, computed, run_time, output_dir)
+    outcomes = materialize(brands.join(computed.outcomes, "brand_name"))
+    cells = balanced_join(matrix_cells(computed.matrices), outcomes, ["brand_name"])
+    columns = "brand_id", "status", "day_format", "undated_lines", *_CELL_COLUMNS, "start_date", "end_date"
+    return cells.select(*columns).unionByName(failed, allowMissingColumns=True)
 
 
 def publish_all_brands(
-    brands: DataFrame, uploads: DataFrame, files: DataFrame, run_time: datetime, output_dir: str
+    brands: DataFrame,
+    uploads: DataFrame,
+    files: DataFrame,
+    run_time: datetime,
+    output_dir: str,
+    reading: Reading = Reading(),
 ) -> DataFrame:
     """Publish every brand's bundle, and return six rows per brand with its ``status`` and manifest.
 
@@ -164,12 +214,8 @@ def publish_all_brands(
     """
     spark = brands.sparkSession
     unfinished = materialize(brands.join(read_manifests(spark, output_dir, run_time), "brand_id", "left_anti"))
-    computed = compute_reports(unfinished, uploads, files)
-    publish(_brand_bundles(unfinished, run_time), computed, output_dir)
-    causes = (
-        unfinished.join(computed.outcomes, "brand_name").where(F.col("status") != SUCCESS).select("brand_id", "status")
-    )
-    failed = replace_run(StoredTable(spark, f"{output_dir}/failed_brands"), causes, run_time)
+    computed = compute_reports(unfinished.select("brand_name").distinct(), uploads, files, reading)
+    failed = _publish_brands(unfinished, computed, run_time, output_dir)
     finished = read_manifests(spark, output_dir, run_time).join(brands, "brand_id", "left_semi")
     rows = finished.withColumn("status", F.lit(SUCCESS)).unionByName(for_each_report(failed), allowMissingColumns=True)
     key, measures = list(MANIFEST_COLUMNS)[:3], list(MANIFEST_COLUMNS)[3:]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.csv_text import quote
 from cohortloom.functions.paths import folder_for
-from cohortloom.storage.files import write_text_files
+from cohortloom.storage.files import write_files
 
 _LEADING_COLUMNS = ["cohort", "cohort_size"]
 
@@ -20,16 +20,12 @@ def write_reports(matrices: DataFrame, folder: str) -> None:
 
     A row with a null cohort stands for a report without customers, whose file has only the header.
     """
-    headers = (
-        matrices.select("path", "offsets")
-        .distinct()
-        .select("path", F.lit(None).alias("cohort"), _record(F.lit(_LEADING_COLUMNS), "offsets").alias("line"))
-    )
     leading = F.array(quote(F.col("cohort")), F.col("cohort_size").cast("string"))
-    records = matrices.where(F.col("cohort").isNotNull()).select(
-        "path", "cohort", _record(leading, "values").alias("line")
-    )
-    write_text_files(headers.unionByName(records), folder, order=["cohort"])
+    record = F.when(F.col("cohort").isNotNull(), _record(leading, "values")).alias("record")
+    opens_file = F.row_number().over(Window.partitionBy("path").orderBy("cohort")) == 1
+    lines = F.concat_ws("\n", F.when(opens_file, _record(F.lit(_LEADING_COLUMNS), "offsets")), "record", F.lit(""))
+    pieces = matrices.select("path", "cohort", "offsets", record).withColumn("content", lines)
+    write_files(pieces.sortWithinPartitions("path", "cohort"), folder)
 
 
 def write_brand_reports(matrices: DataFrame, folder: str, file_name: str) -> None:

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.operators.cells import CELL
+from cohortloom.operators.salting import balanced_join
 from cohortloom.schema import LTV, OFFSET, REPEAT_RATE, REPORT_TYPES, REVENUE, require_known
-from cohortloom.storage.folders import broadcast_if_small, materialize
+from cohortloom.storage.folders import materialize
 
 REPORT = ("brand_id", "report_type", "cohort_type")
 
@@ -39,14 +40,15 @@ def report_matrices(metrics: DataFrame, report_types: Sequence[str] = REPORT_TYP
         .groupBy(*REPORT, "cohort", "cohort_size")
         .agg(F.map_from_entries(F.collect_list(entry)).alias("cells"))
     )
-    columns = broadcast_if_small(
+    columns = materialize(
         rows.select(*REPORT, F.explode_outer(F.map_keys("cells")).alias(OFFSET))
         .groupBy(*REPORT)
         .agg(F.sort_array(F.collect_set(OFFSET)).alias("offsets"))
     )
     gap = F.when(F.size("cells") > 0, F.lit(0.0))
     values = F.transform("offsets", lambda offset: F.coalesce(F.try_element_at("cells", offset), gap))
-    return rows.join(columns, list(REPORT)).select(*REPORT, "cohort", "cohort_size", "offsets", values.alias("values"))
+    laid_out = balanced_join(rows, columns, REPORT)
+    return laid_out.select(*REPORT, "cohort", "cohort_size", "offsets", values.alias("values"))
 
 
 def matrix_cells(matrices: DataFrame) -> DataFrame:

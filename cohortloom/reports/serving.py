@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 from cohortloom.functions.days import run_stamp
 from cohortloom.functions.paths import folder_for
 from cohortloom.operators.running import after, before, with_running
-from cohortloom.reports.bundles import compute_reports, publish
+from cohortloom.operators.salting import balanced_join
+from cohortloom.reports.bundles import Reading, compute_reports, publish
 from cohortloom.sources.brand_sales import SUCCESS
 from cohortloom.sources.requests import distinct_requests, only_valid
 from cohortloom.sources.uploads import equivalent_names, match_uploads
-from cohortloom.storage.folders import broadcast_if_small, materialize
+from cohortloom.storage.folders import materialize
 from cohortloom.storage.tables import StoredTable
 
 _BUNDLE = ["brand_name", "brand_id"]
 _RESULTS = ["start_date", "end_date", "customers", "run_stamp"]
 
 
-def serve_requests(log: DataFrame, uploads: DataFrame, files: DataFrame, output_dir: str) -> DataFrame:
+def serve_requests(
+    log: DataFrame, uploads: DataFrame, files: DataFrame, output_dir: str, reading: Reading = Reading()
+) -> DataFrame:
     """Publish what the valid requests ask for, and store each request's outcome in the table ``request_outcomes``.
 
     Requests with the same name and id share one bundle, stamped with the time of the latest. It is written to a
@@ -40,9 +43,9 @@ def serve_requests(log: DataFrame, uploads: DataFrame, files: DataFrame, output_
             F.concat_ws("/", folder_for("brand_id"), folder_for("brand_name")).alias("folder"),
         )
     )
-    computed = compute_reports(bundles, uploads, files)
+    computed = compute_reports(bundles.select("brand_name").distinct(), uploads, files, reading)
     published = publish(bundles, computed, output_dir).where(F.col("position") == 1).select("folder", *_RESULTS)
-    results = broadcast_if_small(
+    results = materialize(
         bundles.drop("run_stamp")
         .join(computed.outcomes.select("brand_name", "status"), "brand_name")
         .join(published, "folder", "left")
@@ -50,7 +53,7 @@ def serve_requests(log: DataFrame, uploads: DataFrame, files: DataFrame, output_
     )
     outcome = F.coalesce("error", "status")
     code = F.when(outcome == SUCCESS, HTTPStatus.OK.value).otherwise(HTTPStatus.BAD_REQUEST.value)
-    answered = requests.join(results, _BUNDLE, "left")
+    answered = balanced_join(requests, results, _BUNDLE, "left")
     table = StoredTable(log.sparkSession, f"{output_dir}/request_outcomes")
     table.replace(
         answered.select("request_id", *_BUNDLE, code.alias("http_status"), outcome.alias("outcome"), *_RESULTS)

@@ -3,14 +3,24 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.schema import EXPORT, REQUIRED_COLUMNS
+from cohortloom.operators.salting import ROWS_PER_SALT, balanced_join, is_small
+from cohortloom.schema import REQUIRED_COLUMNS
 from cohortloom.session import shuffle_partitions
-from cohortloom.sources.csv_exports import NO_CONTENT, Scan, is_readable, scan_exports
+from cohortloom.sources.csv_exports import (
+    NO_CONTENT,
+    Renames,
+    Scan,
+    inspect_files,
+    is_readable,
+    rename_columns,
+    scan_inspected,
+)
 from cohortloom.sources.uploads import match_uploads
-from cohortloom.storage.folders import broadcast_if_small, materialize
+from cohortloom.storage.folders import materialize
 
 SUCCESS = "success"
 
@@ -22,18 +32,44 @@ class BrandSales(NamedTuple):
     """The raw lines of the brands that succeeded."""
 
 
-def scan_uploads(selected: DataFrame, files: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) -> Scan:
-    """Read the file at the ``url`` of each brand and upload. One without a file gets the status ``no_content``."""
-    # As an inner join to a table of known size, a small selection picks its files without shuffling all the others.
+def fetch_files(stored_urls: DataFrame, files: DataFrame) -> DataFrame:
+    """The ``url`` and ``content`` of each of the files that is listed, once. Their bytes cross one shuffle.
+
+    The ``url`` column alone tells which parts of the table hold these files, and no other part's content is read.
+    """
+    urls, fits = stored_urls.select("url"), is_small(stored_urls)
+    wanted = F.broadcast(urls) if fits else urls.distinct()
+    try:
+        part = files.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        # The table is not read from files, so it has no parts to skip.
+        holding = files
+    else:
+        parts = files.select("url", part.alias("part")).join(wanted, "url", "semi").select("part").distinct()
+        holding = files.where(part.isin([path for (path,) in parts.collect()]))
+    fetched = holding.select("url", "content").join(wanted, "url", "semi")
+    # A few parts may hold all the files, and parsing is far more work than reading.
+    return fetched.repartition(shuffle_partitions(files.sparkSession), "url") if fits else fetched
+
+
+def scan_uploads(
+    selected: DataFrame, files: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS, renames: Renames | None = None
+) -> Scan:
+    """Read the file at the ``url`` of each brand and upload. One without a file gets the status ``no_content``.
+
+    A file is parsed once, however many uploads list it.
+    """
     selected = materialize(selected)
-    attached = selected.join(files.select("url", "content"), "url").drop("url")
-    # Many uploads may list one file. Spreading by upload keeps all those copies from being parsed in one task.
-    scan = scan_exports(attached.repartition(shuffle_partitions(selected.sparkSession), *EXPORT), columns)
-    findings = selected.join(scan.files.select(*EXPORT, "status", "missing_columns"), list(EXPORT), "left")
-    return Scan(findings.fillna({"status": NO_CONTENT}), scan.records)
+    scan = scan_inspected(rename_columns(inspect_files(fetch_files(selected, files)), renames), columns)
+    findings = balanced_join(selected, scan.files, ["url"], "left").fillna({"status": NO_CONTENT})
+    records, listed, carried = scan.records, selected.where(F.col("url").isNotNull()), selected.drop("url").columns
+    if not listed.groupBy("url").count().where(F.col("count") > ROWS_PER_SALT).isEmpty():
+        # The records of such a file are copied for each upload, which should not all happen in one task.
+        records = records.repartition(shuffle_partitions(files.sparkSession), "url", "row_seq")
+    return Scan(findings, balanced_join(records, listed, ["url"]).select(*carried, "row_seq", *columns))
 
 
-def load_sales(brands: DataFrame, uploads: DataFrame, files: DataFrame) -> BrandSales:
+def load_sales(brands: DataFrame, uploads: DataFrame, files: DataFrame, renames: Renames | None = None) -> BrandSales:
     """Load the exports of each ``brand_id`` by its ``brand_name``. Nothing is deduplicated.
 
     A report over part of a brand's sales would be silently wrong, so a brand gives all of its lines or none. The
@@ -41,15 +77,16 @@ def load_sales(brands: DataFrame, uploads: DataFrame, files: DataFrame) -> Brand
     ``missing_column``, which means that a required column is in none of the brand's files.
     """
     selected = match_uploads(brands, uploads).select("brand_id", "upload_seq", "url")
-    scan = scan_uploads(selected, files)
+    scan = scan_uploads(selected, files, renames=renames)
     lacking = [F.bool_and(F.array_contains("missing_columns", name)) for name in REQUIRED_COLUMNS]
     status = (
-        F.when(F.bool_or(F.col("url").isNull()), "no_attachment")
+        F.when(F.count("status") == 0, "no_uploads")
+        .when(F.count("url") < F.count("status"), "no_attachment")
         .when(F.bool_or(~is_readable()), "unreadable_file")
         .when(F.greatest(*lacking), "missing_column")
         .otherwise(SUCCESS)
     )
-    checked = scan.files.groupBy("brand_id").agg(status.alias("status"))
-    statuses = broadcast_if_small(brands.select("brand_id").join(checked, "brand_id", "left").fillna("no_uploads"))
+    findings = scan.files.unionByName(brands.select("brand_id"), allowMissingColumns=True)
+    statuses = materialize(findings.groupBy("brand_id").agg(status.alias("status")))
     loaded = statuses.where(F.col("status") == SUCCESS)
-    return BrandSales(statuses, scan.records.join(loaded, "brand_id", "left_semi"))
+    return BrandSales(statuses, balanced_join(scan.records, loaded, ["brand_id"], "semi"))

@@ -4,7 +4,7 @@ The input is a DataFrame with one row per file and its bytes in ``content``. A f
 shuffle, and no file can stop the job or affect another.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,14 +13,19 @@ from pyspark.sql import functions as F
 from cohortloom.functions import csv_text
 from cohortloom.functions.paths import path_for_url, url_of_path
 from cohortloom.functions.values import null_if_missing
+from cohortloom.operators.salting import balanced_join
 from cohortloom.schema import REQUIRED_COLUMNS
 from cohortloom.storage.files import write_files
-from cohortloom.storage.folders import Location, broadcast_if_small, materialize
+from cohortloom.storage.folders import Location, materialize
 
 READABLE = "ok"
 NO_CONTENT = "no_content"
 _BYTE_ORDER_MARK = "\ufeff"
 
+# Other names for required columns: from name to required column for all files, or as a table of ``url``,
+# ``source_column`` and ``required_column``.
+Renames = Mapping[str, str] | DataFrame
+
 
 class Scan(NamedTuple):
     """What one pass over export files found."""
@@ -70,14 +75,24 @@ def inspect_files(files: DataFrame) -> DataFrame:
     )
 
 
-def rename_columns(inspected: DataFrame, renames: DataFrame) -> DataFrame:
-    """The inspected files that ``renames`` has a ``source_column`` for, with its ``required_column`` in its place."""
-    known = renames.where(F.col("source_column").isNotNull())
-    maps = known.groupBy("url").agg(
-        F.map_from_entries(F.collect_list(F.struct("source_column", "required_column"))).alias("new_names")
-    )
-    header = F.transform("header", lambda name: F.coalesce(F.try_element_at("new_names", name), name))
-    return inspected.join(broadcast_if_small(maps), "url").withColumn("header", header).drop("new_names")
+def rename_columns(inspected: DataFrame, renames: Renames | None) -> DataFrame:
+    """Give the columns of inspected files their required names, where a file lacks that name."""
+    if renames is None:
+        return inspected
+    if isinstance(renames, DataFrame):
+        entries = F.collect_list(F.struct("source_column", "required_column"))
+        known = renames.where(F.col("source_column").isNotNull()).groupBy("url")
+        maps = materialize(known.agg(F.map_from_entries(entries).alias("new_names")))
+        mapped = balanced_join(inspected, maps, ["url"], "left")
+    else:
+        listed = F.map_from_arrays(F.lit(list(renames)), F.lit(list(renames.values())))
+        mapped = inspected.withColumn("new_names", listed.cast("map<string, string>"))
+
+    def renamed(name: Column) -> Column:
+        required = F.try_element_at("new_names", name)
+        return F.when(~F.array_contains("header", required), required).otherwise(name)
+
+    return mapped.withColumn("header", F.transform("header", renamed)).drop("new_names")
 
 
 def missing_columns(header: Column) -> Column:

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.operators.running import before, with_running
+from cohortloom.operators.salting import balanced_join
+from cohortloom.storage.folders import materialize
 
 _ANCHOR_LENGTHS = (32, 16, 8, 4, 2, 1)
 
@@ -34,12 +36,12 @@ def match_uploads(names: DataFrame, uploads: DataFrame) -> DataFrame:
     """
     listed = uploads.withColumn("brand_list", F.array_join("brands", ", ")).where(F.col("brand_list") != "")
     lists = listed.select("brand_list").distinct()
-    matches = (
+    matches = materialize(
         lists.withColumn("anchor", F.explode(_possible_anchors(F.col("brand_list"))))
         .join(names.withColumn("anchor", _anchor(F.col("brand_name"))), "anchor")
         .where(F.col("brand_list").contains(F.col("brand_name")))
     )
-    return listed.join(matches, "brand_list").select(
+    return balanced_join(listed, matches, ["brand_list"]).select(
         *names.columns,
         "upload_seq",
         "uploaded_at",

@@ -9,8 +9,11 @@ import pytest
 
 from cohortloom.__main__ import main
 from cohortloom.operators.cells import cohort_metrics
+from cohortloom.plans.defaults import RUN_TIME
+from cohortloom.plans.models import map_renamed_columns
 from cohortloom.plans.reports import (
     ltv_by_product,
+    recover_brand_reports,
     report_bundle,
     report_bundles_all_brands,
     report_manifest,
@@ -114,6 +117,58 @@ def test_a_bundle_holds_the_six_reports_and_a_rerun_replaces_them(spark, data_di
     assert_same_rows(twice, doubled)
 
 
+def stop(*_, **__):
+    raise InterruptedError
+
+
+def test_a_stopped_rerun_on_changed_data_leaves_no_manifest_that_lists_its_files(spark, data_dir, tmp_path, monkeypatch):
+    report_bundle(spark, data_dir, str(tmp_path), "Walk-in", "acme")
+    assert bundles.read_manifests(spark, str(tmp_path), RUN_TIME).count() == 6
+    monkeypatch.setattr(bundles, "write_text_files", stop)
+    with pytest.raises(InterruptedError):
+        report_bundle(spark, data_dir, str(tmp_path), "Acme", "acme")
+    assert read_report(tmp_path / f"brand_id=acme/LTV_Month_{STAMP}.csv")[1:] == REPORTS["LTV_Month"]
+    assert bundles.read_manifests(spark, str(tmp_path), RUN_TIME).count() == 0
+
+
+@pytest.fixture(scope="module")
+def local_dir(tmp_path_factory) -> str:
+    """One brand writes its days month first, and one calls its amounts Total Sales."""
+    files = {
+        "US": HEADER + b"0,2024-01-01,a@b.c,,0\n1,1/31/2024,a@b.c,Mug,4\n2,2/1/2024,a@b.c,Mug,6\n3,2024-03-01,a@b.c,Z,9",
+        "Renamed": b"order_id,day,customer_email,product_title,Total Sales\n101,2024-01-31,a@b.c,Mug,7.50",
+        "Plain": UTF_8_EXPORT,
+    }
+    return write_tables(
+        tmp_path_factory.mktemp("local"),
+        brands=[(name, name) for name in ("US", "Renamed", "Idle")],
+        uploads=[upload(number, [name], name) for number, name in enumerate(files)],
+        export_files=files.items(),
+        report_requests=[(n, LANDED, json.dumps({"brand_name": name, "brand_id": name})) for n, name in enumerate(files)],
+    )
+
+
+def test_local_days_and_renamed_columns_are_recovered(spark, local_dir, tmp_path):
+    cells = recover_brand_reports(spark, local_dir, str(tmp_path))
+    shown = cells.where("report_type is null or report_type = 'LTV' and cohort_type = 'Month'")
+    assert sorted(shown.drop("report_type", "cohort_type", "start_date").collect()) == [
+        ("Idle", "no_uploads", *[None] * 7),
+        ("Renamed", "success", "iso", 0, "2024-01", 0, 1, 7.5, "2024-01-31"),
+        ("US", "success", "M/d/yyyy", 1, "2024-01", 0, 1, 4, "2024-02-01"),
+        ("US", "success", "M/d/yyyy", 1, "2024-01", 1, 1, 10, "2024-02-01"),
+    ]
+    assert len(list(tmp_path.glob("*/*.csv"))) == 12
+
+
+def test_every_bundle_job_offers_the_same_options(spark, local_dir, tmp_path):
+    options = {"day_format": "inferred", "renames": "Total Sales=total_sales"}
+    assert serve_report_requests(spark, local_dir, **options).where("http_status = 200").count() == 3
+    assert report_bundles_all_brands(spark, local_dir, **options).where("status = 'success'").count() == 12
+    map_renamed_columns(spark, local_dir, str(tmp_path))
+    cells = report_bundle(spark, local_dir, brand_name="Renamed", renames_dir=str(tmp_path))
+    assert {cell.value for cell in cells.collect()} == {7.5, None}
+
+
 def test_a_failing_brand_raises_its_cause_and_writes_nothing(spark, data_dir, tmp_path):
     with pytest.raises(bundles.BundleFailed, match="unreadable_file"):
         report_bundle(spark, data_dir, str(tmp_path), "unread", "x")
@@ -124,9 +179,6 @@ def test_a_failing_brand_raises_its_cause_and_writes_nothing(spark, data_dir, tm
 
 
 def test_the_nightly_run_isolates_failures_and_resumes(spark, data_dir, tmp_path, monkeypatch):
-    def stop(*_, **__):
-        raise InterruptedError
-
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(bundles, "write_text_files", stop)
         report_bundles_all_brands(spark, data_dir, str(tmp_path))
@@ -203,3 +255,9 @@ def test_the_command_line_passes_options_to_the_job(spark, small_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "saved")).first().file_name.endswith("_20300102_030405.csv")
     with pytest.raises(SystemExit, match="Unknown cohort type"):
         main(["cohort_cells", small_dir, "--cohort-type", "Week"])
+
+
+def test_the_command_line_assumes_no_brand(small_dir, capsys):
+    with pytest.raises(SystemExit):
+        main(["report_bundle", small_dir])
+    assert "required: --brand-name, --brand-id" in capsys.readouterr().err

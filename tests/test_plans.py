@@ -1,10 +1,16 @@
 """Properties of the physical plans that matter on large tables."""
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from cohortloom.analytics.lifetimes import with_end_date
 from cohortloom.operators.cells import cohort_metrics
+from cohortloom.sources.brand_sales import load_sales
 from cohortloom.sources.tables import read_clean_lines, read_table
 from cohortloom.sources.uploads import match_uploads
+from tests.building import LANDED, arrow_table, table, upload
+from tests.comparing import largest_task_share
 
 
 def plan_of(rows, capsys) -> str:
@@ -33,3 +39,30 @@ def test_names_are_matched_without_a_nested_loop(spark, small_dir, capsys):
     matched = match_uploads(read_table(spark, small_dir, "brands"), read_table(spark, small_dir, "uploads"))
     plan = plan_of(matched, capsys)
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+@pytest.mark.parametrize("session", ["spark", "unassisted"])
+def test_a_brand_reads_the_content_only_of_the_parts_with_its_files(request, session, tmp_path):
+    spark, content = request.getfixturevalue(session), b"order_id,day,customer_email,product_title,total_sales\n1\n2"
+    for number in range(12):
+        path = tmp_path / f"part {number}.parquet"
+        pq.write_table(arrow_table("export_files", [(url, content) for url in ("a", f"file {number}", "z")]), path)
+        if number != 7:
+            # Corrupted for the test: reading the contents of this part fails.
+            chunk = pq.read_metadata(path).row_group(0).column(1)
+            with path.open("r+b") as part:
+                part.seek(chunk.dictionary_page_offset)
+                part.write(b"\xff" * chunk.total_compressed_size)
+    uploads = table(spark, "uploads", [upload(1, ["Small"], "file 7"), upload(2, ["Small"], "file 7")])
+    sales = load_sales(table(spark, "brands", [("small", "Small")]), uploads, spark.read.parquet(str(tmp_path)))
+    assert sorted(sales.lines.select("upload_seq", "order_id").collect()) == [(1, "1"), (1, "2"), (2, "1"), (2, "2")]
+
+
+def test_the_uploads_of_one_brand_are_matched_in_many_tasks(unassisted):
+    uploads = table(unassisted, "uploads", [upload(number, ["Large"], "url") for number in range(8000)])
+    assert largest_task_share(match_uploads(table(unassisted, "brands", [("large", "Large")]), uploads)) < 0.2
+
+
+def test_the_rows_of_one_brand_get_its_end_date_in_many_tasks(unassisted):
+    rows = unassisted.range(8000).withColumns({"brand_id": F.lit("large"), "last_day": F.lit(LANDED)})
+    assert largest_task_share(with_end_date(rows)) < 0.2
