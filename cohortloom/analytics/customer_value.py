@@ -9,8 +9,9 @@ from cohortloom.functions.values import doubles, ratio
 from cohortloom.operators.cleaning import is_identified
 from cohortloom.operators.customers import summarize
 from cohortloom.operators.running import holds_place, ranked_values
+from cohortloom.operators.salting import balanced_join
 from cohortloom.schema import CUSTOMER
-from cohortloom.storage.folders import broadcast_if_small, materialize
+from cohortloom.storage.folders import materialize
 
 SCORES = 5
 DECILES = 10
@@ -50,7 +51,7 @@ def rfm_scores(lines: DataFrame) -> DataFrame:
         for name, merit in merits.items()
     ]
     ranked = ranked_values(customers.select("brand_id", F.inline(F.array(*entries))), ["brand_id", "score"], "merit")
-    cuts = broadcast_if_small(
+    cuts = materialize(
         ranked.withColumn("tile", F.explode(F.lit(list(range(1, SCORES)))))
         .where(holds_place(_first_place_of(F.col("tile"), SCORES) - 1))
         .groupBy("brand_id")
@@ -61,7 +62,7 @@ def rfm_scores(lines: DataFrame) -> DataFrame:
         beaten = F.filter("cuts", lambda cut: (cut["score"] == name) & (cut["merit"] < merits[name]))
         return (F.array_size(beaten) + 1).alias(name)
 
-    return customers.join(cuts, "brand_id").select(
+    return balanced_join(customers, cuts, ["brand_id"]).select(
         *CUSTOMER, "month_cohort", "recency_days", "orders", *doubles("total_spent"), *map(score, merits)
     )
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from cohortloom.functions.days import date_of, month_number
 from cohortloom.operators.cleaning import is_identified
 from cohortloom.operators.customers import borrow_first_products, first_purchase_columns, has_repeat, summarize
+from cohortloom.operators.salting import balanced_join
 from cohortloom.schema import CUSTOMER
-from cohortloom.storage.folders import broadcast_if_small, materialize
+from cohortloom.storage.folders import materialize
 
 
 def cohort_members(lines: DataFrame, *measures: str) -> DataFrame:
@@ -27,8 +28,8 @@ def with_end_date(rows: DataFrame) -> DataFrame:
     Anonymous lines can set the end date, so their rows should be dropped only afterwards.
     """
     stored = materialize(rows)
-    ends = broadcast_if_small(stored.groupBy("brand_id").agg(F.max(date_of("last_day")).alias("end_date")))
-    return stored.join(ends, "brand_id")
+    ends = materialize(stored.groupBy("brand_id").agg(F.max(date_of("last_day")).alias("end_date")))
+    return balanced_join(stored, ends, ["brand_id"])
 
 
 def latest_in_brand(value: Column | str) -> Column:

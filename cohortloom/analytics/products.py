@@ -19,8 +19,9 @@ from cohortloom.operators.customers import (
 from cohortloom.operators.fixed_point import solve_fixed_point
 from cohortloom.operators.lookup import lookup, rows_per_key
 from cohortloom.operators.running import after, with_running
+from cohortloom.operators.salting import balanced_join
 from cohortloom.schema import CUSTOMER, CUSTOMER_KEY, OFFSET
-from cohortloom.storage.folders import broadcast_if_small, materialize
+from cohortloom.storage.folders import materialize
 
 _YEAR = 12
 
@@ -82,29 +83,26 @@ def cross_sell(lines: DataFrame) -> DataFrame:
         .groupBy("brand_id", "first_product", "next_product")
         .agg(F.count("*").alias("buyers"))
     )
-    sizes = broadcast_if_small(
+    sizes = materialize(
         customers.where(has_product).groupBy("brand_id", "first_product").agg(F.count("*").alias("cohort_size"))
     )
-    base_rates = (
-        rebuys.groupBy("brand_id", "next_product")
-        .agg(F.sum("buyers").alias("all_buyers"))
-        .join(sizes.groupBy("brand_id").agg(F.sum("cohort_size").alias("all_customers")), "brand_id")
-        .select("brand_id", "next_product", ratio("all_buyers", "all_customers").alias("base_rate"))
-    )
-    attach_rate = ratio("buyers", "cohort_size")
-    return (
-        rebuys.join(sizes, ["brand_id", "first_product"])
-        .join(base_rates, ["brand_id", "next_product"])
-        .select(
-            "brand_id",
-            "first_product",
-            "next_product",
-            "cohort_size",
-            "buyers",
-            attach_rate.alias("attach_rate"),
-            (attach_rate / F.col("base_rate")).alias("lift"),
+    all_buyers = rebuys.groupBy("brand_id", "next_product").agg(F.sum("buyers").alias("all_buyers"))
+    all_customers = materialize(sizes.groupBy("brand_id").agg(F.sum("cohort_size").alias("all_customers")))
+    base_rates = materialize(
+        balanced_join(all_buyers, all_customers, ["brand_id"]).select(
+            "brand_id", "next_product", ratio("all_buyers", "all_customers").alias("base_rate")
         )
     )
+    attach_rate, sized = ratio("buyers", "cohort_size"), balanced_join(rebuys, sizes, ["brand_id", "first_product"])
+    return balanced_join(sized, base_rates, ["brand_id", "next_product"]).select(
+        "brand_id",
+        "first_product",
+        "next_product",
+        "cohort_size",
+        "buyers",
+        attach_rate.alias("attach_rate"),
+        (attach_rate / F.col("base_rate")).alias("lift"),
+    )
 
 
 def path_values(lines: DataFrame, discount: float = 0.9) -> DataFrame:
@@ -122,18 +120,18 @@ def path_values(lines: DataFrame, discount: float = 0.9) -> DataFrame:
         .agg(F.count("*").alias("times"), F.sum("value").alias("value"))
     )
     continued = sum_or_zero(F.when(F.col("next_product").isNotNull(), F.col("times")))
-    products = broadcast_if_small(
+    products = materialize(
         steps.groupBy(*product).agg(
             F.sum("times").alias("orders"),
             ratio(F.sum("value"), F.sum("times")).alias("avg_order_value"),
             ratio(continued, F.sum("times")).alias("continuation_rate"),
         )
     )
-    own = products.select(*product, F.lit(None).cast("string"), "avg_order_value")
-    onward = (
-        steps.where(F.col("next_product").isNotNull())
-        .join(products, product)
-        .select(*product, "next_product", discount * ratio("times", "orders"))
+    onward = balanced_join(steps.where(F.col("next_product").isNotNull()), products, product).select(
+        *product, "next_product", discount * ratio("times", "orders")
+    )
+    values = solve_fixed_point(
+        products.select(*product, "avg_order_value").toDF("brand_id", "unknown", "constant"),
+        onward.toDF("brand_id", "unknown", "depends_on", "weight"),
     )
-    values = solve_fixed_point(own.union(onward).toDF("brand_id", "unknown", "depends_on", "weight"))
     return products.join(values.toDF(*product, "path_value"), product)

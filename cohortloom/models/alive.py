@@ -1,24 +1,27 @@
 """The BG/NBD model of repeat buying (Fader, Hardie and Lee, 2005), fitted per brand.
 
-A customer's likelihood depends smoothly on three numbers. Spark pools customers in narrow logarithmic bins of these,
-so a brand of any size becomes some thousands of weighted rows, on which one task maximises the likelihood.
+The likelihood can have several optima. To find the right one, customers are pooled in narrow logarithmic bins, which
+makes a brand of any size some thousands of weighted rows that one task can search. From that start, the fit proper
+takes scoring steps whose likelihood and gradients Spark sums over all customers.
 """
 
+import functools
 import itertools
 from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.analytics.lifetimes import with_end_date
 from cohortloom.functions.days import date_of
 from cohortloom.operators.cleaning import is_identified
 from cohortloom.operators.customers import summarize
+from cohortloom.operators.salting import balanced_join
 from cohortloom.schema import CUSTOMER
 from cohortloom.session import shuffle_partitions
-from cohortloom.storage.folders import broadcast_if_small
+from cohortloom.storage.folders import materialize, scratch_scope
 
 PARAMETERS = ("r", "alpha", "a", "b")
 PARAMETER_RANGE = (1e-3, 1e4)
@@ -26,6 +29,9 @@ _STATISTICS = ("frequency", "last_days", "age_days")
 _BIN_WIDTH = 0.15
 # The likelihood can have optima at the edge of the range, so the search starts from several kinds of brand.
 _STARTS = ((0.5, 30.0, 1.0, 3.0), (0.1, 3.0, 0.2, 0.5), (3.0, 500.0, 20.0, 200.0))
+# A brand's fit ends when no step raises its mean log-likelihood by this much.
+_LEAST_GAIN = 1e-5
+_STEP_DAMPINGS = (1e-6, 1e-3, 1e-1)
 
 
 def purchase_histories(lines: DataFrame) -> DataFrame:
@@ -47,10 +53,78 @@ def purchase_histories(lines: DataFrame) -> DataFrame:
     )
 
 
-def fit_brands(histories: DataFrame) -> DataFrame:
-    """The four parameters of each brand's model."""
+def fit_brands(histories: DataFrame, bin_width: float = _BIN_WIDTH) -> DataFrame:
+    """The four parameters of each brand's model, as a stored table."""
+    with scratch_scope() as keep:
+        distinct = materialize(histories.groupBy("brand_id", *_STATISTICS).agg(F.count("*").alias("customers")))
+        start = F.array(F.array(*PARAMETERS)).alias("candidates")
+        trying, steps = _binned_optima(histories, bin_width).select("brand_id", start, F.lit(-np.inf).alias("had")), []
+        while not steps or not trying.isEmpty():
+            steps.append(materialize(_best_candidates(distinct, materialize(trying))))
+            gaining = steps[-1].where(F.col("height") > F.col("had") + _LEAST_GAIN)
+            proposals = F.pandas_udf(_scoring_steps, "array<array<double>>")("point", "slope", "information")
+            trying = gaining.select("brand_id", proposals.alias("candidates"), F.col("height").alias("had"))
+        best = functools.reduce(DataFrame.union, steps).groupBy("brand_id").agg(F.max_by("point", "height").alias("at"))
+        return keep(best.select("brand_id", *[F.col("at")[index].alias(name) for index, name in enumerate(PARAMETERS)]))
+
+
+def _best_candidates(distinct: DataFrame, trying: DataFrame) -> DataFrame:
+    """Each brand's best ``point`` among its ``candidates``.
+
+    With it come the mean log-likelihood as ``height``, and the mean and mean outer product of the customers' gradients
+    in the logarithms of the parameters, as ``slope`` and ``information``.
+    """
+    r, alpha, a, b = (F.col("point")[index] for index in range(len(PARAMETERS)))
+    x, last, age = map(F.col, _STATISTICS)
+
+    def over_repeats(term: Callable[[Column], Column]) -> Column:
+        return F.aggregate(F.slice(F.sequence(F.lit(0), x), 1, x), F.lit(0.0), lambda total, j: total + term(j))
+
+    def mean(values: Column) -> Column:
+        return F.sum(F.col("customers") * values) / F.sum("customers")
+
+    stayed, later_b = -(r + x) * F.log(alpha + age), b + F.greatest(x - 1, F.lit(0))
+    left = F.when(x > 0, F.log(a / later_b) - (r + x) * F.log(alpha + last)).otherwise(-np.inf)
+    either, gone, gradient = F.col("either"), F.col("gone"), F.col("gradient")
+    slopes = [
+        r * (over_repeats(lambda j: 1 / (r + j)) - (1 - gone) * F.log1p(age / alpha) - gone * F.log1p(last / alpha)),
+        r - alpha * (r + x) * ((1 - gone) / (alpha + age) + gone / (alpha + last)),
+        gone - a * over_repeats(lambda j: 1 / (a + b + j)),
+        b * (over_repeats(lambda j: 1 / (b + j) - 1 / (a + b + j)) - gone / later_b),
+    ]
+    axes = range(len(slopes))
+    return (
+        balanced_join(distinct, trying, ["brand_id"])
+        .withColumn("point", F.explode("candidates"))
+        .withColumn("either", F.greatest(stayed, left) + F.log1p(F.exp(-F.abs(stayed - left))))
+        .withColumn("gone", F.exp(left - either))
+        .withColumn("gradient", F.array(*slopes))
+        .groupBy("brand_id", "had", "point")
+        .agg(
+            mean(over_repeats(lambda j: F.log((r + j) * (b + j) / (a + b + j))) + r * F.log(alpha) + either).alias("height"),
+            F.array(*[mean(gradient[i]) for i in axes]).alias("slope"),
+            F.array(*[mean(gradient[i] * gradient[j]) for i in axes for j in axes]).alias("information"),
+        )
+        .groupBy("brand_id", "had")
+        .agg(F.max(F.struct("height", "point", "slope", "information")).alias("best"))
+        .select("brand_id", "had", "best.*")
+    )
+
+
+def _scoring_steps(points: pd.Series, slopes: pd.Series, informations: pd.Series) -> pd.Series:
+    """Where steps of several lengths lead, with the outer product of the gradients standing in for the curvature."""
+
+    def steps(point: np.ndarray, slope: np.ndarray, information: np.ndarray) -> list:
+        curvature = information.reshape(len(point), -1)
+        reached = _damped_steps(np.log(point), slope, curvature, np.array(_STEP_DAMPINGS), *np.log(PARAMETER_RANGE))
+        return np.exp(reached).clip(*PARAMETER_RANGE).tolist()
+
+    return pd.Series(map(steps, points, slopes, informations))
+
+
+def _binned_optima(histories: DataFrame, bin_width: float) -> DataFrame:
     axes = (F.col("frequency"), F.col("last_days"), F.col("age_days") - F.col("last_days"))
-    bins = histories.groupBy("brand_id", *[F.floor(F.log1p(axis) / _BIN_WIDTH) for axis in axes]).agg(
+    bins = histories.groupBy("brand_id", *[F.floor(F.log1p(axis) / bin_width) for axis in axes]).agg(
         F.count("*").alias("customers"), *[F.avg(name).alias(name) for name in _STATISTICS]
     )
     return (
@@ -68,7 +142,7 @@ def alive_probabilities(lines: DataFrame) -> DataFrame:
     x, last, age = map(F.col, _STATISTICS)
     odds_of_leaving = a / (b + x - 1) * F.pow((alpha + age) / (alpha + last), r + x)
     p_alive = F.when(x == 0, 1.0).otherwise(1 / (1 + odds_of_leaving))
-    return histories.join(broadcast_if_small(fit_brands(histories)), "brand_id").withColumn("p_alive", p_alive)
+    return balanced_join(histories, fit_brands(histories), ["brand_id"]).withColumn("p_alive", p_alive)
 
 
 def _fit_brand(key: tuple, bins: pd.DataFrame) -> pd.DataFrame:
@@ -105,13 +179,19 @@ def _maximise(objective: Callable[[np.ndarray], np.ndarray], point: np.ndarray,
         hessian = np.diag(bends[:size])
         for (i, j), bend in zip(planes, bends[size:]):
             hessian[i, j] = hessian[j, i] = (bend - bends[i] - bends[j]) / 2
-        free = ~((point <= low) & (slope < 0) | (point >= high) & (slope > 0))
-        curvatures, directions = np.linalg.eigh(hessian * np.outer(free, free))
-        dampings = np.logspace(-7, 1, 9)[:, None]
-        moves = ((slope * free) @ directions / (np.abs(curvatures) + dampings)) @ directions.T
-        candidates = (point + moves.clip(-2, 2)).clip(low, high)
+        candidates = _damped_steps(point, slope, hessian, np.logspace(-7, 1, 9), low, high)
         heights = objective(candidates)
         if heights.max() < height + 1e-7:
             break
         point, height = candidates[heights.argmax()], heights.max()
     return point
+
+
+def _damped_steps(
+    point: np.ndarray, slope: np.ndarray, curvature: np.ndarray, dampings: np.ndarray, low: float, high: float
+) -> np.ndarray:
+    """Where a Newton step uphill leads under each damping, within a box."""
+    free = ~((point <= low) & (slope < 0) | (point >= high) & (slope > 0))
+    bends, directions = np.linalg.eigh(curvature * np.outer(free, free))
+    moves = ((slope * free) @ directions / (np.abs(bends) + dampings[:, None])) @ directions.T
+    return (point + moves.clip(-2, 2)).clip(low, high)

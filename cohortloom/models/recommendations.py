@@ -1,13 +1,12 @@
-"""Recommending products that a customer has not bought yet.
+"""Recommending products that a customer has not bought yet, by item neighbourhoods.
 
-A customer's *favourites* are the three products that they bought most often. Each title that they bought is tied to
-each favourite, in both directions. That takes a few rows per customer and title, where item-to-item counts would pair
-all titles of each customer. A title's *affinity* to a favourite is its share of that favourite's ties, smoothed
-towards its popularity in the brand. Its score for a customer is its best affinity to one of their favourites,
-weighted by how often they bought that.
+Counting which titles are bought together would pair all titles of each customer. Instead, each of their titles is
+*tied*, in both directions, to the few that they bought most often. A title's *neighbours* are those with the most ties
+to it, and its affinity to one is that one's share of its ties, smoothed towards popularity in the brand. A customer's
+score for a title adds up the affinities of everything that they bought, weighted by how often they bought it.
 
-A customer who owns n titles finds their best k new ones among the first n + k of any ranking. Rankings are read
-just that far, so the top lists are exact although no customer is paired with the whole catalogue.
+The smoothing gives every title a score in proportion to its popularity. A customer who owns n titles finds their best k
+such titles among the n + k most popular, so the top lists are exact although no customer meets the whole catalogue.
 """
 
 from collections.abc import Sequence
@@ -16,25 +15,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.operators.cleaning import is_identified
-from cohortloom.operators.lookup import lookup, rows_per_key
-from cohortloom.operators.running import Running, before, overall, with_running
+from cohortloom.operators.running import before, overall, with_running
+from cohortloom.operators.salting import balanced_join
 from cohortloom.schema import CUSTOMER, CUSTOMER_KEY
 from cohortloom.session import shuffle_partitions
-from cohortloom.storage.folders import broadcast_if_small, materialize
+from cohortloom.storage.folders import materialize, scratch_scope
 
-FAVOURITES = 3
 # Popularity counts as much as this many ties.
 _PRIOR_TIES = 20
 _PLACES_PER_ROW = 10_000
-_FAVOURITE = ["brand_id", "favourite"]
+_TITLE = ["brand_id", "product_title"]
 _OWNED = [*CUSTOMER_KEY, "product_title"]
 
 
-def _with_place(rows: DataFrame, group: Sequence[str], merit: str, **measures: Running) -> DataFrame:
-    """Number a group's titles from 0 by falling merit."""
-    ordered = rows.withColumn("_demerit", -F.col(merit))
-    placed = with_running(ordered, group, ["_demerit", "product_title"], place=before(F.sum, F.lit(1)), **measures)
-    return broadcast_if_small(placed.drop("_demerit"))
+def _top(rows: DataFrame, group: Sequence[str], count: int, *order: Column | str) -> DataFrame:
+    """The first rows of each group with their ``position``. Spark cuts each group down before it shuffles."""
+    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
 def _each_place(rows: DataFrame, depth: Column) -> DataFrame:
@@ -45,62 +42,53 @@ def _each_place(rows: DataFrame, depth: Column) -> DataFrame:
     return spread.withColumn("place", F.explode(places)).drop("_start")
 
 
-def _favourites(owned: DataFrame) -> DataFrame:
-    """One row per customer and ``favourite``, with its ``lines`` and the number of ``titles`` they own."""
-    liking = Window.partitionBy(*CUSTOMER_KEY).orderBy(F.desc("lines"), F.desc("last_day"), F.desc("product_title"))
-    return (
-        owned.withColumn("choice", F.row_number().over(liking))
-        .where(F.col("choice") <= FAVOURITES)
-        .join(owned.groupBy(*CUSTOMER_KEY).agg(F.count("*").alias("titles")), list(CUSTOMER_KEY))
-        .select(*CUSTOMER, F.col("product_title").alias("favourite"), "lines", "titles")
-    )
-
-
-def _rankings(owned: DataFrame, favourites: DataFrame, depth: Column) -> DataFrame:
-    """For each favourite, the titles with their ``affinity`` and ``place``, at least as deep as any customer reads."""
-    buyers = owned.groupBy("brand_id", "product_title").agg(F.count("*").alias("buyers"))
-    popular = _with_place(buyers, ["brand_id"], "buyers", purchases=overall(F.sum, "buyers"))
-
-    title, favourite = F.col("product_title"), F.col("favourite")
-    tastes = favourites.groupBy(*CUSTOMER_KEY).agg(
-        F.collect_list(favourite).alias("all"), rows_per_key(F.max("titles"))
-    )
-    both_ways = F.array(
-        F.struct(favourite, title), F.struct(title.alias("favourite"), favourite.alias("product_title"))
+def _affinities(owned: DataFrame, favourites: int, neighbours: int) -> DataFrame:
+    """Each title's ``affinity`` to each ``neighbour``. The row without a neighbour has the weight of popularity."""
+    title, neighbour = F.col("product_title"), F.col("neighbour")
+    liked = _top(owned, CUSTOMER_KEY, favourites, F.desc("lines"), F.desc("last_day"), title.desc())
+    both_ways = F.stack(F.lit(2), title, neighbour, neighbour, title).alias("product_title", "neighbour")
+    ties = materialize(
+        balanced_join(owned, materialize(liked.select(*CUSTOMER_KEY, title.alias("neighbour"))), CUSTOMER_KEY)
+        .select("brand_id", both_ways)
+        .groupBy(*_TITLE, neighbour)
+        .agg(F.count("*").alias("ties"))
     )
-    bought = lookup(owned, tastes, CUSTOMER_KEY, spread_by=["product_title"]).withColumn("favourite", F.explode("all"))
-    tied = bought.select("brand_id", F.inline(both_ways), F.lit(1).alias("ties"))
-    # Titles without a tie rank by popularity alone, so only the most popular ones can be reached.
-    deepest = _each_place(favourites.groupBy(*_FAVOURITE).agg(F.max("titles").alias("titles")), depth)
-    untied = deepest.join(popular, ["brand_id", "place"]).select(*_FAVOURITE, title, F.lit(0))
-
-    evidence = F.col("ties") + _PRIOR_TIES * F.col("buyers") / F.col("purchases")
-    scored = (
-        tied.union(untied)
-        .groupBy(*_FAVOURITE, title)
-        .agg(F.sum("ties").alias("ties"))
-        .join(popular, ["brand_id", "product_title"])
-        .select(*_FAVOURITE, title, "ties", evidence.alias("evidence"))
+    totals = ties.groupBy(*_TITLE).agg((F.sum("ties") + _PRIOR_TIES).alias("all_ties"))
+    nearest = _top(ties.where(title != neighbour), _TITLE, neighbours, F.desc("ties"), neighbour)
+    return (
+        nearest.unionByName(totals.select(*_TITLE, F.lit(_PRIOR_TIES).alias("ties")), allowMissingColumns=True)
+        .join(totals, _TITLE)
+        .select(*_TITLE, neighbour, (F.col("ties") / F.col("all_ties")).cast("decimal(16,15)").alias("affinity"))
     )
-    ranked = _with_place(scored, _FAVOURITE, "evidence", all_ties=overall(F.sum, "ties"))
-    return ranked.withColumn("affinity", F.col("evidence") / (F.col("all_ties") + _PRIOR_TIES))
 
 
-def recommend(history: DataFrame, count: int = 5) -> DataFrame:
-    """For each customer with a title in the clean lines of ``history``, their ``count`` best titles that they lack."""
-    owned = materialize(
-        history.where(is_identified() & F.col("product_title").isNotNull())
-        .groupBy(*_OWNED)
-        .agg(F.count("*").alias("lines"), F.max("day").alias("last_day"))
-    )
-    favourites, depth = materialize(_favourites(owned)), F.col("titles") + count
-    position = F.row_number().over(Window.partitionBy(*CUSTOMER_KEY).orderBy(F.desc("score"), "product_title"))
-    return (
-        _each_place(favourites, depth)
-        .join(_rankings(owned, favourites, depth), [*_FAVOURITE, "place"])
-        .groupBy(*_OWNED)
-        .agg(F.max(F.col("lines") * F.col("affinity")).alias("score"))
-        .join(owned, _OWNED, "left_anti")
-        .select(*CUSTOMER, position.alias("position"), "product_title", "score")
-        .where(F.col("position") <= count)
-    )
+def recommend(history: DataFrame, count: int = 5, favourites: int = 3, neighbours: int = 20) -> DataFrame:
+    """For each customer with a title in the clean lines of ``history``, their ``count`` best titles that they lack.
+
+    Titles are tied to so many ``favourites`` of each buyer, and keep so many ``neighbours``.
+    """
+    with scratch_scope() as keep:
+        owned = materialize(
+            history.where(is_identified() & F.col("product_title").isNotNull())
+            .groupBy(*_OWNED)
+            .agg(F.count("*").alias("lines"), F.max("day").alias("last_day"))
+        )
+        leanings = materialize(
+            balanced_join(owned, materialize(_affinities(owned, favourites, neighbours)), _TITLE)
+            .groupBy(*CUSTOMER_KEY, "neighbour")
+            .agg(F.sum(F.col("lines") * F.col("affinity")).cast("double").alias("score"), F.count("*").alias("titles"))
+        )
+        buyers = owned.groupBy(*_TITLE).agg(F.count("*").alias("buyers"), (-F.count("*")).alias("obscurity"))
+        ranks = {"place": before(F.sum, F.lit(1)), "purchases": overall(F.sum, "buyers")}
+        popular = materialize(with_running(buyers, ["brand_id"], ["obscurity", "product_title"], **ranks))
+        places = _each_place(leanings.where(F.col("neighbour").isNull()), F.col("titles") + count)
+        scores = (
+            balanced_join(places, popular, ["brand_id", "place"])
+            .select(*_OWNED, (F.col("score") * F.col("buyers") / F.col("purchases")).alias("score"))
+            .union(leanings.where(F.col("neighbour").isNotNull()).drop("titles"))
+            .groupBy(*_OWNED)
+            .agg(F.sum("score").alias("score"))
+            .join(owned, _OWNED, "left_anti")
+        )
+        best = _top(scores, CUSTOMER_KEY, count, F.desc("score"), "product_title")
+        return keep(best.select(*CUSTOMER, "position", "product_title", "score"))

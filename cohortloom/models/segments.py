@@ -1,110 +1,117 @@
 """Behavioural segments: k-means on recency, frequency and spend.
 
 Spark ML's k-means draws its seeds per partition, so the same customers in another layout would give other segments.
-Here the seeds come from a sample that depends only on the values, and Lloyd's passes then run over all customers.
+Here every draw is a hash of a point's values. Several restarts run side by side, and each seed and each of Lloyd's
+steps is one aggregate over all points. Only the centres are collected.
 """
 
 import functools
+import json
 import operator
+from collections import defaultdict
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortloom.analytics.customer_value import rfm_measures
 from cohortloom.functions.values import doubles, ratio
 from cohortloom.schema import CUSTOMER
+from cohortloom.storage.folders import materialize, scratch_scope
 
-SEED_POINTS = 5_000
-_RESTARTS = 10
-_MAX_PASSES = 50
-# The segments stand once no more than this share of customers is nearer to another segment's mean.
+_MAX_PASSES = 100
+# Segments stand once no more than this share of customers is nearer to another segment's mean.
 _UNSETTLED_SHARE = 0.01
-# Means and scales are rounded to this many decimals, so that the order of summation leaves no trace in them.
+# Scales are rounded and sums are taken in decimals, so that the order of summation leaves no trace in them.
 _DECIMALS = 10
-_AXES = ("x", "y", "z")
+_AXES = range(3)
 
+Centres = list[list[float]]
 
-def _nearest(centres: np.ndarray, scales: np.ndarray) -> Column:
-    """The index of the centre that is nearest once each axis is divided by its scale."""
-    distances = [
-        functools.reduce(
-            operator.add, [((F.col(axis) - at) / scale) ** 2 for axis, at, scale in zip(_AXES, centre, scales.tolist())]
-        )
-        for centre in centres.tolist()
-    ]
-    return F.array_position(F.array(*distances), F.array_min(F.array(*distances))) - 1
-
-
-def _seed_sample(points: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """A priority sample of the distinct points, with weights. It is all of them if there are at most ``size``."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(*_AXES), 11) + 1) / 2.0**53
-    distinct = points.groupBy(*_AXES).count().withColumn("priority", F.col("count") / uniform)
-    rows = np.array(distinct.orderBy(F.desc("priority"), *_AXES).take(size + 1))
-    threshold = rows[size, -1] if len(rows) > size else 0
-    return rows[:size, : len(_AXES)], np.maximum(rows[:size, len(_AXES)], threshold)
-
-
-def _seed_centres(sample: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    """The best of several weighted k-means++ runs on the sample."""
-
-    def squares(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
-
-    def run(random: np.random.Generator) -> np.ndarray:
-        centres, chances = sample[:0], weights
-        while len(centres) < count and chances.any():
-            centres = np.vstack([centres, random.choice(sample, p=chances / chances.sum())])
-            chances = weights * squares(centres).min(axis=1)
-        labels = squares(centres).argmin(axis=1)
-        for _ in range(_MAX_PASSES):
-            members = (labels == np.arange(len(centres))[:, None]) * weights
-            means = members @ sample / members.sum(axis=1, keepdims=True)
-            moved = squares(means).argmin(axis=1)
-            if len(np.unique(moved)) < len(centres):
-                break
-            centres, labels, unsettled = means, moved, np.mean(moved != labels)
-            if unsettled <= _UNSETTLED_SHARE / 10:
-                break
-        return centres
-
-    runs = [run(np.random.default_rng(seed)) for seed in range(_RESTARTS)]
-    return min(runs, key=lambda centres: weights @ squares(centres).min(axis=1))
-
-
-def segment_customers(lines: DataFrame, count: int = 5, seed_points: int = SEED_POINTS) -> DataFrame:
+
+def segment_customers(lines: DataFrame, count: int = 5, restarts: int = 6) -> DataFrame:
     """Each customer's ``segment``, numbered from 1 by rising mean spend.
 
     A customer's point is the logarithm of 1 plus each measure, scaled to variance 1 over all brands.
     """
-    measures = (F.col("recency_days"), F.col("orders"), F.greatest("total_spent", F.lit(0)))
-    points = rfm_measures(lines).withColumns({axis: F.log1p(measure) for axis, measure in zip(_AXES, measures)})
+    customers = rfm_measures(lines)
+    logs = [F.log1p(measure) for measure in ("recency_days", "orders", F.greatest("total_spent", F.lit(0)))]
     columns = [*CUSTOMER, "recency_days", "orders", *doubles("total_spent")]
-    customers, *deviations = points.agg(F.count("*"), *map(F.stddev_pop, _AXES)).first()
-    if not customers:
-        return points.select(*columns, F.lit(None).cast("int").alias("segment"))
-    scales = np.array([round(deviation, _DECIMALS) or 1.0 for deviation in deviations])
-    sample, weights = _seed_sample(points, seed_points)
-    centres = _seed_centres(sample / scales, weights, count) * scales
-
-    def describe(segment: Column, other: Column) -> list:
-        moves = F.count_if(F.col("segment") != F.col("other")).alias("moves")
-        mean = F.array(*[F.round(F.avg(axis), _DECIMALS) for axis in _AXES]).alias("mean")
-        spend = ratio(F.sum("total_spent"), F.count("*")).alias("spend")
-        return sorted(
-            points.withColumns({"segment": segment, "other": other})
-            .groupBy("segment")
-            .agg(moves, mean, spend)
+    total, *deviations = customers.agg(F.count("*"), *map(F.stddev_pop, logs)).first()
+    if not total:
+        return customers.select(*columns, F.lit(None).cast("int").alias("segment"))
+    point = F.array(*[log / (round(deviation, _DECIMALS) or 1.0) for log, deviation in zip(logs, deviations)])
+    placed = customers.withColumn("point", point)
+    with scratch_scope():
+        points = materialize(placed.groupBy("point").agg(F.count("*").alias("n"), F.sum("total_spent").alias("spent")))
+        runs = _settled(points, _seeds(points, count, restarts), total)
+    centres, groups = min(runs, key=lambda run: sum(group["squares"] for group in run[1]))
+    by_spend = [group["segment"] for group in sorted(groups, key=lambda group: (group["spend"], group["mean"]))]
+    segment = F.array_position(F.lit(by_spend), _nearest(F.lit(centres), len(centres)))
+    return placed.select(*columns, segment.cast("int").alias("segment"))
+
+
+def _for_each_restart(points: DataFrame, restarts: list[dict]) -> DataFrame:
+    # One constant for all centres, so that every pass can use the same compiled code.
+    schema = "array<struct<restart: int, centres: array<array<double>>, earlier: array<array<double>>>>"
+    return points.select("*", F.inline(F.from_json(F.lit(json.dumps(restarts)), schema)))
+
+
+def _squares(centres: Column, count: int) -> Column:
+    """The squared distances from the ``point`` to the centres."""
+    gaps = [[F.col("point")[axis] - centres[index][axis] for axis in _AXES] for index in range(count)]
+    return F.array(*[functools.reduce(operator.add, [gap * gap for gap in each]) for each in gaps])
+
+
+def _nearest(centres: Column, count: int) -> Column:
+    squares = _squares(centres, count)
+    return F.array_position(squares, F.array_min(squares)) - 1
+
+
+def _seeds(points: DataFrame, count: int, restarts: int) -> list[Centres]:
+    """k-means++: each point waits an exponential time, whose rate is its weight, and the first to come is drawn."""
+    seeds: list[Centres] = [[] for _ in range(restarts)]
+    for chosen in range(count):
+        weight = F.col("n") * (F.array_min(_squares(F.col("centres"), chosen)) if chosen else 1)
+        uniform = (F.shiftrightunsigned(F.xxhash64("restart", F.lit(chosen), "point"), 11) + 1) / 2.0**53
+        drawn = (
+            _for_each_restart(points, [{"restart": at, "centres": each} for at, each in enumerate(seeds)])
+            .groupBy("restart")
+            .agg(F.min_by("point", F.try_divide(-F.log(uniform), weight)))
+            .dropna()
             .collect()
         )
+        if not drawn:
+            break
+        for restart, point in drawn:
+            seeds[restart].append(point)
+    return seeds
+
 
-    segment = _nearest(centres, scales)
-    groups = describe(segment, segment)
+def _settled(points: DataFrame, seeds: list[Centres], customers: int) -> list[tuple[Centres, list[Row]]]:
+    """For each restart, its last centres that a further step has confirmed, and the segments that they make."""
+    count, size = len(seeds[0]), F.sum("n")
+
+    def total(values: Column) -> Column:
+        return F.sum((F.col("n") * values).cast(f"decimal(28,{_DECIMALS})"))
+
+    segment = _nearest(F.col("centres"), count)
+    description = [
+        F.array(*[ratio(total(F.col("point")[axis]), size) for axis in _AXES]).alias("mean"),
+        total(F.array_min(_squares(F.col("centres"), count))).alias("squares"),
+        ratio(F.sum("spent"), size).alias("spend"),
+        F.sum(F.when(F.col("segment") == _nearest(F.col("earlier"), count), 0).otherwise(F.col("n"))).alias("moved"),
+    ]
+    results, running = {}, [{"restart": restart, "centres": centres} for restart, centres in enumerate(seeds)]
     for _ in range(_MAX_PASSES):
-        improved = _nearest(np.array([group["mean"] for group in groups]), scales)
-        regrouped = describe(improved, segment)
-        if len(regrouped) < len(groups) or sum(group["moves"] for group in regrouped) <= _UNSETTLED_SHARE * customers:
+        assigned, groups = _for_each_restart(points, running).withColumn("segment", segment), defaultdict(list)
+        for group in sorted(assigned.groupBy("restart", "segment").agg(*description).collect()):
+            groups[group["restart"]].append(group)
+        stepped, running = running, []
+        for run in stepped:
+            own = groups[run["restart"]]
+            if len(own) == count and sum(group["moved"] for group in own) > _UNSETTLED_SHARE * customers:
+                results[run["restart"]] = run["centres"], own
+                running.append(run | {"centres": [group["mean"] for group in own], "earlier": run["centres"]})
+        if not running:
             break
-        segment, groups = improved, regrouped
-    by_spend = [group["segment"] for group in sorted(groups, key=lambda group: (group["spend"], group["mean"]))]
-    return points.select(*columns, F.array_position(F.lit(by_spend), segment).cast("int").alias("segment"))
+    return list(results.values())

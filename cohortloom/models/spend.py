@@ -20,9 +20,9 @@ from cohortloom.schema import CUSTOMER
 
 _FEATURES = ("age_days", "recency_days", "dates", "dates_in_year", "dates_in_quarter", "spend", "spend_in_year")
 # Features are held within this many standard deviations above their mean, so that the model never extrapolates far.
-_FEATURE_REACH = 4
+FEATURE_REACH = 4.0
 # A year counts as at most this many times the customer's scale, so that one mistyped amount cannot upset the fit.
-_MAX_MULTIPLE = 30
+MAX_MULTIPLE = 30.0
 
 
 def _history(as_of: Column) -> Column:
@@ -67,7 +67,9 @@ def _adding(*columns: str) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
 
 
-def fit_spend(histories: DataFrame) -> PipelineModel:
+def fit_spend(
+    histories: DataFrame, feature_reach: float = FEATURE_REACH, max_multiple: float = MAX_MULTIPLE
+) -> PipelineModel:
     """A Poisson regression of next year's spend as a multiple of the customer's scale.
 
     The scale is last year's spend plus a typical spend. Fitting multiples gives a till address no more influence
@@ -75,7 +77,7 @@ def fit_spend(histories: DataFrame) -> PipelineModel:
     """
     known = histories.where(F.col("earlier").isNotNull())
     examples = known.select("earlier.*", F.col("current.spend_in_year").alias("outcome"))
-    reaches = [F.avg(F.log1p(name)) + _FEATURE_REACH * F.stddev_pop(F.log1p(name)) for name in _FEATURES]
+    reaches = [F.avg(F.log1p(name)) + feature_reach * F.stddev_pop(F.log1p(name)) for name in _FEATURES]
     # The logarithm of 0 is null, so the typical spend is the geometric mean over those who bought.
     typical, *ceilings = examples.agg(F.exp(F.avg(F.log("outcome"))), *reaches).first()
     if typical is None:
@@ -87,7 +89,7 @@ def fit_spend(histories: DataFrame) -> PipelineModel:
         GeneralizedLinearRegression(family="poisson", regParam=1e-3, maxIter=10, tol=1e-2),
         _adding(f"prediction * {scale} AS predicted_spend"),
     ]
-    multiple = F.least(F.col("outcome") / F.expr(scale), F.lit(_MAX_MULTIPLE))
+    multiple = F.least(F.col("outcome") / F.expr(scale), F.lit(max_multiple))
     return Pipeline(stages=stages).fit(examples.withColumn("label", multiple))
 
 

@@ -1,66 +1,71 @@
-"""Solving x = c + Wx for one sparse system per brand."""
+"""Solving x = c + Wx for one sparse system per brand, by sweeps of joins and sums."""
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import functools
+import itertools
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.storage.folders import broadcast_if_small, materialize
+from cohortloom.operators.salting import HotKeys, balanced_join, hot_keys, is_small, salted_join
+from cohortloom.storage.folders import materialize, scratch_scope
 
-# About the most terms that one task is given.
-TASK_TERMS = 1_000_000
-# Passes end once no value moves by more than this share of the largest.
-TOLERANCE = 1e-11
-_BLOCK_TOLERANCE = 1e-14
+# A brand is settled once no value would move by more than this share of its largest.
+TOLERANCE = 1e-13
+_SWEEPS_PER_PASS = 8
+# After so many passes there are no more leaps. Plain sweeps always converge.
+_LEAPING_PASSES = 10
+_UNKNOWN = ["brand_id", "unknown"]
+_SOURCE = ["brand_id", "depends_on"]
 
 
-def solve_fixed_point(terms: DataFrame, task_terms: int = TASK_TERMS, tolerance: float = TOLERANCE) -> DataFrame:
+def solve_fixed_point(constants: DataFrame, weights: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """The ``value`` of each ``brand_id`` and ``unknown``.
 
-    An unknown is the sum of its terms: ``weight`` times the unknown named in ``depends_on``, or just ``weight`` if
-    that is null. Every unknown needs such a constant term, and its other weights must add up to less than 1.
+    An unknown is its ``constant``, plus ``weight`` times each unknown that it ``depends_on``. The weights of an unknown
+    must add up to less than 1.
 
-    A brand's unknowns are hashed into as many blocks as its size demands. Each block is solved in one task while
-    all others are held fixed, and the terms between blocks are a join. Brands that fit one block need one pass.
+    Each unknown carries the ``rest`` by which it misses its equation. A sweep adds the rests to the values and hands
+    them on along the weights. Rests soon shrink by a steady factor, so after each pass a brand leaps ahead by the sum
+    of that series. Brands leave the loop as they settle.
     """
-    terms = materialize(terms)
-    sizes = broadcast_if_small(terms.groupBy("brand_id").agg(F.ceil(F.count("*") / task_terms).alias("blocks")))
-    placed = terms.join(sizes, "brand_id").withColumn("block", _block_of("unknown"))
-    crosses = F.col("depends_on").isNotNull() & (F.col("block") != _block_of("depends_on"))
-    inner, outer = placed.where(~crosses).drop("blocks"), placed.where(crosses)
-    if sizes.where(F.col("blocks") > 1).isEmpty():
-        return _solve_blocks(inner)
-    values = materialize(_solve_blocks(inner))
-    while True:
-        inflow = (
-            outer.join(values.withColumnRenamed("unknown", "depends_on"), ["brand_id", "depends_on"])
-            .groupBy("brand_id", "block", "unknown")
-            .agg(F.sum(F.col("weight") * F.col("value")).alias("weight"))
-        )
-        earlier = values.withColumnRenamed("value", "earlier")
-        values = materialize(_solve_blocks(inner.unionByName(inflow, allowMissingColumns=True)))
-        settled = F.max(F.abs(F.col("value") - F.col("earlier"))) <= tolerance * F.max(F.abs("value"))
-        brands = values.join(earlier, ["brand_id", "unknown"]).groupBy("brand_id").agg(settled.alias("settled"))
-        if brands.where(~F.col("settled")).isEmpty():
-            return values
-
+    with scratch_scope() as keep:
+        to_itself = constants.select(*_UNKNOWN, F.col("unknown").alias("depends_on"))
+        links = materialize(weights.unionByName(to_itself, allowMissingColumns=True))
+        hot = hot_keys(links.groupBy(*_SOURCE).count(), _SOURCE)
+        state, settled = constants.select(*_UNKNOWN, F.lit(0.0).alias("value"), F.col("constant").alias("rest")), []
+        for passes in itertools.count():
+            for _ in range(_SWEEPS_PER_PASS):
+                state = _sweep(state, links, hot)
+            state = materialize(state)
+            brands = materialize(_progress(state, tolerance))
+            judged = balanced_join(state, brands, ["brand_id"])
+            settled.append(judged.where("is_settled").select(*_UNKNOWN, (F.col("value") + F.col("rest")).alias("value")))
+            if brands.where(~F.col("is_settled")).isEmpty():
+                return keep(functools.reduce(DataFrame.union, settled))
+            leap = F.col("leap") if passes < _LEAPING_PASSES else F.lit(0)
+            state = judged.where(~F.col("is_settled")).select(
+                *_UNKNOWN,
+                (F.col("value") + leap * F.col("step")).alias("value"),
+                (F.col("rest") - leap * (F.col("step") - F.col("rest"))).alias("rest"),
+            )
 
-def _block_of(unknown: str) -> Column:
-    return F.pmod(F.xxhash64(unknown), "blocks")
 
-
-def _solve_blocks(terms: DataFrame) -> DataFrame:
-    return terms.groupBy("brand_id", "block").applyInPandas(
-        _solve_block, "brand_id string, unknown string, value double"
+def _sweep(state: DataFrame, links: DataFrame, hot: HotKeys) -> DataFrame:
+    """The next state, with the ``step`` that it took. A link without a weight carries an unknown's own state along."""
+    sources = state.select("brand_id", F.col("unknown").alias("depends_on"), "value", "rest")
+    handed = sources.join(F.broadcast(links), _SOURCE) if is_small(links) else salted_join(links, sources, _SOURCE, hot)
+    is_own = F.col("weight").isNull()
+    return handed.groupBy(*_UNKNOWN).agg(
+        F.sum(F.when(is_own, F.col("value") + F.col("rest"))).alias("value"),
+        F.sum(F.when(is_own, F.col("rest"))).alias("step"),
+        F.sum(F.zeroifnull("weight") * F.col("rest")).alias("rest"),
     )
 
 
-def _solve_block(key: tuple, terms: pd.DataFrame) -> pd.DataFrame:
-    rows, unknowns = pd.factorize(terms["unknown"])
-    columns, weights = unknowns.get_indexer(terms["depends_on"]), terms["weight"].to_numpy()
-    values = np.zeros(len(unknowns))
-    while True:
-        # Constant terms have column -1, which picks the appended 1.
-        earlier, values = values, np.bincount(rows, weights * np.append(values, 1.0)[columns])
-        if np.abs(values - earlier).max() <= _BLOCK_TOLERANCE * np.abs(values).max():
-            return pd.DataFrame({"brand_id": key[0], "unknown": unknowns, "value": values})
+def _progress(state: DataFrame, tolerance: float) -> DataFrame:
+    """For each brand, whether it is settled, and how many more times the last step would leave the least squares."""
+    shrinkage = F.col("step") - F.col("rest")
+    return state.groupBy("brand_id").agg(
+        (F.max(F.abs("rest")) <= tolerance * F.max(F.abs("value"))).alias("is_settled"),
+        F.zeroifnull(F.try_divide(F.sum(F.col("rest") * shrinkage), F.sum(shrinkage * shrinkage))).alias("leap"),
+    )

@@ -10,7 +10,8 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from cohortloom.models import propensity, spend
-from cohortloom.models.alive import PARAMETER_RANGE, PARAMETERS
+from cohortloom.models.alive import PARAMETER_RANGE, PARAMETERS, fit_brands, purchase_histories
+from cohortloom.models.recommendations import recommend
 from cohortloom.models.segments import segment_customers
 from cohortloom.models.titles import canonical_titles, with_canonical_titles
 from cohortloom.plans import models
@@ -18,6 +19,7 @@ from cohortloom.plans.defaults import OPEN_FROM, TRAINING_CUTOFF
 from cohortloom.schema import CUSTOMER, REQUIRED_COLUMNS
 from cohortloom.sources.tables import read_clean_lines, read_export_files
 from cohortloom.storage.folders import materialize
+from cohortloom.storage.tables import current_version
 from tests.building import export, lines_of, write_tables
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
@@ -56,7 +58,8 @@ def test_propensity_labels_and_scores_every_customer_and_is_stored(spark, awkwar
     assert dict(zip(scores.index, zip(scores["split"], scores["repeated"]))) == expected and scores.index.is_unique
     assert scores["probability"].between(0, 1, inclusive="neither").all()
     features = propensity.first_date_features(read_clean_lines(spark, awkward_dir), TRAINING_CUTOFF, OPEN_FROM)
-    assert_same_rows(propensity.score_propensity(PipelineModel.load(str(tmp_path / "model")), features), result)
+    stored = PipelineModel.load(current_version(spark, str(tmp_path / "model")))
+    assert_same_rows(propensity.score_propensity(stored, features), result)
 
 
 def test_predicted_spend_ranks_and_adds_up(spark, medium_dir):
@@ -145,10 +148,16 @@ def test_the_alive_model_is_a_maximum_likelihood_fit(request, spark, tables):
             assert mean_log_likelihood(own, *fitted) > best_by_evolution(own) - 0.001
 
 
-@pytest.mark.parametrize("seed_points", [50, 5000])
-def test_segments_are_a_good_and_repeatable_clustering(spark, medium_dir, seed_points):
+def test_the_alive_model_reaches_the_same_fit_from_a_poor_start(spark, medium_dir):
+    histories = purchase_histories(read_clean_lines(spark, medium_dir))
+    brand, own = max(frame(histories).groupby("brand_id"), key=lambda group: len(group[1]))
+    fitted = fit_brands(histories.where(histories["brand_id"] == brand), bin_width=3).first()
+    assert mean_log_likelihood(own, *fitted[1:]) > best_by_evolution(own) - 0.0001
+
+
+def test_segments_are_a_good_and_repeatable_clustering(spark, medium_dir):
     lines = read_clean_lines(spark, medium_dir)
-    customers = frame(segment_customers(lines, seed_points=seed_points))
+    customers = frame(segment_customers(lines))
     points = np.log1p(customers[["recency_days", "orders", "total_spent"]].clip(lower=0)).to_numpy()
     points = points / points.std(axis=0)
 
@@ -169,7 +178,7 @@ def test_segments_are_a_good_and_repeatable_clustering(spark, medium_dir, seed_p
     assert list(mean_spend.index) == [1, 2, 3, 4, 5] and mean_spend.is_monotonic_increasing
     assert (squares(labels).argmin(axis=0) == labels).mean() >= 0.99
     assert np.choose(labels, squares(labels)).sum() < 1.15 * min(map(from_random_start, range(10)))
-    assert frame(segment_customers(lines.repartition(7), seed_points=seed_points)).equals(customers)
+    assert frame(segment_customers(lines.repartition(7))).equals(customers)
 
 
 def test_fewer_distinct_points_give_fewer_segments(spark):
@@ -210,6 +219,17 @@ def test_recommendations_are_new_complete_and_better_than_bestsellers(request, s
     assert tables == "awkward_dir" or hits > 1.1 * bestseller_hits
 
 
+def test_a_title_bought_once_long_ago_still_informs_the_recommendations(spark):
+    baskets = {"ann": ["Tea", *"ABCD" * 2], "bob": ["Tea", "Zest"], "cat": ["Tea", "Zest"], "dan": ["E"], "eve": ["E"]}
+    sales = [
+        (email, f"2023-0{month}-01", email, title, "1")
+        for email, titles in baskets.items()
+        for month, title in enumerate(titles, start=1)
+    ]
+    offers = recommend(lines_of(spark, export(sales))).where("customer_email = 'ann'").orderBy("position").collect()
+    assert [offer.product_title for offer in offers] == ["Zest", "E"]
+
+
 def test_required_columns_are_recognised_under_meaningless_names(spark, small_dir, tmp_path):
     shapes = {row["url"]: row for row in run_sql("file_shapes", small_dir)}
     files = dict(read_export_files(spark, small_dir).collect())
@@ -231,7 +251,8 @@ def test_required_columns_are_recognised_under_meaningless_names(spark, small_di
     data_dir = write_tables(tmp_path / "in", export_files=[(url, files[url]) for url in [*whole, "untitled"]])
     renames = models.map_renamed_columns(spark, data_dir, str(tmp_path / "out")).collect()
     assert {(row.url, row.required_column): row.source_column for row in renames} == expected
-    recovered = spark.read.parquet(str(tmp_path / "out/recovered_lines")).where("url != 'untitled'")
+    folder = current_version(spark, str(tmp_path / "out"))
+    recovered = spark.read.parquet(f"{folder}/recovered_lines").where("url != 'untitled'")
     assert_same_rows(recovered, [row for row in run_sql("csv_scan", small_dir) if row["url"] in whole[::3]])
 
 

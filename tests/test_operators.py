@@ -13,7 +13,8 @@ from cohortloom.operators.fixed_point import solve_fixed_point
 from cohortloom.operators.lookup import lookup, rows_per_key
 from cohortloom.operators.pairs import member_pairs
 from cohortloom.operators.running import MIN_SLICE_ROWS, after, before, in_slices, overall, with_running
-from cohortloom.operators.salting import salted_join
+from cohortloom.operators.salting import BROADCAST_BYTES, balanced_join, salted_join
+from cohortloom.storage.folders import materialize
 from tests.comparing import assert_same_rows, largest_task_share
 
 
@@ -76,9 +77,10 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     assert_same_rows(salted_join(rows, details, ["group"], how=how), rows.join(details, ["group"], how))
 
 
-def test_a_salted_join_spreads_a_hot_key(unassisted):
-    details = unassisted.range(-1, 1001).toDF("group")
-    assert largest_task_share(salted_join(skewed_rows(unassisted, 20_000), details, ["group"])) < 0.2
+def test_a_hot_key_is_spread_when_its_details_are_too_large_to_broadcast(unassisted):
+    details = materialize(unassisted.range(-1, 1001).toDF("group"))
+    assert largest_task_share(skewed_rows(unassisted, 20_000).join(details, "group")) > 0.5
+    assert largest_task_share(balanced_join(skewed_rows(unassisted, 20_000), details, ["group"])) < 0.2
 
 
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
@@ -99,16 +101,19 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     )
 
 
-@pytest.mark.parametrize("task_terms", [300, 10_000])
-def test_fixed_points_equal_a_direct_solution(spark, task_terms):
-    rng, terms, expected = np.random.default_rng(0), [], {}
-    for brand, size, mass in [("large", 30, 0.1), ("small", 3, 0.9)]:
-        weights, constants = mass * rng.dirichlet(np.ones(size), size), rng.normal(size=size)
-        terms += [(brand, str(row), None, float(value)) for row, value in enumerate(constants)]
-        terms += [(brand, str(row), str(column), float(value)) for (row, column), value in np.ndenumerate(weights)]
-        expected |= {
-            (brand, str(row)): value for row, value in enumerate(np.linalg.solve(np.eye(size) - weights, constants))
-        }
-    system = spark.createDataFrame(terms, "brand_id string, unknown string, depends_on string, weight double")
-    solved = solve_fixed_point(system, task_terms, tolerance=1e-7).collect()
-    assert {(row.brand_id, row.unknown): row.value for row in solved} == pytest.approx(expected, abs=1e-7)
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_fixed_points_equal_a_direct_solution(spark, broadcast_bytes):
+    session, rng, constants, weights, expected = spark.newSession(), np.random.default_rng(0), [], [], {}
+    session.conf.set(BROADCAST_BYTES, broadcast_bytes)
+    chains = {"dense": rng.dirichlet(np.ones(30), 30), "hub": np.eye(300)[[0] * 300], "swap": np.eye(2)[::-1]}
+    for brand, chain in chains.items():
+        own = rng.normal(size=len(chain))
+        constants += [(brand, str(row), float(value)) for row, value in enumerate(own)]
+        weights += [(brand, str(row), str(to), 0.9 * float(p)) for (row, to), p in np.ndenumerate(chain) if p]
+        solution = np.linalg.solve(np.eye(len(chain)) - 0.9 * chain, own)
+        expected |= {(brand, str(row)): value for row, value in enumerate(solution)}
+    solved = solve_fixed_point(
+        materialize(session.createDataFrame(constants, "brand_id string, unknown string, constant double")),
+        session.createDataFrame(weights, "brand_id string, unknown string, depends_on string, weight double"),
+    ).collect()
+    assert {(row.brand_id, row.unknown): row.value for row in solved} == pytest.approx(expected, abs=1e-10)
