@@ -76,7 +76,7 @@ def _seeds(points: DataFrame, count: int, restarts: int) -> list[Centres]:
         drawn = (
             _for_each_restart(points, [{"restart": at, "centres": each} for at, each in enumerate(seeds)])
             .groupBy("restart")
-            .agg(F.min_by("point", F.try_divide(-F.log(uniform), weight)))
+            .agg(F.min_by("point", F.try_divide(-F.log(uniform), weight)).alias("point"))
             .dropna()
             .collect()
         )
