@@ -183,5 +183,6 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
             .where(renamable >= matching.min_consistency * F.array_size("fillings"))
             .groupBy(*KEY)
             .agg(F.count_distinct("item").alias("n_items"), F.min(rank).alias("best"))
-            .select(*KEY, "n_items", "best.item_id", (-F.col("best.lack")).alias("matched_tokens"), "best.reparameterised")
+            .withColumn("matched_tokens", -F.col("best.lack"))
+            .select(*KEY, "n_items", "best.item_id", "matched_tokens", "best.reparameterised")
         )

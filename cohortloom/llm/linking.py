@@ -82,7 +82,7 @@ def _are_similar(one: np.ndarray, other: np.ndarray, similarity: Similarity) ->
 
 
 def link_blocks(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """The links (``left``, ``right``) within each ``block`` of rows with a ``label`` and a ``text``, sorted by block."""
+    """The links (``left``, ``right``) within each run of rows of one ``block``, with ``label`` and ``text``."""
     rows = itertools.chain.from_iterable(
         zip(batch["block"].to_pylist(), batch["label"].to_pylist(), similarity.sets(batch["text"]).lists())
         for batch in small_batches(batches)

@@ -22,7 +22,9 @@ from cohortloom.storage.folders import materialize, scratch_scope
 
 # Names that credentials are assigned to, words that introduce harmless identifiers, and telling parts of paths.
 _SECRET_NAMES = "key|token|secret|password|passwd|pwd|credential|auth|bearer"
-_HARMLESS_NAMES = r"commit|checksum|sha\d|md5|hash|digest|revision|uuid|etag|example|sample|dummy|placeholder|order|isbn"
+_HARMLESS_NAMES = (
+    r"commit|checksum|sha\d|md5|hash|digest|revision|uuid|etag|example|sample|dummy|placeholder|order|isbn"
+)
 _TRIAL_PATHS = "test|spec|fixture|example|sample|mock|docs?/|readme"
 _SETTINGS_PATHS = r"\.env|config|settings|secret|credential|deploy|prod"
 
@@ -45,7 +47,7 @@ class SecretForest(NamedTuple):
     sql: str
 
     def scored(self, findings: DataFrame) -> DataFrame:
-        """Add the probability ``score`` to rows with a ``value``, the text ``before`` and ``after`` it and a ``path``."""
+        """Add a ``score`` to rows with a ``value``, the text ``before`` and ``after`` it and a ``path``."""
         features = _features(self.dictionary)
         packed = findings.select(F.struct("*").alias("row"), *[each.alias(name) for name, each in features.items()])
         return packed.select("row.*", F.expr(self.sql).alias("score"))
@@ -59,12 +61,13 @@ def common_words(documents: DataFrame, size: int = 5000) -> list[str]:
 
 
 def find_candidates(documents: DataFrame, path: str | None = None) -> DataFrame:
-    """Each candidate's ``KEY``, ``doc_id``, ``path``, ``start`` in characters, ``value``, and text ``before`` and ``after``.
+    """Each candidate's ``KEY``, ``doc_id``, ``path``, ``start``, ``value``, and text ``before`` and ``after``.
 
-    ``path`` names the column that says where a document came from.
+    Starts count characters from 0. ``path`` names the column that says where a document came from.
     """
     text, turn = text_or_empty(), F.col("turn")
     gap_before, gap_after = F.col("gaps")[turn], F.col("gaps")[turn + 1]
+    values = F.regexp_extract_all(text, F.lit(_CANDIDATE), 0)
     found = (
         documents.select(
             *key_columns(),
@@ -72,7 +75,7 @@ def find_candidates(documents: DataFrame, path: str | None = None) -> DataFrame:
             (F.col(path) if path else F.lit(None)).cast("string").alias("path"),
             text,
             # One row if there are candidates, else none. A filter would be pushed down, and search each text twice.
-            F.explode(F.array_remove(F.array(F.regexp_extract_all(text, F.lit(_CANDIDATE), 0)), F.array())).alias("all"),
+            F.explode(F.array_remove(F.array(values), F.array())).alias("all"),
         )
         .withColumn("gaps", F.split("text", _CANDIDATE))
         .select("*", F.posexplode("all").alias("turn", "value"))
@@ -122,7 +125,7 @@ def train_forest(
 def scan_secrets(
     documents: DataFrame, forest: SecretForest, path: str | None = None, threshold: float = 0.5
 ) -> DataFrame:
-    """``doc_id``, ``start``, ``length``, ``beginning`` and ``score`` of each candidate that scores ``threshold`` or more."""
+    """``doc_id``, ``start``, ``length``, ``beginning`` and ``score`` of the candidates from ``threshold`` on."""
     scored = forest.scored(find_candidates(documents, path)).select(
         "doc_id",
         "start",

@@ -51,9 +51,8 @@ def remove_repeated_strings(documents: DataFrame, length: int = 100, shard_bytes
             f"key long, {KEY_SCHEMA}, start int, windows int",
             3 * text_bytes(texts) / length,
         )
-        suspects = materialize(
-            shared.where("windows > 0").groupBy(*KEY).agg(F.collect_set(F.struct("start", "windows", "key")).alias("runs"))
-        )
+        runs = F.collect_set(F.struct("start", "windows", "key")).alias("runs")
+        suspects = materialize(shared.where("windows > 0").groupBy(*KEY).agg(runs))
         firsts = _first_windows(_distinct_pieces(texts, suspects, length), length, shard_bytes)
         repeats = keep(_covered_spans(suspects.select(*KEY, F.inline("runs")), firsts, length))
     return cut_spans(texts, repeats)

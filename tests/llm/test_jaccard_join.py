@@ -42,7 +42,8 @@ def test_components_equal_those_of_all_pairs(spark):
         *[edited(family, seed, seed % 8) for seed in range(120)],
         *[edited(edited(family, 500, 7), seed, 1) for seed in range(200, 206)],
         *[family] * 300,
-        *["one two", "ONE\ttwo ", "two one", "one two three", "École x", "école x", "a a a a a a", "a a a a a", "a a a a"],
+        *["one two", "ONE\ttwo ", "two one", "one two three", "École x", "école x"],
+        *["a a a a a a", "a a a a a", "a a a a"],
     ]
     random.Random(0).shuffle(texts)
     rows = [*enumerate(texts), *odd_rows()]

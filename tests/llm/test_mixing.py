@@ -38,7 +38,8 @@ def test_each_source_is_within_one_document_of_its_target_in_any_layout(spark):
 
 def test_odd_rows_are_emitted_as_planned(spark):
     rows = odd_rows()
-    documents = table(spark, rows, source=[None if doc_id == 9006 else "s" for doc_id, _ in rows], copy=["x"] * len(rows))
+    sources = [None if doc_id == 9006 else "s" for doc_id, _ in rows]
+    documents = table(spark, rows, source=sources, copy=["x"] * len(rows))
     plan = plan_mix(documents, repeating_weights([1]), 2, 2)
     assert dict(tuples(plan.where("doc_id between 9001 and 9004"), "doc_id", "taken")) == {
         9001: 0, 9002: 0, 9003: 0, 9004: 60_000
