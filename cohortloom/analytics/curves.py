@@ -14,14 +14,20 @@ from cohortloom.operators.customers import monthly_summaries, per_customer, with
 from cohortloom.schema import OFFSET
 
 _COHORT = ("brand_id", "first_month")
+_MONTHLY = ("revenue", "repeat_purchasers")
 
 
-def _unbroken_cells(lines: DataFrame, at_least_through: int = 0) -> DataFrame:
-    """Every offset of each month cohort through its ``age``, with its ``revenue`` and ``spent`` so far."""
+def unbroken_cells(lines: DataFrame, at_least_through: int = 0) -> DataFrame:
+    """Every offset of each month cohort through its ``age``, with ``revenue``, ``repeat_purchasers`` and ``spent``."""
     cells = (
         with_offsets(monthly_summaries(lines))
         .groupBy(*_COHORT, OFFSET, is_identified().alias("identified"))
-        .agg(F.count("*").alias("customers"), F.sum("total_sales").alias("revenue"), F.max("month").alias("month"))
+        .agg(
+            F.count("*").alias("customers"),
+            F.sum("total_sales").alias("revenue"),
+            F.count_if("has_repeat").alias("repeat_purchasers"),
+            F.max("month").alias("month"),
+        )
         .withColumn("age", latest_in_brand("month") - F.col("first_month"))
         .where("identified")
     )
@@ -30,14 +36,14 @@ def _unbroken_cells(lines: DataFrame, at_least_through: int = 0) -> DataFrame:
     spans = cells.select(
         *_COHORT,
         "age",
-        "revenue",
+        *_MONTHLY,
         F.first("customers").over(in_order).alias("cohort_size"),
         F.sum("revenue").over(in_order).alias("spent"),
         F.sequence(OFFSET, last_covered).alias("covered"),
     )
     return (
         spans.select("*", F.posexplode("covered").alias("months_idle", OFFSET))
-        .withColumn("revenue", F.when(F.col("months_idle") == 0, F.col("revenue")).otherwise(0))
+        .withColumns({name: F.when(F.col("months_idle") == 0, F.col(name)).otherwise(0) for name in _MONTHLY})
         .withColumn("cohort", month_cohort())
     )
 
@@ -45,7 +51,7 @@ def _unbroken_cells(lines: DataFrame, at_least_through: int = 0) -> DataFrame:
 def carried_forward(lines: DataFrame) -> DataFrame:
     """Each month cohort's lifetime value at every offset through its age. A month without lines repeats the last."""
     ltv = ratio("spent", "cohort_size").alias("ltv")
-    return _unbroken_cells(lines).select("brand_id", "cohort", OFFSET, "cohort_size", *doubles("revenue"), ltv)
+    return unbroken_cells(lines).select("brand_id", "cohort", OFFSET, "cohort_size", *doubles("revenue"), ltv)
 
 
 def projected(lines: DataFrame, months: int = 24) -> DataFrame:
@@ -53,7 +59,7 @@ def projected(lines: DataFrame, months: int = 24) -> DataFrame:
 
     Beyond its age, a cohort spends per customer what the brand's cohorts that have reached that offset did there.
     """
-    cells = _unbroken_cells(lines, at_least_through=months - 1).where(F.col(OFFSET) < months)
+    cells = unbroken_cells(lines, at_least_through=months - 1).where(F.col(OFFSET) < months)
     is_projected = F.col(OFFSET) > F.col("age")
     same_offset = Window.partitionBy("brand_id", OFFSET)
     pooled = ratio(

@@ -116,8 +116,11 @@ class CellStore:
             stored = self.cells.lookup(differences, COHORT).select(*CELL, *_ADDITIVE, F.struct("*").alias("was"))
             totals = _added_up(stored.unionByName(differences, allowMissingColumns=True), F.max("was").alias("was"))
             changed = F.greatest(*[~F.col(name).eqNullSafe(F.col("was")[name]) for name in MEASURES])
-            cells = accumulate(totals).where(changed | (F.col("active_customers") != F.col("was.active_customers")))
-            cells = cells.withColumn("changed_in_batch", F.when(changed, batch).otherwise(F.col("was.changed_in_batch")))
+            cells = (
+                accumulate(totals)
+                .where(changed | (F.col("active_customers") != F.col("was.active_customers")))
+                .withColumn("changed_in_batch", F.when(changed, batch).otherwise(F.col("was.changed_in_batch")))
+            )
         else:
             cells = accumulate(_added_up(differences)).withColumn("changed_in_batch", F.lit(batch))
         self.cells.upsert(cells.drop("was"), batch, is_deleted=F.col("active_customers") == 0)

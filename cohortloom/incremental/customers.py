@@ -43,9 +43,8 @@ class CustomerTable:
         def earlier(name: str) -> Column:
             return F.when(~F.col("batch").eqNullSafe(batch), F.col(name))
 
-        was = F.struct(
-            F.max(earlier("leading_order"))["value"], F.min(earlier("first_day")), F.max(earlier("leading_title"))["value"]
-        )
+        order, title = (F.max(earlier(name))["value"] for name in ("leading_order", "leading_title"))
+        was = F.struct(order, F.min(earlier("first_day")), title)
         history = [was.alias("was"), (F.count(earlier("first_day")) == 0).alias("is_new")]
         is_same = F.col("was") == F.struct(*first_purchase_columns())
         change = F.when(F.col("is_new"), "inserted").when(is_same, "unchanged").otherwise("updated").alias("change")

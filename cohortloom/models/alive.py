@@ -59,10 +59,12 @@ def fit_brands(histories: DataFrame, bin_width: float = _BIN_WIDTH) -> DataFrame
         distinct = materialize(histories.groupBy("brand_id", *_STATISTICS).agg(F.count("*").alias("customers")))
         start = F.array(F.array(*PARAMETERS)).alias("candidates")
         trying, steps = _binned_optima(histories, bin_width).select("brand_id", start, F.lit(-np.inf).alias("had")), []
-        while not steps or not trying.isEmpty():
+        proposals = F.pandas_udf(_scoring_steps, "array<array<double>>")("point", "slope", "information")
+        while True:
             steps.append(materialize(_best_candidates(distinct, materialize(trying))))
             gaining = steps[-1].where(F.col("height") > F.col("had") + _LEAST_GAIN)
-            proposals = F.pandas_udf(_scoring_steps, "array<array<double>>")("point", "slope", "information")
+            if gaining.isEmpty():
+                break
             trying = gaining.select("brand_id", proposals.alias("candidates"), F.col("height").alias("had"))
         best = functools.reduce(DataFrame.union, steps).groupBy("brand_id").agg(F.max_by("point", "height").alias("at"))
         return keep(best.select("brand_id", *[F.col("at")[index].alias(name) for index, name in enumerate(PARAMETERS)]))
@@ -86,6 +88,7 @@ def _best_candidates(distinct: DataFrame, trying: DataFrame) -> DataFrame:
     stayed, later_b = -(r + x) * F.log(alpha + age), b + F.greatest(x - 1, F.lit(0))
     left = F.when(x > 0, F.log(a / later_b) - (r + x) * F.log(alpha + last)).otherwise(-np.inf)
     either, gone, gradient = F.col("either"), F.col("gone"), F.col("gradient")
+    log_likelihood = over_repeats(lambda j: F.log((r + j) * (b + j) / (a + b + j))) + r * F.log(alpha) + either
     slopes = [
         r * (over_repeats(lambda j: 1 / (r + j)) - (1 - gone) * F.log1p(age / alpha) - gone * F.log1p(last / alpha)),
         r - alpha * (r + x) * ((1 - gone) / (alpha + age) + gone / (alpha + last)),
@@ -101,7 +104,7 @@ def _best_candidates(distinct: DataFrame, trying: DataFrame) -> DataFrame:
         .withColumn("gradient", F.array(*slopes))
         .groupBy("brand_id", "had", "point")
         .agg(
-            mean(over_repeats(lambda j: F.log((r + j) * (b + j) / (a + b + j))) + r * F.log(alpha) + either).alias("height"),
+            mean(log_likelihood).alias("height"),
             F.array(*[mean(gradient[i]) for i in axes]).alias("slope"),
             F.array(*[mean(gradient[i] * gradient[j]) for i in axes for j in axes]).alias("information"),
         )

@@ -39,7 +39,7 @@ def solve_fixed_point(constants: DataFrame, weights: DataFrame, tolerance: float
             state = materialize(state)
             brands = materialize(_progress(state, tolerance))
             judged = balanced_join(state, brands, ["brand_id"])
-            settled.append(judged.where("is_settled").select(*_UNKNOWN, (F.col("value") + F.col("rest")).alias("value")))
+            settled.append(judged.where("is_settled").select(*_UNKNOWN, "value"))
             if brands.where(~F.col("is_settled")).isEmpty():
                 return keep(functools.reduce(DataFrame.union, settled))
             leap = F.col("leap") if passes < _LEAPING_PASSES else F.lit(0)

@@ -2,7 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortloom.analytics import cohorts, curves, customer_value, estimates, identities, months, orders, products
+from cohortloom.analytics import (
+    baskets,
+    cohorts,
+    curves,
+    customer_value,
+    estimates,
+    identities,
+    months,
+    orders,
+    products,
+    refunds,
+)
 from cohortloom.sources.tables import read_clean_lines
 from cohortloom.storage.folders import write_table
 from cohortloom.storage.tables import new_version
@@ -88,6 +99,16 @@ def cross_sell_by_first_product(spark: SparkSession, data_dir: str) -> DataFrame
     return products.cross_sell(read_clean_lines(spark, data_dir))
 
 
+def basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the sets of products that are bought in one order, as rules with their confidence and lift."""
+    return baskets.basket_rules(read_clean_lines(spark, data_dir))
+
+
+def match_refunds_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each refund to the sales that it reverses, and show what no exported sale covers."""
+    return refunds.match_refunds(read_clean_lines(spark, data_dir))
+
+
 def product_path_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value each product by its own orders and the later orders that it leads to."""
     return products.path_values(read_clean_lines(spark, data_dir))

@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.days import wall_clock
-from cohortloom.models import alive, bootstrap, column_roles, propensity, recommendations, segments, spend, titles
+from cohortloom.models import (
+    alive,
+    bootstrap,
+    column_roles,
+    propensity,
+    recommendations,
+    seasons,
+    segments,
+    spend,
+    titles,
+)
 from cohortloom.operators.cells import cohort_metrics
 from cohortloom.operators.salting import balanced_join
 from cohortloom.plans.defaults import OPEN_FROM, TRAINING_CUTOFF
@@ -58,6 +68,11 @@ def customer_alive_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return alive.alive_probabilities(read_clean_lines(spark, data_dir))
 
 
+def age_period_cohort_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which month cohorts buy again more than their age and the calendar explain."""
+    return seasons.age_and_calendar_effects(read_clean_lines(spark, data_dir))
+
+
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn five behavioural cohorts from recency, frequency and spend."""
     return segments.segment_customers(read_clean_lines(spark, data_dir))
@@ -74,7 +89,8 @@ def map_renamed_columns(spark: SparkSession, data_dir: str, output_dir: str | No
     with new_version(spark, output_dir) as folder:
         renames = write_table(column_roles.find_renamed_columns(files), f"{folder}/renames")
         affected = balanced_join(files, renames.where(F.col("source_column").isNotNull()), ["url"], "semi")
-        write_table(scan_inspected(rename_columns(inspect_files(affected), renames)).records, f"{folder}/recovered_lines")
+        scan = scan_inspected(rename_columns(inspect_files(affected), renames))
+        write_table(scan.records, f"{folder}/recovered_lines")
     return renames
 
 

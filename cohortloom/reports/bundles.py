@@ -60,7 +60,7 @@ class Reading(NamedTuple):
 
 class Computed(NamedTuple):
     outcomes: DataFrame
-    """By ``brand_name``: its ``status``, and on success ``start_date``, ``end_date``, ``day_format``, ``undated_lines``."""
+    """One row per ``brand_name``: its ``status``, and on success its dates, ``day_format`` and ``undated_lines``."""
     matrices: DataFrame
     """The matrix rows of all six reports, by ``brand_name``."""
 

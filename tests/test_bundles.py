@@ -121,7 +121,7 @@ def stop(*_, **__):
     raise InterruptedError
 
 
-def test_a_stopped_rerun_on_changed_data_leaves_no_manifest_that_lists_its_files(spark, data_dir, tmp_path, monkeypatch):
+def test_a_stopped_rerun_on_changed_data_leaves_no_stale_manifest(spark, data_dir, tmp_path, monkeypatch):
     report_bundle(spark, data_dir, str(tmp_path), "Walk-in", "acme")
     assert bundles.read_manifests(spark, str(tmp_path), RUN_TIME).count() == 6
     monkeypatch.setattr(bundles, "write_text_files", stop)
@@ -135,7 +135,7 @@ def test_a_stopped_rerun_on_changed_data_leaves_no_manifest_that_lists_its_files
 def local_dir(tmp_path_factory) -> str:
     """One brand writes its days month first, and one calls its amounts Total Sales."""
     files = {
-        "US": HEADER + b"0,2024-01-01,a@b.c,,0\n1,1/31/2024,a@b.c,Mug,4\n2,2/1/2024,a@b.c,Mug,6\n3,2024-03-01,a@b.c,Z,9",
+        "US": HEADER + b"0,2024-01-01,a@b.c,,0\n1,1/31/2024,a@b.c,Y,4\n2,2/1/2024,a@b.c,Y,6\n3,2024-03-01,a@b.c,Z,9",
         "Renamed": b"order_id,day,customer_email,product_title,Total Sales\n101,2024-01-31,a@b.c,Mug,7.50",
         "Plain": UTF_8_EXPORT,
     }
@@ -144,7 +144,9 @@ def local_dir(tmp_path_factory) -> str:
         brands=[(name, name) for name in ("US", "Renamed", "Idle")],
         uploads=[upload(number, [name], name) for number, name in enumerate(files)],
         export_files=files.items(),
-        report_requests=[(n, LANDED, json.dumps({"brand_name": name, "brand_id": name})) for n, name in enumerate(files)],
+        report_requests=[
+            (number, LANDED, json.dumps({"brand_name": name, "brand_id": name})) for number, name in enumerate(files)
+        ],
     )
 
 

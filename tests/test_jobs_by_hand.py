@@ -71,6 +71,8 @@ SHOP_RESULTS = {
     "quarantine_lines": [
         (1, 5, "6", "never", "ann", "Mug", "oops", ["invalid_day", "invalid_amount"], True),
         (1, 6, "7", "2024-01-01", "N/A", None, "0", ["empty_line", "anonymous"], True),
+        (1, 4, "5", "2024-03-31", None, "Mug", "5", ["anonymous"], False),
+        (3, 2, None, "2024-05-02", "", "Tea", "1", ["anonymous"], False),
     ],
     "upload_quality_profile": [
         (1, 7, 0, 2, 2, 1, 1, 5, 3, on(1, 10), on(3, 31), 49),
@@ -161,7 +163,9 @@ SHOP_RESULTS = {
         ("2024-04", 0, 1, 1, 30, 0, 30, 30),
     ],
     "order_sequence_funnel": [(1, 4, 4, 0.5, 12, (17 + 55) / 2), (2, 2, 2, 0, 24, None)],
-    "second_purchase_survival": [(17, 4, 1, 0, 0.75), (22, 3, 0, 1, 0.75), (55, 2, 1, 0, 0.375), (103, 1, 0, 1, 0.375)],
+    "second_purchase_survival": [
+        (17, 4, 1, 0, 0.75), (22, 3, 0, 1, 0.75), (55, 2, 1, 0, 0.375), (103, 1, 0, 1, 0.375)
+    ],
     "cross_sell_by_first_product": [("Mug", "Tea", 2, 2, 1, 1.5)],
 }
 
@@ -244,7 +248,7 @@ OTHER_CASES = {
     ),
     # The SHA-256 of "d" begins with 1, that of "x" with 2 and that of "q" with 8.
     "sampled_ltv_preview": (
-        {"export_lines": visits("shop", ("d", "2024-01-01"), ("d", "2024-03-01"), ("x", "2024-01-01"), ("q", "2024-01-01"))},
+        {"export_lines": visits("shop", *[(email, "2024-01-01") for email in "dxq"], ("d", "2024-03-01"))},
         [("2024-01", 0, 1, 8, 40, 5), ("2024-01", 2, 1, 8, 40, 10)],
     ),
 }

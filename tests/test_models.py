@@ -16,7 +16,7 @@ from cohortloom.models.segments import segment_customers
 from cohortloom.models.titles import canonical_titles, with_canonical_titles
 from cohortloom.plans import models
 from cohortloom.plans.defaults import OPEN_FROM, TRAINING_CUTOFF
-from cohortloom.schema import CUSTOMER, REQUIRED_COLUMNS
+from cohortloom.schema import CUSTOMER, OFFSET, REQUIRED_COLUMNS
 from cohortloom.sources.tables import read_clean_lines, read_export_files
 from cohortloom.storage.folders import materialize
 from cohortloom.storage.tables import current_version
@@ -181,6 +181,25 @@ def test_segments_are_a_good_and_repeatable_clustering(spark, medium_dir):
     assert frame(segment_customers(lines.repartition(7))).equals(customers)
 
 
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
+def test_age_and_calendar_effects_reproduce_both_margins(request, spark, tables):
+    data_dir, cell = request.getfixturevalue(tables), ["brand_id", "cohort", OFFSET]
+    cells = pd.DataFrame(rows_of(models.age_period_cohort_effects(spark, data_dir)))
+    grid = pd.DataFrame(run_sql("ltv_curve_carried_forward", data_dir)).query(f"{OFFSET} > 0")
+    observed = pd.DataFrame(run_sql("stream_cohort_cells", data_dir))
+    columns = [*cell, "cohort_size", "repeat_purchasers"]
+    expected = grid.merge(observed, "left", columns[:-1]).fillna(0)
+    assert sorted(cells[columns].to_numpy().tolist()) == sorted(expected[columns].to_numpy().tolist())
+    for margin, factor in [(OFFSET, "base_rate"), ("purchase_month", "calendar_factor")]:
+        groups = cells.groupby(["brand_id", margin])
+        assert (groups[factor].nunique() == 1).all() and (cells[factor] >= 0).all()
+        assert np.allclose(groups["expected_repeaters"].sum(), groups["repeat_purchasers"].sum(), 0.001, 0.01)
+    for _, own in cells.groupby("brand_id"):
+        assert np.average(own["calendar_factor"], weights=own["cohort_size"]) == pytest.approx(1)
+    sums = cells.groupby(cell[:2])[["repeat_purchasers", "expected_repeaters"]].transform("sum")
+    assert np.allclose(cells["cohort_index"], sums["repeat_purchasers"] / sums["expected_repeaters"], equal_nan=True)
+
+
 def test_fewer_distinct_points_give_fewer_segments(spark):
     sales = [
         ("1", "2024-01-01", amount + suffix, "Mug", amount) for amount in ("-5", "0", "7", "7.0001") for suffix in "ab"
