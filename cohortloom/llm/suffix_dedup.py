@@ -5,14 +5,13 @@ so equal windows have the same anchor. Consecutive windows with one anchor form
 dealt to shards by anchor. All occurrences of a window thus meet in one shard, and the shard's suffix array and common
 prefixes tell which is the first. Hashes only route the pieces; bytes decide, so the result is exact.
 
-A piece whose anchor occurs nowhere else is not shipped, and of identical pieces only the first. An anchor whose pieces
-would overfill a shard is split into its single windows, which are dealt by their own hashes.
+A piece whose anchor occurs nowhere else is not shipped, and of identical pieces only the first. The pieces of an
+anchor that would overfill a shard are cut again by longer anchors, if need be until each window is its own.
 
 Texts are UTF-8 bytes and null is the empty text. Earlier means a smaller ``doc_id``, null last, or an earlier start in
 the same text. Rows that agree in id and text are one document, and every row is answered.
 """
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,14 +24,16 @@ from cohortloom.llm.documents import KEY, KEY_SCHEMA, keyed, text_bytes
 from cohortloom.llm.postings import Postings, shared_postings
 from cohortloom.llm.spans import cut_spans
 from cohortloom.llm.suffix_array import permuted_lcp, suffix_array
-from cohortloom.operators.salting import hot_keys, salted_join
+from cohortloom.operators.salting import balanced_join
 from cohortloom.session import shuffle_partitions
 from cohortloom.storage.folders import materialize, scratch_scope
 
 # Sorting a shard takes about a hundred times its size in memory.
 SHARD_BYTES = 1 << 20
 _MOST_WINDOWS_PER_PIECE = 1024
-_PLACE = [*KEY, "start"]
+_ANCHOR_SHARES = (0.32, 0.64, 0.88, 1)
+_PLACE, _PLACE_SCHEMA = [*KEY, "start"], f"{KEY_SCHEMA}, start int"
+_PIECE_SCHEMA = f"key long, {_PLACE_SCHEMA}, piece binary"
 
 
 def remove_repeated_strings(documents: DataFrame, length: int = 100, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -44,34 +45,37 @@ def remove_repeated_strings(documents: DataFrame, length: int = 100, shard_bytes
     if length < 8:
         raise ValueError("Repeated strings must be at least 8 bytes long")
     texts = keyed(documents)
+    shortest, *longer = sorted({max(8, int(length * share)) for share in _ANCHOR_SHARES})
     with scratch_scope() as keep:
         shared = shared_postings(
-            texts.select(*KEY, "text"),
-            functools.partial(_anchored_runs, length=length),
-            f"key long, {KEY_SCHEMA}, start int, windows int",
+            texts.select(*KEY, F.lit(0).alias("start"), "text"),
+            lambda batch: _anchored_runs(batch, length, shortest)[0],
+            f"key long, {_PLACE_SCHEMA}, windows int",
             3 * text_bytes(texts) / length,
         )
         runs = F.collect_set(F.struct("start", "windows", "key")).alias("runs")
         suspects = materialize(shared.where("windows > 0").groupBy(*KEY).agg(runs))
-        firsts = _first_windows(_distinct_pieces(texts, suspects, length), length, shard_bytes)
+        pieces = _uncrowded(_distinct_pieces(texts, suspects, length), length, longer, shard_bytes)
+        firsts = _first_windows(pieces, length, shard_bytes)
         repeats = keep(_covered_spans(suspects.select(*KEY, F.inline("runs")), firsts, length))
     return cut_spans(texts, repeats)
 
 
-def _anchored_runs(batch: pa.RecordBatch, length: int) -> Postings:
-    """The runs of consecutive windows with the same anchor.
+def _anchored_runs(batch: pa.RecordBatch, length: int, anchor_bytes: int) -> tuple[Postings, np.ndarray]:
+    """The runs of consecutive windows with the same anchor, and where they start in the batch's bytes.
 
     A run in which the anchor occurs again may repeat itself. It is posted a second time, without windows, so that its
     key counts as shared.
     """
-    data, loads = arrays.utf8(batch["text"]), max(1, length // 24)
+    data, choices = arrays.utf8(batch["text"]), length - anchor_bytes + 1
     size = len(data.values)
     words = arrays.mix(arrays.octets(np.append(data.values, np.zeros(length, np.uint8))))
-    hashes = arrays.run_hashes(words, loads, stride=8)
-    choices = length - 8 * loads + 1
-    anchors = arrays.sliding_min(hashes, choices)[: size + 1]
+    hashes = arrays.run_hashes(words, anchor_bytes // 8, stride=8)[: size + choices]
+    if anchor_bytes % 8:
+        hashes = arrays.combine(hashes, words[anchor_bytes - 8 :][: len(hashes)])
+    anchors = arrays.sliding_min(hashes, choices)
     is_cut = arrays.differs(anchors)
-    echoes = np.flatnonzero((hashes[choices - 1 :][: size + 1] == anchors) & ~is_cut)
+    echoes = np.flatnonzero((hashes[choices - 1 :] == anchors) & ~is_cut)
 
     window_ends = np.maximum(data.bounds[1:] - length + 1, data.bounds[:-1])
     is_cut[data.bounds] = is_cut[window_ends] = True
@@ -85,11 +89,16 @@ def _anchored_runs(batch: pa.RecordBatch, length: int) -> Postings:
     postings = {
         "key": arrays.mix(anchors[starts]).view(np.int64),
         **{name: batch[name].to_numpy()[row] for name in KEY},
-        "start": (starts - data.bounds[row]).astype(np.int32),
+        "start": (starts - data.bounds[row] + batch["start"].to_numpy()[row]).astype(np.int32),
         "windows": windows.astype(np.int32),
     }
     within_text = starts < window_ends[row]
-    return {name: column[within_text] for name, column in postings.items()}
+    return {name: column[within_text] for name, column in postings.items()}, starts[within_text]
+
+
+def _pieces_at(data: np.ndarray, starts: np.ndarray, windows: np.ndarray, length: int) -> pa.Array:
+    whole, ends = data.tobytes(), starts + windows + length - 1
+    return pa.array([whole[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
 
 
 def _earliest(pieces: DataFrame) -> DataFrame:
@@ -102,41 +111,47 @@ def _distinct_pieces(texts: DataFrame, suspects: DataFrame, length: int) -> Data
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches):
-            row, runs = batch["runs"].value_parent_indices(), batch["runs"].flatten()
-            whole, starts = batch["text"].to_pylist(), runs.field("start").to_numpy()
-            ends = starts + runs.field("windows").to_numpy() + length - 1
-            edges = zip(row.to_numpy().tolist(), starts.tolist(), ends.tolist())
-            pieces = pa.array([whole[text][start:end] for text, start, end in edges], pa.binary())
-            place = {name: batch[name].take(row) for name in KEY} | {"start": starts}
-            yield pa.record_batch({"key": runs.field("key"), "piece": pieces} | place)
+            row, (data, bounds) = batch["runs"].value_parent_indices().to_numpy(), arrays.utf8(batch["text"])
+            start, windows, key = (field.to_numpy() for field in batch["runs"].flatten().flatten())
+            place = {name: batch[name].take(row) for name in KEY} | {"start": start}
+            pieces = _pieces_at(data, bounds[row] + start, windows, length)
+            yield pa.record_batch({"key": key} | place | {"piece": pieces})
+
+    in_order = F.sort_array("runs").alias("runs")
+    with_runs = texts.join(suspects, KEY).select(*KEY, "text", in_order)
+    with scratch_scope() as keep:
+        # Stored in between, so that the shuffled texts are off the disks before the pieces are shuffled.
+        return keep(_earliest(materialize(with_runs.mapInArrow(cut, _PIECE_SCHEMA))))
 
-    with_runs = texts.join(suspects, KEY).select(*KEY, F.col("text").cast("binary"), "runs")
-    return materialize(_earliest(with_runs.mapInArrow(cut, f"key long, piece binary, {KEY_SCHEMA}, start int")))
+
+def _uncrowded(pieces: DataFrame, length: int, anchor_sizes: list[int], shard_bytes: int) -> DataFrame:
+    """The same windows, with the pieces of any key that would overfill a shard cut again by the next anchor size."""
+
+    def cut_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.small_batches(batches):
+            runs, starts = _anchored_runs(batch, length, anchor_sizes[0])
+            windows = runs.pop("windows")
+            smaller = _pieces_at(arrays.utf8(batch["text"]).values, starts, windows, length)
+            yield pa.record_batch(runs | {"piece": smaller}).filter(pa.array(windows > 0))
+
+    loads = pieces.groupBy("key").agg(F.sum("size").alias("load"))
+    if not anchor_sizes or (crowded := materialize(loads.where(F.col("load") > shard_bytes))).isEmpty():
+        return pieces
+    crowding = balanced_join(pieces, crowded, ["key"], "semi").select(*_PLACE, F.col("piece").alias("text"))
+    smaller = materialize(_earliest(crowding.mapInArrow(cut_again, _PIECE_SCHEMA)))
+    calm = balanced_join(pieces, crowded, ["key"], "anti")
+    return calm.unionByName(_uncrowded(smaller, length, anchor_sizes[1:], shard_bytes))
 
 
 def _first_windows(pieces: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     """The runs (``start``, ``windows``) of windows that occur for the first time."""
-    crowded = materialize(
-        pieces.groupBy("key")
-        .agg(F.sum("size").alias("load"), F.count("*").alias("count"))
-        .where(F.col("load") > shard_bytes // 16)
-    )
-    if not crowded.isEmpty():
-        hot = hot_keys(crowded, ["key"])
-        window = F.substring("piece", F.col("shift") + 1, F.lit(length))
-        windows = (
-            salted_join(pieces, crowded, ["key"], hot, "semi")
-            .withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("piece") - length)))
-            .withColumns({"key": F.xxhash64(window), "piece": window, "start": F.col("start") + F.col("shift")})
-        )
-        pieces = materialize(salted_join(pieces, crowded, ["key"], hot, "anti").unionByName(_earliest(windows)))
     tasks = shuffle_partitions(pieces.sparkSession)
     shards = tasks * ((pieces.agg(F.sum("size")).first()[0] or 0) // shard_bytes // tasks + 1)
     return (
         pieces.select(F.pmod("key", F.lit(shards)).cast("int").alias("shard"), *_PLACE, "piece")
         .repartitionById(tasks, "shard")
         .groupBy("shard")
-        .applyInArrow(lambda shard: _firsts_in_shard(shard, length), f"{KEY_SCHEMA}, start int, windows int")
+        .applyInArrow(lambda shard: _firsts_in_shard(shard, length), f"{_PLACE_SCHEMA}, windows int")
     )
 
 

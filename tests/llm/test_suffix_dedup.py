@@ -50,7 +50,7 @@ def brute_force(rows: Rows, length: int) -> list[tuple]:
     return sorted((results[row] for row in rows), key=repr)
 
 
-@pytest.mark.parametrize(("length", "shard_bytes"), [(100, SHARD_BYTES), (100, 16_000), (13, 16_000)])
+@pytest.mark.parametrize(("length", "shard_bytes"), [(100, SHARD_BYTES), (100, 1000), (13, 300)])
 def test_removal_equals_a_scan_of_all_windows(spark, length, shard_bytes):
     passage, line = prose(1, 80), prose(2, 9)
     letters = "".join(random.Random(0).choices("abcdefgh", k=200))
