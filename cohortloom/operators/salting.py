@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.session import shuffle_partitions
+from cohortloom.storage.folders import input_bytes
 
 # A key that is not listed as hot has few rows, or less than one in ``MOST_HOT_KEYS`` of all.
 MOST_HOT_KEYS = 10_000
@@ -55,8 +56,7 @@ def salted_join(
 
 def is_small(stored: DataFrame) -> bool:
     """Whether the files of the stored table that these rows are selected from are small enough to broadcast."""
-    size = int(str(stored._jdf.queryExecution().analyzed().collectLeaves().head().computeStats().sizeInBytes()))
-    return size <= int(stored.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+    return input_bytes(stored) <= int(stored.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
 
 
 def balanced_join(rows: DataFrame, stored: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

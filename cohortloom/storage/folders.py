@@ -9,7 +9,11 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortloom.session import shuffle_partitions
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# A scratch table gets no more files than one per core, or one per so many bytes of the tables that it is made from.
+_LEAST_INPUT_PER_FILE = 2 << 20
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scoped_scratch: ContextVar[list["Location"] | None] = ContextVar("scoped_scratch", default=None)
@@ -117,8 +121,17 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_FREE_SHUFFLES_SETTING, earlier)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that the rows are computed from. Spark takes one of unknown size to be huge."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(index).computeStats().sizeInBytes())) for index in range(leaves.size()))
+
+
 def _write_scratch(rows: DataFrame, scope: list[Location] | None) -> DataFrame:
     path = new_folder(rows.sparkSession, "scratch")
+    files = max(rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows) // _LEAST_INPUT_PER_FILE)
+    if files < shuffle_partitions(rows.sparkSession):
+        rows = rows.coalesce(files)
     with _freeing_shuffles(rows.sparkSession):
         stored, location = write_table(rows, path), Location(rows.sparkSession, path)
     if scope is None:
