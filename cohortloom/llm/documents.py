@@ -60,26 +60,20 @@ def digest(text: Column | str = "text") -> Column:
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32)).alias("digest")
 
 
-def with_first_of_class(rows: DataFrame, place: Column, classes: DataFrame | None = None) -> DataFrame:
+def with_first_of_class(rows: DataFrame, place: Column, classes: DataFrame) -> DataFrame:
     """Add ``first``: the least ``place`` among the rows of the same class.
 
-    Rows with the same ``digest`` are one class, and ``classes`` may join digests in a ``component``. A row without a
+    Rows with the same ``digest`` are one class, and ``classes`` joins digests in a ``component``. A row without a
     digest is alone. The rows are read twice, so they should be stored. Large classes are salted.
     """
-    copies = (
-        rows.where(F.col("digest").isNotNull())
-        .groupBy("digest")
+    copies = materialize(
+        rows.groupBy("digest")
         .agg(F.min(place).alias("first"), F.count("*").alias("count"))
+        .join(classes, "digest", "left")
+        .where((F.col("count") > 1) | F.col("component").isNotNull())
+        .withColumn("component", F.coalesce("component", "digest"))
     )
-    if classes is None:
-        copies = firsts = materialize(copies.where(F.col("count") > 1))
-    else:
-        copies = materialize(
-            copies.join(classes, "digest", "left")
-            .where((F.col("count") > 1) | F.col("component").isNotNull())
-            .withColumn("component", F.coalesce("component", "digest"))
-        )
-        heads = materialize(copies.groupBy("component").agg(F.min("first").alias("first"), F.count("*").alias("count")))
-        firsts = salted_join(copies.select("digest", "component"), heads, ["component"], hot_keys(heads, ["component"]))
+    heads = materialize(copies.groupBy("component").agg(F.min("first").alias("first"), F.count("*").alias("count")))
+    firsts = salted_join(copies.select("digest", "component"), heads, ["component"], hot_keys(heads, ["component"]))
     joined = salted_join(rows, firsts.select("digest", "first"), ["digest"], hot_keys(copies, ["digest"]), "left")
     return joined.withColumn("first", F.coalesce("first", place))

@@ -5,11 +5,13 @@ the shuffle as arrays, one per range of keys, and only those with a shared key b
 """
 
 import itertools
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortloom.llm.arrays import differs, small_batches
@@ -20,6 +22,8 @@ Postings = dict[str, np.ndarray]
 
 # About how many postings a task holds at once, on either side of the shuffle.
 POSTINGS_IN_MEMORY = 600_000
+# With more ranges than this, the arrays would be too short to pay, so postings go to coarser ranges first.
+MOST_DIRECT_RANGES = 20_000
 
 
 def shared_postings(
@@ -33,27 +37,38 @@ def shared_postings(
     """
     tasks = shuffle_partitions(texts.sparkSession)
     n_ranges = tasks * (int(expected / POSTINGS_IN_MEMORY / tasks) + 1)
-    packed = ", ".join(f"{field.name} array<{field.dataType.simpleString()}>" for field in StructType.fromDDL(schema))
+    fields = [f"{field.name} array<{field.dataType.simpleString()}>" for field in StructType.fromDDL(schema)]
+    packed = ", ".join(["key_range int", *fields])
+    n_first = n_ranges if n_ranges <= MOST_DIRECT_RANGES else math.isqrt(n_ranges)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for postings in _gathered(map(post, small_batches(batches))):
-            ordered, is_first, is_shared = _by_key(postings)
-            yield _packed(_chosen(ordered, is_first), n_ranges, 0)
-            yield _packed(_chosen(ordered, is_shared), n_ranges, int(ordered["key"].sum() % n_ranges))
+    def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (pa.table(batch[at : at + n_first]) for batch in batches for at in range(0, len(batch), n_first))
+        return _sent(map(_unpacked, parts), n_ranges)
 
     def keep_shared(arrays: pa.Table) -> pa.Table:
-        postings = {name: arrays[name].combine_chunks().flatten().to_numpy() for name in arrays.column_names[1:]}
-        ordered, _, is_shared = _by_key(postings)
+        ordered, _, is_shared = _by_key(_unpacked(arrays))
         return pa.table(_chosen(ordered, is_shared))
 
     # Sorted, so that a task that is run again packs the same arrays whatever order its rows arrive in.
-    return (
-        texts.sortWithinPartitions(*texts.columns)
-        .mapInArrow(send, f"key_range int, {packed}")
-        .repartitionById(tasks, "key_range")
-        .groupBy("key_range")
-        .applyInArrow(keep_shared, schema)
+    sent = texts.sortWithinPartitions(*texts.columns).mapInArrow(
+        lambda batches: _sent(map(post, small_batches(batches)), n_first), packed
     )
+    if n_first < n_ranges:
+        helpers, content = -(-tasks // n_first), F.xxhash64(*sent.columns)
+        task = (F.col("key_range") * helpers + F.pmod(content, F.lit(helpers))).cast("int")
+        sent = sent.repartitionById(tasks, task).sortWithinPartitions("key_range", content).mapInArrow(pass_on, packed)
+    return sent.repartitionById(tasks, "key_range").groupBy("key_range").applyInArrow(keep_shared, schema)
+
+
+def _sent(parts: Iterable[Postings], n_ranges: int) -> Iterator[pa.RecordBatch]:
+    for postings in _gathered(parts):
+        ordered, is_first, is_shared = _by_key(postings)
+        yield _packed(_chosen(ordered, is_first), n_ranges, 0)
+        yield _packed(_chosen(ordered, is_shared), n_ranges, int(ordered["key"].sum() % n_ranges))
+
+
+def _unpacked(arrays: pa.Table) -> Postings:
+    return {name: arrays[name].combine_chunks().flatten().to_numpy() for name in arrays.column_names[1:]}
 
 
 def _gathered(parts: Iterable[Postings]) -> Iterator[Postings]:
