@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.values import ratio
 from cohortloom.session import shuffle_partitions
-from cohortloom.storage.folders import materialize
+from cohortloom.storage.folders import input_bytes, materialize
 
 # The session setting for the fewest rows that are worth a slice of their own.
 MIN_SLICE_ROWS = "spark.cohortloom.minSliceRows"
@@ -22,6 +22,8 @@ _DEFAULT_MIN_SLICE_ROWS = 100_000
 # Slices are hashed to tasks, which evens out only if each task gets several.
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 20
+# A table whose files are smaller than one slice of rows of this size is not even counted.
+_ROW_BYTES = 64
 _SLICE, _IS_CUT = "_slice", "_is_cut"
 
 
@@ -109,8 +111,8 @@ def with_running(
     they come straight from a table.
     """
     spark, stored = rows.sparkSession, rows if is_stored else materialize(rows)
-    size = stored.count()
     fewest_rows = int(spark.conf.get(MIN_SLICE_ROWS, str(min_slice_rows)))
+    size = stored.count() if input_bytes(stored) > fewest_rows * _ROW_BYTES else 0
     slices = min(size // fewest_rows, _SLICES_PER_TASK * shuffle_partitions(spark))
     if slices < 2:
         # The whole table would fit one task, so any group does.

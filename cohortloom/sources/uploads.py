@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.operators.running import before, with_running
-from cohortloom.operators.salting import balanced_join
+from cohortloom.operators.salting import balanced_join, is_small
 from cohortloom.storage.folders import materialize
 
 _ANCHOR_LENGTHS = (32, 16, 8, 4, 2, 1)
@@ -32,16 +32,24 @@ def match_uploads(names: DataFrame, uploads: DataFrame) -> DataFrame:
     entry of the list equals the name.
 
     Testing every name against every list would be a nested loop. A list can only contain a name if it contains the
-    name's anchor, so an equi-join on anchors finds all candidates, and only those get the full test.
+    name's anchor, so an equi-join on anchors finds all candidates, and only those get the full test. A small table
+    of names is broadcast to the uploads. A larger one meets each distinct list once, and the uploads follow, salted.
     """
     listed = uploads.withColumn("brand_list", F.array_join("brands", ", ")).where(F.col("brand_list") != "")
-    lists = listed.select("brand_list").distinct()
-    matches = materialize(
-        lists.withColumn("anchor", F.explode(_possible_anchors(F.col("brand_list"))))
-        .join(names.withColumn("anchor", _anchor(F.col("brand_name"))), "anchor")
-        .where(F.col("brand_list").contains(F.col("brand_name")))
-    )
-    return balanced_join(listed, matches, ["brand_list"]).select(
+
+    def matched(lists: DataFrame, wanted: DataFrame) -> DataFrame:
+        return (
+            lists.withColumn("anchor", F.explode(_possible_anchors(F.col("brand_list"))))
+            .join(wanted.withColumn("anchor", _anchor(F.col("brand_name"))), "anchor")
+            .where(F.col("brand_list").contains(F.col("brand_name")))
+        )
+
+    if is_small(names):
+        pairs = matched(listed, F.broadcast(names))
+    else:
+        matches = materialize(matched(listed.select("brand_list").distinct(), names))
+        pairs = balanced_join(listed, matches, ["brand_list"])
+    return pairs.select(
         *names.columns,
         "upload_seq",
         "uploaded_at",
