@@ -46,8 +46,8 @@ def segment_customers(lines: DataFrame, count: int = 5, restarts: int = 6) -> Da
         runs = _settled(points, _seeds(points, count, restarts), total)
     centres, groups = min(runs, key=lambda run: sum(group["squares"] for group in run[1]))
     by_spend = [group["segment"] for group in sorted(groups, key=lambda group: (group["spend"], group["mean"]))]
-    segment = F.array_position(F.lit(by_spend), _nearest(F.lit(centres), len(centres)))
-    return placed.select(*columns, segment.cast("int").alias("segment"))
+    segment = F.array_position(F.lit(by_spend), _nearest("squares")).cast("int").alias("segment")
+    return placed.withColumn("squares", _squares(F.lit(centres), len(centres))).select(*columns, segment)
 
 
 def _for_each_restart(points: DataFrame, restarts: list[dict]) -> DataFrame:
@@ -59,11 +59,10 @@ def _for_each_restart(points: DataFrame, restarts: list[dict]) -> DataFrame:
 def _squares(centres: Column, count: int) -> Column:
     """The squared distances from the ``point`` to the centres."""
     gaps = [[F.col("point")[axis] - centres[index][axis] for axis in _AXES] for index in range(count)]
-    return F.array(*[functools.reduce(operator.add, [gap * gap for gap in each]) for each in gaps])
+    return F.array(*[functools.reduce(operator.add, [gap**2 for gap in each]) for each in gaps])
 
 
-def _nearest(centres: Column, count: int) -> Column:
-    squares = _squares(centres, count)
+def _nearest(squares: str) -> Column:
     return F.array_position(squares, F.array_min(squares)) - 1
 
 
@@ -94,16 +93,17 @@ def _settled(points: DataFrame, seeds: list[Centres], customers: int) -> list[tu
     def total(values: Column) -> Column:
         return F.sum((F.col("n") * values).cast(f"decimal(28,{_DECIMALS})"))
 
-    segment = _nearest(F.col("centres"), count)
+    distances = {f"to_{name}": _squares(F.col(name), count) for name in ("centres", "earlier")}
     description = [
         F.array(*[ratio(total(F.col("point")[axis]), size) for axis in _AXES]).alias("mean"),
-        total(F.array_min(_squares(F.col("centres"), count))).alias("squares"),
+        total(F.array_min("to_centres")).alias("squares"),
         ratio(F.sum("spent"), size).alias("spend"),
-        F.sum(F.when(F.col("segment") == _nearest(F.col("earlier"), count), 0).otherwise(F.col("n"))).alias("moved"),
+        F.sum(F.when(F.col("segment") == _nearest("to_earlier"), 0).otherwise(F.col("n"))).alias("moved"),
     ]
     results, running = {}, [{"restart": restart, "centres": centres} for restart, centres in enumerate(seeds)]
     for _ in range(_MAX_PASSES):
-        assigned, groups = _for_each_restart(points, running).withColumn("segment", segment), defaultdict(list)
+        measured, groups = _for_each_restart(points, running).withColumns(distances), defaultdict(list)
+        assigned = measured.withColumn("segment", _nearest("to_centres"))
         for group in sorted(assigned.groupBy("restart", "segment").agg(*description).collect()):
             groups[group["restart"]].append(group)
         stepped, running = running, []
