@@ -84,7 +84,7 @@ def remove_repeated_paragraphs(
     texts, place = keyed(documents), F.struct(*KEY, "start")
     words = text_bytes(texts) / _BYTES_PER_WORD
     with scratch_scope() as keep:
-        paragraphs = _paragraphs(texts, max(min_words, 1))
+        paragraphs = materialize(_paragraphs(texts, max(min_words, 1)))
         classes = similarity_classes(paragraphs, scheme, words / max(min_words, 1) * scheme.bands)
         units = materialize(
             paragraphs.select(*KEY, "start", "end", digest()).union(_shared_stretches(texts, passage_words, words))
