@@ -11,6 +11,9 @@ RUN_TIME = datetime(2025, 4, 1, 6)
 # The times at which incremental jobs cut the arrivals into batches.
 FIRST_LOAD = datetime(2024, 7, 1)
 SECOND_LOAD = datetime(2025, 1, 1)
+# Addresses that were last seen before these times expire in the first and in the second run.
+FIRST_EXPIRY = datetime(2022, 1, 1)
+SECOND_EXPIRY = datetime(2023, 1, 1)
 # Models learn from sales before this time and are tested on later ones.
 TRAINING_CUTOFF = datetime(2024, 1, 1)
 # Customers who came from this time on have not had six months to buy again.

@@ -1,5 +1,6 @@
 """Jobs that apply arrivals to stored tables in batches. Run again on the same ``output_dir``, they resume."""
 
+import warnings
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,10 @@ from cohortloom.incremental.cells import CellStore, restatements
 from cohortloom.incremental.customers import CustomerTable, membership_history
 from cohortloom.incremental.landing import LandingZone
 from cohortloom.incremental.reexports import MergedLines
-from cohortloom.plans.defaults import FIRST_LOAD, SECOND_LOAD
+from cohortloom.incremental.retention import RetainedLines
+from cohortloom.plans.defaults import FIRST_EXPIRY, FIRST_LOAD, SECOND_EXPIRY, SECOND_LOAD
 from cohortloom.quality.lines import profile_exports
-from cohortloom.schema import EXPORT
+from cohortloom.schema import EXPORT, POSITION, REQUIRED_COLUMNS
 from cohortloom.sources.tables import read_clean_lines, read_raw_lines, read_table
 from cohortloom.storage.folders import new_folder
 from cohortloom.storage.tables import StoredTable
@@ -87,3 +89,20 @@ def cohort_membership_history(spark: SparkSession, data_dir: str, output_dir: st
     table = StoredTable(spark, output_dir or new_folder(spark, "membership"))
     table.replace(membership_history(read_clean_lines(spark, data_dir)))
     return table.read()
+
+
+def expire_customer_data(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_expiry: datetime = FIRST_EXPIRY,
+    second_expiry: datetime = SECOND_EXPIRY,
+) -> DataFrame:
+    """Store the lines, and in two runs give long-gone customers a pseudonym in the place of their email and notes."""
+    lines = RetainedLines(spark, output_dir or new_folder(spark, "retained-lines"))
+    lines.store(read_raw_lines(spark, data_dir))
+    lines.expire(first_expiry, run=1)
+    if left := lines.expire(second_expiry, run=2):
+        warnings.warn(f"An earlier run left data that may hold erased values. Remove: {', '.join(left)}", stacklevel=2)
+    added = "pseudonym", "product_cohort", "expired_in_run"
+    return lines.read().select(*POSITION, "brand_id", *REQUIRED_COLUMNS, "note", *added)

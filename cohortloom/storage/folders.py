@@ -111,7 +111,7 @@ def write_table_by_brand(rows: DataFrame, path: str) -> DataFrame:
 
 
 @contextlib.contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop the shuffle files of the block's queries as they end, not when it next collects garbage."""
     earlier = spark.conf.get(_FREE_SHUFFLES_SETTING)
     spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
@@ -132,7 +132,7 @@ def _write_scratch(rows: DataFrame, scope: list[Location] | None) -> DataFrame:
     files = max(rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows) // _LEAST_INPUT_PER_FILE)
     if files < shuffle_partitions(rows.sparkSession):
         rows = rows.coalesce(files)
-    with _freeing_shuffles(rows.sparkSession):
+    with freeing_shuffles(rows.sparkSession):
         stored, location = write_table(rows, path), Location(rows.sparkSession, path)
     if scope is None:
         location.remove_at_exit()

@@ -2,6 +2,7 @@
 
 import contextlib
 import json
+import math
 import time
 import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
@@ -66,8 +67,12 @@ class CommitLog:
         for folder in superseded:
             self._superseded_at[folder] = now
             self.location(folder).remove_at_exit()
+        self.purge(now - READER_GRACE_SECONDS)
+
+    def purge(self, before: float = math.inf) -> None:
+        """Remove the folders that this writer made and moved past, before a time on the monotonic clock or ever."""
         for folder, since in list(self._superseded_at.items()):
-            if now - since > READER_GRACE_SECONDS:
+            if since < before:
                 self.location(folder).remove()
                 del self._superseded_at[folder]
 
@@ -178,6 +183,14 @@ class StoredTable:
         shards = self.shards_of(rows)
         self.replace(merge(self.read(shards), rows), shards=shards)
 
+    def purge(self) -> list[str]:
+        """Remove this writer's earlier versions without waiting for readers, and list the unused data that remains."""
+        self._log.purge()
+        used = set(self.folders())
+        written = {f"{self.path}/{name}" for name in self._log.location("").names() if name.startswith("data-")}
+        inner = {f"{folder}/{name}" for folder in written - used for name in Location(self.spark, folder).names()}
+        return sorted(path for path in inner - used if not path.endswith("/_SUCCESS"))
+
     def _current(self, stored: DataFrame) -> DataFrame:
         return self._combine(stored)
 
