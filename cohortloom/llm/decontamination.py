@@ -5,6 +5,9 @@ placeholders. Windows of the templates are hashed and joined. The windows that l
 document are a match, which counts if it is long enough and fills the slots consistently: what is one value in the
 item is one value in the document, and the other way round.
 
+A phrase may be in many items and in many documents. So documents that hit the same windows, at the same distances and
+with the same values, are matched with the items only once.
+
 A name is a capitalised word. Items are also indexed with their names as plain words, to find copies in a single case.
 An item that is shorter than a window is one window. Null and empty texts match nothing, on either side, and so does an
 empty benchmark. Every row is answered, and items with the same text count as one, under the least ``item_id``.
@@ -12,11 +15,11 @@ empty benchmark. Every row is answered, and items with the same text count as on
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.llm.documents import KEY, keyed, text_or_empty, without
-from cohortloom.operators.salting import balanced_join
+from cohortloom.operators.salting import balanced_join, salted_join
 from cohortloom.storage.folders import materialize, scratch_scope
 
 _TOKEN = r"[\p{L}\p{M}]++|\p{N}++(?:[.,]\p{N}++)*+|[\p{Sc}%°]"
@@ -156,6 +159,25 @@ def _suspect_windows(texts: DataFrame, item_windows: DataFrame, widths: list[int
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """One row per contaminated ``KEY``."""
+    with scratch_scope() as keep:
+        item_windows, widths = _item_windows(benchmark, matching)
+        suspects = _suspect_windows(keyed(documents).drop("doc_id"), item_windows, widths)
+        hits = materialize(_traced(balanced_join(suspects, item_windows.select("hash").distinct(), ["hash"], "semi")))
+        traces = hits.select(*KEY, "trace").distinct()
+        matches = _matches(materialize(hits.drop(*KEY).distinct()), item_windows, matching)
+        return keep(salted_join(traces, matches, ["trace"]).drop("trace"))
+
+
+def _traced(hits: DataFrame) -> DataFrame:
+    """Count ``start`` from each document's first hit, and add its ``trace``: a 128-bit hash of all its hits."""
+    document = Window.partitionBy(*KEY)
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "start", "form", "slots")).over(document) for seed in (0, 1)]
+    shifted = hits.distinct().withColumn("start", F.col("start") - F.min("start").over(document))
+    return shifted.withColumn("trace", F.array(*halves))
+
+
+def _matches(hits: DataFrame, item_windows: DataFrame, matching: Matching) -> DataFrame:
+    """The number of items that each ``trace`` matches, and its longest match."""
 
     def all_of(lists: Column) -> Column:
         return F.array_distinct(F.flatten(F.collect_set(lists)))
@@ -168,21 +190,18 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
     renamable = F.least(distinct_values("item_slots"), distinct_values("slots"))
     is_changed = F.exists("fillings", lambda pair: pair["slots"] != pair["item_slots"])
     rank = F.struct((-F.col("matched_tokens")).alias("lack"), is_changed.alias("reparameterised"), "item_id")
-    with scratch_scope() as keep:
-        item_windows, widths = _item_windows(benchmark, matching)
-        suspects = _suspect_windows(keyed(documents).drop("doc_id"), item_windows, widths)
-        return keep(
-            balanced_join(suspects, item_windows, ["hash", "form"])
-            .where(is_telling)
-            .groupBy(*KEY, "item", "item_id", "item_tokens", (F.col("start") - item_start).alias("place"))
-            .agg(
-                F.array_size(all_of(F.sequence(item_start, item_start + width - 1))).alias("matched_tokens"),
-                all_of(F.arrays_zip("item_slots", "slots")).alias("fillings"),
-            )
-            .where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(matching.min_tokens)))
-            .where(renamable >= matching.min_consistency * F.array_size("fillings"))
-            .groupBy(*KEY)
-            .agg(F.count_distinct("item").alias("n_items"), F.min(rank).alias("best"))
-            .withColumn("matched_tokens", -F.col("best.lack"))
-            .select(*KEY, "n_items", "best.item_id", "matched_tokens", "best.reparameterised")
+    return (
+        balanced_join(hits, item_windows, ["hash", "form"])
+        .where(is_telling)
+        .groupBy("trace", "item", "item_id", "item_tokens", (F.col("start") - item_start).alias("place"))
+        .agg(
+            F.array_size(all_of(F.sequence(item_start, item_start + width - 1))).alias("matched_tokens"),
+            all_of(F.arrays_zip("item_slots", "slots")).alias("fillings"),
         )
+        .where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(matching.min_tokens)))
+        .where(renamable >= matching.min_consistency * F.array_size("fillings"))
+        .groupBy("trace")
+        .agg(F.count_distinct("item").alias("n_items"), F.min(rank).alias("best"))
+        .withColumn("matched_tokens", -F.col("best.lack"))
+        .select("trace", "n_items", "best.item_id", "matched_tokens", "best.reparameterised")
+    )

@@ -4,7 +4,7 @@ import re
 
 import pandas as pd
 
-from cohortloom.llm import jobs
+from cohortloom.llm import decontamination, jobs
 from cohortloom.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.corpus import odd_rows, prose, runs_python, table, tuples
 
@@ -49,6 +49,22 @@ def test_copies_and_reparameterised_copies_are_found_and_lookalikes_are_not(spar
     assert not runs_python(found)
 
 
+def test_a_phrase_of_many_items_is_matched_once_for_all_documents_that_hold_it(spark, monkeypatch):
+    phrase, matches, traces = "which of the following answers would you say is best", decontamination._matches, []
+
+    def counting(hits, *rest):
+        traces.append(hits.select("trace").distinct().count())
+        return matches(hits, *rest)
+
+    monkeypatch.setattr(decontamination, "_matches", counting)
+    items = [(at, f"{phrase} {prose(at, 10)}") for at in range(400)]
+    rows = [(at, f"{prose(1000 + at, at % 40)} {phrase} again") for at in range(2000)]
+    rows += [(5000, items[7][1]), (5000, items[7][1]), (5001, f"{prose(5001, 9)} {items[7][1]}"), (5002, items[8][1])]
+    leaks = find_contamination(table(spark, rows), spark.createDataFrame(items, ITEMS)).where("contaminated")
+    assert tuples(leaks, "doc_id", "n_items", "item_id") == [(5000, 1, 7), (5000, 1, 7), (5001, 1, 7), (5002, 1, 8)]
+    assert traces == [3]
+
+
 def test_empty_tables_on_either_side(spark):
     documents = table(spark, odd_rows())
     assert tuples(drop_contaminated(documents, spark.createDataFrame([], ITEMS)), "*") == tuples(documents, "*")
