@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cohortloom.functions.caching import built_once
+
 # The spellings by which spreadsheets and data tools mark a missing value.
 MISSING_TOKENS = (
     "",
@@ -21,9 +23,14 @@ _SCIENTIFIC_NUMBER = _NUMBER + r"[eE][+-]?\d+ *\z"
 _ROUNDS_TO_ZERO = 1e-5
 
 
+@built_once
+def _missing_literals() -> list[Column]:
+    return [F.lit(token) for token in MISSING_TOKENS]
+
+
 def null_if_missing(text: Column) -> Column:
     """The text as written, or null if it is exactly one of the missing tokens."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    return F.when(~text.isin(*_missing_literals()), text)
 
 
 def parse_amount(text: Column) -> Column:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cohortloom.functions.caching import built_once
 from cohortloom.functions.days import month_label
 from cohortloom.functions.values import doubles, ratio
 from cohortloom.operators.cleaning import is_identified
@@ -25,6 +26,7 @@ CELL = (*COHORT, OFFSET)
 MEASURES = ("cohort_size", "total_sales", "cumulative_total_spent", "repeat_purchasers")
 
 
+@built_once
 def month_cohort() -> Column:
     return month_label(F.col("first_month"))
 

@@ -70,12 +70,14 @@ def merge_summaries(summaries: DataFrame, *by: str, extra: Sequence[Column] = ()
     return summaries.groupBy(*CUSTOMER_KEY, *by).agg(*aggregates, *extra)
 
 
+@built_once
 def first_purchase_columns() -> list[Column]:
     """The first purchase among the lines of a summary."""
     values = F.col("leading_order.value"), F.col("first_day"), F.col("leading_title.value")
     return [value.alias(name) for value, name in zip(values, FIRST_PURCHASE)]
 
 
+@built_once
 def has_repeat() -> Column:
     """Whether a summary has a line whose order id is null or not ``first_order_id``. Never null."""
     first = F.col("first_order_id")
@@ -93,15 +95,20 @@ def per_customer() -> WindowSpec:
     return Window.partitionBy(*CUSTOMER_KEY)
 
 
-def with_first_purchase(periods: DataFrame) -> DataFrame:
-    """Add the customer's first purchase, and ``has_repeat``, to summaries by day or month."""
+@built_once
+def _first_purchase_of_periods() -> dict[str, Column]:
     customer = per_customer()
     values = (
         F.max("leading_order").over(customer)["value"],
         F.min("first_day").over(customer),
         F.max("leading_title").over(customer)["value"],
     )
-    return periods.withColumns(dict(zip(FIRST_PURCHASE, values))).withColumn("has_repeat", has_repeat())
+    return dict(zip(FIRST_PURCHASE, values))
+
+
+def with_first_purchase(periods: DataFrame) -> DataFrame:
+    """Add the customer's first purchase, and ``has_repeat``, to summaries by day or month."""
+    return periods.withColumns(_first_purchase_of_periods()).withColumn("has_repeat", has_repeat())
 
 
 def monthly_summaries(lines: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.functions.caching import built_once
 from cohortloom.operators.cells import CELL
 from cohortloom.operators.salting import balanced_join
 from cohortloom.schema import LTV, OFFSET, REPEAT_RATE, REPORT_TYPES, REVENUE, require_known
@@ -17,6 +18,7 @@ from cohortloom.storage.folders import materialize
 REPORT = ("brand_id", "report_type", "cohort_type")
 
 
+@built_once
 def _shown(report_type: str) -> Column:
     """What a cell contributes to a report; null if the report does not have the cell."""
     return {

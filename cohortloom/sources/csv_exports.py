@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions import csv_text
+from cohortloom.functions.caching import built_once
 from cohortloom.functions.paths import path_for_url, url_of_path
 from cohortloom.functions.values import null_if_missing
 from cohortloom.operators.salting import balanced_join
@@ -119,6 +120,16 @@ def _raw_field_at(place: Column) -> Column:
     return F.get("fields", place.cast("int") - 1)
 
 
+@built_once
+def _field_steps(*columns: str) -> list[dict[str, Column]]:
+    """From a record's ``fields`` to the values of these columns: pick each, unquote it, and read missing tokens."""
+    return [
+        {name: _raw_field_at(F.col(f"places.{name}")) for name in columns},
+        {name: csv_text.unquote(F.col(name)) for name in columns},
+        {name: null_if_missing(F.col(name)) for name in columns},
+    ]
+
+
 def scan_inspected(inspected: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS, keep_extra: bool = False) -> Scan:
     """Bind ``columns`` by name in files from ``inspect_files``. See ``scan_exports``."""
     carried = [name for name in inspected.columns if name not in ("text", "header", "status")]
@@ -127,7 +138,8 @@ def scan_inspected(inspected: DataFrame, columns: Sequence[str] = REQUIRED_COLUM
         "missing_columns": F.when(is_readable(), missing_columns(header)),
         "places": F.struct(*[F.array_position(header, name).alias(name) for name in columns]),
     }
-    values = {name: _raw_field_at(F.col(f"places.{name}")) for name in columns}
+    picked, unquoted, read = _field_steps(*columns)
+    values = dict(picked)
     if keep_extra:
         per_file["others"] = F.transform(
             F.array_except(header, F.lit(list(columns))),
@@ -143,8 +155,8 @@ def scan_inspected(inspected: DataFrame, columns: Sequence[str] = REQUIRED_COLUM
     found = materialize(
         split_records(inspected.withColumns(per_file))
         .withColumns(values | findings)
-        .withColumns({name: csv_text.unquote(F.col(name)) for name in columns})
-        .withColumns({name: null_if_missing(F.col(name)) for name in columns})
+        .withColumns(unquoted)
+        .withColumns(read)
         .select(*carried, "row_seq", *values, *findings)
     )
     return Scan(
