@@ -9,10 +9,15 @@ from cohortloom.operators.cleaning import clean
 from cohortloom.operators.customers import customer_months
 from cohortloom.plans.catalog import JOBS
 from cohortloom.quality.lines import UnbalancedRevenue, reconcile
+from cohortloom.storage.tables import current_version
 from tests.building import export, table
 from tests.comparing import run_sql
 
 
+def stored_rows(spark, output, listing: str = "") -> list:
+    return spark.read.parquet(f"{current_version(spark, str(output))}/{listing}").collect()
+
+
 def test_reconciliation_fails_when_a_report_loses_a_cell(spark):
     sales = [("1", "2024-01-05", "ann", "Mug", "5"), ("2", "2024-02-05", "ann", "Mug", "0.0001")]
     raw = table(spark, "export_lines", export(sales))
@@ -25,17 +30,17 @@ def test_reconciliation_fails_when_a_report_loses_a_cell(spark):
 def test_unreadable_files_are_listed_with_their_status(spark, awkward_dir, tmp_path, name, listing):
     JOBS[name](spark, awkward_dir, str(tmp_path / "out"))
     expected = [(row["url"], row["status"]) for row in run_sql("file_shapes", awkward_dir) if row["status"] != "ok"]
-    assert sorted(spark.read.parquet(str(tmp_path / "out" / listing)).collect()) == sorted(expected)
+    assert sorted(stored_rows(spark, tmp_path / "out", listing)) == sorted(expected)
 
 
 def test_failed_brands_are_listed_with_their_cause(spark, awkward_dir, tmp_path):
     JOBS["load_brand_sales"](spark, awkward_dir, str(tmp_path / "out"))
     statuses = [tuple(row.values()) for row in run_sql("load_statuses", awkward_dir)]
     expected = [(brand_id, status) for brand_id, status in statuses if status != "success"]
-    assert sorted(spark.read.parquet(str(tmp_path / "out")).collect()) == sorted(expected)
+    assert sorted(stored_rows(spark, tmp_path / "out")) == sorted(expected)
 
 
 def test_stored_texts_match_their_checksums(spark, awkward_dir, tmp_path):
     JOBS["csv_encoding_fallback"](spark, awkward_dir, str(tmp_path / "out"))
-    files = spark.read.parquet(str(tmp_path / "out")).collect()
+    files = stored_rows(spark, tmp_path / "out")
     assert files and all(hashlib.sha256(file.text.encode()).hexdigest() == file.text_sha256 for file in files)
