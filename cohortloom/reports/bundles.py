@@ -133,7 +133,9 @@ def publish(bundles: DataFrame, computed: Computed, output_dir: str) -> DataFram
         "position",
         F.to_json(F.struct(*MANIFEST_COLUMNS)).alias("line"),
     )
-    write_files(entries.where(F.col("position") == 1).withColumn("content", F.lit("")), output_dir, only_existing=True)
+    if Location(bundles.sparkSession, output_dir).exists():
+        withdrawn = entries.where(F.col("position") == 1).withColumn("content", F.lit(""))
+        write_files(withdrawn, output_dir, only_existing=True)
     write_reports(filled.unionByName(empty, allowMissingColumns=True), output_dir)
     write_text_files(entries, output_dir, order=["position"])
     return manifests

@@ -20,7 +20,7 @@ from cohortloom.sources.csv_exports import (
     scan_inspected,
 )
 from cohortloom.sources.uploads import match_uploads
-from cohortloom.storage.folders import materialize
+from cohortloom.storage.folders import input_file_count, materialize
 
 SUCCESS = "success"
 
@@ -32,6 +32,19 @@ class BrandSales(NamedTuple):
     """The raw lines of the brands that succeeded."""
 
 
+def _parts_holding(urls: DataFrame, files: DataFrame) -> DataFrame:
+    """The table of files, less the parts that hold none of these URLs. A table of one part is not searched."""
+    if input_file_count(files) < 2:
+        return files
+    try:
+        part = files.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        # The table is not read straight from files, so it has no parts to skip.
+        return files
+    parts = files.select("url", part.alias("part")).join(urls, "url", "semi").select("part").distinct()
+    return files.where(part.isin([path for (path,) in parts.collect()]))
+
+
 def fetch_files(stored_urls: DataFrame, files: DataFrame) -> DataFrame:
     """The ``url`` and ``content`` of each of the files that is listed, once. Their bytes cross one shuffle.
 
@@ -39,15 +52,7 @@ def fetch_files(stored_urls: DataFrame, files: DataFrame) -> DataFrame:
     """
     urls, fits = stored_urls.select("url"), is_small(stored_urls)
     wanted = F.broadcast(urls) if fits else urls.distinct()
-    try:
-        part = files.metadataColumn("_metadata")["file_path"]
-    except AnalysisException:
-        # The table is not read from files, so it has no parts to skip.
-        holding = files
-    else:
-        parts = files.select("url", part.alias("part")).join(wanted, "url", "semi").select("part").distinct()
-        holding = files.where(part.isin([path for (path,) in parts.collect()]))
-    fetched = holding.select("url", "content").join(wanted, "url", "semi")
+    fetched = _parts_holding(wanted, files).select("url", "content").join(wanted, "url", "semi")
     # A few parts may hold all the files, and parsing is far more work than reading.
     return fetched.repartition(shuffle_partitions(files.sparkSession), "url") if fits else fetched
 

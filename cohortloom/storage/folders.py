@@ -127,6 +127,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(index).computeStats().sizeInBytes())) for index in range(leaves.size()))
 
 
+def input_file_count(rows: DataFrame) -> int:
+    """The number of files that the rows are read from. Their paths stay in the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
 def _write_scratch(rows: DataFrame, scope: list[Location] | None) -> DataFrame:
     path = new_folder(rows.sparkSession, "scratch")
     files = max(rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows) // _LEAST_INPUT_PER_FILE)
