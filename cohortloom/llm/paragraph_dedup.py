@@ -5,9 +5,8 @@ their exact Jaccard similarity and clustered into components. The first paragrap
 and then by position, and the others are cut out with their line feeds.
 
 A passage that was pasted into the middle of a paragraph, or broken into other lines, makes no two paragraphs similar.
-So the text is also covered with stretches of words whose starts are chosen by content, and a stretch that equals an
-earlier one is cut out too. Of a repeated passage of ``passage_words`` or more, this leaves less than half that number
-of words at either end.
+So every window of ``passage_words`` words that equals an earlier one is cut out too, and a repeated passage of that
+length or more goes from its first word to its last. Shorter stretches, chosen by content, tell where to compare.
 
 Words are runs of anything but ASCII white space, with A to Z lower-cased. Null is the empty text. Rows that agree in id
 and text are one document, so they are no repeats of each other, and every row is answered.
@@ -29,10 +28,13 @@ from cohortloom.llm.linking import Similarity
 from cohortloom.llm.near_copies import similarity_classes
 from cohortloom.llm.postings import Postings, shared_postings
 from cohortloom.llm.spans import cut_spans
+from cohortloom.operators.salting import hot_keys, salted_join
 from cohortloom.storage.folders import materialize, scratch_scope
 
 MAX_HASHES = 64
 _SPAN_SCHEMA = f"{KEY_SCHEMA}, start int, end int"
+_HASHED_SPAN_SCHEMA = f"key long, check long, {_SPAN_SCHEMA}"
+_HASHES = ["key", "check"]
 # A low estimate, for sizing shuffles.
 _BYTES_PER_WORD = 5
 
@@ -84,13 +86,12 @@ def remove_repeated_paragraphs(
     texts, place = keyed(documents), F.struct(*KEY, "start")
     words = text_bytes(texts) / _BYTES_PER_WORD
     with scratch_scope() as keep:
+        passages = _repeated_passages(texts, passage_words, words)
         paragraphs = materialize(_paragraphs(texts, max(min_words, 1)))
         classes = similarity_classes(paragraphs, scheme, words / max(min_words, 1) * scheme.bands)
-        units = materialize(
-            paragraphs.select(*KEY, "start", "end", digest()).union(_shared_stretches(texts, passage_words, words))
-        )
+        units = materialize(paragraphs.select(*KEY, "start", "end", digest()))
         later = with_first_of_class(units, place, classes).where(F.col("first") != place)
-        repeats = keep(later.select(*KEY, "start", "end"))
+        repeats = keep(later.select(*KEY, "start", "end").union(passages))
     return cut_spans(texts, repeats).withColumn("text", F.col("kept").cast("string")).drop("kept")
 
 
@@ -121,10 +122,38 @@ def _spans(batch: pa.RecordBatch, bounds: np.ndarray, starts: np.ndarray, ends:
     }
 
 
-def _shared_stretches(texts: DataFrame, passage_words: int, total_words: float) -> DataFrame:
-    """The span and the 128-bit ``digest`` of the stretches that may occur twice.
+def _repeated_passages(texts: DataFrame, passage_words: int, total_words: float) -> DataFrame:
+    """Spans that cover exactly the windows of ``passage_words`` words that have occurred before.
 
-    Of all the stretches in any ``passage_words`` consecutive words, the one with the least hash is taken (winnowing).
+    A piece that equals an earlier one goes whole. The others are compared window by window, if their seed also lies in
+    a different piece.
+    """
+    with scratch_scope() as keep:
+        pieces = materialize(_seeded_pieces(texts, passage_words, total_words))
+        distinct = materialize(_earliest(pieces))
+        varied = materialize(distinct.groupBy("key").count().where("count > 1"))
+        unsettled = materialize(salted_join(distinct, varied, ["key"], hot_keys(varied, ["key"])).select("first.*"))
+        windows = materialize(_shared_windows(texts, unsettled, passage_words))
+        return keep(_later(pieces, distinct).union(_later(windows, materialize(_earliest(windows)))))
+
+
+def _earliest(spans: DataFrame) -> DataFrame:
+    """The ``first`` and the ``count`` of the spans with the same hashes."""
+    first = F.min(F.struct(*KEY, "start", "end"))
+    return spans.groupBy(*_HASHES).agg(first.alias("first"), F.count("*").alias("count"))
+
+
+def _later(spans: DataFrame, earliest: DataFrame) -> DataFrame:
+    """The spans that are not the first with their hashes."""
+    copies = salted_join(spans, earliest.where("count > 1"), _HASHES, hot_keys(earliest, _HASHES))
+    return copies.where(F.col("first") != F.struct(*KEY, "start", "end")).select(*KEY, "start", "end")
+
+
+def _seeded_pieces(texts: DataFrame, passage_words: int, total_words: float) -> DataFrame:
+    """The spans of the pieces whose seed occurs twice, with the hashes of the seed (``key``) and the piece (``check``).
+
+    A window's seed is its stretch with the least hash (winnowing), so equal windows have equal seeds at the same
+    offset. The consecutive windows around one seed are a piece.
     """
     length = passage_words // 2 + 1
     choices = passage_words - length + 1
@@ -132,15 +161,35 @@ def _shared_stretches(texts: DataFrame, passage_words: int, total_words: float)
     def post(batch: pa.RecordBatch) -> Postings:
         words = arrays.split_words(batch["text"])
         hashes = arrays.run_hashes(words.hashes.values, length)
-        checks = arrays.run_hashes(arrays.mix(words.hashes.values), length)
         least = arrays.sliding_min(hashes.view(np.int64) << 32 | np.arange(len(hashes)), choices)
-        passages = arrays.ranges(words.hashes.bounds[:-1], np.maximum(words.hashes.sizes - passage_words + 1, 0))
-        first = least[passages] & 0xFFFFFFFF
-        first = first[arrays.differs(first)]
-        spans = _spans(batch, words.data.bounds, words.starts[first], words.ends[first + length - 1])
-        return {"key": hashes[first].view(np.int64), "check": checks[first].view(np.int64)} | spans
-
-    schema, expected = f"key long, check long, {_SPAN_SCHEMA}", 2 * total_words / (choices + 1)
-    both_hashes = F.unhex(F.concat(*[F.lpad(F.hex(half), 16, "0") for half in ("key", "check")]))
-    shared = shared_postings(texts.select(*KEY, "text"), post, schema, expected)
-    return shared.select(*KEY, "start", "end", both_hashes.alias("digest"))
+        windows = arrays.ranges(words.hashes.bounds[:-1], np.maximum(words.hashes.sizes - passage_words + 1, 0))
+        seeds = least[windows] & 0xFFFFFFFF
+        bounds = np.append(np.flatnonzero(arrays.differs(seeds)), len(seeds))
+        first, last = windows[bounds[:-1]], windows[bounds[1:] - 1] + passage_words - 1
+        # A window's first and last stretch cover all of it.
+        checks = np.add.reduceat(arrays.combine(hashes[windows], hashes[windows + choices - 1]), bounds[:-1])
+        spans = _spans(batch, words.data.bounds, words.starts[first], words.ends[last])
+        return {"key": hashes[seeds[bounds[:-1]]].view(np.int64), "check": checks.view(np.int64)} | spans
+
+    return shared_postings(texts.select(*KEY, "text"), post, _HASHED_SPAN_SCHEMA, 2 * total_words / (choices + 1))
+
+
+def _shared_windows(texts: DataFrame, pieces: DataFrame, passage_words: int) -> DataFrame:
+    """The span and two hashes of the windows that may occur twice within the stored ``pieces`` of the texts."""
+
+    def post(batch: pa.RecordBatch) -> Postings:
+        words = arrays.split_words(batch["text"])
+        origins = np.repeat(words.data.bounds[:-1], batch["pieces"].value_lengths().to_numpy())
+        starts, ends = (
+            np.searchsorted(words.starts, origins + edge.to_numpy()) for edge in batch["pieces"].flatten().flatten()
+        )
+        first = arrays.ranges(starts, ends - starts - passage_words + 1)
+        hashes = {
+            name: arrays.run_hashes(values, passage_words)[first].view(np.int64)
+            for name, values in zip(_HASHES, (words.hashes.values, arrays.mix(words.hashes.values)))
+        }
+        return hashes | _spans(batch, words.data.bounds, words.starts[first], words.ends[first + passage_words - 1])
+
+    listed = pieces.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("pieces"))
+    suspects = texts.select(*KEY, "text").join(listed, KEY)
+    return shared_postings(suspects, post, _HASHED_SPAN_SCHEMA, pieces.count() * passage_words / 2)

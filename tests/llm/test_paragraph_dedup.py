@@ -1,6 +1,7 @@
 """The removal of repeated paragraphs against a comparison of all pairs, and on pasted passages."""
 
 import itertools
+import random
 
 import pyarrow as pa
 import pytest
@@ -45,12 +46,36 @@ def test_passages_that_are_pasted_into_other_paragraphs_go(spark):
     found = remove_repeated_paragraphs(table(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
     assert [row.text for row in found[:20]] == texts[:20]
     for row, (head, tail), text, passage in zip(found[20:], hosts[20:], texts[20:], passages):
-        assert row.text.startswith(head) and row.text.endswith(tail)
-        assert len(text.split()) - len(row.text.split()) >= max(26, len(passage.split()) - 48)
+        assert row.text == f"{head}  {tail}"
+        assert len(text.split()) - len(row.text.split()) == len(passage.split())
         assert (row.n_bytes, row.n_spans) == (len(text.encode()), 1)
         assert row.n_removed == row.n_bytes - len(row.text.encode())
 
 
+@pytest.mark.parametrize("size", [9, 50])
+def test_exactly_the_words_of_windows_that_occurred_before_go(spark, size):
+    rng, source = random.Random(size), prose(1, 8 * size).split()
+
+    def excerpt() -> str:
+        start = rng.randrange(len(source))
+        return " ".join(source[start : start + rng.randint(size - 3, 2 * size)])
+
+    texts = [f"{prose(100 + at, at % 7)} {excerpt()} {prose(200 + at, at % 3)} {excerpt()}" for at in range(60)]
+    texts += [*[texts[5]] * 300, "la " * size, "lo " * (size + 1), "tick tock " * 2 * size]
+    rows, seen, kept = [*enumerate(texts), *odd_rows()], set(), {}
+    for row in in_corpus_order(rows):
+        words, gone = (row[1] or "").split(), set()
+        for at in range(len(words) - size + 1):
+            if (window := tuple(words[at : at + size])) in seen:
+                gone.update(range(at, at + size))
+            seen.add(window)
+        kept[row] = [word for at, word in enumerate(words) if at not in gone]
+    # No text is long enough to be a paragraph, so only passages are cut.
+    found = remove_repeated_paragraphs(table(spark, rows), min_words=10**6, passage_words=size).collect()
+    expected = sorted(((row[0], kept[row]) for row in rows), key=repr)
+    assert sorted(((row.doc_id, row.text.split()) for row in found), key=repr) == expected
+
+
 def test_pairs_right_at_the_threshold_collide_as_often_as_asked():
     scheme, collisions = MinHashBands(Similarity(), *tune_bands(0.75, 0.995)), 0
     for seed in range(1000):
