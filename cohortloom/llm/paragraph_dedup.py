@@ -1,6 +1,7 @@
 """Removing repeated paragraphs by MinHash banding.
 
-A paragraph is a line with enough words. Paragraphs whose MinHash signatures agree in a band are joined, verified by
+A paragraph is a line with enough words, or a run of shorter lines that have enough together. Such a run ends at a blank
+line, a long line or the end of the text. Paragraphs whose MinHash signatures agree in a band are joined, verified by
 their exact Jaccard similarity and clustered into components. The first paragraph of a component stays, by ``doc_id``
 and then by position, and the others are cut out with their line feeds.
 
@@ -103,10 +104,14 @@ def _paragraphs(texts: DataFrame, min_words: int) -> DataFrame:
         in_word = np.frombuffer(data.values.tobytes().translate(arrays.AT_WHITE_SPACE), np.uint8) != arrays.SPACE
         bounds = np.append(0, np.flatnonzero(data.values == ord("\n")) + 1)
         word_ends = np.flatnonzero(in_word[:-1] > in_word[1:])
+        line_words = np.diff(np.searchsorted(word_ends, bounds))
+        is_short = (line_words > 0) & (line_words < min_words)
+        within_runs = bounds[1:-1][is_short[:-1] & is_short[1:]]
+        bounds = np.union1d(np.setdiff1d(bounds, within_runs), data.bounds)
         chosen = np.flatnonzero(np.diff(np.searchsorted(word_ends, bounds)) >= min_words)
-        lines = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data.values))
+        parts = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data.values))
         spans = _spans(batch, data.bounds, bounds[chosen], bounds[chosen + 1])
-        return pa.record_batch(spans | {"text": lines.take(chosen).cast(pa.string())})
+        return pa.record_batch(spans | {"text": parts.take(chosen).cast(pa.string())})
 
     return texts.select(*KEY, "text").mapInArrow(
         lambda batches: map(split, arrays.small_batches(batches)), f"{_SPAN_SCHEMA}, text string"

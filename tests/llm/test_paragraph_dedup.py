@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import textwrap
 
 import pyarrow as pa
 import pytest
@@ -38,6 +39,23 @@ def test_later_paragraphs_of_each_component_go(spark):
     assert tuples(found, "doc_id", "text") == brute_force(rows)
 
 
+def test_consecutive_short_lines_are_one_paragraph(spark):
+    wrapped, long = textwrap.fill(prose(1, 45), 80), prose(2, 25)
+    upper, lower = prose(3, 12), prose(4, 12)
+    texts_and_rests = [
+        (wrapped, wrapped),
+        (wrapped, ""),
+        (prose(1, 45), ""),
+        (textwrap.fill(f"{prose(1, 44)} changed", 60), ""),
+        (f"title\n \r\n{wrapped}\n{long}\nend", f"title\n \r\n{long}\nend"),
+        *[(text, text) for text in (f"{upper}\n{lower}", f"{upper}\n\n{lower}", upper, lower)],
+        (f"{upper}\r\n{lower}\r\n", ""),
+    ]
+    texts, rests = zip(*texts_and_rests)
+    found = remove_repeated_paragraphs(table(spark, list(enumerate(texts))))
+    assert tuples(found, "doc_id", "text") == list(enumerate(rests))
+
+
 def test_passages_that_are_pasted_into_other_paragraphs_go(spark):
     passages = [prose(seed, 50 + 3 * seed) for seed in range(20)]
     rewrapped = [passage.replace(" ", "\n", 30) for passage in passages]
