@@ -5,6 +5,10 @@ placeholders. Windows of the templates are hashed and joined. The windows that l
 document are a match, which counts if it is long enough and fills the slots consistently: what is one value in the
 item is one value in the document, and the other way round.
 
+A value may have several tokens, like "Mary Ann" or "twenty five". A text with such runs gets a second reading, in which
+each run is one slot, and any reading of a document may match any reading of an item. The length of a match is always
+counted in the item's single tokens.
+
 A phrase may be in many items and in many documents. So documents that hit the same windows, at the same distances and
 with the same values, are matched with the items only once.
 
@@ -34,6 +38,11 @@ _UNITS = """% $ € £ ¥ ° percent dollar dollars euro euros cent cents pound
 _OPENERS = """a an the this that these those each every if when where what which who why how in on at of for from with
     by to as and but or so then after before there it he she they we you is are was were do does did""".split()
 _NUMBER, _NAME, _UNIT = "<number>", "<name>", "<unit>"
+_GAP, _WORD_END = r"[\s-]++", r"(?![\p{L}\p{M}])"
+_NUMERAL = rf"(?:\p{{N}}++(?:[.,]\p{{N}}++)*+|(?i:{'|'.join(_NUMBERS)}){_WORD_END})"
+_NAME_WORD = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?i:{'|'.join(_NUMBERS + _UNITS + _OPENERS)}){_WORD_END})[\p{{L}}\p{{M}}]++"
+_NUMBER_RUN = rf"{_NUMERAL}(?:(?:(?<=(?i:hundred|thousand)){_GAP}(?i:and))?{_GAP}{_NUMERAL})++"
+_NAME_RUN = rf"{_NAME_WORD}(?:{_GAP}{_NAME_WORD})++"
 # The filter that documents pass first has at most 2^20 words of 64 bits, whatever the size of the benchmark.
 _FILTER_SHIFT = 64 - 20
 
@@ -83,16 +92,18 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matc
 def _canonical(token: Column, with_names: bool) -> Column:
     word = F.lower(token)
     listed = F.when(word.isin(_NUMBERS), _NUMBER).when(word.isin(_UNITS), _UNIT).otherwise(word)
-    by_shape = F.when(token.rlike(r"^\p{N}"), _NUMBER).otherwise(_NAME if with_names else word)
+    by_shape = F.when(token.rlike(f"^{_NUMERAL}"), _NUMBER).otherwise(_NAME if with_names else word)
     return (
         F.when(word.isin(_NUMBERS + _UNITS + _OPENERS), listed)
-        .when(token.rlike(r"^(?:\p{N}|\p{Lu}\p{Ll})"), by_shape)
+        .when(token.rlike(rf"^(?:\p{{N}}|\p{{Lu}}\p{{Ll}}|\w++{_GAP})"), by_shape)
         .otherwise(word)
     )
 
 
 def _windows(texts: DataFrame, widths: list[int], with_names: bool = True) -> DataFrame:
-    """Beside its text's ``tokens`` and ``template``, the ``start``, ``width`` and ``hash`` of each window."""
+    """Beside its ``reading``'s ``tokens`` and ``template``, the ``start``, ``width`` and ``hash`` of each window."""
+    runs = f"{_NUMBER_RUN}|{_NAME_RUN}" if with_names else _NUMBER_RUN
+    readings = [F.regexp_extract_all("text", F.lit(pattern), 0) for pattern in (_TOKEN, f"{runs}|{_TOKEN}")]
     start, template = F.col("start"), F.col("template")
     hashed = [
         F.struct(
@@ -102,7 +113,7 @@ def _windows(texts: DataFrame, widths: list[int], with_names: bool = True) -> Da
         for width in widths
     ]
     return (
-        texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
+        texts.select("*", F.posexplode(F.array_distinct(F.array(*readings))).alias("reading", "tokens"))
         .withColumn("template", F.transform("tokens", lambda token: _canonical(token, with_names)))
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.array_size(template))))
         .withColumn("window", hashed[0] if len(hashed) == 1 else F.explode(F.array(*hashed)))
@@ -121,7 +132,17 @@ def _slot_values() -> Column:
     values = F.zip_with(
         _in_window("tokens"), _in_window("template"), lambda token, form: F.when(form.startswith("<"), F.lower(token))
     )
-    return F.array_compact(values)
+    return F.transform(F.array_compact(values), lambda value: F.regexp_replace(value, _GAP, " "))
+
+
+def _covered_tokens() -> Column:
+    """The single tokens of a window, each as its position in the reading and its number within a run."""
+
+    def parts(token: Column, step: Column) -> Column:
+        numbers = F.sequence(F.lit(1), F.regexp_count(token, F.lit(_TOKEN)))
+        return F.transform(numbers, lambda number: F.array(F.col("start") + step, number))
+
+    return F.flatten(F.transform(_in_window("tokens"), parts))
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, list[int]]:
@@ -133,16 +154,23 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> tuple[DataFrame,
         .withColumns({"item": F.xxhash64("text"), "item_tokens": F.regexp_count("text", F.lit(_TOKEN))})
         .where(F.col("item_tokens") >= max(matching.min_item_tokens, 1))
     )
-    own_width = F.least("item_tokens", F.lit(matching.window))
-    widths = sorted({matching.window, *(width for (width,) in items.select(own_width).distinct().collect())})
+
+    def all_readings(widths: list[int]) -> DataFrame:
+        both = _windows(items, widths).union(_windows(items, widths, with_names=False))
+        # Readings of an item that are equally long split it alike, so their windows add up.
+        sized = both.withColumn("item_length", F.array_size("tokens"))
+        return sized.where(F.col("item_length") >= matching.min_item_tokens)
+
+    own_width = F.least("item_length", F.lit(matching.window))
+    own_widths = all_readings([1]).select(own_width).distinct().collect()
+    widths = sorted({matching.window, *(width for (width,) in own_widths)})
     windows = (
-        _windows(items, widths)
-        .union(_windows(items, widths, with_names=False))
+        all_readings(widths)
         .where(F.col("width") == own_width)
         .withColumns({"item_start": F.col("start"), "item_slots": _slot_values(), "form": _in_window("template")})
     )
-    columns = "hash", "form", "item", "item_id", "item_tokens", "item_start", "item_slots"
-    return materialize(windows.select(*columns).distinct()), widths
+    columns = "hash", "form", "item", "item_id", "item_tokens", "item_length", "item_start", "item_slots"
+    return materialize(windows.select(*columns, _covered_tokens().alias("covered")).distinct()), widths
 
 
 def _suspect_windows(texts: DataFrame, item_windows: DataFrame, widths: list[int]) -> DataFrame:
@@ -153,7 +181,7 @@ def _suspect_windows(texts: DataFrame, item_windows: DataFrame, widths: list[int
     return materialize(
         _windows(texts, widths)
         .join(F.broadcast(sieve), (word == F.col("word")) & (F.getbit("bits", bit) == 1))
-        .select(*KEY, "hash", _in_window("template").alias("form"), "start", _slot_values().alias("slots"))
+        .select(*KEY, "reading", "hash", _in_window("template").alias("form"), "start", _slot_values().alias("slots"))
     )
 
 
@@ -169,10 +197,10 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
 
 
 def _traced(hits: DataFrame) -> DataFrame:
-    """Count ``start`` from each document's first hit, and add its ``trace``: a 128-bit hash of all its hits."""
-    document = Window.partitionBy(*KEY)
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "start", "form", "slots")).over(document) for seed in (0, 1)]
-    shifted = hits.distinct().withColumn("start", F.col("start") - F.min("start").over(document))
+    """Count ``start`` from each reading's first hit, and add the document's ``trace``: a 128-bit hash of its hits."""
+    document, reading = Window.partitionBy(*KEY), Window.partitionBy(*KEY, "reading")
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "reading", "start", "form", "slots")).over(document) for seed in (0, 1)]
+    shifted = hits.distinct().withColumn("start", F.col("start") - F.min("start").over(reading))
     return shifted.withColumn("trace", F.array(*halves))
 
 
@@ -185,7 +213,7 @@ def _matches(hits: DataFrame, item_windows: DataFrame, matching: Matching) -> Da
     def distinct_values(side: str) -> Column:
         return F.array_size(F.array_distinct(F.col("fillings")[side]))
 
-    width, item_start = F.array_size("form"), F.col("item_start")
+    width, place = F.array_size("form"), F.col("start") - F.col("item_start")
     is_telling = (width - F.array_size("slots") >= matching.min_literals) | (F.col("slots") == F.col("item_slots"))
     renamable = F.least(distinct_values("item_slots"), distinct_values("slots"))
     is_changed = F.exists("fillings", lambda pair: pair["slots"] != pair["item_slots"])
@@ -193,9 +221,9 @@ def _matches(hits: DataFrame, item_windows: DataFrame, matching: Matching) -> Da
     return (
         balanced_join(hits, item_windows, ["hash", "form"])
         .where(is_telling)
-        .groupBy("trace", "item", "item_id", "item_tokens", (F.col("start") - item_start).alias("place"))
+        .groupBy("trace", "reading", "item", "item_id", "item_tokens", "item_length", place.alias("place"))
         .agg(
-            F.array_size(all_of(F.sequence(item_start, item_start + width - 1))).alias("matched_tokens"),
+            F.array_size(all_of(F.col("covered"))).alias("matched_tokens"),
             all_of(F.arrays_zip("item_slots", "slots")).alias("fillings"),
         )
         .where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(matching.min_tokens)))

@@ -49,6 +49,29 @@ def test_copies_and_reparameterised_copies_are_found_and_lookalikes_are_not(spar
     assert not runs_python(found)
 
 
+def test_a_new_value_may_have_another_number_of_tokens(spark):
+    asked = "how many apples are left after {} gives away half of the basket"
+    counted = "a farmer plants a row of {} trees along the old stone wall"
+    listed = "add up the numbers 1 2 3 4 5 6 7 8 9"
+    items = [(1, asked.format("Alice")), (2, counted.format("twenty five")), (3, f"{listed} 10 and halve the sum")]
+    texts = [
+        *map(asked.format, ["Mary Ann", "Jean-Luc Roy"]),
+        *map(counted.format, ["25", "one hundred and five", "Twenty-Five"]),
+        listed,
+        asked.format("somebody else"),
+    ]
+    rows = [(at, f"{prose(at, 9)} {text} {prose(at + 50, 9)}") for at, text in enumerate(texts)]
+    leaks = find_contamination(table(spark, rows), spark.createDataFrame(items, ITEMS)).where("contaminated")
+    assert tuples(leaks, "doc_id", "item_id", "matched_tokens", "reparameterised") == [
+        (0, 1, 13, True),
+        (1, 1, 13, True),
+        (2, 2, 14, True),
+        (3, 2, 14, True),
+        (4, 2, 14, False),
+        (5, 3, 13, False),
+    ]
+
+
 def test_a_phrase_of_many_items_is_matched_once_for_all_documents_that_hold_it(spark, monkeypatch):
     phrase, matches, traces = "which of the following answers would you say is best", decontamination._matches, []
 
