@@ -29,11 +29,15 @@ _TRIAL_PATHS = "test|spec|fixture|example|sample|mock|docs?/|readme"
 _SETTINGS_PATHS = r"\.env|config|settings|secret|credential|deploy|prod"
 
 _KEY_CHARACTER = "[A-Za-z0-9+/_-]"
+CONTEXT_CHARACTERS = 40
+# A look-behind needs a bound, and the forest sees no name that lies further back than this.
+_PADDING = rf"\s{{0,{CONTEXT_CHARACTERS}}}"
 _CANDIDATE = (
-    rf"""(?<=["'=])(?<=(?i:{_SECRET_NAMES})["']?\s?[=:]\s?["']?)[^\s"']{{8,}}+"""
+    # The cheap conditions come first, so that a name is sought only before a value that follows '=' or ':'.
+    rf"""(?<=["'=:\s])(?<=["'=:]|[=:\s]\s)(?=[^\s"']{{8}})(?<=[=:]{_PADDING}["']?)"""
+    rf"""(?<=(?i:{_SECRET_NAMES})["']?{_PADDING}[=:]{_PADDING}["']?)[^\s"']++"""
     rf"|(?<!{_KEY_CHARACTER}){_KEY_CHARACTER}{{16,}}+(?:\.{_KEY_CHARACTER}{{16,}}+){{0,2}}={{0,2}}"
 )
-CONTEXT_CHARACTERS = 40
 _SHORTEST_WORD, _LONGEST_WORD = 3, 8
 _SHOWN_CHARACTERS = 4
 # The forest draws its random numbers by partition, so it is fitted on a fixed number of them.

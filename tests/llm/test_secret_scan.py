@@ -59,6 +59,15 @@ def test_candidates_are_long_runs_and_assigned_values(spark):
     ]
 
 
+def test_unquoted_assignments_are_candidates(spark):
+    # Made up for the test.
+    value = "Tr0ub4dor&3xQ"
+    leads = ["password: ", "password = ", "password:", "password=", "db:\n  PWD:\t", "token    =   ", '"secret": ']
+    texts = [f"{lead}{value}\nport: 1" for lead in [*leads, "password ", "colour: "]]
+    found = find_candidates(table(spark, list(enumerate(texts))))
+    assert tuples(found, "doc_id", "start", "value") == [(at, len(lead), value) for at, lead in enumerate(leads)]
+
+
 def test_dictionary_coverage_counts_characters_within_known_words(spark):
     dictionary = common_words(table(spark, [(1, "the cat, the catalog and a dog; the cat"), (2, None)]), size=3)
     assert dictionary == ["the", "cat", "and"]
