@@ -101,7 +101,11 @@ def _canonical(token: Column, with_names: bool) -> Column:
 
 
 def _windows(texts: DataFrame, widths: list[int], with_names: bool = True) -> DataFrame:
-    """Beside its ``reading``'s ``tokens`` and ``template``, the ``start``, ``width`` and ``hash`` of each window."""
+    """Each window's ``start``, ``width``, ``hash``, ``tokens`` and ``form``, with its ``reading`` and its ``length``.
+
+    Spark buffers all windows of a text on their way to a higher-order function, each with the whole reading that it
+    is to be cut from. So windows must be stored before such a function reads them.
+    """
     runs = f"{_NUMBER_RUN}|{_NAME_RUN}" if with_names else _NUMBER_RUN
     readings = [F.regexp_extract_all("text", F.lit(pattern), 0) for pattern in (_TOKEN, f"{runs}|{_TOKEN}")]
     start, template = F.col("start"), F.col("template")
@@ -119,7 +123,9 @@ def _windows(texts: DataFrame, widths: list[int], with_names: bool = True) -> Da
         .withColumn("window", hashed[0] if len(hashed) == 1 else F.explode(F.array(*hashed)))
         .select("*", "window.*")
         .where(start + F.col("width") <= F.array_size(template))
-        .drop("text", "window")
+        .withColumn("length", F.array_size(template))
+        .withColumns({"tokens": _in_window("tokens"), "form": _in_window("template")})
+        .drop("text", "window", "template")
     )
 
 
@@ -129,9 +135,7 @@ def _in_window(column: str) -> Column:
 
 def _slot_values() -> Column:
     """What stands for the placeholders of a window, in order."""
-    values = F.zip_with(
-        _in_window("tokens"), _in_window("template"), lambda token, form: F.when(form.startswith("<"), F.lower(token))
-    )
+    values = F.zip_with("tokens", "form", lambda token, form: F.when(form.startswith("<"), F.lower(token)))
     return F.transform(F.array_compact(values), lambda value: F.regexp_replace(value, _GAP, " "))
 
 
@@ -142,7 +146,7 @@ def _covered_tokens() -> Column:
         numbers = F.sequence(F.lit(1), F.regexp_count(token, F.lit(_TOKEN)))
         return F.transform(numbers, lambda number: F.array(F.col("start") + step, number))
 
-    return F.flatten(F.transform(_in_window("tokens"), parts))
+    return F.flatten(F.transform("tokens", parts))
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, list[int]]:
@@ -158,17 +162,14 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> tuple[DataFrame,
     def all_readings(widths: list[int]) -> DataFrame:
         both = _windows(items, widths).union(_windows(items, widths, with_names=False))
         # Readings of an item that are equally long split it alike, so their windows add up.
-        sized = both.withColumn("item_length", F.array_size("tokens"))
+        sized = both.withColumnRenamed("length", "item_length")
         return sized.where(F.col("item_length") >= matching.min_item_tokens)
 
     own_width = F.least("item_length", F.lit(matching.window))
     own_widths = all_readings([1]).select(own_width).distinct().collect()
     widths = sorted({matching.window, *(width for (width,) in own_widths)})
-    windows = (
-        all_readings(widths)
-        .where(F.col("width") == own_width)
-        .withColumns({"item_start": F.col("start"), "item_slots": _slot_values(), "form": _in_window("template")})
-    )
+    stored = materialize(all_readings(widths).where(F.col("width") == own_width))
+    windows = stored.withColumns({"item_start": F.col("start"), "item_slots": _slot_values()})
     columns = "hash", "form", "item", "item_id", "item_tokens", "item_length", "item_start", "item_slots"
     return materialize(windows.select(*columns, _covered_tokens().alias("covered")).distinct()), widths
 
@@ -178,11 +179,12 @@ def _suspect_windows(texts: DataFrame, item_windows: DataFrame, widths: list[int
     word, bit = F.shiftright("hash", _FILTER_SHIFT), F.col("hash").bitwiseAND(63).cast("int")
     bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")
     sieve = item_windows.groupBy(word.alias("word")).agg(bits)
-    return materialize(
+    suspects = materialize(
         _windows(texts, widths)
         .join(F.broadcast(sieve), (word == F.col("word")) & (F.getbit("bits", bit) == 1))
-        .select(*KEY, "reading", "hash", _in_window("template").alias("form"), "start", _slot_values().alias("slots"))
+        .select(*KEY, "reading", "hash", "form", "start", "tokens")
     )
+    return suspects.withColumn("slots", _slot_values()).drop("tokens")
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:

@@ -88,6 +88,12 @@ def test_a_phrase_of_many_items_is_matched_once_for_all_documents_that_hold_it(s
     assert traces == [3]
 
 
+def test_a_long_document_that_hits_with_every_window_fits_in_memory(spark):
+    documents = table(spark, [(1, " ".join([QUESTION] * 700))])
+    found = find_contamination(documents, spark.createDataFrame([(4, QUESTION)], ITEMS))
+    assert tuples(found, "doc_id", "n_items", "item_id", "matched_tokens") == [(1, 1, 4, 30)]
+
+
 def test_empty_tables_on_either_side(spark):
     documents = table(spark, odd_rows())
     assert tuples(drop_contaminated(documents, spark.createDataFrame([], ITEMS)), "*") == tuples(documents, "*")
