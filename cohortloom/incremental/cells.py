@@ -90,7 +90,8 @@ class CellStore:
             history = _history(self.months, affected, arrived)
 
             def under(product: str, summaries: DataFrame) -> DataFrame:
-                products = affected.select(*CUSTOMER, F.col(product).alias("first_product"))
+                # Customers compress so well that Spark would broadcast far more of them than the application can hold.
+                products = affected.select(*CUSTOMER, F.col(product).alias("first_product")).hint("merge")
                 return _merged_months(summaries).drop("first_product").join(products, list(CUSTOMER_KEY))
 
             before, after = under("old_product", history), under("first_product", history.unionByName(arrived))
@@ -102,7 +103,8 @@ class CellStore:
         """The customers who have arrived or borrow another product, with their ``old_product`` and the new one."""
         known = arrived.select(*CUSTOMER, "leading_title", F.lit(None).cast("string").alias("first_product"), "month")
         if self.products.exists():
-            known = known.unionByName(self.products.lookup(arrived, ["brand_id"]), allowMissingColumns=True)
+            brands = materialize(arrived.select("brand_id").distinct())
+            known = known.unionByName(self.products.lookup(brands, ["brand_id"]), allowMissingColumns=True)
         facts = [F.max("first_product").alias("old_product"), (F.count("month") > 0).alias("has_arrived")]
         customers = merge_summaries(known, extra=facts).withColumn("first_product", F.col("leading_title.value"))
         return (

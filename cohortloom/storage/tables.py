@@ -142,7 +142,7 @@ class StoredTable:
         clusters = stored_keys.select(self._cluster).distinct().take(_MOST_LISTED_CLUSTERS + 1)
         if 0 < len(clusters) <= _MOST_LISTED_CLUSTERS:
             rows = rows.where(f"{_CLUSTER} IN ({', '.join(str(cluster) for (cluster,) in clusters)})")
-        return self._current(balanced_join(rows.drop(_CLUSTER), stored_keys.select(*key), key, "semi"))
+        return self._current(balanced_join(rows.drop(_CLUSTER), stored_keys.select(*key).distinct(), key, "semi"))
 
     def shards_of(self, rows: DataFrame) -> list[int]:
         """The shards that ``rows`` fall in."""

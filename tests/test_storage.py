@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cohortloom.operators.salting import balanced_join
 from cohortloom.sources.csv_exports import lay_out_files
 from cohortloom.storage.folders import materialize, scratch_scope, shared_folder
 from cohortloom.storage.tables import COMPACTION_FOLDERS, KeyedTable, StoredTable, current_version, new_version
@@ -82,6 +83,19 @@ def test_small_batches_are_compacted_without_rewriting_the_bulk_or_reviving_dele
     assert len(list(tmp_path.glob("_commits/*.json"))) == 4 and stored.has_batch(0)
 
 
+def test_a_lookup_ships_each_key_once_however_often_it_is_asked_for(spark, tmp_path, monkeypatch):
+    stored, shipped = StoredTable(spark, str(tmp_path), cluster=F.col("id")), []
+
+    def counting(rows, keys, *how):
+        shipped.append(keys.count())
+        return balanced_join(rows, keys, *how)
+
+    monkeypatch.setattr("cohortloom.storage.tables.balanced_join", counting)
+    stored.append(spark.range(10))
+    wanted = materialize(spark.range(50_000).select((F.col("id") % 2).alias("id")))
+    assert sorted(stored.lookup(wanted, ["id"]).collect()) == [(0,), (1,)] and shipped == [2]
+
+
 def test_an_output_that_fails_leaves_the_previous_version(spark, tmp_path):
     with new_version(spark, str(tmp_path)) as first:
         spark.range(3).write.parquet(first)
