@@ -7,88 +7,136 @@ score for a title adds up the affinities of everything that they bought, weighte
 
 The smoothing gives every title a score in proportion to its popularity. A customer who owns n titles finds their best k
 such titles among the n + k most popular, so the top lists are exact although no customer meets the whole catalogue.
+
+A customer has some twenty offers for each title that they own. These are made, added up and ranked in the task that
+holds the customer's titles, so they are never shuffled or stored.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.operators.cleaning import is_identified
+from cohortloom.operators.customers import per_customer
 from cohortloom.operators.running import before, overall, with_running
-from cohortloom.operators.salting import balanced_join
+from cohortloom.operators.salting import MOST_HOT_KEYS, balanced_join
 from cohortloom.schema import CUSTOMER, CUSTOMER_KEY
 from cohortloom.session import shuffle_partitions
 from cohortloom.storage.folders import materialize, scratch_scope
 
 # Popularity counts as much as this many ties.
 _PRIOR_TIES = 20
-_PLACES_PER_ROW = 10_000
+# Affinities are whole numbers of such parts, summed as high and low bits, so the order of summation leaves no trace.
+_PARTS, _LOW_BITS = 10**15, 25
+# Scoring multiplies the rows of a task, so it takes this many tasks for each shuffle partition.
+_SCORING_TASKS = 4
 _TITLE = ["brand_id", "product_title"]
 _OWNED = [*CUSTOMER_KEY, "product_title"]
 
 
+def _numbered(rows: DataFrame, group: Sequence[str], *order: Column | str) -> DataFrame:
+    return rows.withColumn("position", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+
+
 def _top(rows: DataFrame, group: Sequence[str], count: int, *order: Column | str) -> DataFrame:
     """The first rows of each group with their ``position``. Spark cuts each group down before it shuffles."""
-    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= count)
+    return _numbered(rows, group, *order).where(F.col("position") <= count)
 
 
-def _each_place(rows: DataFrame, depth: Column) -> DataFrame:
-    """Each row once per ``place`` from 0 up to its depth. Deep rows are split over tasks first."""
-    pieces = rows.withColumn("_start", F.explode(F.sequence(F.lit(0), depth - 1, F.lit(_PLACES_PER_ROW))))
-    spread = pieces.repartition(shuffle_partitions(rows.sparkSession))
-    places = F.sequence("_start", F.least(F.col("_start") + _PLACES_PER_ROW, depth) - 1)
-    return spread.withColumn("place", F.explode(places)).drop("_start")
+def _offer(title: str, affinity: Column, popularity: Column, is_owned: bool = False) -> Column:
+    """One reason to recommend a title, or not to: the ``affinity`` of another to it, its ``buyers``, or owning it."""
+    return F.struct(
+        F.col(title).alias("product_title"),
+        affinity.cast("long").alias("affinity"),
+        popularity.cast("long").alias("buyers"),
+        F.lit(is_owned).alias("is_owned"),
+    )
 
 
-def _affinities(owned: DataFrame, favourites: int, neighbours: int) -> DataFrame:
-    """Each title's ``affinity`` to each ``neighbour``. The row without a neighbour has the weight of popularity."""
+def _profiles(owned: DataFrame, favourites: int, neighbours: int) -> DataFrame:
+    """Each title's ``profile``: the ``offers`` of its neighbours, and the weight of popularity as its ``prior``."""
     title, neighbour = F.col("product_title"), F.col("neighbour")
-    liked = _top(owned, CUSTOMER_KEY, favourites, F.desc("lines"), F.desc("last_day"), title.desc())
+    liked = F.collect_list(F.when(F.col("position") <= favourites, title)).over(per_customer())
     both_ways = F.stack(F.lit(2), title, neighbour, neighbour, title).alias("product_title", "neighbour")
     ties = materialize(
-        balanced_join(owned, materialize(liked.select(*CUSTOMER_KEY, title.alias("neighbour"))), CUSTOMER_KEY)
+        owned.withColumn("liked", liked)
+        .withColumn("neighbour", F.explode("liked"))
         .select("brand_id", both_ways)
         .groupBy(*_TITLE, neighbour)
         .agg(F.count("*").alias("ties"))
     )
     totals = ties.groupBy(*_TITLE).agg((F.sum("ties") + _PRIOR_TIES).alias("all_ties"))
     nearest = _top(ties.where(title != neighbour), _TITLE, neighbours, F.desc("ties"), neighbour)
+    affinity = ((F.col("ties") / F.col("all_ties")).cast("decimal(16,15)") * _PARTS).cast("long")
+    offers = F.collect_list(F.when(neighbour.isNotNull(), _offer("neighbour", affinity, F.lit(0))))
+    profile = F.struct(offers.alias("offers"), F.max(F.when(neighbour.isNull(), affinity)).alias("prior"))
     return (
         nearest.unionByName(totals.select(*_TITLE, F.lit(_PRIOR_TIES).alias("ties")), allowMissingColumns=True)
         .join(totals, _TITLE)
-        .select(*_TITLE, neighbour, (F.col("ties") / F.col("all_ties")).cast("decimal(16,15)").alias("affinity"))
+        .groupBy(*_TITLE, "all_ties")
+        .agg(profile.alias("profile"))
     )
 
 
+def _bestsellers(owned: DataFrame, count: int) -> DataFrame:
+    """Each brand's ``bestsellers``, dealt so that the positions from 1 to n hold the n + ``count`` most popular."""
+    buyers = owned.groupBy(*_TITLE).agg(
+        F.count("*").alias("buyers"), (-F.count("*")).alias("obscurity"), F.max("position").alias("depth")
+    )
+    ranks = {"place": before(F.sum, F.lit(1)), "purchases": overall(F.sum, "buyers"), "reach": overall(F.max, "depth")}
+    return (
+        with_running(buyers, ["brand_id"], ["obscurity", "product_title"], **ranks)
+        .withColumn("position", F.greatest(F.col("place") - count + 1, F.lit(1)).cast("int"))
+        .where(F.col("position") <= F.col("reach"))
+        .groupBy("brand_id", "position", "purchases")
+        .agg(F.collect_list(_offer("product_title", F.lit(0), F.col("buyers"))).alias("bestsellers"))
+    )
+
+
+def _weighted_sum(affinity: str, total: Callable[[Column], Column] = F.sum) -> Column:
+    """The ``total`` of an affinity times the ``lines``, as a double."""
+    halves = F.shiftright(affinity, _LOW_BITS), F.col(affinity).bitwiseAND(2**_LOW_BITS - 1)
+    high, low = (total(F.col("lines") * half) for half in halves)
+    return (high * 2.0**_LOW_BITS + low) / _PARTS
+
+
 def recommend(history: DataFrame, count: int = 5, favourites: int = 3, neighbours: int = 20) -> DataFrame:
     """For each customer with a title in the clean lines of ``history``, their ``count`` best titles that they lack.
 
     Titles are tied to so many ``favourites`` of each buyer, and keep so many ``neighbours``.
     """
     with scratch_scope() as keep:
-        owned = materialize(
-            history.where(is_identified() & F.col("product_title").isNotNull())
+        bought = (
+            history.where(is_identified() & F.col("product_title").isNotNull() & F.col("brand_id").isNotNull())
             .groupBy(*_OWNED)
             .agg(F.count("*").alias("lines"), F.max("day").alias("last_day"))
         )
-        leanings = materialize(
-            balanced_join(owned, materialize(_affinities(owned, favourites, neighbours)), _TITLE)
-            .groupBy(*CUSTOMER_KEY, "neighbour")
-            .agg(F.sum(F.col("lines") * F.col("affinity")).cast("double").alias("score"), F.count("*").alias("titles"))
-        )
-        buyers = owned.groupBy(*_TITLE).agg(F.count("*").alias("buyers"), (-F.count("*")).alias("obscurity"))
-        ranks = {"place": before(F.sum, F.lit(1)), "purchases": overall(F.sum, "buyers")}
-        popular = materialize(with_running(buyers, ["brand_id"], ["obscurity", "product_title"], **ranks))
-        places = _each_place(leanings.where(F.col("neighbour").isNull()), F.col("titles") + count)
+        liking = F.desc("lines"), F.desc("last_day"), F.desc("product_title")
+        owned = materialize(_numbered(bought, CUSTOMER_KEY, *liking).drop("last_day"))
+        profiles = materialize(_profiles(owned, favourites, neighbours))
+        # Profiles are wide, so those of the commonest titles are broadcast and only the others cross the shuffle.
+        common = materialize(profiles.orderBy(F.desc("all_ties")).limit(MOST_HOT_KEYS).drop("all_ties"))
+        rare = materialize(profiles.join(common, _TITLE, "anti").select(*_TITLE, F.col("profile").alias("rare")))
+        bestsellers = materialize(_bestsellers(owned, count))
+        rows = balanced_join(balanced_join(owned, rare, _TITLE, "left"), bestsellers, ["brand_id", "position"], "left")
+        # Sorting is quicker by a number than by addresses, which often begin alike.
+        customer = ["customer_hash", *CUSTOMER_KEY]
+        prior = _weighted_sum("profile.prior", lambda values: F.sum(values).over(Window.partitionBy(*customer)))
+        itself = F.array(_offer("product_title", F.lit(0), F.lit(0), is_owned=True))
+        offers = F.concat(itself, "profile.offers", F.coalesce("bestsellers", F.array()))
+        popularity = F.max(F.col("prior") * F.col("buyers") / F.col("purchases"))
         scores = (
-            balanced_join(places, popular, ["brand_id", "place"])
-            .select(*_OWNED, (F.col("score") * F.col("buyers") / F.col("purchases")).alias("score"))
-            .union(leanings.where(F.col("neighbour").isNotNull()).drop("titles"))
-            .groupBy(*_OWNED)
-            .agg(F.sum("score").alias("score"))
-            .join(owned, _OWNED, "left_anti")
+            rows.withColumn("customer_hash", F.hash(*CUSTOMER_KEY))
+            .repartition(_SCORING_TASKS * shuffle_partitions(history.sparkSession), "customer_hash")
+            .sortWithinPartitions(*customer)
+            .join(F.broadcast(common), _TITLE, "left")
+            .withColumn("profile", F.coalesce("profile", "rare"))
+            .withColumn("prior", prior)
+            .select(*customer, "lines", "prior", "purchases", F.inline(offers))
+            .groupBy(*customer, "product_title")
+            .agg((_weighted_sum("affinity") + popularity).alias("score"), F.max("is_owned").alias("is_owned"))
+            .where(~F.col("is_owned") & F.col("score").isNotNull())
         )
-        best = _top(scores, CUSTOMER_KEY, count, F.desc("score"), "product_title")
-        return keep(best.select(*CUSTOMER, "position", "product_title", "score"))
+        best = _top(scores, customer, count, F.desc("score"), "product_title")
+        return keep(best.select(*CUSTOMER, "position", "product_title", "score"), merge_tasks=False)

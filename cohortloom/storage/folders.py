@@ -132,10 +132,10 @@ def input_file_count(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
-def _write_scratch(rows: DataFrame, scope: list[Location] | None) -> DataFrame:
+def _write_scratch(rows: DataFrame, scope: list[Location] | None, merge_tasks: bool = True) -> DataFrame:
     path = new_folder(rows.sparkSession, "scratch")
     files = max(rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows) // _LEAST_INPUT_PER_FILE)
-    if files < shuffle_partitions(rows.sparkSession):
+    if merge_tasks and files < shuffle_partitions(rows.sparkSession):
         rows = rows.coalesce(files)
     with freeing_shuffles(rows.sparkSession):
         stored, location = write_table(rows, path), Location(rows.sparkSession, path)
@@ -147,15 +147,16 @@ def _write_scratch(rows: DataFrame, scope: list[Location] | None) -> DataFrame:
 
 
 @contextlib.contextmanager
-def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_scope() -> Iterator[Callable[..., DataFrame]]:
     """Remove the scratch tables made inside the block when it ends.
 
     The block gets a function like ``materialize`` for its results, whose tables belong to the enclosing scope.
+    With ``merge_tasks=False``, it keeps all tasks of a last step that is far more work than its input shows.
     """
     made: list[Location] = []
     enclosing, token = _scoped_scratch.get(), _scoped_scratch.set(made)
     try:
-        yield lambda rows: _write_scratch(rows, enclosing)
+        yield functools.partial(_write_scratch, scope=enclosing)
     finally:
         _scoped_scratch.reset(token)
         for location in made:

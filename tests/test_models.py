@@ -249,6 +249,26 @@ def test_a_title_bought_once_long_ago_still_informs_the_recommendations(spark):
     assert [offer.product_title for offer in offers] == ["Zest", "E"]
 
 
+def test_offers_are_never_stored_and_do_not_depend_on_which_titles_are_broadcast(spark, monkeypatch):
+    sales = [
+        ("1", "2023-01-01", f"buyer {n}", f"title {(n + step * (n // 40 + 1)) % 40}", "1")
+        for n in range(400)
+        for step in range(3)
+    ]
+    lines, sizes = lines_of(spark, export(sales)), []
+    expected = rows_of(recommend(lines))
+
+    def counting(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr("cohortloom.models.recommendations.materialize", counting)
+    monkeypatch.setattr("cohortloom.models.recommendations.MOST_HOT_KEYS", 7, raising=False)
+    assert_same_rows(recommend(lines), expected)
+    assert len(expected) == 5 * 400 and max(sizes) <= 40 * 40
+
+
 def test_required_columns_are_recognised_under_meaningless_names(spark, small_dir, tmp_path):
     shapes = {row["url"]: row for row in run_sql("file_shapes", small_dir)}
     files = dict(read_export_files(spark, small_dir).collect())
