@@ -67,6 +67,21 @@ def _differences(before: DataFrame, after: DataFrame, cohort_types: Sequence[str
     return gained.unionByName(lost.withColumns({name: -F.col(name) for name in _ADDITIVE}))
 
 
+def _month_differences(history: DataFrame, arrived: DataFrame) -> DataFrame:
+    """What month-cohort cells gain and lose when summaries are added to their customers' ``history``.
+
+    One shuffle serves both sides: each customer counts as -1 with their history alone, and as +1 with all summaries.
+    A customer of whom nothing has arrived therefore changes nothing.
+    """
+    both = history.withColumn("signs", F.lit([-1, 1])).unionByName(arrived.withColumn("signs", F.lit([1])))
+    signed = both.repartition(*CUSTOMER_KEY).withColumn("sign", F.explode("signs"))
+    months = with_offsets(merge_summaries(signed, "sign", "month"), "sign")
+    counted = F.lit(1), F.col("total_sales"), F.col("has_repeat").cast("int")
+    shares = {name: F.when(F.col("sign") > 0, value).otherwise(-value) for name, value in zip(_ADDITIVE, counted)}
+    totals = _added_up(months_in_cohorts(months, [BY_MONTH], extra=["sign"]).withColumns(shares))
+    return totals.where(F.greatest(*[F.col(name) != 0 for name in _ADDITIVE]))
+
+
 class CellStore:
     """Cells of both cohort types, for batches such as a night's exports.
 
@@ -146,9 +161,8 @@ class LiveMonthCells:
             return
         with scratch_scope():
             arrived = _arrivals(lines)
-            history = _history(self.months, arrived, arrived)
-            before, after = with_offsets(history), _merged_months(history.unionByName(arrived))
-            self.cells.append(_added_up(_differences(before, after, [BY_MONTH])), batch)
+            history = self.months.candidates(arrived, CUSTOMER_KEY) if self.months.exists() else arrived.limit(0)
+            self.cells.append(_month_differences(history, arrived), batch)
             self.months.append(arrived, batch)
 
     def read(self) -> DataFrame:

@@ -90,14 +90,14 @@ def first_purchases(lines: DataFrame) -> DataFrame:
     return summarize(lines.where(is_identified())).select(*CUSTOMER, *first_purchase_columns())
 
 
-def per_customer() -> WindowSpec:
+def per_customer(*by: str) -> WindowSpec:
     """A window over one customer's rows. Only for tables with one row per customer and day or month."""
-    return Window.partitionBy(*CUSTOMER_KEY)
+    return Window.partitionBy(*CUSTOMER_KEY, *by)
 
 
 @built_once
-def _first_purchase_of_periods() -> dict[str, Column]:
-    customer = per_customer()
+def _first_purchase_of_periods(*by: str) -> dict[str, Column]:
+    customer = per_customer(*by)
     values = (
         F.max("leading_order").over(customer)["value"],
         F.min("first_day").over(customer),
@@ -106,9 +106,9 @@ def _first_purchase_of_periods() -> dict[str, Column]:
     return dict(zip(FIRST_PURCHASE, values))
 
 
-def with_first_purchase(periods: DataFrame) -> DataFrame:
+def with_first_purchase(periods: DataFrame, *by: str) -> DataFrame:
     """Add the customer's first purchase, and ``has_repeat``, to summaries by day or month."""
-    return periods.withColumns(_first_purchase_of_periods()).withColumn("has_repeat", has_repeat())
+    return periods.withColumns(_first_purchase_of_periods(*by)).withColumn("has_repeat", has_repeat())
 
 
 def monthly_summaries(lines: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
@@ -116,9 +116,12 @@ def monthly_summaries(lines: DataFrame, extra: Sequence[Column] = ()) -> DataFra
     return summarize(lines, month_number("day").alias("month"), extra=extra)
 
 
-def with_offsets(monthly: DataFrame) -> DataFrame:
-    """Add the first purchase, ``has_repeat``, ``first_month`` and the month offset to monthly summaries."""
-    dated = with_first_purchase(monthly).withColumn("first_month", month_number("first_purchase_day"))
+def with_offsets(monthly: DataFrame, *by: str) -> DataFrame:
+    """Add the first purchase, ``has_repeat``, ``first_month`` and the month offset to monthly summaries.
+
+    Each value of ``by`` is a separate history of the customer.
+    """
+    dated = with_first_purchase(monthly, *by).withColumn("first_month", month_number("first_purchase_day"))
     return dated.withColumn(OFFSET, F.col("month") - F.col("first_month"))
 
 

@@ -1,8 +1,15 @@
-"""Filtering on columns that were costly to compute."""
+"""Filtering on columns that were costly to compute, and on more keys than can be broadcast."""
+
+import functools
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key sets a few bits in one 64-bit word of a Bloom filter, which lets about one in 300 other keys pass.
+_KEYS_PER_WORD, _BITS_PER_KEY = 3, 5
+_MOST_WORDS = 1 << 20
+
 
 def keep_parsed(rows: DataFrame, condition: Column) -> DataFrame:
     """The same rows as ``rows.where(condition)``, without parsing the condition's columns a second time.
@@ -12,3 +19,16 @@ def keep_parsed(rows: DataFrame, condition: Column) -> DataFrame:
     filters just as well and stays in place, while other filters and column pruning still pass through it.
     """
     return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+
+
+def possibly_among(rows: DataFrame, stored_keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows whose ``key`` is in a stored table, and a few others. No row is shuffled.
+
+    The key has to be of the same types on both sides.
+    """
+    words, hashed = min(stored_keys.count() // _KEYS_PER_WORD + 1, _MOST_WORDS), F.xxhash64(*key)
+    places = [F.shiftright(hashed, 6 * at).bitwiseAND(63).cast("int") for at in range(_BITS_PER_KEY)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+    word, mask = F.shiftrightunsigned(hashed, 32) % words, functools.reduce(lambda a, b: a.bitwiseOR(b), bits)
+    sieve = stored_keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return rows.join(F.broadcast(sieve), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask), "semi")

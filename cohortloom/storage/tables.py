@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortloom.operators.salting import balanced_join
+from cohortloom.operators.filtering import possibly_among
+from cohortloom.operators.salting import balanced_join, is_small
 from cohortloom.storage.folders import Location, materialize, new_folder
 
 _SHARD, _CLUSTER = "shard", "_cluster"
@@ -138,11 +139,21 @@ class StoredTable:
 
     def lookup(self, stored_keys: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows with one of the keys, from which ``cluster`` must follow. Pages of other clusters are skipped."""
+        rows = self._in_clusters_of(stored_keys) if is_small(stored_keys) else self.candidates(stored_keys, key)
+        return self._current(balanced_join(rows, stored_keys.select(*key).distinct(), key, "semi"))
+
+    def candidates(self, stored_keys: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Without a shuffle, all rows of these keys and of a few others, as they are stored and not yet combined."""
+        rows = self._in_clusters_of(stored_keys)
+        typed_keys = stored_keys.select(*[F.col(name).cast(rows.schema[name].dataType) for name in key])
+        return possibly_among(rows, typed_keys, key)
+
+    def _in_clusters_of(self, stored_keys: DataFrame) -> DataFrame:
         rows = self._scan(self._log.latest())
         clusters = stored_keys.select(self._cluster).distinct().take(_MOST_LISTED_CLUSTERS + 1)
         if 0 < len(clusters) <= _MOST_LISTED_CLUSTERS:
             rows = rows.where(f"{_CLUSTER} IN ({', '.join(str(cluster) for (cluster,) in clusters)})")
-        return self._current(balanced_join(rows.drop(_CLUSTER), stored_keys.select(*key).distinct(), key, "semi"))
+        return rows.drop(_CLUSTER)
 
     def shards_of(self, rows: DataFrame) -> list[int]:
         """The shards that ``rows`` fall in."""
@@ -211,8 +222,7 @@ class StoredTable:
     def _write(self, rows: DataFrame, **options: int) -> list[dict]:
         folder = f"data-{uuid.uuid4().hex}"
         if self._cluster is not None:
-            clustered = rows.withColumn(_CLUSTER, self._cluster.cast("long")).hint("rebalance", _CLUSTER)
-            rows = clustered.sortWithinPartitions(_CLUSTER)
+            rows = rows.withColumn(_CLUSTER, self._cluster.cast("long")).sortWithinPartitions(_CLUSTER)
         if self._shard is None:
             rows.write.options(**options).parquet(f"{self.path}/{folder}")
             shards = {folder: 0}

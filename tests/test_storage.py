@@ -96,6 +96,20 @@ def test_a_lookup_ships_each_key_once_however_often_it_is_asked_for(spark, tmp_p
     assert sorted(stored.lookup(wanted, ["id"]).collect()) == [(0,), (1,)] and shipped == [2]
 
 
+def test_a_lookup_of_many_keys_shuffles_hardly_any_other_rows(unassisted, tmp_path, monkeypatch):
+    stored, shuffled = StoredTable(unassisted, str(tmp_path), cluster=F.hash("id")), []
+
+    def counting(rows, *rest):
+        shuffled.append(rows.count())
+        return balanced_join(rows, *rest)
+
+    monkeypatch.setattr("cohortloom.storage.tables.balanced_join", counting)
+    stored.append(unassisted.range(120_000))
+    wanted = materialize(unassisted.range(0, 120_000, 20).select(F.col("id").cast("int")))
+    assert sorted(key for (key,) in stored.lookup(wanted, ["id"]).collect()) == list(range(0, 120_000, 20))
+    assert shuffled[0] < 7000
+
+
 def test_an_output_that_fails_leaves_the_previous_version(spark, tmp_path):
     with new_version(spark, str(tmp_path)) as first:
         spark.range(3).write.parquet(first)
