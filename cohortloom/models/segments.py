@@ -2,14 +2,17 @@
 
 Spark ML's k-means draws its seeds per partition, so the same customers in another layout would give other segments.
 Here every draw is a hash of a point's values. Several restarts run side by side, and each seed and each of Lloyd's
-steps is one aggregate over all points. Only the centres are collected.
+steps is one pass over all points, which each task reduces to a few sums. Only the centres are collected.
 """
 
 import functools
-import json
 import operator
 from collections import defaultdict
+from collections.abc import Iterator
+from decimal import Decimal
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -24,6 +27,11 @@ _UNSETTLED_SHARE = 0.01
 # Scales are rounded and sums are taken in decimals, so that the order of summation leaves no trace in them.
 _DECIMALS = 10
 _AXES = range(3)
+_COORDINATES = [f"axis_{axis}" for axis in _AXES]
+_COMERS_SCHEMA = ", ".join(["restart long, wait double", *[f"{name} double" for name in _COORDINATES]])
+# What a step adds up for each segment: customers, those who moved, squared distances, and the coordinates.
+_SUMS = ["n", "moved", "squares", *_COORDINATES]
+_SUMS_SCHEMA = ", ".join(["restart int, segment int", *[f"{name} decimal(38,{_DECIMALS})" for name in _SUMS]])
 
 Centres = list[list[float]]
 
@@ -39,27 +47,24 @@ def segment_customers(lines: DataFrame, count: int = 5, restarts: int = 6) -> Da
     total, *deviations = customers.agg(F.count("*"), *map(F.stddev_pop, logs)).first()
     if not total:
         return customers.select(*columns, F.lit(None).cast("int").alias("segment"))
-    point = F.array(*[log / (round(deviation, _DECIMALS) or 1.0) for log, deviation in zip(logs, deviations)])
-    placed = customers.withColumn("point", point)
+    point = [log / (round(deviation, _DECIMALS) or 1.0) for log, deviation in zip(logs, deviations)]
+    placed = customers.withColumns(dict(zip(_COORDINATES, point)))
     with scratch_scope():
-        points = materialize(placed.groupBy("point").agg(F.count("*").alias("n"), F.sum("total_spent").alias("spent")))
+        weighted = placed.groupBy(*_COORDINATES).agg(F.count("*").alias("n"), F.sum("total_spent").alias("spent"))
+        points = materialize(weighted)
         runs = _settled(points, _seeds(points, count, restarts), total)
-    centres, groups = min(runs, key=lambda run: sum(group["squares"] for group in run[1]))
-    by_spend = [group["segment"] for group in sorted(groups, key=lambda group: (group["spend"], group["mean"]))]
+        centres, groups = min(runs, key=lambda run: sum(group["squares"] for group in run[1]))
+        measured = points.withColumn("squares", _squares(centres))
+        spend = dict(measured.groupBy(_nearest("squares")).agg(ratio(F.sum("spent"), F.sum("n"))).collect())
+    by_spend = [each["segment"] for each in sorted(groups, key=lambda each: (spend[each["segment"]], each["mean"]))]
     segment = F.array_position(F.lit(by_spend), _nearest("squares")).cast("int").alias("segment")
-    return placed.withColumn("squares", _squares(F.lit(centres), len(centres))).select(*columns, segment)
+    return placed.withColumn("squares", _squares(centres)).select(*columns, segment)
 
 
-def _for_each_restart(points: DataFrame, restarts: list[dict]) -> DataFrame:
-    # One constant for all centres, so that every pass can use the same compiled code.
-    schema = "array<struct<restart: int, centres: array<array<double>>, earlier: array<array<double>>>>"
-    return points.select("*", F.inline(F.from_json(F.lit(json.dumps(restarts)), schema)))
-
-
-def _squares(centres: Column, count: int) -> Column:
-    """The squared distances from the ``point`` to the centres."""
-    gaps = [[F.col("point")[axis] - centres[index][axis] for axis in _AXES] for index in range(count)]
-    return F.array(*[functools.reduce(operator.add, [gap**2 for gap in each]) for each in gaps])
+def _squares(centres: Centres) -> Column:
+    """The squared distances from a row's point to the centres."""
+    squares = [" + ".join(f"pow({name} - ({at!r}D), 2)" for name, at in zip(_COORDINATES, each)) for each in centres]
+    return F.expr(f"array({', '.join(squares)})")
 
 
 def _nearest(squares: str) -> Column:
@@ -70,41 +75,84 @@ def _seeds(points: DataFrame, count: int, restarts: int) -> list[Centres]:
     """k-means++: each point waits an exponential time, whose rate is its weight, and the first to come is drawn."""
     seeds: list[Centres] = [[] for _ in range(restarts)]
     for chosen in range(count):
-        weight = F.col("n") * (F.array_min(_squares(F.col("centres"), chosen)) if chosen else 1)
-        uniform = (F.shiftrightunsigned(F.xxhash64("restart", F.lit(chosen), "point"), 11) + 1) / 2.0**53
+        hashes = [F.xxhash64(F.lit(restart), F.lit(chosen), *_COORDINATES) for restart in range(restarts)]
+        times = [-F.log((F.shiftrightunsigned(each, 11) + 1) / 2.0**53) for each in hashes]
         drawn = (
-            _for_each_restart(points, [{"restart": at, "centres": each} for at, each in enumerate(seeds)])
+            points.select(*_COORDINATES, "n", *[time.alias(f"time_{at}") for at, time in enumerate(times)])
+            .mapInArrow(functools.partial(_first_comers, seeds=seeds), _COMERS_SCHEMA)
             .groupBy("restart")
-            .agg(F.min_by("point", F.try_divide(-F.log(uniform), weight)).alias("point"))
-            .dropna()
+            .agg(*[F.min_by(name, "wait") for name in _COORDINATES])
             .collect()
         )
         if not drawn:
             break
-        for restart, point in drawn:
+        for restart, *point in drawn:
             seeds[restart].append(point)
     return seeds
 
 
-def _settled(points: DataFrame, seeds: list[Centres], customers: int) -> list[tuple[Centres, list[Row]]]:
-    """For each restart, its last centres that a further step has confirmed, and the segments that they make."""
-    count, size = len(seeds[0]), F.sum("n")
+def _axes_of(batch: pa.RecordBatch) -> np.ndarray:
+    return np.array([batch[name].to_numpy() for name in _COORDINATES])
+
+
+def _first_comers(batches: Iterator[pa.RecordBatch], seeds: list[Centres]) -> Iterator[pa.RecordBatch]:
+    """For each restart, the point of a task with the shortest ``wait``. A point that is a seed already never comes."""
+    firsts: dict[int, dict] = {}
+    for batch in filter(len, batches):
+        axes = _axes_of(batch)
+        for restart, centres in enumerate(seeds):
+            weights = batch["n"].to_numpy() * (_assigned(axes, centres)[1] if centres else 1.0)
+            never = np.full(len(batch), np.inf)
+            waits = np.divide(batch[f"time_{restart}"].to_numpy(), weights, out=never, where=weights > 0)
+            at = waits.argmin()
+            if waits[at] < firsts.get(restart, {}).get("wait", np.inf):
+                firsts[restart] = {"restart": restart, "wait": waits[at]} | dict(zip(_COORDINATES, axes[:, at]))
+    if firsts:
+        yield pa.RecordBatch.from_pylist(list(firsts.values()))
+
+
+def _assigned(axes: np.ndarray, centres: Centres) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest centre and its squared distance, as ``_nearest`` and ``_squares`` give them."""
+    nearest, least = np.zeros(axes.shape[1], int), np.full(axes.shape[1], np.inf)
+    for index, centre in enumerate(centres):
+        squares = functools.reduce(operator.add, [(axes[axis] - centre[axis]) ** 2 for axis in _AXES])
+        nearest, least = np.where(squares < least, index, nearest), np.minimum(squares, least)
+    return nearest, least
+
+
+def _task_sums(batches: Iterator[pa.RecordBatch], runs: list[dict]) -> Iterator[pa.RecordBatch]:
+    """The ``_SUMS`` of a task's points for each restart and segment."""
+    count = len(runs[0]["centres"])
+    totals = np.zeros((len(_SUMS), len(runs), count), object)
+    for batch in batches:
+        axes, weights = _axes_of(batch), batch["n"].to_numpy() * 10.0**_DECIMALS
+        for at, run in enumerate(runs):
+            segments, squares = _assigned(axes, run["centres"])
+            moved = segments != _assigned(axes, run["earlier"])[0] if "earlier" in run else 1
+            for total, values in zip(totals, [1, moved, squares, *axes]):
+                # Doubles add whole numbers exactly as long as they are small, so each is summed in two halves.
+                whole = np.rint(weights * values)
+                high = np.floor(whole / 2**32)
+                for half, unit in ((high, 2**32), (whole - high * 2**32, 1)):
+                    total[at] += np.array([int(each) * unit for each in np.bincount(segments, half, count)], object)
+    keys = np.repeat([run["restart"] for run in runs], count), np.tile(np.arange(count), len(runs))
+    sums = [[Decimal(f"{each}e-{_DECIMALS}") for each in total.ravel()] for total in totals]
+    columns = [pa.array(key, pa.int32()) for key in keys] + [pa.array(s, pa.decimal128(38, _DECIMALS)) for s in sums]
+    yield pa.record_batch(columns, ["restart", "segment", *_SUMS])
 
-    def total(values: Column) -> Column:
-        return F.sum((F.col("n") * values).cast(f"decimal(28,{_DECIMALS})"))
 
-    distances = {f"to_{name}": _squares(F.col(name), count) for name in ("centres", "earlier")}
+def _settled(points: DataFrame, seeds: list[Centres], customers: int) -> list[tuple[Centres, list[Row]]]:
+    """For each restart, its last centres that a further step has confirmed, and the segments that they make."""
+    count = len(seeds[0])
     description = [
-        F.array(*[ratio(total(F.col("point")[axis]), size) for axis in _AXES]).alias("mean"),
-        total(F.array_min("to_centres")).alias("squares"),
-        ratio(F.sum("spent"), size).alias("spend"),
-        F.sum(F.when(F.col("segment") == _nearest("to_earlier"), 0).otherwise(F.col("n"))).alias("moved"),
+        F.array(*[ratio(F.sum(name), F.sum("n")) for name in _COORDINATES]).alias("mean"),
+        *[F.sum(name).alias(name) for name in ("squares", "moved")],
     ]
     results, running = {}, [{"restart": restart, "centres": centres} for restart, centres in enumerate(seeds)]
     for _ in range(_MAX_PASSES):
-        measured, groups = _for_each_restart(points, running).withColumns(distances), defaultdict(list)
-        assigned = measured.withColumn("segment", _nearest("to_centres"))
-        for group in sorted(assigned.groupBy("restart", "segment").agg(*description).collect()):
+        sums = points.select(*_COORDINATES, "n").mapInArrow(functools.partial(_task_sums, runs=running), _SUMS_SCHEMA)
+        groups = defaultdict(list)
+        for group in sorted(sums.where("n > 0").groupBy("restart", "segment").agg(*description).collect()):
             groups[group["restart"]].append(group)
         stepped, running = running, []
         for run in stepped:

@@ -200,6 +200,23 @@ def test_age_and_calendar_effects_reproduce_both_margins(request, spark, tables)
     assert np.allclose(cells["cohort_index"], sums["repeat_purchasers"] / sums["expected_repeaters"], equal_nan=True)
 
 
+def test_segments_are_fitted_without_copying_or_sorting_the_points(spark, monkeypatch, capsys):
+    sales = [("1", "2024-01-01", f"buyer {n}", "Mug", str(10 ** (n % 5))) for n in range(50)]
+    lines = lines_of(spark, export(sales))
+    collect = type(lines).collect
+
+    def explaining(rows):
+        rows.explain()
+        return collect(rows)
+
+    monkeypatch.setattr(type(lines), "collect", explaining)
+    segments = segment_customers(lines)
+    plans = capsys.readouterr().out
+    assert "point" in plans and "Generate" not in plans and "Sort" not in plans
+    sizes = segments.groupBy("segment", "total_spent").count().collect()
+    assert sorted(sizes) == [(power + 1, 10**power, 10) for power in range(5)]
+
+
 def test_fewer_distinct_points_give_fewer_segments(spark):
     sales = [
         ("1", "2024-01-01", amount + suffix, "Mug", amount) for amount in ("-5", "0", "7", "7.0001") for suffix in "ab"
