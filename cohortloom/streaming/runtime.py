@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortloom.session import shuffle_partitions
 from cohortloom.storage.folders import Location, scratch_scope
 from cohortloom.storage.tables import StoredTable
 
 FILES_PER_BATCH = 8
 _BATCHES_OF_ONE_FILE = 3
+# The session setting for the number of parts that a new stream's state is kept in.
+STATE_PARTITIONS = "spark.cohortloom.statePartitions"
 # No row is too late for these jobs, so their state never expires and must not have to fit in memory.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -56,17 +59,28 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     )
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """Every batch opens and commits every part of the state, however few rows it has. So there is one for each core."""
+    cores = max(spark.sparkContext.defaultParallelism, FILES_PER_BATCH)
+    return int(spark.conf.get(STATE_PARTITIONS, str(min(cores, shuffle_partitions(spark)))))
+
+
 @contextlib.contextmanager
-def _with_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Apply, for a while, those of the settings that the session leaves open. A query keeps what it starts with."""
-    open_settings = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, defaults[name])
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """For a while, size the state, and keep it on disk unless the session chose. A query keeps what it starts with."""
+    settings = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
+    settings["spark.sql.shuffle.partitions"] = str(_state_partitions(spark))
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in open_settings:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def start(
@@ -91,7 +105,7 @@ def start(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(once).trigger(**trigger)
-    with _with_defaults(stream.sparkSession, _STATE_ON_DISK):
+    with _stream_settings(stream.sparkSession):
         query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
     if not interval:
         query.awaitTermination()

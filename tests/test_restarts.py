@@ -20,7 +20,7 @@ from cohortloom.plans.catalog import JOBS
 from cohortloom.sources.tables import STREAM_SCHEMAS, read_clean_lines, read_raw_lines
 from cohortloom.storage.folders import Location, new_folder
 from cohortloom.storage.tables import StoredTable, current_version
-from cohortloom.streaming.runtime import stream_table
+from cohortloom.streaming.runtime import FILES_PER_BATCH, stream_table
 from cohortloom.streaming.sales import track_customers
 from tests.building import LANDED, arrow_table, export, table, upload, write_tables
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -255,3 +255,13 @@ def test_a_stream_starts_on_an_empty_folder(spark, tmp_path, name):
     assert JOBS[name](spark, str(tmp_path), str(tmp_path / "out")).count() == 0
     pq.write_table(arrow_table("export_lines", arrivals(range(2))["export_lines"]), tmp_path / "export_lines.parquet/a")
     assert JOBS[name](spark, str(tmp_path), str(tmp_path / "out")).count() == 2
+
+
+@pytest.mark.parametrize("name", ["stream_first_purchase"])
+def test_a_batch_commits_no_more_state_stores_than_there_are_cores(spark, tmp_path, name):
+    session, cores = spark.newSession(), max(spark.sparkContext.defaultParallelism, FILES_PER_BATCH)
+    session.conf.set("spark.sql.shuffle.partitions", 5 * cores)
+    data_dir = write_tables(tmp_path / "in", **arrivals(range(3)))
+    assert JOBS[name](session, data_dir, str(tmp_path / "out")).count() == 3
+    assert len(list(tmp_path.glob("out/checkpoint/state/0/[0-9]*"))) == cores
+    assert session.conf.get("spark.sql.shuffle.partitions") == str(5 * cores)
