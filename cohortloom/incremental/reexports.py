@@ -6,18 +6,24 @@ from pyspark.sql import functions as F
 from cohortloom.functions.days import date_of, month_number
 from cohortloom.operators.lookup import MIN_HOT_KEY_ROWS, lookup, rows_per_key
 from cohortloom.schema import POSITION, REQUIRED_COLUMNS
+from cohortloom.session import shuffle_partitions
 from cohortloom.storage.tables import StoredTable
 
 # The date is part of the key, so that a later refund does not replace its sale.
 _MERGE_KEY = ("order_id", "brand_id", "sale_date")
+_LINES_PER_STRETCH = 1_000
 
 
 def latest_copies(lines: DataFrame) -> DataFrame:
     """Of each order and date, only the clean lines that landed last. Lines without an order id all stay."""
     dated = lines.withColumn("sale_date", date_of("day"))
     copy = F.struct("landed_at", "upload_seq")
+    stretch = F.hash("upload_seq", F.floor(F.col("row_seq") / _LINES_PER_STRETCH))
     latest = (
         dated.where(F.col("order_id").isNotNull())
+        # Spark sorts a task's lines for this aggregate, and an input split can hold millions. Short stretches of an
+        # export spread evenly, whatever the size of an order, and still keep most orders together.
+        .repartition(shuffle_partitions(lines.sparkSession), stretch)
         .groupBy(*_MERGE_KEY)
         .agg(F.max(copy).alias("latest"), F.min(copy).alias("earliest"), F.count("*").alias("n_lines"))
         # Most orders come once and need no lookup. Large ones are kept anyway, so that their lines get spread.

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortloom.analytics.lifetimes import with_end_date
+from cohortloom.incremental import reexports
 from cohortloom.operators.cells import cohort_metrics
 from cohortloom.sources.brand_sales import load_sales
 from cohortloom.sources.tables import read_clean_lines, read_table
@@ -66,3 +67,16 @@ def test_the_uploads_of_one_brand_are_matched_in_many_tasks(unassisted):
 def test_the_rows_of_one_brand_get_its_end_date_in_many_tasks(unassisted):
     rows = unassisted.range(8000).withColumns({"brand_id": F.lit("large"), "last_day": F.lit(LANDED)})
     assert largest_task_share(with_end_date(rows)) < 0.2
+
+
+def test_latest_copies_are_found_without_sorting_a_whole_input_split(spark, small_dir, monkeypatch, capsys):
+    lookup = reexports.lookup
+
+    def explaining(rows, latest, *key, **spread):
+        latest.explain()
+        return lookup(rows, latest, *key, **spread)
+
+    monkeypatch.setattr(reexports, "lookup", explaining)
+    reexports.latest_copies(read_clean_lines(spark, small_dir))
+    scan_stage = capsys.readouterr().out.rpartition("Exchange")[2]
+    assert "FileScan" in scan_stage and "Sort" not in scan_stage and "Aggregate" not in scan_stage
