@@ -257,7 +257,7 @@ def test_a_stream_starts_on_an_empty_folder(spark, tmp_path, name):
     assert JOBS[name](spark, str(tmp_path), str(tmp_path / "out")).count() == 2
 
 
-@pytest.mark.parametrize("name", ["stream_first_purchase", "stream_distinct_lines"])
+@pytest.mark.parametrize("name", ["stream_first_purchase", "stream_distinct_lines", "stream_request_bursts"])
 def test_a_batch_commits_no_more_state_stores_than_there_are_cores(spark, tmp_path, name):
     session, cores = spark.newSession(), max(spark.sparkContext.defaultParallelism, FILES_PER_BATCH)
     session.conf.set("spark.sql.shuffle.partitions", 5 * cores)
