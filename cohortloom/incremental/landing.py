@@ -22,7 +22,7 @@ class LandingZone:
 
     def __init__(self, spark: SparkSession, folder: str):
         part = F.when(F.col("row_seq").isNull(), _LEDGER).otherwise(_LINES)
-        self._landed = StoredTable(spark, f"{folder}/lines", shard=part)
+        self._landed = StoredTable(spark, f"{folder}/lines", shard=part, all_shards=(_LINES, _LEDGER))
         self.skipped = StoredTable(spark, f"{folder}/skipped_uploads")
 
     def lines(self) -> DataFrame:

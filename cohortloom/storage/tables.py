@@ -105,6 +105,8 @@ class StoredTable:
     A batch writes only its own rows. ``combine`` merges rows that belong together, when the table is read and when
     its folders are compacted, and must give the same result in one step as in several. ``shard`` is an integer with few
     values, by which rows can be read and replaced. ``cluster`` is an integer by which files are sorted, for ``lookup``.
+    Spark sorts a task's rows to part them by shard. Where ``all_shards`` lists the values, each is written in a pass of
+    its own instead, which holds no rows in memory.
     """
 
     def __init__(
@@ -114,6 +116,7 @@ class StoredTable:
         combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         shard: Column | None = None,
         cluster: Column | None = None,
+        all_shards: Collection[int] = (),
     ):
         self.spark = spark
         self.path = path
@@ -121,6 +124,7 @@ class StoredTable:
         self._combine = combine
         self._shard = shard
         self._cluster = cluster
+        self._all_shards = all_shards
 
     def exists(self) -> bool:
         return self._log.latest()["version"] > 0
@@ -226,6 +230,10 @@ class StoredTable:
         if self._shard is None:
             rows.write.options(**options).parquet(f"{self.path}/{folder}")
             shards = {folder: 0}
+        elif self._all_shards:
+            shards = {f"{folder}/{_SHARD}={shard}": shard for shard in self._all_shards}
+            for name, shard in shards.items():
+                rows.where(self._shard == shard).write.options(**options).parquet(f"{self.path}/{name}")
         else:
             writer = rows.withColumn(_SHARD, self._shard).write.options(**options)
             writer.partitionBy(_SHARD).parquet(f"{self.path}/{folder}")

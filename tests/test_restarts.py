@@ -150,6 +150,16 @@ def test_a_skipped_upload_is_recorded_and_lands_once_its_file_is_there(spark, tm
     assert sorted(skipped) == [(0, 1, "no_content"), (0, 2, "no_attachment"), (1, 2, "no_attachment")]
 
 
+def test_lines_land_without_being_sorted_apart_from_the_ledger(spark, tmp_path):
+    raw, zone = table(spark, "export_lines", arrivals(range(3))["export_lines"]), LandingZone(spark, str(tmp_path))
+    with mock.patch.object(type(raw.write), "partitionBy", side_effect=AssertionError("sorts each task's lines")):
+        zone.add_lines(raw, run=0)
+    uploads = table(spark, "uploads", [upload(0, ["Shop"], "a")])
+    files = table(spark, "export_files", [("a", b"day\n1")])
+    zone.add_uploads(table(spark, "brands", [("shop", "Shop")]), uploads, files, run=1)
+    assert sorted(zone.lines().select("row_seq", "added_in_run").collect()) == [(0, 0), (1, 0), (2, 0)]
+
+
 def test_an_upload_that_has_been_read_is_not_read_again(spark, tmp_path):
     brands = table(spark, "brands", [("shop", "Shop")])
     uploads = table(spark, "uploads", [upload(1, ["Shop"], "header"), upload(2, ["Shop"], "cut")])
