@@ -212,7 +212,7 @@ def test_segments_are_fitted_without_copying_or_sorting_the_points(spark, monkey
     monkeypatch.setattr(type(lines), "collect", explaining)
     segments = segment_customers(lines)
     plans = capsys.readouterr().out
-    assert "point" in plans and "Generate" not in plans and "Sort" not in plans
+    assert "axis_0" in plans and "Generate" not in plans and "Sort" not in plans
     sizes = segments.groupBy("segment", "total_spent").count().collect()
     assert sorted(sizes) == [(power + 1, 10**power, 10) for power in range(5)]
 
