@@ -137,7 +137,8 @@ def _repeated_passages(texts: DataFrame, passage_words: int, total_words: float)
         pieces = materialize(_seeded_pieces(texts, passage_words, total_words))
         distinct = materialize(_earliest(pieces))
         varied = materialize(distinct.groupBy("key").count().where("count > 1"))
-        unsettled = materialize(salted_join(distinct, varied, ["key"], hot_keys(varied, ["key"])).select("first.*"))
+        of_varied_seeds = salted_join(distinct, varied.select("key"), ["key"], hot_keys(varied, ["key"]), "semi")
+        unsettled = materialize(of_varied_seeds.select("first.*"))
         windows = materialize(_shared_windows(texts, unsettled, passage_words))
         return keep(_later(pieces, distinct).union(_later(windows, materialize(_earliest(windows)))))
 

@@ -9,6 +9,7 @@ import pytest
 
 from cohortloom.llm.linking import Similarity
 from cohortloom.llm.paragraph_dedup import MinHashBands, remove_repeated_paragraphs, tune_bands
+from cohortloom.operators.salting import ROWS_PER_SALT, salted_join
 from tests.llm.corpus import Rows, edited, in_corpus_order, odd_rows, prose, shingle_set, table, tuples
 
 
@@ -94,6 +95,23 @@ def test_exactly_the_words_of_windows_that_occurred_before_go(spark, size):
     assert sorted(((row.doc_id, row.text.split()) for row in found), key=repr) == expected
 
 
+def test_the_pieces_of_a_common_passage_are_filtered_by_seed_and_never_paired(spark, monkeypatch):
+    joins, passage = [], prose(1, 50)
+
+    def counting(rows, details, key, hot, how="inner"):
+        joined = salted_join(rows, details, key, hot, how)
+        if key == ["key"]:
+            joins.append((bool(hot), joined.count() <= rows.count(), set(joined.columns) - set(rows.columns)))
+        return joined
+
+    monkeypatch.setattr("cohortloom.llm.paragraph_dedup.salted_join", counting)
+    hosts = [(f"before{at}", f"after{at}") for at in range(4 * ROWS_PER_SALT)]
+    texts = [f"{head} {passage} {tail}" for head, tail in hosts]
+    found = remove_repeated_paragraphs(table(spark, list(enumerate(texts))), min_words=10**6).orderBy("doc_id")
+    assert [row.text for row in found.collect()] == [texts[0], *[f"{head}  {tail}" for head, tail in hosts[1:]]]
+    assert joins == [(True, True, set())]
+
+
 def test_pairs_right_at_the_threshold_collide_as_often_as_asked():
     scheme, collisions = MinHashBands(Similarity(), *tune_bands(0.75, 0.995)), 0
     for seed in range(1000):
