@@ -30,17 +30,21 @@ def _span() -> list[Column]:
     ]
 
 
-def _slot_spans(requests: DataFrame) -> DataFrame:
-    """One span for a caller's requests in each slot of the gap's length, which always share a burst."""
-    singles = requests.select(
+def _single_spans(requests: DataFrame) -> DataFrame:
+    """Each request as a span of its own."""
+    return requests.select(
         *_CALLER,
         F.col("received_at").alias("first_at"),
         F.col("received_at").alias("last_at"),
-        F.lit(1).alias("requests"),
+        F.lit(1).cast("long").alias("requests"),
         F.col("request_id").alias("run_request_id"),
     )
+
+
+def _slot_spans(spans: DataFrame) -> DataFrame:
+    """One span for a caller's spans that start in each slot of the gap's length, which always share a burst."""
     slot = F.window("first_at", f"{BURST_GAP.seconds} seconds")
-    return singles.groupBy(*_CALLER, slot).agg(*_span()).drop("window")
+    return spans.groupBy(*_CALLER, slot).agg(*_span()).drop("window")
 
 
 def _bursts(spans: DataFrame) -> DataFrame:
@@ -48,7 +52,8 @@ def _bursts(spans: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*_CALLER).orderBy("first_at")
     reach = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + F.lit(BURST_GAP)
     return (
-        spans.withColumn("opens", F.col("first_at") > reach)
+        _slot_spans(spans)
+        .withColumn("opens", F.col("first_at") > reach)
         .withColumn("burst", F.count_if("opens").over(in_order))
         .groupBy(*_CALLER, "burst")
         .agg(*_span())
@@ -59,12 +64,12 @@ def _bursts(spans: DataFrame) -> DataFrame:
 def track_bursts(log: DataFrame, folder: str, interval: str | None = None) -> tuple[StreamingQuery, StoredTable]:
     """Keep in ``bursts`` the runs of equal valid requests that follow each other within ``BURST_GAP``.
 
-    One report run, for ``run_request_id``, serves a whole burst. A batch appends the spans of its own requests, and
-    they are joined when the table is read or compacted.
+    One report run, for ``run_request_id``, serves a whole burst. A batch appends a span for each new request, from the
+    task that found it new. Spans are joined when the table is read or compacted, which saves every batch a shuffle.
     """
     table = StoredTable(log.sparkSession, f"{folder}/bursts", combine=_bursts)
     requests = first_sightings(only_valid(parse_requests(log)))
-    return start(requests, lambda rows, batch: table.append(_slot_spans(rows), batch), table, folder, interval), table
+    return start(_single_spans(requests), table.append, table, folder, interval), table
 
 
 def _delivery_statuses(events: DataFrame) -> DataFrame:

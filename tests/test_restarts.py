@@ -2,6 +2,7 @@
 
 import itertools
 import json
+import os
 from datetime import timedelta
 from pathlib import Path
 from unittest import mock
@@ -20,6 +21,7 @@ from cohortloom.plans.catalog import JOBS
 from cohortloom.sources.tables import STREAM_SCHEMAS, read_clean_lines, read_raw_lines
 from cohortloom.storage.folders import Location, new_folder
 from cohortloom.storage.tables import StoredTable, current_version
+from cohortloom.streaming.requests import track_bursts
 from cohortloom.streaming.runtime import FILES_PER_BATCH, stream_table
 from cohortloom.streaming.sales import track_customers
 from tests.building import LANDED, arrow_table, export, table, upload, write_tables
@@ -275,3 +277,32 @@ def test_a_batch_commits_no_more_state_stores_than_there_are_cores(spark, tmp_pa
     assert JOBS[name](session, data_dir, str(tmp_path / "out")).count() == 3
     assert len(list(tmp_path.glob("out/checkpoint/state/0/[0-9]*"))) == cores
     assert session.conf.get("spark.sql.shuffle.partitions") == str(5 * cores)
+
+
+def request_stream(spark, folder: Path, *batches: list[int]):
+    """One caller's requests, a batch for each list. A request's id is the minute at which it came."""
+    folder.mkdir()
+    body = json.dumps({"brand_name": "Shop", "brand_id": "shop"})
+    for number, minutes in enumerate(batches):
+        rows = [(minute, LANDED + timedelta(minutes=minute), body) for minute in minutes]
+        pq.write_table(arrow_table("report_requests", rows), folder / f"{number}.parquet")
+        os.utime(folder / f"{number}.parquet", (number + 1, number + 1))
+    return stream_table(spark, str(folder), STREAM_SCHEMAS["report_requests"], f"{folder}-unused", files_per_batch=1)
+
+
+def test_a_batch_of_requests_is_shuffled_only_to_reach_its_state(spark, tmp_path):
+    query, bursts = track_bursts(request_stream(spark.newSession(), tmp_path / "in", [0, 5, 5, 30]), str(tmp_path))
+    assert sorted(bursts.read().select("run_request_id", "requests").collect()) == [(5, 2), (30, 1)]
+    tracker = spark.sparkContext.statusTracker()
+    assert [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(query.runId)] == [2]
+
+
+def test_a_late_request_joins_bursts_that_have_been_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cohortloom.storage.tables.COMPACTION_FOLDERS", 2)
+    log = request_stream(spark, tmp_path / "in", [0], [0, 10, 30, 35, 46], [1, 20, 35])
+    _, bursts = track_bursts(log, str(tmp_path))
+    assert len(bursts.folders()) == 2
+    assert sorted(bursts.read().select("first_at", "last_at", "requests", "run_request_id").collect()) == [
+        (LANDED + timedelta(minutes=first), LANDED + timedelta(minutes=last), requests, last)
+        for first, last, requests in [(0, 35, 6), (46, 46, 1)]
+    ]
