@@ -20,6 +20,8 @@ _SHARD, _CLUSTER = "shard", "_cluster"
 READER_GRACE_SECONDS = 3600
 # The fewest folders that are worth merging into one.
 COMPACTION_FOLDERS = 8
+# A folder of this size takes far longer to scan than to open, so copying its rows into a larger one gains little.
+FULL_FOLDER_BYTES = 16 << 20
 _COMMITS_KEPT = 4
 # A lookup of more clusters than this would touch most pages anyway.
 _MOST_LISTED_CLUSTERS = 5_000
@@ -113,7 +115,7 @@ class StoredTable:
         self,
         spark: SparkSession,
         path: str,
-        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
         shard: Column | None = None,
         cluster: Column | None = None,
         all_shards: Collection[int] = (),
@@ -121,7 +123,8 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self._log = CommitLog(spark, path)
-        self._combine = combine
+        self._combine = combine or (lambda rows: rows)
+        self._full_bytes = FULL_FOLDER_BYTES if combine is None and cluster is None else math.inf
         self._shard = shard
         self._cluster = cluster
         self._all_shards = all_shards
@@ -167,16 +170,20 @@ class StoredTable:
         """Add rows, after compacting the newest folders if they are due.
 
         A folder is merged only with newer ones that together are as large. So both the number of folders and the number
-        of times that a row is rewritten grow with the logarithm of the table's size.
+        of times that a row is rewritten grow with the logarithm of the table's size. Without ``combine`` or ``cluster``
+        a merge only copies rows. Such a table leaves its full folders alone, so a row costs the same at any size.
         """
         if self.has_batch(batch):
             return
         previous = self._log.latest()
         folders = previous["folders"]
-        for oldest in range(len(folders) - COMPACTION_FOLDERS + 1):
-            if 2 * folders[oldest]["size"] <= sum(folder["size"] for folder in folders[oldest:]):
-                due = self._scan(previous | {"folders": folders[oldest:]}).drop(_CLUSTER)
-                folders = folders[:oldest] + self._write(self._combine(due).to(due.schema))
+        mergeable = [folder for folder in folders if folder["size"] < self._full_bytes]
+        for oldest in range(len(mergeable) - COMPACTION_FOLDERS + 1):
+            newest = mergeable[oldest:]
+            if 2 * newest[0]["size"] <= sum(folder["size"] for folder in newest):
+                due = self._scan(previous | {"folders": newest}).drop(_CLUSTER)
+                kept = [folder for folder in folders if folder not in newest]
+                folders = kept + self._write(self._combine(due).to(due.schema))
                 break
         self._commit(previous, folders + self._write(rows), rows.schema, batch)
 

@@ -12,7 +12,7 @@ from cohortloom.reports.manifest import REPORTS_PER_BUNDLE, is_known_report
 from cohortloom.sources.requests import only_valid, parse_requests
 from cohortloom.storage.folders import materialize
 from cohortloom.storage.tables import KeyedTable, StoredTable
-from cohortloom.streaming.runtime import first_sightings, start
+from cohortloom.streaming.runtime import MOSTLY_NEW_ROWS, first_sightings, start
 
 BURST_GAP = timedelta(minutes=10)
 DELIVERY_DEADLINE = timedelta(minutes=30)
@@ -69,7 +69,7 @@ def track_bursts(log: DataFrame, folder: str, interval: str | None = None) -> tu
     """
     table = StoredTable(log.sparkSession, f"{folder}/bursts", combine=_bursts)
     requests = first_sightings(only_valid(parse_requests(log)))
-    return start(_single_spans(requests), table.append, table, folder, interval), table
+    return start(_single_spans(requests), table.append, table, folder, interval, MOSTLY_NEW_ROWS), table
 
 
 def _delivery_statuses(events: DataFrame) -> DataFrame:

@@ -24,6 +24,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# For streams of ``first_sightings``. Nearly every row is a group of its own, so the small map that an aggregate tries
+# first is full at once, and each row would be hashed and looked up twice in each of the aggregate's four steps.
+MOSTLY_NEW_ROWS = {"spark.sql.codegen.aggregate.map.twolevel.enabled": "false"}
 
 
 def stream_table(
@@ -66,9 +69,9 @@ def _state_partitions(spark: SparkSession) -> int:
 
 
 @contextlib.contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """For a while, size the state, and keep it on disk unless the session chose. A query keeps what it starts with."""
-    settings = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
+def _stream_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """For a while, size the state, and set the defaults unless the session chose. A query keeps what it starts with."""
+    settings = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     settings["spark.sql.shuffle.partitions"] = str(_state_partitions(spark))
     earlier = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
@@ -89,10 +92,12 @@ def start(
     last_table: StoredTable,
     folder: str,
     interval: str | None = None,
+    settings: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Hand each batch's new or changed rows to ``on_batch``, which must end by committing to ``last_table``.
 
     Without an ``interval``, such as "1 minute", the query has caught up with its source and ended on return.
+    ``settings`` hold for this query alone, where the session has not set them.
     """
 
     def once(rows: DataFrame, batch: int) -> None:
@@ -105,7 +110,7 @@ def start(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(once).trigger(**trigger)
-    with _stream_settings(stream.sparkSession):
+    with _stream_settings(stream.sparkSession, _STATE_ON_DISK | (settings or {})):
         query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
     if not interval:
         query.awaitTermination()

@@ -16,7 +16,7 @@ from cohortloom.operators.customers import first_purchase_columns, summarize
 from cohortloom.schema import CUSTOMER, CUSTOMER_KEY, REQUIRED_COLUMNS
 from cohortloom.sources.csv_exports import is_readable, scan_exports
 from cohortloom.storage.tables import KeyedTable, StoredTable
-from cohortloom.streaming.runtime import first_sightings, start
+from cohortloom.streaming.runtime import MOSTLY_NEW_ROWS, first_sightings, start
 
 LATE_AFTER_DAYS = 30
 
@@ -59,7 +59,7 @@ def drop_copies(lines: DataFrame, folder: str, interval: str | None = None) -> t
     """Append each clean line to ``lines`` the first time that its typed values are seen."""
     table = StoredTable(lines.sparkSession, f"{folder}/lines")
     new_lines = first_sightings(lines.select("brand_id", *REQUIRED_COLUMNS))
-    return start(new_lines, table.append, table, folder, interval), table
+    return start(new_lines, table.append, table, folder, interval, MOSTLY_NEW_ROWS), table
 
 
 def track_daily_revenue(

@@ -279,6 +279,21 @@ def test_a_batch_commits_no_more_state_stores_than_there_are_cores(spark, tmp_pa
     assert session.conf.get("spark.sql.shuffle.partitions") == str(5 * cores)
 
 
+@pytest.mark.parametrize("name", ["stream_distinct_lines", "stream_request_bursts"])
+def test_a_stream_of_mostly_new_rows_groups_them_in_a_single_map(spark, tmp_path, name):
+    session, setting = spark.newSession(), "spark.sql.codegen.aggregate.map.twolevel.enabled"
+    append, in_batches = StoredTable.append, set()
+
+    def record(stored: StoredTable, rows, batch: int) -> None:
+        in_batches.add(rows.sparkSession.conf.get(setting))
+        append(stored, rows, batch)
+
+    data_dir = write_tables(tmp_path / "in", **{kind: rows * 2 for kind, rows in arrivals(range(3)).items()})
+    with mock.patch.object(StoredTable, "append", record):
+        assert JOBS[name](session, data_dir, str(tmp_path / "out")).count() == 3
+    assert in_batches == {"false"} and session.conf.get(setting) == "true"
+
+
 def request_stream(spark, folder: Path, *batches: list[int]):
     """One caller's requests, a batch for each list. A request's id is the minute at which it came."""
     folder.mkdir()

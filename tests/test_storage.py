@@ -69,6 +69,28 @@ def test_a_merge_rewrites_only_the_shards_that_it_touches(spark, tmp_path):
     assert sorted(key for (key,) in stored.read().collect()) == [0, 1, 2, 3, 4, 5, 7]
 
 
+def test_full_folders_are_never_rewritten_while_small_ones_between_them_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cohortloom.storage.tables.COMPACTION_FOLDERS", 2)
+    stored, added, total = StoredTable(spark, str(tmp_path)), [], 0
+    for batch, size in enumerate([300_000, 1, 300_000, 100, 300_000]):
+        rows = spark.range(total, total + size).withColumn("text", F.sha2(F.col("id").cast("string"), 512))
+        stored.append(rows, batch)
+        added.append(stored.folders()[-1])
+        total += size
+    assert [folder in stored.folders() for folder in added] == [True, False, True, False, True]
+    assert len(stored.folders()) == 4
+    assert stored.read().agg(F.count("*"), F.count_distinct("id")).first() == (total, total)
+
+
+def test_full_folders_are_still_merged_where_that_combines_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cohortloom.storage.tables.COMPACTION_FOLDERS", 2)
+    monkeypatch.setattr("cohortloom.storage.tables.FULL_FOLDER_BYTES", 1)
+    stored = StoredTable(spark, str(tmp_path), combine=lambda rows: rows.distinct())
+    for batch in range(3):
+        stored.append(spark.range(3), batch)
+    assert spark.read.parquet(*stored.folders()).count() == 6 and stored.read().count() == 3
+
+
 def test_small_batches_are_compacted_without_rewriting_the_bulk_or_reviving_deleted_rows(spark, tmp_path):
     stored, state = KeyedTable(spark, str(tmp_path), ["id"], cluster=F.col("id")), dict.fromkeys(range(20_000), -1)
     stored.upsert(spark.range(20_000).withColumn("batch", F.lit(-1)))
